@@ -47,6 +47,11 @@ def with_standard_split(applications: DataFrame) -> DataFrame:
     return labelled(applications).withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
+def usable_values(applications: DataFrame) -> DataFrame:
+    """The applications with null for every feature value that is missing or a special code."""
+    return applications.withColumns({name: usable(F.col(name)) for name in CREDIT_FEATURES})
+
+
 def feature_profile(applications: DataFrame) -> DataFrame:
     """Per feature: how often each special code occurs, and its skew before and after the log."""
     value = usable(F.col("value"))
@@ -105,9 +110,7 @@ def feature_correlations(applications: DataFrame) -> DataFrame:
 
 def feature_aucs(applications: DataFrame) -> DataFrame:
     """The AUC of each feature used alone as a score; under 0.5, higher values are riskier."""
-    values = labelled(applications).select(
-        "label", *[usable(F.col(name)).alias(name) for name in CREDIT_FEATURES]
-    )
+    values = usable_values(labelled(applications))
     aucs = roc_auc(values, CREDIT_FEATURES, "label").toDF("feature", "n_good", "n_bad", "auc")
     return with_row_per_name(aucs, "feature", CREDIT_FEATURES).fillna(0, ["n_good", "n_bad"])
 
