@@ -49,16 +49,16 @@ def with_standard_split(applications: DataFrame) -> DataFrame:
 
 def usable_values(applications: DataFrame) -> DataFrame:
     """The applications with null for every feature value that is missing or a special code."""
-    return applications.withColumns({name: usable(F.col(name)) for name in CREDIT_FEATURES})
+    return applications.withColumns({name: usable(name) for name in CREDIT_FEATURES})
 
 
 def feature_profile(applications: DataFrame) -> DataFrame:
     """Per feature: how often each special code occurs, and its skew before and after the log."""
-    value = usable(F.col("value"))
+    value = usable("value")
     codes = {f"n_code_{-code}": F.count_if(F.col("value") == code) for code in SPECIAL_CODES}
     varies = F.min(value) < F.max(value)
     profile = (
-        stack_numbers(applications, [F.col(name) for name in CREDIT_FEATURES])
+        stack_numbers(applications, CREDIT_FEATURES)
         .groupBy("column_no")
         .agg(
             *[count.alias(name) for name, count in codes.items()],
@@ -87,7 +87,7 @@ def feature_medians(applications: DataFrame) -> DataFrame:
     one_per_feature = aggregate_per_column(
         applications,
         CREDIT_FEATURES,
-        lambda name: [F.count(usable(F.col(name))).alias("n_present"), F.count("*").alias("n")],
+        lambda name: [F.count(usable(name)).alias("n_present"), F.count("*").alias("n")],
     ).select(
         F.col("column_name").alias("feature"),
         "n_present",
@@ -117,7 +117,7 @@ def feature_aucs(applications: DataFrame) -> DataFrame:
 
 def bad_rate_by_band(applications: DataFrame) -> DataFrame:
     """The default rate per band of the bureau's estimate; those without one are `missing`."""
-    risk_band = band(usable(F.col("external_risk_estimate")), RISK_BANDS)
+    risk_band = band(usable("external_risk_estimate"), RISK_BANDS)
     defaults = labelled(applications).select(
         F.coalesce(risk_band, F.lit("missing")).alias("band"), (1 - F.col("label")).alias("is_bad")
     )

@@ -9,7 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import csv_fields, csv_lines, first_csv_line, parse_number
+from tallyhouse.functions.text import csv_fields, csv_lines, parse_number
+from tallyhouse.functions.values import text_array
 from tallyhouse.sources.schemas import CREDIT_FEATURES
 
 # A feature value is a plain decimal number; anything else, such as NA or ?, is missing.
@@ -33,29 +34,28 @@ def column_check(uploads: DataFrame, form_fields: DataFrame) -> DataFrame:
     required = form_fields.agg(F.sort_array(F.collect_set("feature"))).scalar()
     absent = F.array_except("required", "header")
     extra = F.filter("header", lambda name: ~F.array_contains("required", name))
-    n_lines = F.size(csv_lines(F.col("csv_text")))
-    return _with_header(uploads.withColumn("required", required)).select(
+    return _split(uploads.withColumn("required", required)).select(
         "upload_id",
         (F.size(absent) == 0).alias("accepted"),
         F.size(absent).alias("n_missing"),
         F.array_join(absent, ",").alias("missing_columns"),
         F.size(extra).alias("n_extra"),
-        F.greatest(n_lines - 1, F.lit(0)).cast("bigint").alias("n_records"),
+        F.greatest(F.size("lines") - 1, F.lit(0)).cast("bigint").alias("n_records"),
     )
 
 
 def accepted_uploads(uploads: DataFrame, features: Sequence[str] = CREDIT_FEATURES) -> DataFrame:
-    """The uploads that have all `features`, with their parsed `header`."""
-    return _with_header(uploads).where(F.size(_absent(features)) == 0)
+    """The uploads that have all `features`, their text split into `lines` and `header`."""
+    return _split(uploads).where(F.size(_absent(features)) == 0)
 
 
 def rejected_uploads(uploads: DataFrame, features: Sequence[str] = CREDIT_FEATURES) -> DataFrame:
     """The other uploads, without their text but with all their `missing_columns`."""
     return (
-        _with_header(uploads)
+        _split(uploads)
         .withColumn("missing_columns", F.array_join(_absent(features), ","))
         .where(F.col("missing_columns") != "")
-        .drop("csv_text", "header")
+        .drop("lines", "header")
     )
 
 
@@ -73,7 +73,7 @@ def completed_rows(uploads: DataFrame, defaults: Mapping[str, float]) -> DataFra
 
     `n_defaulted` counts the features that a record took from `defaults`.
     """
-    usable = _with_header(uploads).where(F.arrays_overlap("header", _names(CREDIT_FEATURES)))
+    usable = _split(uploads).where(F.arrays_overlap("header", text_array(CREDIT_FEATURES)))
     fills = F.lit([defaults.get(name) for name in CREDIT_FEATURES]).cast("array<double>")
     completed = F.col("completed")
     return (
@@ -96,9 +96,6 @@ def _records(uploads: DataFrame, features: Sequence[str], keep: Sequence[str] =
     """
     carried = ["upload_id", *keep, "places"]
     places = F.array(*[F.array_position("header", name) for name in features]).cast("array<int>")
-    lines = uploads.select(
-        "upload_id", *keep, places.alias("places"), csv_lines(F.col("csv_text")).alias("lines")
-    )
     # Record n is line n + 1, after the header.
     blocks = F.transform(
         F.sequence(F.lit(1), F.size("lines"), F.lit(_RECORDS_PER_BLOCK)),
@@ -108,7 +105,8 @@ def _records(uploads: DataFrame, features: Sequence[str], keep: Sequence[str] =
         "places", lambda place: parse_number(F.get("fields", place - 1), _NUMBER, "double")
     )
     return (
-        lines.select(*carried, F.inline(blocks).alias("first_row_no", "block"))
+        uploads.withColumn("places", places)
+        .select(*carried, F.inline(blocks).alias("first_row_no", "block"))
         .repartition("upload_id", "first_row_no")
         .select(
             *carried,
@@ -124,17 +122,16 @@ def _records(uploads: DataFrame, features: Sequence[str], keep: Sequence[str] =
     )
 
 
-def _with_header(uploads: DataFrame) -> DataFrame:
-    header = csv_fields(first_csv_line(F.col("csv_text")))
-    return uploads.withColumn("header", F.coalesce(header, F.array()))
+def _split(uploads: DataFrame) -> DataFrame:
+    """Replace the text by its `lines` and the fields of its `header`."""
+    lines = uploads.withColumn("lines", csv_lines(F.col("csv_text"))).drop("csv_text")
+    header = F.coalesce(csv_fields(F.get("lines", 0)), F.array())
+    # A generated column is computed once; a plain one would be recomputed by every filter on it.
+    return lines.withColumn("header", F.explode(F.array(header)))
 
 
 def _absent(required: Sequence[str]) -> Column:
-    return F.array_except(_names(sorted(required)), "header")
-
-
-def _names(names: Sequence[str]) -> Column:
-    return F.lit(list(names)).cast("array<string>")
+    return F.array_except(text_array(sorted(required)), "header")
 
 
 def _count_known(values: Column) -> Column:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 # characters, and whatever follows it up to the next comma.
 _FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+"?)?[^,]*+)'
 _ENCLOSING_QUOTES = r'(?s)\A"(.*)"\z'
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_FIRST_LINE = r"\A\x{FEFF}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def matches_fully(text: Column, pattern: str) -> Column:
@@ -34,15 +33,11 @@ def percent_label(percentage: Column) -> Column:
 
 def csv_lines(text: Column) -> Column:
     """The non-empty lines of a CSV text with LF or CRLF endings and maybe a byte order mark."""
-    lines = F.split(F.regexp_replace(text, _BYTE_ORDER_MARK, ""), r"\r?\n")
+    content = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    lines = F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
     return F.coalesce(F.array_remove(lines, ""), F.array())
 
 
-def first_csv_line(text: Column) -> Column:
-    """The first of `csv_lines`, found without splitting the rest; null if there is none."""
-    return F.nullif(F.regexp_extract(text, _FIRST_LINE, 1), F.lit(""))
-
-
 def csv_fields(line: Column) -> Column:
     """The fields of one comma-separated record, however many, with their quoting undone."""
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))

@@ -1,16 +1,24 @@
-"""Referring to columns and constants, and telling present values from missing ones."""
+"""Referring to columns and constants, and telling present values from missing ones.
 
-import math
-from collections.abc import Mapping
+Expressions that are repeated for every column of a wide table are built from SQL text, which
+takes one call to the JVM where each `Column` operator takes several.
+"""
+
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text, safe even if it holds dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.expr(quoted(name))
 
 
 def double(value: float | None) -> Column:
@@ -18,13 +26,17 @@ def double(value: float | None) -> Column:
     return F.lit(None).cast("double") if value is None else F.lit(float(value))
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array that holds strings even when it is empty."""
+    return F.lit(list(texts)).cast("array<string>")
+
+
 def present(df: DataFrame, name: str) -> Column:
     """A column of `df` in which everything missing (null, NaN, infinite) reads as null."""
-    value = named(name)
     if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
         # Spark orders NaN above infinity, so one comparison rejects both.
-        return F.when(F.abs(value) < math.inf, value)
-    return value
+        return F.expr(f"if(abs({quoted(name)}) < double('inf'), {quoted(name)}, NULL)")
+    return named(name)
 
 
 def recode(value: Column, mapping: Mapping) -> Column:

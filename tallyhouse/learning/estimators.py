@@ -11,9 +11,11 @@ type Estimator = GBTClassifier | RandomForestClassifier
 type Ensemble = GBTClassificationModel | RandomForestClassificationModel
 
 SEED = 42
+TUNED_TREES = 100
+TUNED_DEPTH = 4
 
 
-def tuned_boosting(n_trees: int = 100, max_depth: int = 4) -> GBTClassifier:
+def tuned_boosting(n_trees: int = TUNED_TREES, max_depth: int = TUNED_DEPTH) -> GBTClassifier:
     """Slowly learning boosted trees that each see 80% of the rows and, per split, the features."""
     return GBTClassifier(
         maxIter=n_trees,
@@ -30,7 +32,7 @@ def default_boosting() -> GBTClassifier:
     return GBTClassifier(seed=SEED)
 
 
-def random_forest(n_trees: int = 60, max_depth: int = 8) -> RandomForestClassifier:
+def random_forest(n_trees: int = 40, max_depth: int = 7) -> RandomForestClassifier:
     """A forest whose leaves are large enough to give smooth probabilities."""
     return RandomForestClassifier(
         numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=5, seed=SEED

@@ -9,7 +9,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.values import named
+from tallyhouse.functions.values import quoted
 from tallyhouse.operators.quantiles import Neighbours, quantile_neighbours
 
 
@@ -20,9 +20,10 @@ class Medians(NamedTuple):
     logged: float | None = None
 
 
-def usable(value: Column) -> Column:
-    """The value if ln(1 + x) is finite for it, else null; negative special codes never are."""
-    return F.when((value > -1) & (value < math.inf), value)
+def usable(name: str) -> Column:
+    """A column's value if ln(1 + x) is finite for it, else null, as for negative special codes."""
+    value = quoted(name)
+    return F.expr(f"if({value} > -1 AND {value} < double('inf'), {value}, NULL)")
 
 
 def fit_medians(df: DataFrame, features: Sequence[str]) -> dict[str, Medians]:
@@ -30,7 +31,7 @@ def fit_medians(df: DataFrame, features: Sequence[str]) -> dict[str, Medians]:
 
     The logarithm keeps the order, so the same two middle values give both medians.
     """
-    values = df.select(*[usable(named(name)).alias(name) for name in features])
+    values = df.select(*[usable(name).alias(name) for name in features])
     medians = dict.fromkeys(features, Medians())
     for name, (middle,) in quantile_neighbours(values, features, [0.5]).items():
         logged = Neighbours(math.log1p(middle.lower), math.log1p(middle.upper), middle.fraction)
@@ -69,7 +70,7 @@ class Preparation:
         return [self._prepared(name).alias(name) for name in self.fills]
 
     def _prepared(self, name: str) -> Column:
-        value, fill = usable(named(name)), F.lit(self.fills[name])
+        value, fill = usable(name), F.lit(self.fills[name])
         if self.log_first:
             return F.coalesce(F.log1p(value), fill)
         return F.log1p(F.coalesce(value, fill))

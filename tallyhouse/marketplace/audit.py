@@ -21,6 +21,13 @@ LINKS = {
     "shop_payments": {"order_id": "shop_orders"},
     "shop_reviews": {"order_id": "shop_orders"},
 }
+# Rows that are equal in these columns are copies, so the other columns need not be shuffled.
+_IDENTITY = {
+    "shop_orders": ["order_id"],
+    "shop_order_items": ["order_id", "order_item_id"],
+    "shop_payments": ["order_id", "payment_sequential"],
+    "shop_reviews": ["*"],
+}
 
 
 def key_audit(shop: Marketplace) -> DataFrame:
@@ -36,7 +43,8 @@ def key_audit(shop: Marketplace) -> DataFrame:
         for key, parent in parents.items()
     ]
     distinct_rows = [
-        shop.table(child).distinct().agg(F.lit(child), F.count("*")) for child in LINKS
+        shop.table(child).select(*columns).distinct().agg(F.lit(child), F.count("*"))
+        for child, columns in _IDENTITY.items()
     ]
     one_per_child = reduce(DataFrame.union, distinct_rows).toDF("child_table", "n_distinct")
     return (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import truncated_mean
 from tallyhouse.marketplace.tables import CATEGORY, Marketplace, delay_days
+from tallyhouse.operators.skew import join_lookups
 
 
 def delivery_days_by_state(shop: Marketplace, truncate: bool = True) -> DataFrame:
@@ -21,9 +22,10 @@ def _mean_delay(
     shop: Marketplace, dimension: DataFrame, key: str, group: str, truncate: bool
 ) -> DataFrame:
     delivered = shop.orders.where(F.col("order_delivered_customer_date").isNotNull())
+    delays = delivered.select("order_id", delay_days())
     mean = truncated_mean if truncate else F.try_divide
     return (
-        shop.lines.join(delivered.select("order_id", delay_days()), "order_id")
+        join_lookups(shop.lines.select("order_id", key), {"order_id": delays})
         .groupBy(key)
         .agg(F.sum("delay_days").alias("days"), F.count("delay_days").alias("n_lines"))
         .join(dimension, key)

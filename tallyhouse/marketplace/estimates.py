@@ -1,7 +1,5 @@
 """Cheap estimates for dashboards, where an exact figure is not worth its shuffle."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,14 +7,15 @@ from tallyhouse.marketplace.customers import PERSON, accounts_of_known_persons
 from tallyhouse.marketplace.tables import CATEGORY, Marketplace, purchase_month
 from tallyhouse.operators.quantiles import QUARTILES
 from tallyhouse.operators.sketches import distinct_sketch, estimated_quantiles, frequent_values
+from tallyhouse.operators.skew import join_lookups
 
 
 def category_price_quartiles(shop: Marketplace) -> DataFrame:
     """Each category's exact number of priced lines and its estimated price quartiles."""
     quartiles = estimated_quantiles(F.col("price"), list(QUARTILES.values()))
+    prices = shop.lines.select("product_id", "price").dropna()
     return (
-        shop.lines.where(F.col("price").isNotNull())
-        .join(shop.products, "product_id")
+        join_lookups(prices, {"product_id": shop.products})
         .groupBy(CATEGORY)
         .agg(
             F.count("*").alias("n"),
@@ -31,10 +30,9 @@ def monthly_buyers(shop: Marketplace) -> DataFrame:
     The running figure merges one sketch per month instead of going over the orders again.
     """
     so_far = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
+    purchases = shop.orders.select("customer_id", purchase_month()).dropna()
     return (
-        shop.orders.where(F.col("order_purchase_timestamp").isNotNull())
-        .select("customer_id", purchase_month())
-        .join(accounts_of_known_persons(shop), "customer_id")
+        join_lookups(purchases, {"customer_id": accounts_of_known_persons(shop)})
         .groupBy("month_start")
         .agg(F.count("*").alias("n_orders"), distinct_sketch(F.col(PERSON)).alias("buyers"))
         .select(
@@ -48,12 +46,5 @@ def monthly_buyers(shop: Marketplace) -> DataFrame:
 
 def best_sellers(shop: Marketplace, min_share: float = 0.01) -> DataFrame:
     """The products and the sellers with at least `min_share` of the lines, and about how many."""
-    reports = [
-        frequent_values(shop.lines, key, min_share).select(
-            F.lit(key).alias("key_column"),
-            F.col("value").alias("key_value"),
-            F.col("n").alias("n_sales"),
-        )
-        for key in ("product_id", "seller_id")
-    ]
-    return reduce(DataFrame.unionByName, reports)
+    frequent = frequent_values(shop.lines, ["product_id", "seller_id"], min_share)
+    return frequent.toDF("key_column", "key_value", "n_sales")

@@ -14,6 +14,7 @@ from tallyhouse.marketplace.tables import (
 from tallyhouse.operators.correlation import correlation_pairs
 from tallyhouse.operators.ranking import rank_within
 from tallyhouse.operators.sequences import lag_difference
+from tallyhouse.sources.workspace import stage
 
 # The order that the detail report shows unless it is asked for another.
 DEFAULT_ORDER_ID = "5f0c2a9e7b3d4186a1c4e8d2b6f09a37"
@@ -26,7 +27,11 @@ def orders_by_status(shop: Marketplace) -> DataFrame:
 
 
 def order_lines(shop: Marketplace) -> DataFrame:
-    """Every line whose order, product and seller are known, with their details."""
+    """Every line whose order, product and seller are known, with their details.
+
+    These are plain joins, so a reader's filters and choice of columns reach the scans, and hot
+    keys are split by adaptive execution whenever the result is read.
+    """
     return (
         shop.lines.join(shop.orders, "order_id")
         .join(shop.products, "product_id")
@@ -47,9 +52,17 @@ def order_lines(shop: Marketplace) -> DataFrame:
 
 
 def order_detail(shop: Marketplace, order_id: str = DEFAULT_ORDER_ID) -> DataFrame:
-    """The lines of one order. The filter reaches the scans of both orders and lines."""
-    lines = order_lines(shop).where(F.col("order_id") == order_id)
-    return lines.select("order_id", CATEGORY, "price", "freight_value", "seller_city")
+    """The `order_lines` of one order.
+
+    The order's lines are found first, by a filter that reaches the scans. Their ids then filter
+    the products and sellers where they lie, so that a lookup shuffles none of the large tables.
+    """
+    known_order = shop.orders.where(F.col("order_id") == order_id)
+    lines = stage(shop.lines.join(known_order, "order_id", "left_semi"))
+    detail = lines
+    for key, table in {"product_id": shop.products, "seller_id": shop.sellers}.items():
+        detail = detail.join(table.join(lines.select(key).distinct(), key, "left_semi"), key)
+    return detail.select("order_id", CATEGORY, "price", "freight_value", "seller_city")
 
 
 def monthly_sales(shop: Marketplace) -> DataFrame:

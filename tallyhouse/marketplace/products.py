@@ -17,6 +17,7 @@ from tallyhouse.marketplace.tables import (
 )
 from tallyhouse.operators.outliers import grouped_outlier_counts
 from tallyhouse.operators.ranking import rank_global, rank_within, top_k_within
+from tallyhouse.operators.skew import join_lookups
 from tallyhouse.sources.workspace import stage
 
 
@@ -50,8 +51,9 @@ def premium_items(shop: Marketplace) -> DataFrame:
         .groupBy(CATEGORY)
         .agg(money_sum("total").alias("total"), F.sum("n_prices").alias("n_prices"))
     )
+    products = shop.products.join(stage(totals), CATEGORY)
     return (
-        shop.lines.join(shop.products.join(stage(totals), CATEGORY), "product_id")
+        join_lookups(shop.lines.select("product_id", "price"), {"product_id": products})
         .where(exceeds_mean(F.col("price"), F.col("total"), F.col("n_prices")))
         .select(CATEGORY, "price")
     )
@@ -96,8 +98,9 @@ def _product_sales(shop: Marketplace) -> DataFrame:
 
 def _category_months(shop: Marketplace) -> DataFrame:
     dated = shop.orders.where(F.col("order_purchase_timestamp").isNotNull())
+    months = dated.select("order_id", purchase_month())
     return (
-        shop.lines.join(dated.select("order_id", purchase_month()), "order_id")
+        join_lookups(shop.lines.select("order_id", "product_id", "price"), {"order_id": months})
         .groupBy("month_start", "product_id")
         .agg(F.count("*").alias("n_sales"), money_sum("price").alias("revenue"))
         .join(shop.products, "product_id")

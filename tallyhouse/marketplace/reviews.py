@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import band, truncated_mean
 from tallyhouse.marketplace.tables import CATEGORY, Marketplace, delay_days, scores_per_order
-from tallyhouse.operators.columns import stack_levels
-from tallyhouse.operators.independence import chi_square_of_cells
-from tallyhouse.operators.joins import fanout_join
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.independence import chi_square
+from tallyhouse.operators.skew import join_lookups
 
 UNKNOWN_DELAY = "unknown"
 DELAY_BANDS = {UNKNOWN_DELAY: -1, "0-7": 7, "8-14": 14, "15-30": 30, "31+": math.inf}
@@ -23,8 +21,9 @@ DELAY_BANDS = {UNKNOWN_DELAY: -1, "0-7": 7, "8-14": 14, "15-30": 30, "31+": math
 def category_review_scores(shop: Marketplace, truncate: bool = False) -> DataFrame:
     """The mean review score per category, best first; a whole number if `truncate`."""
     mean = truncated_mean if truncate else F.try_divide
+    lines = shop.lines.select("order_id", "product_id")
     return (
-        salted_join(shop.lines.select("order_id", "product_id"), scores_per_order(shop), "order_id")
+        join_lookups(lines, {"order_id": scores_per_order(shop)})
         .groupBy("product_id")
         .agg(F.sum("score_total").alias("score_total"), F.sum("n_scores").alias("n_scores"))
         .join(shop.products, "product_id")
@@ -53,19 +52,18 @@ def review_score_by_delivery_band(shop: Marketplace) -> DataFrame:
 def review_score_chi_square(shop: Marketplace) -> DataFrame:
     """Test whether review scores are independent of the category and of the seller's state."""
     factors = [CATEGORY, "seller_state"]
-    scores = shop.reviews.select("order_id", F.col("review_score").alias("outcome")).dropna()
-    # Each id goes under the name of the factor it leads to, so one pass serves both factors.
-    ids = shop.lines.select("order_id", "product_id", "seller_id").toDF("order_id", *factors)
-    pairs_per_id = (
-        stack_levels(fanout_join(ids, scores, "order_id"), factors, keep=["outcome", "n_pairs"])
-        .groupBy("factor", F.col("level").alias("id"), "outcome")
-        .agg(F.sum("n_pairs").alias("n_pairs"))
+    # An order's tally has one entry per distinct score, however many reviews the order has.
+    tallies = (
+        shop.reviews.groupBy("order_id", "review_score")
+        .agg(F.count("*").alias("n_reviews"))
+        .groupBy("order_id")
+        .agg(F.collect_list(F.struct("review_score", "n_reviews")).alias("tally"))
     )
-    categories = stack_levels(shop.products, [CATEGORY], keep=["product_id"])
-    states = stack_levels(shop.sellers, ["seller_state"], keep=["seller_id"])
-    cells = (
-        pairs_per_id.join(categories.union(states).toDF("id", "factor", "level"), ["factor", "id"])
-        .groupBy("factor", "level", "outcome")
-        .agg(F.sum("n_pairs").alias("observed"))
-    )
-    return chi_square_of_cells(cells, factors)
+    lookups = {
+        "product_id": shop.products,
+        "seller_id": shop.sellers.select("seller_id", "seller_state"),
+        "order_id": tallies,
+    }
+    lines = join_lookups(shop.lines.select(*lookups), lookups, "left")
+    scored_lines = lines.select(*factors, F.inline("tally"))
+    return chi_square(scored_lines, factors, "review_score", weight="n_reviews")

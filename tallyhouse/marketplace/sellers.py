@@ -7,7 +7,7 @@ from tallyhouse.functions.numbers import truncated_mean
 from tallyhouse.marketplace.tables import Marketplace, delay_days, money_sum_or_zero
 from tallyhouse.operators.joins import above_mean_of_totals
 from tallyhouse.operators.ranking import rank_global
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import join_lookups
 from tallyhouse.sources.workspace import stage
 
 
@@ -18,10 +18,9 @@ def above_average_sellers(shop: Marketplace) -> DataFrame:
 
 def seller_scorecard(shop: Marketplace) -> DataFrame:
     """Each known seller's sales, revenue, rank, mean delivery days and mean review score."""
+    lines = shop.lines.select("order_id", "seller_id", "price")
     cards = (
-        salted_join(
-            shop.lines.select("order_id", "seller_id", "price"), _service(shop), "order_id", "left"
-        )
+        join_lookups(lines, {"order_id": _service(shop)}, "left")
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("n_sales"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tallyhouse.functions.values import named, present
+from tallyhouse.functions.values import named, present, text_array
 
 
 class MissingColumnsError(ValueError):
@@ -59,19 +59,21 @@ def aggregate_per_column(
     return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
-def stack_numbers(df: DataFrame, values: Sequence[Column], keep: Sequence[str] = ()) -> DataFrame:
+def stack_numbers(
+    df: DataFrame, values: Sequence[Column | str], keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per input row and non-null value: `keep`, `column_no` (from 0) and `value`.
 
     Grouping by a position is much cheaper than by a name; `name_at` restores the name afterwards.
     """
-    numbers = F.array(*[value.cast("double") for value in values])
+    numbers = F.array(*values).cast("array<double>")
     stacked = df.select(*keep, F.posexplode(numbers).alias("column_no", "value"))
     return stacked.where(F.col("value").isNotNull())
 
 
 def name_at(columns: Sequence[str], column_no: str = "column_no") -> Column:
     """The name of the column at a zero-based position."""
-    return F.lit(list(columns))[F.col(column_no)]
+    return text_array(columns)[F.col(column_no)]
 
 
 def stack_levels(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -84,6 +86,6 @@ def stack_levels(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
 def with_row_per_name(report: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
     """Add a row of nulls for each of `names` that a report of one row per name lacks."""
     expected = report.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(names))).alias(key)
+        F.explode(text_array(names)).alias(key)
     )
     return expected.join(F.broadcast(report), key, "left")

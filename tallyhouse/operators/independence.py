@@ -13,26 +13,26 @@ SIGNIFICANCE_LEVEL = 0.05
 
 
 def chi_square(
-    df: DataFrame, factors: Sequence[str], target: str, alpha: float = SIGNIFICANCE_LEVEL
+    df: DataFrame,
+    factors: Sequence[str],
+    target: str,
+    weight: str | None = None,
+    alpha: float = SIGNIFICANCE_LEVEL,
 ) -> DataFrame:
     """Test each factor against `target`, over the rows where both are present.
 
     One row per `factor`: `n`, `dof`, `statistic`, `p_value` and `significant`. A table of two
     by two gets Yates's continuity correction; one without freedom gives a p-value of 1.
+    `weight` says how many observations a row stands for.
     """
-    outcomes = df.withColumn("_outcome", present(df, target)).where(F.col("_outcome").isNotNull())
+    observations = df.withColumns(
+        {"_outcome": present(df, target), "_weight": F.lit(1) if weight is None else F.col(weight)}
+    ).where(F.col("_outcome").isNotNull())
     cells = (
-        stack_levels(outcomes, factors, keep=["_outcome"])
+        stack_levels(observations, factors, keep=["_outcome", "_weight"])
         .groupBy("factor", "level", F.col("_outcome").alias("outcome"))
-        .agg(F.count("*").alias("observed"))
+        .agg(F.sum("_weight").alias("observed"))
     )
-    return chi_square_of_cells(cells, factors, alpha)
-
-
-def chi_square_of_cells(
-    cells: DataFrame, factors: Sequence[str], alpha: float = SIGNIFICANCE_LEVEL
-) -> DataFrame:
-    """`chi_square` from one `observed` count per occurring `factor`, `level` and `outcome`."""
     return (
         with_row_per_name(_statistics(cells), "factor", factors)
         .fillna(0)

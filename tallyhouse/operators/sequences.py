@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_groups
-from tallyhouse.operators.skew import hot_key_test, shuffle_partitions
+from tallyhouse.operators.skew import hot_key_parts, hot_key_tests
 from tallyhouse.sources.workspace import checkpoint
 
 
@@ -27,7 +27,7 @@ def with_previous(
     Ordinary groups take one shuffle and a window. Hot groups are cut into ranges.
     """
     previous = F.lag(column).over(Window.partitionBy(*by).orderBy(*order))
-    is_hot = hot_key_test(df, by)
+    is_hot = hot_key_tests(df, {"group": F.struct(*by)}).get("group")
     if is_hot is None:
         return df.withColumn(name, previous)
     ordinary = df.where(~is_hot).withColumn(name, previous)
@@ -43,7 +43,7 @@ def _with_previous_by_range(
     # Range boundaries differ from one evaluation to the next; the checkpoint settles them.
     ranged = checkpoint(
         df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(4 * shuffle_partitions(df.sparkSession), *by, *sequence)
+        .repartitionByRange(hot_key_parts(df.sparkSession), *by, *sequence)
         .withColumns({"_range": F.spark_partition_id(), "_value": F.col(column)})
     )
     ranges = Window.partitionBy(*by).orderBy("_range")

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.columns import name_at
+
 # 2**14 registers give distinct counts a standard error of about 0.8%.
 _DISTINCT_PRECISION = 14
 # The rank of an estimated quantile is off by at most one part in this many.
@@ -24,30 +26,29 @@ def estimated_quantiles(value: Column, probabilities: Sequence[float]) -> Column
     return F.percentile_approx(value, list(probabilities), _QUANTILE_ACCURACY)
 
 
-def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
-    """The values that hold at least `min_share` of a column's non-null rows: `value` and `n`.
+def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
+    """The values on at least `min_share` of a column's non-null rows: `column_name`, `value`, `n`.
 
     None of them is missed. `n` is never too low, and too high by less than half of `min_share`
-    of the rows, so no value under half the share is reported.
+    of the rows, so no value under half the share is reported. The columns must share a type.
     """
     tracked = math.ceil(6 / min_share)
-    summaries = (
-        df.select(F.col(column).alias("value"), F.spark_partition_id().alias("task"))
+    merge_group = (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+    counts = F.inline(F.expr(f"approx_top_k_estimate(summary, {tracked})")).alias("value", "n")
+    return (
+        df.select(merge_group, F.posexplode(F.array(*columns)).alias("column_no", "value"))
         .where(F.col("value").isNotNull())
-        .groupBy(F.col("task") % _MERGE_GROUPS)
+        .groupBy("column_no", "merge_group")
         .agg(
             F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("summary"),
             F.count("*").alias("n_rows"),
         )
-    )
-    # With a constant key, an empty table gives no row; merging no summaries would be an error.
-    merged = summaries.groupBy(F.lit(column)).agg(
-        F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"),
-        F.sum("n_rows").alias("n_rows"),
-    )
-    counts = F.inline(F.expr(f"approx_top_k_estimate(summary, {tracked})"))
-    return (
-        merged.select("n_rows", counts.alias("value", "n"))
+        .groupBy("column_no")
+        .agg(
+            F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"),
+            F.sum("n_rows").alias("n_rows"),
+        )
+        .select(name_at(columns).alias("column_name"), "n_rows", counts)
         .where(F.col("n") / F.col("n_rows") >= min_share)
-        .select("value", "n")
+        .drop("n_rows")
     )

@@ -1,6 +1,7 @@
 """Finding the keys that are too large for one task, and joining in spite of them."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,37 +13,63 @@ HOT_SHARE = 0.001
 HOT_ROWS = 5_000
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many ways the session divides a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def hot_key_parts(spark: SparkSession) -> int:
+    """Into how many parts to cut hot keys, so that hashing the parts gives every task a few."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of hot keys, or None if there are no such keys.
+def hot_key_tests(df: DataFrame, keys: Mapping[str, Column]) -> dict[str, Column]:
+    """For each named key that has hot values, a condition that holds for the rows with them.
 
-    It takes one scan of the key columns and shuffles no rows. The test only chooses between two
-    exact ways of processing a key, so the estimate behind it cannot change a result.
+    It takes one scan of the key columns and shuffles no rows. A test only chooses between two
+    exact ways of processing a row, so the estimate behind it cannot change a result.
     """
-    key_hash = F.xxhash64(*keys)
-    frequent = frequent_values(df.select(key_hash.alias("key_hash")), "key_hash", HOT_SHARE)
-    hashes = [row.value for row in frequent.where(F.col("n") >= HOT_ROWS).collect()]
-    return key_hash.isin(hashes) if hashes else None
+    if not keys:
+        return {}
+    hashes = {name: F.xxhash64(key) for name, key in keys.items()}
+    frequent = frequent_values(df.select(*hashes.values()).toDF(*keys), list(keys), HOT_SHARE)
+    hot = defaultdict(list)
+    for name, value, _ in frequent.where(F.col("n") >= HOT_ROWS).collect():
+        hot[name].append(value)
+    return {name: hashes[name].isin(values) for name, values in hot.items()}
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join `facts` to a table with one row per key, spreading hot keys over all tasks.
+def join_lookups(
+    facts: DataFrame, lookups: Mapping[str, DataFrame], how: str = "inner"
+) -> DataFrame:
+    """Join `facts`, key by key, to tables that have one row for each value of that key.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle. Use this
-    where `lookup` has just been aggregated by the join key. Only hot keys' rows are replicated.
+    A lookup under the session's broadcast threshold is joined as it is, and Spark broadcasts it.
+    For a larger one, the rows of hot keys are salted over all tasks, and only those keys' lookup
+    rows are replicated. Unlike adaptive execution's skew handling, this also works where the
+    lookup has just been aggregated by its key. Select the needed columns of `facts` first.
     """
     if how not in ("inner", "left"):
-        raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}")
-    is_hot = hot_key_test(facts, [key])
-    if is_hot is None:
-        return facts.join(lookup, key, how)
-    n_salts = F.when(is_hot, 4 * shuffle_partitions(facts.sparkSession)).otherwise(1)
-    # The input partition tells copies of a row apart and, unlike a random number, is the same
-    # when a lost task runs again.
-    salted = facts.withColumn("_salt", F.pmod(F.hash("*", F.spark_partition_id()), n_salts))
+        raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
+    shuffled = {key: F.col(key) for key, lookup in lookups.items() if not _fits_broadcast(lookup)}
+    is_hot = hot_key_tests(facts, shuffled)
+    if is_hot:
+        # The input partition tells copies of a row apart and, unlike a random number, is the
+        # same when a lost task runs again.
+        facts = facts.withColumn("_spread", F.hash("*", F.spark_partition_id()))
+    for key, lookup in lookups.items():
+        if key in is_hot:
+            facts = _salted_join(facts, lookup, key, is_hot[key], how)
+        else:
+            facts = facts.join(lookup, key, how)
+    return facts.drop("_spread")
+
+
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, is_hot: Column, how: str
+) -> DataFrame:
+    n_salts = F.when(is_hot, hot_key_parts(facts.sparkSession)).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod("_spread", n_salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(df: DataFrame) -> bool:
+    """Whether the planner's own estimate of the size is within the session's threshold."""
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -28,22 +28,30 @@ def check_ranges(applications: DataFrame, form: Form, output_dir: str) -> DataFr
     return violations
 
 
-def run_batch_scoring(uploads: DataFrame, model: Model, output_dir: str) -> DataFrame:
-    """Score all uploads and return the stored predictions.
+def export_predictions(scored: DataFrame, output_dir: str) -> DataFrame:
+    """Publish `predictions`, the same as `predictions_csv`, their `good_share` and `histogram`.
 
-    Publishes the `predictions`, the same as `predictions_csv`, a `preview` of each upload's first
-    rows, the `good_share`, the score `histogram`, and the `rejected` uploads with what they lack.
     The model runs once per applicant; everything else reads the stored predictions.
     """
-    spark = uploads.sparkSession
-    predictions = publish(score_uploads(uploads, model), f"{output_dir}/predictions")
+    spark = scored.sparkSession
+    predictions = publish(scored, f"{output_dir}/predictions")
     with new_version(spark, f"{output_dir}/predictions_csv") as path:
         write_csv(predictions, path)
+    summaries = {"good_share": good_share(predictions), "histogram": score_histogram(predictions)}
+    publish_all(spark, summaries, output_dir)
+    return predictions
+
+
+def run_batch_scoring(uploads: DataFrame, model: Model, output_dir: str) -> DataFrame:
+    """Score all uploads, and export and return the predictions.
+
+    Also publishes a `preview` of each upload's first rows, and the `rejected` uploads with the
+    columns that they lack.
+    """
+    predictions = export_predictions(score_uploads(uploads, model), output_dir)
     reports = {
         "preview": predictions.where(F.col("row_no") <= PREVIEW_ROWS),
-        "good_share": good_share(predictions),
-        "histogram": score_histogram(predictions),
         "rejected": rejected_uploads(uploads, model.preparation.features),
     }
-    publish_all(spark, reports, output_dir)
+    publish_all(uploads.sparkSession, reports, output_dir)
     return predictions

@@ -1,6 +1,7 @@
 """Training, comparing and tuning the credit model."""
 
 import logging
+from collections.abc import Sequence
 from itertools import product
 from typing import NamedTuple
 
@@ -59,6 +60,14 @@ def train_credit_model(
     return TrainingResult(model, metrics["test_auc"])
 
 
+def load_or_train(applications: DataFrame, model_dir: str) -> Model:
+    """The model stored under `model_dir`, trained on `applications` first if there is none."""
+    spark = applications.sparkSession
+    if latest_version(spark, model_dir) is None:
+        return train_credit_model(applications, model_dir).model
+    return load_model(spark, model_dir)
+
+
 def labelled_scores(applications: DataFrame, model: Model) -> DataFrame:
     """Each labelled application's split and label, next to what the model makes of it."""
     scored = with_verdict(with_standard_split(applications), model)
@@ -79,8 +88,8 @@ def compare_credit_models(applications: DataFrame) -> DataFrame:
 def tune_credit_model(
     applications: DataFrame,
     model_dir: str,
-    tree_counts: tuple[int, ...] = TREE_COUNTS,
-    depths: tuple[int, ...] = DEPTHS,
+    tree_counts: Sequence[int] = TREE_COUNTS,
+    depths: Sequence[int] = DEPTHS,
 ) -> DataFrame:
     """Cross-validate every number of trees and depth; publish the best, refitted on all rows.
 
@@ -109,7 +118,5 @@ def model_dir_for(spark: SparkSession, data_dir: str) -> str:
 
 def stored_model(spark: SparkSession, data_dir: str) -> Model:
     """The stored model of the applications in `data_dir`, trained first if there is none."""
-    model_dir = model_dir_for(spark, data_dir)
-    if latest_version(spark, model_dir) is None:
-        train_credit_model(read_table(spark, data_dir, "credit_applications"), model_dir)
-    return load_model(spark, model_dir)
+    applications = read_table(spark, data_dir, "credit_applications")
+    return load_or_train(applications, model_dir_for(spark, data_dir))

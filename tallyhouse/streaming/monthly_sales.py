@@ -1,9 +1,8 @@
 """Monthly paid orders and revenue, from payments that may be delivered more than once."""
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,9 +11,12 @@ from tallyhouse.marketplace.tables import money_sum, purchase_month
 from tallyhouse.sources.schemas import MONEY_TOTAL
 from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.versions import publish
-from tallyhouse.streaming.totals import Totals, maintain_totals
+from tallyhouse.streaming.totals import Totals, batch_folder, maintain_totals
 
 _SCHEMA = f"month_start date, n_payments bigint, n_orders bigint, revenue {MONEY_TOTAL}"
+# The state entry of an order's payment with this number also remembers the order itself. Most
+# orders have just that payment, so they need a single entry.
+_ORDER_SLOT = 1
 
 
 def start_monthly_sales(
@@ -22,47 +24,59 @@ def start_monthly_sales(
 ) -> StreamingQuery:
     """Start keeping the sales per purchase month current; `read_totals` gives them.
 
-    The state holds one entry per payment and per paid order, since a copy may come at any time.
+    The state has an entry for every payment, since a copy of it may come at any time.
     """
-    # A payment also announces its order, under a null number. An order's first announcement is
-    # what counts it as paid.
-    numbers = F.explode(F.array("payment_sequential", F.lit(None))).alias("payment_no")
-    events = with_amount(payments).select("order_id", numbers, "amount")
-    new_events = first_sightings(events, ["order_id", "payment_no"], F.max("amount").alias("amount"))
     totals = Totals(
         keys=["month_start"],
         opening=small_table(orders.sparkSession, [], _SCHEMA),
         deltas=partial(_sales_of_batch, orders, folder),
     )
-    return maintain_totals(new_events, totals, folder, interval)
+    return maintain_totals(_first_sightings(with_amount(payments)), totals, folder, interval)
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], *values: Column) -> DataFrame:
-    """In update mode, each key once, with its aggregated `values`, in the batch that brings it.
+def _first_sightings(payments: DataFrame) -> DataFrame:
+    """Tell for each state entry that a batch touches whether its payment and its order are new.
 
     Unlike `dropDuplicates`, an aggregation folds copies together before the shuffle, so a mass
     of them does not end up in one task. In a stream, `current_timestamp` is the batch's logged
     start time, which stays the same if the batch is run again.
     """
-    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*keys)
-    sightings = seen.agg(*values, (F.min("_batch") == F.max("_batch")).alias("_is_first"))
-    return sightings.where("_is_first").drop("_is_first")
+    slots = F.array_distinct(F.array("payment_sequential", F.lit(_ORDER_SLOT)))
+    in_own_slot = F.col("slot") == F.col("payment_sequential")
+    entries = (
+        payments.withColumns({"slot": F.explode(slots), "batch": F.current_timestamp()})
+        .groupBy("order_id", "slot")
+        .agg(
+            F.min("batch").alias("first_batch"),
+            F.max("batch").alias("this_batch"),
+            F.min(F.when(in_own_slot, F.col("batch"))).alias("paid_batch"),
+            F.max(F.when(in_own_slot, F.col("amount"))).alias("amount"),
+        )
+    )
+    is_new_entry = F.col("first_batch") == F.col("this_batch")
+    return entries.select(
+        "order_id",
+        "amount",
+        (F.col("paid_batch") == F.col("this_batch")).alias("is_new_payment"),
+        (is_new_entry & (F.col("slot") == _ORDER_SLOT)).alias("is_new_order"),
+    )
 
 
-def _sales_of_batch(orders: DataFrame, folder: str, events: DataFrame, batch_id: int) -> DataFrame:
-    is_payment = F.col("payment_no").isNotNull()
+def _sales_of_batch(
+    orders: DataFrame, folder: str, sightings: DataFrame, batch_id: int
+) -> DataFrame:
     per_order = (
-        events.withColumn("amount", F.when(is_payment, F.col("amount")))
+        sightings.withColumn("amount", F.when(F.col("is_new_payment"), F.col("amount")))
         .groupBy("order_id")
         .agg(
-            F.count_if(is_payment).alias("n_payments"),
-            F.count_if(~is_payment).alias("n_orders"),
+            F.count_if("is_new_payment").alias("n_payments"),
+            F.count_if("is_new_order").alias("n_orders"),
             money_sum("amount").alias("revenue"),
         )
     )
     # Once stored, the batch has updated the state exactly once and has a known size: a small one
     # is broadcast, and the orders are scanned but not shuffled.
-    stored = publish(per_order, f"{folder}/changes/{batch_id:010d}")
+    stored = publish(per_order, batch_folder(folder, "changes", batch_id))
     return orders.join(stored, "order_id").select(
         purchase_month(), "n_payments", "n_orders", "revenue"
     )

@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.marketplace.tables import CATEGORY, Marketplace
+from tallyhouse.operators.skew import join_lookups
 from tallyhouse.sources.tables import small_table
+from tallyhouse.sources.workspace import stage
 from tallyhouse.streaming.totals import Totals, maintain_totals, read_totals
 
 _SCHEMA = f"month_start date, {CATEGORY} string, n_pairs bigint, score_total bigint"
@@ -21,7 +23,7 @@ def start_review_scores(
     totals = Totals(
         keys=["month_start", CATEGORY],
         opening=small_table(reviews.sparkSession, [], _SCHEMA),
-        deltas=partial(_pairs_of_batch, shop),
+        deltas=partial(_pairs_of_batch, stage(_lines_per_order_and_category(shop))),
     )
     answered = month_start("review_answer_timestamp").alias("month_start")
     scores = reviews.select("order_id", answered, "review_score").dropna()
@@ -34,14 +36,19 @@ def read_review_scores(spark: SparkSession, folder: str) -> DataFrame:
     return read_totals(spark, folder).select("month_start", CATEGORY, "n_pairs", mean)
 
 
-def _pairs_of_batch(shop: Marketplace, scores: DataFrame, _batch_id: int) -> DataFrame:
+def _lines_per_order_and_category(shop: Marketplace) -> DataFrame:
+    """All that the batches need of the tables at rest; even a huge order is a few rows here."""
+    lines = join_lookups(shop.lines.select("order_id", "product_id"), {"product_id": shop.products})
+    return lines.groupBy("order_id", CATEGORY).agg(F.count("*").alias("n_lines"))
+
+
+def _pairs_of_batch(baskets: DataFrame, scores: DataFrame, _batch_id: int) -> DataFrame:
     per_order = scores.groupBy("order_id", "month_start").agg(
-        F.count("*").alias("n_pairs"), F.sum("review_score").alias("score_total")
+        F.count("*").alias("n_reviews"), F.sum("review_score").alias("score_sum")
     )
-    return (
-        shop.lines.join(per_order, "order_id")
-        .groupBy("month_start", "product_id")
-        .agg(F.sum("n_pairs").alias("n_pairs"), F.sum("score_total").alias("score_total"))
-        .join(shop.products, "product_id")
-        .select("month_start", CATEGORY, "n_pairs", "score_total")
+    return baskets.join(per_order, "order_id").select(
+        "month_start",
+        CATEGORY,
+        (F.col("n_lines") * F.col("n_reviews")).alias("n_pairs"),
+        (F.col("n_lines") * F.col("score_sum")).alias("score_total"),
     )

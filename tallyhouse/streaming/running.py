@@ -1,10 +1,18 @@
-"""Starting a streaming query."""
+"""Starting streaming queries and waiting for them."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that grows with the stream is kept on disk, and only its changes are checkpointed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start(
@@ -12,15 +20,27 @@ def start(
 ) -> StreamingQuery:
     """Run a batch every `interval`, such as "1 minute"; without one, catch up and then stop.
 
-    Unless the session has chosen a state store, the query keeps its state on disk rather than
-    on the heap. A query copies the settings as it starts, so the session is left as it was.
+    State settings apply only where the session has made no choice. A query copies the settings
+    as it starts, so the session is left as it was.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", checkpoint_dir)
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_SETTINGS[key])
     try:
         return writer.start()
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If any one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()

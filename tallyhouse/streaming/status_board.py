@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.marketplace.updates import RECENCY, as_oldest, newest_per_order
 from tallyhouse.sources.versions import publish, read_published
-from tallyhouse.streaming.totals import Totals, maintain_totals, read_totals
+from tallyhouse.streaming.totals import Totals, batch_folder, maintain_totals, read_totals
 
 _STATUS = ("order_id", *RECENCY, "order_status")
 
@@ -60,13 +60,13 @@ class _StatusLog:
             .where(~F.col("newest").eqNullSafe(F.col("replaced")))
             .select("order_id", "newest.*", "replaced")
         )
-        return publish(changes, self._path("changes", batch_id))
+        return publish(changes, batch_folder(self.folder, "changes", batch_id))
 
     def _known_before(self, batch_id: int) -> DataFrame:
         snapshot_id = batch_id - batch_id % self.snapshot_every
         if 0 < snapshot_id == batch_id:
-            history = self._history(snapshot_id - self.snapshot_every, batch_id)
-            return publish(newest_per_order(history), self._path("snapshots", snapshot_id))
+            snapshot = newest_per_order(self._history(snapshot_id - self.snapshot_every, batch_id))
+            return publish(snapshot, batch_folder(self.folder, "snapshots", snapshot_id))
         return self._history(snapshot_id, batch_id)
 
     def _history(self, snapshot_id: int, batch_id: int) -> DataFrame:
@@ -77,10 +77,7 @@ class _StatusLog:
 
     def _read(self, kind: str, batch_id: int) -> DataFrame:
         spark = self.initial.sparkSession
-        return read_published(spark, self._path(kind, batch_id), self.initial.schema)
-
-    def _path(self, kind: str, batch_id: int) -> str:
-        return f"{self.folder}/{kind}/{batch_id:010d}"
+        return read_published(spark, batch_folder(self.folder, kind, batch_id), self.initial.schema)
 
 
 def _moves(changes: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from the same predecessor and so arrives at the same totals.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,13 +36,14 @@ def maintain_totals(
         for field in schema
         if field.name not in totals.keys
     ]
-    if latest_version(spark, _totals_after(folder, 0)) is None:
-        publish(totals.opening, _totals_after(folder, 0))
+    after_batches = partial(batch_folder, folder, "totals")
+    if latest_version(spark, after_batches(0)) is None:
+        publish(totals.opening, after_batches(0))
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = read_published(spark, _totals_after(folder, batch_id), schema)
+        previous = read_published(spark, after_batches(batch_id), schema)
         merged = previous.unionByName(totals.deltas(batch, batch_id))
-        publish(merged.groupBy(*totals.keys).agg(*sums), _totals_after(folder, batch_id + 1))
+        publish(merged.groupBy(*totals.keys).agg(*sums), after_batches(batch_id + 1))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(add_batch)
     return start(spark, writer, f"{folder}/checkpoint", interval)
@@ -56,5 +58,6 @@ def read_totals(spark: SparkSession, folder: str) -> DataFrame:
     raise FileNotFoundError(f"No totals under {folder}")
 
 
-def _totals_after(folder: str, n_batches: int) -> str:
-    return f"{folder}/totals/{n_batches:010d}"
+def batch_folder(folder: str, table: str, number: int) -> str:
+    """Where one numbered step of a stream's table is published; the names sort by number."""
+    return f"{folder}/{table}/{number:010d}"

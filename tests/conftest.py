@@ -1,10 +1,17 @@
-"""One local Spark session for all tests."""
+"""One local Spark session, and one small credit model, for all tests."""
 
 import pytest
+from hypothesis import settings
 
+from tallyhouse.learning.estimators import tuned_boosting
+from tallyhouse.plans.credit_training import fit_credit_model
 from tallyhouse.session import build_session
+from tests.credit.samples import application_records
+from tests.support import table_of
 
-pytest.register_assert_rewrite("tests.support")
+# Every example is a Spark job, so there are few of them, and the same ones on every run.
+settings.register_profile("spark", max_examples=12, deadline=None, derandomize=True, database=None)
+settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -22,3 +29,13 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def applications(spark):
+    return table_of(spark, "credit_applications", application_records())
+
+
+@pytest.fixture(scope="session")
+def small_model(applications):
+    return fit_credit_model(applications, tuned_boosting(n_trees=3))

@@ -2,19 +2,29 @@
 
 import math
 import os
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from types import ModuleType
 
 import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.schemas import SCHEMAS, as_ddl
-from tallyhouse.sources.tables import small_table
 
 type Query = Callable[[SparkSession, str], DataFrame]
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "decimal(18,2)": pa.decimal128(18, 2),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -25,9 +35,20 @@ def data_dir(scale: str) -> str:
 
 def table_of(spark: SparkSession, name: str, records: Sequence[dict]) -> DataFrame:
     """An input table from records that give only the columns of interest; the rest are null."""
-    assert all(record.keys() <= SCHEMAS[name].keys() for record in records)
-    tuples = [tuple(record.get(column) for column in SCHEMAS[name]) for record in records]
-    return small_table(spark, tuples, as_ddl(SCHEMAS[name]))
+    return spark.createDataFrame(_arrow_table(name, records), as_ddl(SCHEMAS[name]))
+
+
+def write_table(file: Path, name: str, records: Sequence[dict]) -> None:
+    """Write such records as one Parquet file."""
+    file.parent.mkdir(exist_ok=True)
+    pq.write_table(_arrow_table(name, records), file)
+
+
+def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
+    """Make a folder of input tables."""
+    for name, records in tables.items():
+        write_table(folder / f"{name}.parquet", name, records)
+    return str(folder)
 
 
 def rows(df: DataFrame) -> list[tuple]:
@@ -43,6 +64,20 @@ def assert_rows(actual: DataFrame | Sequence[tuple], expected: Sequence[tuple])
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def assert_close_in_rank(quartiles: Sequence[float], values: np.ndarray) -> None:
+    """Assert that each estimated quartile is within half a percent of its rank in `values`."""
+    assert values.min() <= quartiles[0] <= quartiles[1] <= quartiles[2] <= values.max()
+    for estimate, p in zip(quartiles, (0.25, 0.5, 0.75), strict=True):
+        assert (values < estimate).sum() <= (p + 0.005) * len(values) + 1
+        assert (values <= estimate).sum() >= (p - 0.005) * len(values) - 1
+
+
+def pairwise_auc(scores: Sequence[float], labels: Sequence[int]) -> float:
+    """The ROC AUC by comparing every positive row with every negative one."""
+    values, is_positive = np.asarray(scores), np.asarray(labels) == 1
+    return float((np.sign(values[is_positive, None] - values[~is_positive]).mean() + 1) / 2)
+
+
 def run_sql(query: str, folder: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over the tables in a folder."""
     connection = duckdb.connect()
@@ -97,6 +132,12 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+def _arrow_table(name: str, records: Sequence[dict]) -> pa.Table:
+    assert all(record.keys() <= SCHEMAS[name].keys() for record in records)
+    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in SCHEMAS[name].items()})
+    return pa.Table.from_pylist(list(records), schema)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.7e}" for value in row if isinstance(value, float)]
