@@ -13,6 +13,7 @@ from tallyhouse.learning.model import load_model
 from tallyhouse.marketplace.orders import order_detail
 from tallyhouse.marketplace.tables import Marketplace
 from tallyhouse.marketplace.updates import update_order_store
+from tallyhouse.operators.columns import respell_columns
 from tallyhouse.passengers.preparation import load_passenger_csv
 from tallyhouse.plans import credit_training, marketplace_load
 from tallyhouse.plans.credit_scoring import export_predictions, run_batch_scoring
@@ -20,6 +21,7 @@ from tallyhouse.plans.marketplace_reports import REPORTS, run_reports
 from tallyhouse.plans.passenger_exploration import explore_passengers
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.tables import read_arrivals, read_table, small_table
 from tallyhouse.streaming.monthly_sales import start_monthly_sales
 from tallyhouse.streaming.review_scores import read_review_scores, start_review_scores
@@ -44,7 +46,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _import_marketplace(spark: SparkSession, args: Arguments) -> DataFrame:
     """Import the seven marketplace CSV exports as typed tables."""
-    return marketplace_load.import_marketplace(spark, args.csv_dir, args.target_dir, args.database)
+    return marketplace_load.import_marketplace(
+        spark, args.csv_dir, args.target_dir, args.database, dict(args.file)
+    )
 
 
 def _store_layouts(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -87,7 +91,7 @@ def _explore(spark: SparkSession, args: Arguments) -> DataFrame:
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train the credit model on past applications and store it."""
     result = credit_training.train_credit_model(
-        _read(spark, args.applications),
+        _read_credit(spark, args.applications),
         args.model_dir,
         tuned_boosting(args.trees, args.depth),
         args.log_first,
@@ -97,21 +101,22 @@ def _train(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _tune(spark: SparkSession, args: Arguments) -> DataFrame:
     """Cross-validate boosting settings and store the best model."""
-    applications = _read(spark, args.applications)
+    applications = _read_credit(spark, args.applications)
     return credit_training.tune_credit_model(applications, args.model_dir, args.trees, args.depths)
 
 
 def _compare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compare three credit models on held-out applications."""
-    return credit_training.compare_credit_models(_read(spark, args.applications))
+    return credit_training.compare_credit_models(_read_credit(spark, args.applications))
 
 
 def _score_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score a folder of uploaded CSV files, or a .parquet table of uploads."""
-    is_table = args.uploads.rstrip("/").endswith(".parquet")
-    uploads = spark.read.parquet(args.uploads) if is_table else read_upload_files(spark, args.uploads)
+    path = args.uploads
+    is_table = path.rstrip("/").endswith(".parquet")
+    uploads = spark.read.parquet(path) if is_table else read_upload_files(spark, path)
     if args.train_from:
-        model = credit_training.load_or_train(_read(spark, args.train_from), args.model_dir)
+        model = credit_training.load_or_train(_read_credit(spark, args.train_from), args.model_dir)
     else:
         model = load_model(spark, args.model_dir)
     return good_share(run_batch_scoring(uploads, model, args.output_dir))
@@ -119,7 +124,8 @@ def _score_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _score_table(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score one CSV or Parquet table of applicants, of any size."""
-    scored = score_batch(_read(spark, args.applicants), load_model(spark, args.model_dir), args.keep)
+    model = load_model(spark, args.model_dir)
+    scored = score_batch(_read_credit(spark, args.applicants), model, args.keep)
     return good_share(export_predictions(scored, args.output_dir))
 
 
@@ -167,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     imports = add("import-marketplace", _import_marketplace, "csv_dir", "target_dir")
+    imports.add_argument("--file", nargs=2, action="append", default=[], metavar=("TABLE", "NAME"))
     layouts = add("store-layouts", _store_layouts, "data_dir", "target_dir")
     layouts.add_argument("--buckets", type=int, help="default: from the number of order lines")
     for options in (imports, layouts):
@@ -203,8 +210,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path) if _is_csv(path) else spark.read.parquet(path)
+def _read_credit(spark: SparkSession, path: str) -> DataFrame:
+    table = read_csv(spark, path) if _is_csv(path) else spark.read.parquet(path)
+    return respell_columns(table, SCHEMAS["credit_applications"])
 
 
 def _is_csv(path: str) -> bool:

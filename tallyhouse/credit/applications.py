@@ -57,16 +57,16 @@ def feature_profile(applications: DataFrame) -> DataFrame:
     value = usable("value")
     codes = {f"n_code_{-code}": F.count_if(F.col("value") == code) for code in SPECIAL_CODES}
     varies = F.min(value) < F.max(value)
+    measures = {
+        "n_present": F.count(value),
+        "mean": F.avg(value),
+        "skewness": F.when(varies, F.skewness(value)),
+        "log_skewness": F.when(varies, F.skewness(F.log1p(value))),
+    }
     profile = (
         stack_numbers(applications, CREDIT_FEATURES)
         .groupBy("column_no")
-        .agg(
-            *[count.alias(name) for name, count in codes.items()],
-            F.count(value).alias("n_present"),
-            F.avg(value).alias("mean"),
-            F.when(varies, F.skewness(value)).alias("skewness"),
-            F.when(varies, F.skewness(F.log1p(value))).alias("log_skewness"),
-        )
+        .agg(*[figure.alias(name) for name, figure in (codes | measures).items()])
         .withColumn("feature", name_at(CREDIT_FEATURES))
     )
     counts = [*codes, "n_present"]
@@ -75,7 +75,7 @@ def feature_profile(applications: DataFrame) -> DataFrame:
         with_row_per_name(profile, "feature", CREDIT_FEATURES)
         .fillna(0, counts)
         .withColumn("n_other_missing", n_other)
-        .select("feature", *codes, "n_other_missing", "n_present", "mean", "skewness", "log_skewness")
+        .select("feature", *codes, "n_other_missing", *measures)
     )
 
 

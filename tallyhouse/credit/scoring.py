@@ -28,7 +28,7 @@ def with_verdict(applicants: DataFrame, model: Model) -> DataFrame:
 
 
 def score_batch(applicants: DataFrame, model: Model, keep: Sequence[str] = ()) -> DataFrame:
-    """Give `keep`, the raw features in model order and the verdict; absent features are an error."""
+    """Give `keep`, the raw features in model order and the verdict; fail if any is absent."""
     return with_verdict(conform_columns(applicants, model.preparation.features, keep), model)
 
 

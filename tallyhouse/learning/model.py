@@ -103,7 +103,10 @@ class TrainingSet:
 
 
 def save_model(
-    spark: SparkSession, model: Model, folder: str, metrics: Mapping[str, float | None] | None = None
+    spark: SparkSession,
+    model: Model,
+    folder: str,
+    metrics: Mapping[str, float | None] | None = None,
 ) -> None:
     """Publish trees, medians, feature order and `metrics` as one new version under `folder`."""
     description = {

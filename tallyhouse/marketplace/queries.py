@@ -166,7 +166,7 @@ def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marketplace_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null keys, orphans and repeated rows per link, to judge how far the reports are off."""
+    """Null keys, orphans and repeated rows per link, to see how far the reports are off."""
     return audit.key_audit(Marketplace.from_folder(spark, data_dir))
 
 
@@ -183,7 +183,7 @@ def marketplace_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_amount_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the payments with numeric amounts, and show how each text was judged."""
+    """Store the payments with numeric amounts, and show how each text fared."""
     payments = read_table(spark, data_dir, "shop_payments")
     stored = convert_payments(payments, fresh_folder(spark, "payments"))
     return stored.select("order_id", "payment_sequential", "payment_value", "amount", "outcome")

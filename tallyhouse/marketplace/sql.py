@@ -197,7 +197,8 @@ CATEGORY_REVIEW_SCORES = f"""
 
 REVIEW_SCORE_BY_DELIVERY_BAND = f"""
     SELECT CASE WHEN {DELAY} > 30 THEN '31+' WHEN {DELAY} > 14 THEN '15-30'
-                WHEN {DELAY} > 7 THEN '8-14' WHEN {DELAY} >= 0 THEN '0-7' ELSE 'unknown' END AS band,
+                WHEN {DELAY} > 7 THEN '8-14' WHEN {DELAY} >= 0 THEN '0-7'
+                ELSE 'unknown' END AS band,
            count(*) AS n_reviews, count(DISTINCT order_id) AS n_orders,
            avg(review_score) AS avg_score
     FROM shop_reviews JOIN shop_orders USING (order_id)

@@ -17,7 +17,9 @@ def missing_to_null(df: DataFrame) -> DataFrame:
 
 def sentinels_to_null(df: DataFrame, columns: Sequence[str], codes: Collection) -> DataFrame:
     """Turn special codes that stand for "no value" into null."""
-    return df.withColumns({name: F.when(~named(name).isin(*codes), named(name)) for name in columns})
+    return df.withColumns(
+        {name: F.when(~named(name).isin(*codes), named(name)) for name in columns}
+    )
 
 
 def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:

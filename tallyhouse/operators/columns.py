@@ -30,6 +30,16 @@ def conform_columns(df: DataFrame, required: Sequence[str], keep: Sequence[str]
     return df.select(*map(named, [*keep, *required]))
 
 
+def respell_columns(df: DataFrame, names: Collection[str]) -> DataFrame:
+    """Rename columns that are one of `names` but for case and underscores, like `OrderId`."""
+
+    def letters(name: str) -> str:
+        return name.replace("_", "").lower()
+
+    wanted = {letters(name): name for name in names if name not in df.columns}
+    return df.toDF(*[wanted.pop(letters(name), name) for name in df.columns])
+
+
 def columns_of_type(df: DataFrame, kind: type[DataType]) -> list[str]:
     """The names of the columns of a kind, such as `NumericType` or `StringType`."""
     return [field.name for field in df.schema if isinstance(field.dataType, kind)]

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.cleaning import clean_table, missing_to_null
-from tallyhouse.operators.columns import cast_columns, conform_columns
+from tallyhouse.operators.columns import cast_columns, conform_columns, respell_columns
 from tallyhouse.operators.encoding import map_values, one_hot
-from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.csv_files import infer_types, read_csv_texts
 from tallyhouse.sources.schemas import SCHEMAS
 
 OUTCOME = "survived"
@@ -19,11 +19,16 @@ PREDICTORS = ("pclass", "sex", "age", "sibsp", "parch", "fare", "emb_q", "emb_s"
 def load_passenger_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a passenger CSV with inferred types, bring it to the table's own, and null the gaps.
 
-    Text columns are not inferred, so that a list in which all tickets are digits keeps them as is.
+    The header may be in camel case. Text columns are not inferred, so that a list in which all
+    tickets are digits keeps their leading zeros.
     """
     schema = SCHEMAS["passengers"]
-    texts = [name for name, data_type in schema.items() if data_type == "string"]
-    inferred = conform_columns(read_csv(spark, path, text_columns=texts), list(schema))
+    fields = respell_columns(read_csv_texts(spark, path), schema)
+    if "full_name" not in fields.columns:
+        fields = fields.withColumnRenamed("name", "full_name")
+    texts = conform_columns(fields, list(schema))
+    numbers = [name for name, data_type in schema.items() if data_type != "string"]
+    inferred = cast_columns(texts, infer_types(texts, numbers))
     return cast_columns(missing_to_null(inferred), schema)
 
 

@@ -39,7 +39,7 @@ class TrainingResult(NamedTuple):
 def fit_credit_model(
     applications: DataFrame, estimator: Estimator | None = None, log_first: bool = False
 ) -> Model:
-    """Learn medians and trees from the training rows alone; tuned boosting unless told otherwise."""
+    """Learn medians and trees from the training rows alone; by default, tuned boosting."""
     train, _ = train_and_test(with_standard_split(applications))
     training_set = TrainingSet.of(train, REPAYMENT._replace(log_first=log_first))
     return training_set.fit(estimator or tuned_boosting())

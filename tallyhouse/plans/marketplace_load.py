@@ -1,5 +1,6 @@
 """Bringing the marketplace exports into stored, typed and well laid-out tables."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,8 @@ from tallyhouse.marketplace.audit import key_spread, load_report
 from tallyhouse.marketplace.payments import amount_of, with_outcome
 from tallyhouse.marketplace.tables import TABLE_NAMES, Marketplace
 from tallyhouse.session import run_together
-from tallyhouse.sources.catalog import (
-    bucket_count,
-    create_database,
-    read_csv_tables,
-    save_tables,
-    write_clustered,
-)
+from tallyhouse.sources.catalog import bucket_count, create_database, save_tables, write_clustered
+from tallyhouse.sources.csv_files import read_csv_tables
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.versions import publish
 
@@ -31,14 +27,19 @@ JOIN_KEYS = (
 
 
 def import_marketplace(
-    spark: SparkSession, csv_dir: str, target_dir: str, database: str = DATABASE
+    spark: SparkSession,
+    csv_dir: str,
+    target_dir: str,
+    database: str = DATABASE,
+    file_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Import `<csv_dir>/<table>.csv` as `<database>.<table>` and report what was stored.
 
-    `payment_value` is stored as a number. `Marketplace.from_folder` can read `target_dir`
-    without the catalog.
+    `file_names` maps tables to exports that are named otherwise. `payment_value` is stored as a
+    number. `Marketplace.from_folder` can read `target_dir` without the catalog.
     """
-    tables = read_csv_tables(spark, csv_dir, {name: SCHEMAS[name] for name in TABLE_NAMES})
+    schemas = {name: SCHEMAS[name] for name in TABLE_NAMES}
+    tables = read_csv_tables(spark, csv_dir, schemas, file_names)
     payments = tables["shop_payments"]
     tables["shop_payments"] = payments.withColumn("payment_value", amount_of(payments))
     return load_report(save_tables(spark, tables, database, target_dir))

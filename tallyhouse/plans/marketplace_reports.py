@@ -47,8 +47,9 @@ def run_reports(
 ) -> DataFrame:
     """Publish each named report under `<output_dir>/<name>`; return its row count and total.
 
-    A report that is already complete there is kept, so a stopped run resumes where it left off.
-    After the tables have changed, use a new folder or pass `refresh`.
+    The reports see payments only as `shop` has converted them to numbers. A report that is
+    already complete is kept, so a stopped run resumes where it left off. After the tables have
+    changed, use a new folder or pass `refresh`.
     """
     unknown = [name for name in names if name not in REPORTS]
     if unknown or not names:

@@ -125,7 +125,9 @@ def delinquency_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return chi_square(_outcomes(spark, data_dir), _DELINQUENCIES, "label")
 
 
-DELINQUENCY_TESTS = sql.union_all(sql.chi_square(LABELLED, code, "label") for code in _DELINQUENCIES)
+DELINQUENCY_TESTS = sql.union_all(
+    sql.chi_square(LABELLED, code, "label") for code in _DELINQUENCIES
+)
 
 
 def freight_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.marketplace.sql import AMOUNT, CATEGORISED_LINES, DELAY
 from tallyhouse.marketplace.tables import Marketplace
 from tallyhouse.operators.joins import above_group_mean, above_mean_of_totals, fanout_join
+from tallyhouse.operators.skew import join_lookups
 from tallyhouse.sources.tables import read_table
 
 
@@ -20,8 +21,11 @@ LINES_WITH_CATEGORY = f"SELECT product_id, * EXCLUDE (product_id) FROM {CATEGORI
 def payments_with_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment traced through its order and account to the person who made it."""
     shop = Marketplace.from_folder(spark, data_dir)
-    traced = shop.payments.join(shop.orders, "order_id").join(shop.accounts, "customer_id")
-    return traced.select("customer_unique_id", "order_id", "payment_sequential", "amount")
+    orders = shop.orders.select("order_id", "customer_id")
+    payments = shop.payments.select("order_id", "payment_sequential", "amount")
+    buyers = join_lookups(orders, {"customer_id": shop.accounts})
+    traced = join_lookups(payments, {"order_id": buyers})
+    return traced.select("customer_unique_id", *payments.columns)
 
 
 PAYMENTS_WITH_PERSON = f"""

@@ -8,7 +8,7 @@ from tallyhouse.credit.form import Form
 from tallyhouse.credit.sql import LABELLED, USABLE, feature_medians, per_feature
 from tallyhouse.credit.uploads import completed_rows
 from tallyhouse.functions.dates import month_start
-from tallyhouse.learning.estimators import default_boosting, random_forest
+from tallyhouse.learning.estimators import default_boosting, random_forest, tuned_boosting
 from tallyhouse.learning.model import Model, TrainingSet, load_model, save_model
 from tallyhouse.learning.selection import compare_models, grid_search
 from tallyhouse.operators.evaluation import roc_auc
@@ -83,8 +83,8 @@ def model_auc_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosting_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features that the stored boosted trees rely on, most important first."""
-    return _importances(spark, stored_model(spark, data_dir))
+    """The credit features that the tuned boosted trees rely on, most important first."""
+    return _importances(spark, fit_credit_model(_applications(spark, data_dir), tuned_boosting()))
 
 
 def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:

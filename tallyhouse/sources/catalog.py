@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import run_together
-from tallyhouse.sources.csv_files import read_declared_csv
 from tallyhouse.sources.versions import new_version
 
 _MIN_BUCKETS = 16
@@ -37,16 +36,6 @@ def save_tables(
     return dict(zip(tables, run_together(spark, save, tables), strict=True))
 
 
-def read_csv_tables(
-    spark: SparkSession, csv_dir: str, schemas: Mapping[str, Mapping[str, str]]
-) -> dict[str, DataFrame]:
-    """Read the file or folder `<csv_dir>/<name>.csv` for every table in `schemas`."""
-    return {
-        name: read_declared_csv(spark, f"{csv_dir}/{name}.csv", schema)
-        for name, schema in schemas.items()
-    }
-
-
 def bucket_count(n_rows: int) -> int:
     """A number of buckets that keeps each one to a task's worth of rows."""
     needed = max(_MIN_BUCKETS, n_rows / _ROWS_PER_BUCKET)

@@ -8,7 +8,7 @@ export a large table as many files.
 
 import csv
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.text import matches_fully
 from tallyhouse.functions.values import named
+from tallyhouse.operators.cleaning import sentinels_to_null
 from tallyhouse.operators.columns import cast_columns, require_columns
 from tallyhouse.session import run_together
 from tallyhouse.sources.filesystem import read_first_line
@@ -53,25 +54,40 @@ def read_declared_csv(spark: SparkSession, path: str, schema: Mapping[str, str])
 
     Other columns are ignored. A file that lacks a column is an error.
     """
-    return cast_columns(_read_as_text(spark, path, list(schema)), schema)
+    return cast_columns(_read_fields(spark, path, list(schema)), schema)
 
 
-def read_csv(spark: SparkSession, path: str, text_columns: Collection[str] = ()) -> DataFrame:
-    """Read a CSV file or folder, inferring each column's type from all of its values.
+def read_csv_tables(
+    spark: SparkSession,
+    csv_dir: str,
+    schemas: Mapping[str, Mapping[str, str]],
+    file_names: Mapping[str, str] | None = None,
+) -> dict[str, DataFrame]:
+    """Read each table from `<csv_dir>/<name>.csv`, unless `file_names` has another name for it."""
+    files = {name: f"{name}.csv" for name in schemas} | dict(file_names or {})
+    return {
+        name: read_declared_csv(spark, f"{csv_dir}/{files[name]}", schema)
+        for name, schema in schemas.items()
+    }
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV file or folder, inferring each column's type from all of its values."""
+    texts = read_csv_texts(spark, path)
+    return cast_columns(texts, infer_types(texts, texts.columns))
 
-    Empty fields and `MISSING_MARKERS` become null before types are inferred. `text_columns`
-    are exempt from inference, which keeps the leading zeros of codes that look like numbers.
-    """
-    raw = _read_as_text(spark, path)
-    texts = raw.select(
-        *[F.when(~named(name).isin(*MISSING_MARKERS), named(name)).alias(name) for name in raw.columns]
-    )
-    open_columns = [name for name in texts.columns if name not in text_columns]
-    return cast_columns(texts, infer_types(texts, open_columns))
+
+def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Read all columns as text, with null for empty fields and `MISSING_MARKERS`."""
+    fields = _read_fields(spark, path)
+    return sentinels_to_null(fields, fields.columns, MISSING_MARKERS)
 
 
 def infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """The narrowest of bigint, double, boolean and string that fits each column, in one pass."""
+    """The narrowest of bigint, double, boolean and string that fits each column, in one pass.
+
+    Spark's own inference knows a single missing marker, and takes a column with others for text.
+    """
     if not columns:
         return {}
     integer, number, boolean, other = 1, 2, 4, 8
@@ -90,9 +106,7 @@ def infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return {name: types.get(kinds, "string") for name, kinds in zip(columns, found, strict=True)}
 
 
-def _read_as_text(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None
-) -> DataFrame:
+def _read_fields(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Scan each set of files that share a header, and unite the scans by column name."""
     files = _files_by_layout(spark, path)
     if not files:

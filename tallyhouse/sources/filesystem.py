@@ -12,13 +12,13 @@ _READ_SIZE = 16_384
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     return filesystem.exists(path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
-    filesystem, path = _resolve(spark, folder)
+    filesystem, path = resolve(spark, folder)
     if not filesystem.exists(path):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
@@ -26,21 +26,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a small UTF-8 file, failing if it exists."""
-    filesystem, path = _resolve(spark, file)
+    filesystem, path = resolve(spark, file)
     with closing(filesystem.create(path, False)) as stream:
         stream.write(text.encode())
 
 
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small UTF-8 file."""
-    filesystem, path = _resolve(spark, file)
+    filesystem, path = resolve(spark, file)
     with closing(filesystem.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 def read_first_line(spark: SparkSession, file: str) -> str:
     """The first non-empty line of a plain or compressed UTF-8 file, with its line ending."""
-    filesystem, path = _resolve(spark, file)
+    filesystem, path = resolve(spark, file)
     factory = _hadoop_class(spark, "io.compress.CompressionCodecFactory")(filesystem.getConf())
     codec = factory.getCodec(path)
     raw = filesystem.open(path)
@@ -54,7 +54,7 @@ def read_first_line(spark: SparkSession, file: str) -> str:
 
 def fingerprint(spark: SparkSession, location: str) -> str:
     """A short digest of the names, sizes and change times of the files under `location`."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     files = filesystem.listFiles(path, True)
     entries = []
     while files.hasNext():
@@ -63,7 +63,8 @@ def fingerprint(spark: SparkSession, location: str) -> str:
     return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:16]
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
     path = _hadoop_class(spark, "fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 

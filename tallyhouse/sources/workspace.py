@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.filesystem import resolve
+
 
 def shared_folder(spark: SparkSession, name: str) -> str:
     """The library's folder `name` in the working space; the same name gives the same folder."""
@@ -35,6 +37,9 @@ def stage(df: DataFrame) -> DataFrame:
     """
     path = fresh_folder(df.sparkSession, "stage")
     df.write.parquet(path)
+    # This call has just made the folder, and nothing can refer to it after the application ends.
+    filesystem, made_here = resolve(df.sparkSession, path)
+    filesystem.deleteOnExit(made_here)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -42,9 +47,9 @@ def _root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    return _local_root()
+    if spark.sparkContext.master.startswith("local"):
+        return _local_root()
+    raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
 
 
 @functools.cache

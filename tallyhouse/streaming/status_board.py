@@ -52,11 +52,12 @@ class _StatusLog:
         touched = updates.select("order_id").distinct()
         known = self._known_before(batch_id).join(touched, "order_id", "left_semi")
         row = F.struct(*RECENCY, "order_status")
+        known_row = F.when(F.col("is_known"), row)
         changes = (
             known.withColumn("is_known", F.lit(True))
             .unionByName(updates, allowMissingColumns=True)
             .groupBy("order_id")
-            .agg(F.max(row).alias("newest"), F.max(F.when(F.col("is_known"), row)).alias("replaced"))
+            .agg(F.max(row).alias("newest"), F.max(known_row).alias("replaced"))
             .where(~F.col("newest").eqNullSafe(F.col("replaced")))
             .select("order_id", "newest.*", "replaced")
         )

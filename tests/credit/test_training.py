@@ -65,7 +65,8 @@ def test_full_models_beat_the_bureau_estimate_on_held_out_rows(spark, query):
     assert scores.prob_good.where(estimate.notna()).rank().corr(estimate.rank()) >= 0.5
 
     test = scores.assign(estimate=estimate.fillna(estimate.median())).query("split == 'test'")
-    assert pairwise_auc(test.prob_good, test.label) >= pairwise_auc(test.estimate, test.label) + 0.02
+    baseline = pairwise_auc(test.estimate, test.label)
+    assert pairwise_auc(test.prob_good, test.label) >= baseline + 0.02
     assert test.prob_good.mean() == pytest.approx(test.label.mean(), abs=0.08)
 
 

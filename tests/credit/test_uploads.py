@@ -14,7 +14,8 @@ def uploads_of(spark, *texts):
 
 
 def test_each_upload_is_read_by_its_own_header(spark):
-    files = uploads_of(spark, "a,b\n1,2\n1,2", '﻿\r\n"b",note,a,a\r\n4,"x,y",3,9\r\n', "a,B\n5,6")
+    untidy = '\ufeff\r\n"b",note,a,a\r\n4,"x,y",3,9\r\n'
+    files = uploads_of(spark, "a,b\n1,2\n1,2", untidy, "a,B\n5,6")
     expected = [(0, 1, 1.0, 2.0), (0, 2, 1.0, 2.0), (1, 1, 3.0, 4.0)]
     assert_rows(uploads.conformed_rows(files, ["a", "b"]), expected)
 

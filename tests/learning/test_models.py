@@ -41,8 +41,12 @@ def test_a_loaded_model_scores_exactly_alike(
     assert scores(loaded, applications) == scores(model, applications)
 
 
-def test_cutting_a_boosted_model_short_equals_training_fewer_trees(spark, applications, training_set):
-    candidates = {"short": tuned_boosting(3), "long": tuned_boosting(6), "flat": tuned_boosting(3, 1)}
+def test_a_model_cut_short_equals_one_of_fewer_trees(spark, applications, training_set):
+    candidates = {
+        "short": tuned_boosting(n_trees=3),
+        "long": tuned_boosting(n_trees=6),
+        "flat": tuned_boosting(n_trees=3, max_depth=1),
+    }
     (models,) = fit_candidates(spark, [training_set], candidates)
     for name, estimator in candidates.items():
         trained_alone = scores(training_set.fit(estimator), applications)
@@ -62,9 +66,10 @@ def test_training_on_nothing_is_a_clear_error(applications):
 
 def test_a_comparison_reports_gains_and_gives_a_tie_to_the_first_name(applications):
     train, test = train_and_test(with_standard_split(applications))
-    candidates = {"twin": random_forest(20), "stump": tuned_boosting(1, 0), "real": random_forest(20)}
+    forest = random_forest(n_trees=20)
+    candidates = {"twin": forest, "stump": tuned_boosting(n_trees=1, max_depth=0), "real": forest}
     found = compare_models(train, test, REPAYMENT, candidates, baseline="stump")
-    scored = TrainingSet.of(train, REPAYMENT).fit(random_forest(20)).with_probability(test, "p")
+    scored = TrainingSet.of(train, REPAYMENT).fit(forest).with_probability(test, "p")
     auc = pairwise_auc(*zip(*rows(scored.select("p", "label"))))
     expected = [
         ("real", 320, 80, auc, auc - 0.5, True),

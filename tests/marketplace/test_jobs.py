@@ -92,7 +92,11 @@ def test_merging_in_any_order_and_again_gives_the_same_table(spark, tmp_path):
 
     export = [{"order_id": name, "order_status": "created"} for name in ("kept", "changed")]
     newest = update(2, "changed", day=5, status=None)
-    older = [update(9, "changed", 4, "late"), update(1, "changed", 5, "tied"), update(3, "new", 1, "x")]
+    older = [
+        update(9, "changed", day=4, status="late"),
+        update(1, "changed", day=5, status="tied"),
+        update(3, "new", day=1, status="x"),
+    ]
     expected = [("kept", "created", None), ("changed", None, 2), ("new", "x", 3)]
     for run, batches in enumerate([(older, [newest]), ([newest, newest], older, older)]):
         for batch in batches:

@@ -37,7 +37,8 @@ def test_the_customer_thresholds_are_strict(spark):
         orders=[{"order_id": name, "customer_id": "c"} for name in "ab"],
         payments=[{"order_id": name, "payment_value": "2500.00"} for name in "ab"],
     )
-    assert rows(customers.repeat_customers(shop)) == rows(customers.high_value_customers(shop)) == []
+    assert rows(customers.repeat_customers(shop)) == []
+    assert rows(customers.high_value_customers(shop)) == []
     assert rows(customers.repeat_customers(shop, more_than=1)) == [("c", 2)]
     assert rows(customers.high_value_customers(shop, more_than=4999)) == [("person", 5000)]
 
@@ -87,7 +88,8 @@ def test_revenue_has_no_change_after_a_month_without_sales(spark):
         ],
     )
     changes = products.category_monthly_trend(shop).select("month_start", "revenue_change")
-    assert_rows(changes, [(date(2022, 1, 1), None), (date(2022, 2, 1), 1), (date(2022, 4, 1), None)])
+    expected = [(date(2022, 1, 1), None), (date(2022, 2, 1), 1), (date(2022, 4, 1), None)]
+    assert_rows(changes, expected)
 
 
 @pytest.mark.parametrize(

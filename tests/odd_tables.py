@@ -15,7 +15,7 @@ from tallyhouse.sources.schemas import CREDIT_FEATURES
 
 type Records = list[dict]
 
-_LABELS = [None, "", " ", "toys", "toys", "Toys", "toys ", "é", "é", "Ａ", "\N{SHIP}"]
+_LABELS = [None, "", " ", "toys", "toys", "Toys", "toys ", "\xe9", "e\u0301", "\uff21", "\N{SHIP}"]
 _MOMENTS = [
     None,
     datetime(2021, 12, 31, 23, 59, 59, 999999),
@@ -40,7 +40,7 @@ def _marketplace(random: Random) -> dict[str, Records]:
     orders = [DEFAULT_ORDER_ID, *(f"o{number}" for number in range(24))]
     products, sellers, accounts = ([f"{kind}{number}" for number in range(9)] for kind in "psc")
     any_order = [*orders, *[DEFAULT_ORDER_ID] * 5, "unlisted"]
-    order_columns = {
+    order_pools = {
         "customer_id": _references(accounts),
         "order_status": _LABELS,
         "order_purchase_timestamp": _MOMENTS,
@@ -74,13 +74,15 @@ def _marketplace(random: Random) -> dict[str, Records]:
         review_answer_timestamp=_MOMENTS,
     )
     updates = _draw(
-        random, "update_id", range(25), order_id=any_order, exported_at=_MOMENTS[1:3], **order_columns
+        random, "update_id", range(25), order_id=any_order, exported_at=_MOMENTS[1:3], **order_pools
     )
     return {
-        "shop_orders": _draw(random, "order_id", orders, **order_columns),
+        "shop_orders": _draw(random, "order_id", orders, **order_pools),
         "shop_order_items": lines + lines[:9],
         "shop_products": _draw(random, "product_id", products, product_category_name=_LABELS),
-        "shop_sellers": _draw(random, "seller_id", sellers, seller_city=_LABELS, seller_state=_LABELS),
+        "shop_sellers": _draw(
+            random, "seller_id", sellers, seller_city=_LABELS, seller_state=_LABELS
+        ),
         "shop_customers": _draw(random, "customer_id", accounts, customer_unique_id=_LABELS[:5]),
         "shop_payments": payments + payments[:9],
         "shop_reviews": reviews + reviews[:9],

@@ -32,7 +32,7 @@ def test_text_summary_breaks_ties_by_code_point_and_keeps_empty_columns(spark):
 
 
 def test_value_counts_come_most_frequent_first(spark):
-    df = small_table(spark, [("x", "q"), ("y", None), ("y", None), ("y", None)], "b string, a string")
+    df = small_table(spark, [("x", "q")] + [("y", None)] * 3, "b string, a string")
     expected = [("a", "q", 1, 100.0), ("b", "y", 3, 75.0), ("b", "x", 1, 25.0)]
     assert rows(profiling.value_counts(df)) == expected
 

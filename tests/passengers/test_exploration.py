@@ -22,10 +22,17 @@ def odd_passengers(spark):
     return table_of(spark, "passengers", odd_tables(seed=4)["passengers"])
 
 
-def test_a_csv_list_is_typed_and_keeps_its_text(spark, tmp_path):
+@pytest.mark.parametrize(
+    "header",
+    [
+        "survived,passenger_id,pclass,full_name,sex,age,sibsp,parch,ticket,fare,cabin,embarked",
+        "Survived,PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked",
+    ],
+)
+def test_a_csv_list_is_typed_and_keeps_its_text(spark, tmp_path, header):
     # The passengers are made up for the test.
     (tmp_path / "list.csv").write_text(
-        "survived,passenger_id,pclass,full_name,sex,age,sibsp,parch,ticket,fare,cabin,embarked\n"
+        f"{header}\n"
         '1,1,3," Doe, ""Jo"" ",female,22,0,0,007,inf,,S\n'
         "NA,2,1.0,null,male,NaN,1,0,12,7.25,,\n"
     )

@@ -16,8 +16,8 @@ def folder():
 @pytest.fixture(scope="module")
 def held_out(spark, folder):
     past = read_table(spark, folder, "credit_applications")
-    scored = modelling.repayment_probabilities(spark, folder).join(past, "application_id").toPandas()
-    test = scored.query("application_id % 5 == 0 and risk_performance in ('Good', 'Bad')")
+    scored = modelling.repayment_probabilities(spark, folder).join(past, "application_id")
+    test = scored.where("application_id % 5 = 0 AND risk_performance IN ('Good', 'Bad')").toPandas()
     return test.assign(label=test.risk_performance == "Good")
 
 

@@ -18,7 +18,7 @@ from tests.support import assert_rows, rows
 
 TWO_TEXTS = {"a": "string", "b": "string"}
 # Made up for the test: text that trips naive CSV handling.
-AWKWARD = [' padded ', 'a,b', 'say "hi"', '"', '""', 'back\\"slash\\', "a\nb", "a\r\nb", "\r", "#x"]
+AWKWARD = [" padded ", "a,b", 'say "hi"', '"', '""', 'back\\"slash\\', "a\nb", "a\r\nb", "\r", "#x"]
 
 
 def test_typed_values_survive_a_round_trip(spark, tmp_path):
@@ -69,11 +69,11 @@ def test_types_are_inferred_after_the_markers_are_removed(spark, tmp_path):
         "null,-Infinity,,1d,08,NaN\n"
         "-2,1.5E-3,false,2,9,\n"
     )
-    df = read_csv(spark, str(tmp_path), text_columns=["ticket"])
+    df = read_csv(spark, str(tmp_path))
     types = [kind for _, kind in df.dtypes]
-    assert types == ["bigint", "double", "boolean", "string", "string", "string"]
+    assert types == ["bigint", "double", "boolean", "string", "bigint", "string"]
     assert rows(df) == [
-        (9007199254740993, None, True, "1", "007", None),
-        (None, -math.inf, None, "1d", "08", None),
-        (-2, 0.0015, False, "2", "9", None),
+        (9007199254740993, None, True, "1", 7, None),
+        (None, -math.inf, None, "1d", 8, None),
+        (-2, 0.0015, False, "2", 9, None),
     ]

@@ -62,8 +62,8 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 
 def test_clustered_tables_prune_lookups_and_join_without_a_shuffle(spark, tmp_path):
     left, right = (
-        catalog.write_clustered(spark.range(500), f"clustered_{side}", f"{tmp_path}/{side}", "id", 16)
-        for side in ("left", "right")
+        catalog.write_clustered(spark.range(500), name, f"{tmp_path}/{name}", "id", 16)
+        for name in ("clustered_left", "clustered_right")
     )
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Exchange" not in executed_plan(left.join(right, "id"))

@@ -140,7 +140,8 @@ def test_one_model_scores_each_upload_once_across_restarts(
     await_all(start_upload_scoring(inbox.stream, newer_model, output))
 
     streamed = read_predictions(spark, output)
-    at_once = score_uploads(table_of(spark, "credit_uploads", records), small_model, ["uploaded_at"])
+    all_uploads = table_of(spark, "credit_uploads", records)
+    at_once = score_uploads(all_uploads, small_model, keep=["uploaded_at"])
     assert_rows(streamed, rows(at_once.select(*streamed.columns)))
     rejected = spark.read.parquet(f"{output}/rejected").select("upload_id", "missing_columns")
     assert_rows(rejected, [(2, "external_risk_estimate")])

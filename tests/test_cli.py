@@ -24,8 +24,10 @@ def folder(tmp_path_factory):
 
 def test_import_then_report(spark, folder, tmp_path):
     for name in TABLE_NAMES:
-        write_csv(read_table(spark, folder, name), f"{tmp_path}/csv/{name}.csv")
-    main(["import-marketplace", f"{tmp_path}/csv", f"{tmp_path}/tables", "--database", "from_cli"])
+        file_name = "catalogue" if name == "shop_products" else f"{name}.csv"
+        write_csv(read_table(spark, folder, name), f"{tmp_path}/csv/{file_name}")
+    options = ["--database", "from_cli", "--file", "shop_products", "catalogue"]
+    main(["import-marketplace", f"{tmp_path}/csv", f"{tmp_path}/tables", *options])
     main(["run-reports", f"{tmp_path}/tables", f"{tmp_path}/out", "--only", "top_products"])
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["top_products"]
     stored = read_published(spark, f"{tmp_path}/out/top_products").select("product_id", "n_sales")
@@ -34,7 +36,7 @@ def test_import_then_report(spark, folder, tmp_path):
 
 def test_train_then_score(spark, applications, tmp_path):
     past, model_dir = f"{tmp_path}/past.csv", f"{tmp_path}/model"
-    write_csv(applications, past)
+    write_csv(applications.withColumnRenamed("max_delq_ever", "MaxDelqEver"), past)
     (tmp_path / "sent").mkdir()
     (tmp_path / "sent" / "branch.csv").write_text(upload(1, 95, 40)["csv_text"])
     main(["train", past, model_dir, "--trees", "2", "--log-first"])
@@ -68,7 +70,7 @@ def test_batch_commands_print_their_summary(spark, folder, tmp_path, capsys, com
         ("stream-review-scores", "shop_reviews", "2022-01-01"),
     ],
 )
-def test_stream_commands_catch_up_and_stop(spark, folder, tmp_path, capsys, command, table, printed):
+def test_streams_catch_up_and_stop(spark, folder, tmp_path, capsys, command, table, printed):
     write_table(tmp_path / "inbox" / "first.parquet", table, TABLES[table])
     main([command, f"{tmp_path}/inbox", folder, f"{tmp_path}/out"])
     assert printed in capsys.readouterr().out and not spark.streams.active
