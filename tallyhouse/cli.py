@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.credit.applications import as_applications
 from tallyhouse.credit.scoring import good_share, score_batch
 from tallyhouse.credit.uploads import read_upload_files
 from tallyhouse.learning.estimators import TUNED_DEPTH, TUNED_TREES, tuned_boosting
@@ -13,7 +14,6 @@ from tallyhouse.learning.model import load_model
 from tallyhouse.marketplace.orders import order_detail
 from tallyhouse.marketplace.tables import Marketplace
 from tallyhouse.marketplace.updates import update_order_store
-from tallyhouse.operators.columns import respell_columns
 from tallyhouse.passengers.preparation import load_passenger_csv
 from tallyhouse.plans import credit_training, marketplace_load
 from tallyhouse.plans.credit_scoring import export_predictions, run_batch_scoring
@@ -21,7 +21,6 @@ from tallyhouse.plans.marketplace_reports import REPORTS, run_reports
 from tallyhouse.plans.passenger_exploration import explore_passengers
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_files import read_csv
-from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.tables import read_arrivals, read_table, small_table
 from tallyhouse.streaming.monthly_sales import start_monthly_sales
 from tallyhouse.streaming.review_scores import read_review_scores, start_review_scores
@@ -211,8 +210,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _read_credit(spark: SparkSession, path: str) -> DataFrame:
-    table = read_csv(spark, path) if _is_csv(path) else spark.read.parquet(path)
-    return respell_columns(table, SCHEMAS["credit_applications"])
+    return as_applications(read_csv(spark, path) if _is_csv(path) else spark.read.parquet(path))
 
 
 def _is_csv(path: str) -> bool:

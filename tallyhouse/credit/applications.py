@@ -14,6 +14,7 @@ from tallyhouse.operators.cleaning import sentinels_to_null
 from tallyhouse.operators.columns import (
     aggregate_per_column,
     name_at,
+    respell_columns,
     stack_numbers,
     with_row_per_name,
 )
@@ -22,8 +23,9 @@ from tallyhouse.operators.crosstabs import target_rate
 from tallyhouse.operators.encoding import log1p_columns
 from tallyhouse.operators.evaluation import roc_auc
 from tallyhouse.operators.outliers import validate_ranges
-from tallyhouse.sources.schemas import CREDIT_FEATURES
+from tallyhouse.sources.schemas import CREDIT_FEATURES, SCHEMAS
 from tallyhouse.sources.tables import small_table
+from tallyhouse.sources.workspace import stage
 
 LABELS = {"Bad": 0, "Good": 1}
 # The bureau's codes for "does not apply", "no usable value" and "no record".
@@ -32,6 +34,19 @@ RISK_BANDS = {"0-60": 60, "61-70": 70, "71-80": 80, "81+": math.inf}
 REPAYMENT = Problem(key="application_id", features=CREDIT_FEATURES, label="label")
 
 
+def as_applications(table: DataFrame) -> DataFrame:
+    """Accept a table whose names are in camel case, or that has no `application_id`.
+
+    The id is then a hash of the row, which also keeps copies of a row on one side of any split.
+    """
+    table = respell_columns(table, SCHEMAS["credit_applications"])
+    if "application_id" in table.columns:
+        return table
+    # Stored, the id is a plain column. As an expression over all the features, a filter on it
+    # would make the planner's constraint inference explode.
+    return stage(table.withColumn("application_id", F.xxhash64(F.to_json(F.struct("*")))))
+
+
 def labelled(applications: DataFrame) -> DataFrame:
     """The applications whose outcome is known, with `label` 1 if they were repaid, else 0."""
     outcome = F.col("risk_performance")

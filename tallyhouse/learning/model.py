@@ -33,7 +33,7 @@ _WORKING_COLUMNS = {
 # Declaring both classes saves a pass, and keeps both even if the examples hold only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # Training passes over the examples hundreds of times, so a task must be worth starting.
-_MIN_ROWS_PER_TASK = 5_000
+_MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tallyhouse.functions.numbers import value_slice
 from tallyhouse.functions.values import named, present
@@ -121,7 +122,7 @@ def grouped_quantiles(
         .groupBy(*by)
         .agg(
             F.max("group_weight").alias("n"),
-            *[_interpolated(Decimal(str(p))).alias(name) for name, p in probabilities.items()],
+            *[_interpolated(p).alias(name) for name, p in probabilities.items()],
         )
     )
 
@@ -156,12 +157,14 @@ def _divide_evenly(df: DataFrame, parents: Sequence[_Bin]) -> list[_Bin]:
     return _divide(parents, stack_numbers(df, values), part)
 
 
-def _interpolated(probability: Decimal) -> Column:
+def _interpolated(probability: float) -> Column:
     """Aggregate one group's distinct values, with their running totals, into one quantile."""
-    position = (F.col("group_weight") - 1) * F.lit(probability)
+    position = (F.col("group_weight") - 1) * float(probability)
     lower, upper = (
         F.max(F.when(F.col("weight_before") <= side(position), F.col("_value")))
         for side in (F.floor, F.ceil)
     )
-    fraction = F.max(position % 1)
+    # The fraction has as many decimals as the probability. As a decimal, it keeps money exact.
+    digits = -Decimal(str(probability)).as_tuple().exponent
+    fraction = (F.max(position) % 1).cast(DecimalType(digits + 1, digits))
     return F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)

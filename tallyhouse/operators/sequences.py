@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_groups
-from tallyhouse.operators.skew import hot_key_parts, hot_key_tests
+from tallyhouse.operators.skew import hot_key_tests
 from tallyhouse.sources.workspace import checkpoint
 
 
@@ -43,7 +43,7 @@ def _with_previous_by_range(
     # Range boundaries differ from one evaluation to the next; the checkpoint settles them.
     ranged = checkpoint(
         df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(hot_key_parts(df.sparkSession), *by, *sequence)
+        .repartitionByRange(*by, *sequence)
         .withColumns({"_range": F.spark_partition_id(), "_value": F.col(column)})
     )
     ranges = Window.partitionBy(*by).orderBy("_range")

@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sketches import frequent_values
@@ -11,20 +11,18 @@ from tallyhouse.operators.sketches import frequent_values
 # A key is hot if it reaches both limits. The share limits the hot keys to about a thousand.
 HOT_SHARE = 0.001
 HOT_ROWS = 5_000
-
-
-def hot_key_parts(spark: SparkSession) -> int:
-    """Into how many parts to cut hot keys, so that hashing the parts gives every task a few."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+# Salts are hashed onto tasks, which evens out only if every task gets a few.
+_SALTS_PER_TASK = 4
 
 
 def hot_key_tests(df: DataFrame, keys: Mapping[str, Column]) -> dict[str, Column]:
     """For each named key that has hot values, a condition that holds for the rows with them.
 
-    It takes one scan of the key columns and shuffles no rows. A test only chooses between two
-    exact ways of processing a row, so the estimate behind it cannot change a result.
+    It takes one scan of the key columns and shuffles no rows; a table that would fit in a task
+    whole is not even scanned. A test only chooses between two exact ways of processing a row, so
+    the estimate behind it cannot change a result.
     """
-    if not keys:
+    if not keys or _fits_broadcast(df):
         return {}
     hashes = {name: F.xxhash64(key) for name, key in keys.items()}
     frequent = frequent_values(df.select(*hashes.values()).toDF(*keys), list(keys), HOT_SHARE)
@@ -63,7 +61,8 @@ def join_lookups(
 def _salted_join(
     facts: DataFrame, lookup: DataFrame, key: str, is_hot: Column, how: str
 ) -> DataFrame:
-    n_salts = F.when(is_hot, hot_key_parts(facts.sparkSession)).otherwise(1)
+    n_tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = F.when(is_hot, _SALTS_PER_TASK * n_tasks).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod("_spread", n_salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")

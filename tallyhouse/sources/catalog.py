@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import run_together
+from tallyhouse.sources.filesystem import absolute
 from tallyhouse.sources.versions import new_version
 
 _MIN_BUCKETS = 16
@@ -20,7 +21,7 @@ def create_database(spark: SparkSession, database: str, folder: str) -> None:
     """Create a database located at `folder` unless one of that name exists."""
     spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :folder",
-        args={"database": database, "folder": folder},
+        args={"database": database, "folder": absolute(spark, folder)},
     )
 
 
@@ -60,7 +61,8 @@ def _replace(spark: SparkSession, writer: DataFrameWriter, table: str, folder: s
         raise ValueError(f"{table} is not an external table; replacing it could destroy its data")
     names = {"table": table, "draft": f"{table}_{uuid.uuid4().hex[:8]}"}
     with new_version(spark, folder) as path:
-        writer.saveAsTable(names["draft"], format="parquet", path=path)
+        # The catalog would place a relative path under the database, not the working directory.
+        writer.saveAsTable(names["draft"], format="parquet", path=absolute(spark, path))
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", args=names)
     spark.sql("ALTER TABLE IDENTIFIER(:draft) RENAME TO IDENTIFIER(:table)", args=names)
     return spark.table(table)

@@ -31,12 +31,13 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left at its default, the reader takes a NUL character next to a quote for an escape.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_INTEGER = r" *[+-]?[0-9]+ *"
-_NUMBER = r" *[+-]?(?:(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity)) *"
-_BOOLEAN = r"(?i:true|false)"
+_INTEGER = r" *+[+-]?[0-9]++ *+"
+_NUMBER = r" *+[+-]?(?:(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf(inity)?)) *+"
 
 
 class _Layout(NamedTuple):
@@ -96,7 +97,7 @@ def infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
             F.when(text.isNull(), 0)
             .when(matches_fully(text, _INTEGER) & text.try_cast("bigint").isNotNull(), integer)
             .when(matches_fully(text, _NUMBER), number)
-            .when(matches_fully(text, _BOOLEAN), boolean)
+            .when(text.isin("true", "True", "TRUE", "false", "False", "FALSE"), boolean)
             .otherwise(other)
         )
         for text in map(named, columns)

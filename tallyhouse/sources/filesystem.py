@@ -7,7 +7,13 @@ from contextlib import closing
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
-_READ_SIZE = 16_384
+_LINE_LIMIT = 65_536
+
+
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and full path spelt out."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -44,11 +50,11 @@ def read_first_line(spark: SparkSession, file: str) -> str:
     factory = _hadoop_class(spark, "io.compress.CompressionCodecFactory")(filesystem.getConf())
     codec = factory.getCodec(path)
     raw = filesystem.open(path)
-    head = b""
     with closing(raw if codec is None else codec.createInputStream(raw)) as stream:
-        while b"\n" not in head and (chunk := stream.readNBytes(_READ_SIZE)):
-            head = (head + chunk).removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n")
-    line, ending, _ = head.partition(b"\n")
+        head = bytes(stream.readNBytes(_LINE_LIMIT))
+    line, ending, _ = head.removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n").partition(b"\n")
+    if not ending and len(head) == _LINE_LIMIT:
+        raise ValueError(f"No line ends within the first {_LINE_LIMIT} bytes of {file}")
     return (line + ending).decode()
 
 

@@ -1,16 +1,18 @@
 """One local Spark session, and one small credit model, for all tests."""
 
 import pytest
-from hypothesis import settings
+from hypothesis import Phase, settings
 
 from tallyhouse.learning.estimators import tuned_boosting
 from tallyhouse.plans.credit_training import fit_credit_model
 from tallyhouse.session import build_session
 from tests.credit.samples import application_records
-from tests.support import table_of
+from tests.support import AS_IF_LARGE, session_settings, table_of
 
-# Every example is a Spark job, so there are few of them, and the same ones on every run.
-settings.register_profile("spark", max_examples=12, deadline=None, derandomize=True, database=None)
+# Every example is a Spark job, so there are few of them, the same on every run, and no shrinking.
+settings.register_profile(
+    "spark", max_examples=12, deadline=None, derandomize=True, phases=[Phase.generate]
+)
 settings.load_profile("spark")
 
 
@@ -31,6 +33,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark):
+    with session_settings(spark, AS_IF_LARGE):
+        yield
+
+
 @pytest.fixture(scope="session")
 def applications(spark):
     return table_of(spark, "credit_applications", application_records())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tallyhouse.credit import uploads
 from tallyhouse.sources.schemas import CREDIT_FEATURES
 from tests.credit.samples import UPLOADED_AT, upload
-from tests.support import assert_rows, session_settings, table_of
+from tests.support import assert_rows, table_of
 
 
 def uploads_of(spark, *texts):
@@ -27,10 +27,9 @@ def test_only_plain_numbers_are_values_and_empty_lines_are_no_records(spark):
     assert_rows(uploads.conformed_rows(files, ["a", "b"]), expected)
 
 
-def test_a_large_file_is_spread_over_tasks_and_keeps_its_row_numbers(spark):
+def test_a_large_file_is_spread_over_tasks_and_keeps_its_row_numbers(spark, as_if_large):
     files = uploads_of(spark, "a\n" + "\n".join(map(str, range(1, 10_001))))
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = uploads.conformed_rows(files, ["a"]).select("*", F.spark_partition_id()).collect()
+    found = uploads.conformed_rows(files, ["a"]).select("*", F.spark_partition_id()).collect()
     assert sorted((row.row_no, row.a) for row in found) == [(n, n) for n in range(1, 10_001)]
     assert len({row[-1] for row in found}) > 2
 

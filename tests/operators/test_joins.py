@@ -9,13 +9,9 @@ from tallyhouse.operators.joins import above_group_mean, above_mean_of_totals, f
 from tallyhouse.operators.sketches import frequent_values
 from tallyhouse.operators.skew import HOT_ROWS, hot_key_tests, join_lookups
 from tallyhouse.sources.tables import small_table
-from tests.support import assert_rows, executed_plan, rows, session_settings
+from tests.support import assert_rows, executed_plan, rows
 
 N_FACTS = 6 * HOT_ROWS
-SHUFFLE_EVERYTHING = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.enabled": "false",
-}
 
 
 @pytest.fixture
@@ -30,21 +26,20 @@ def lookup(spark):
     return spark.range(N_FACTS // 2).selectExpr("id AS key", "id * 2 AS payload")
 
 
-def test_hot_keys_include_null_and_nothing_ordinary(facts):
+def test_hot_keys_include_null_and_nothing_ordinary(facts, as_if_large):
     is_hot = hot_key_tests(facts, {"key": F.col("key")})["key"]
     assert_rows(facts.where(is_hot).distinct(), [(7,), (None,)])
 
 
 @pytest.mark.parametrize("n_rows", [0, N_FACTS])
-def test_a_table_without_hot_keys_has_no_test(spark, n_rows):
+def test_a_table_without_hot_keys_has_no_test(spark, as_if_large, n_rows):
     assert hot_key_tests(spark.range(n_rows), {"id": F.col("id")}) == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salting_spreads_a_hot_key_and_keeps_the_result(spark, facts, lookup, how):
-    with session_settings(spark, SHUFFLE_EVERYTHING):
-        joined = join_lookups(facts, {"key": lookup}, how)
-        found = rows(joined.withColumn("task", F.spark_partition_id()))
+def test_salting_spreads_a_hot_key_and_keeps_the_result(facts, lookup, as_if_large, how):
+    joined = join_lookups(facts, {"key": lookup}, how)
+    found = rows(joined.withColumn("task", F.spark_partition_id()))
     assert_rows([row[:-1] for row in found], rows(facts.join(lookup, "key", how)))
     hot_rows_per_task = Counter(task for key, _, task in found if key == 7)
     assert max(hot_rows_per_task.values()) < 0.4 * hot_rows_per_task.total()

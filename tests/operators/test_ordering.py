@@ -50,7 +50,7 @@ def test_gaps_start_with_null(spark):
     assert_rows(lag_difference(df, "price", ["key"], ["price"]), expected)
 
 
-def test_hot_groups_get_the_same_previous_values_as_a_plain_window(spark):
+def test_hot_groups_get_the_same_previous_values_as_a_plain_window(spark, as_if_large):
     df = spark.range(6 * HOT_ROWS).selectExpr(
         "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 500 END AS key",
         "md5(string(id)) AS position",
@@ -62,7 +62,7 @@ def test_hot_groups_get_the_same_previous_values_as_a_plain_window(spark):
     assert "_range" in executed_plan(found)
 
 
-def test_a_hot_group_of_copies_is_split_and_stitched(spark):
+def test_a_hot_group_of_copies_is_split_and_stitched(spark, as_if_large):
     prices = "CASE WHEN id % 10 = 0 THEN NULL WHEN id % 10 = 1 THEN 30 ELSE 20 END AS price"
     df = spark.range(2 * HOT_ROWS, numPartitions=8).selectExpr("'only' AS key", prices)
     gaps = lag_difference(df, "price", ["key"], ["price"]).groupBy("gap").count()

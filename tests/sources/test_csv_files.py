@@ -19,18 +19,19 @@ from tests.support import assert_rows, rows
 TWO_TEXTS = {"a": "string", "b": "string"}
 # Made up for the test: text that trips naive CSV handling.
 AWKWARD = [" padded ", "a,b", 'say "hi"', '"', '""', 'back\\"slash\\', "a\nb", "a\r\nb", "\r", "#x"]
+TEXTS = st.text('a ,"\\\r\n\t#\0\x1a\x85\ufeff', min_size=1)
 
 
 def test_typed_values_survive_a_round_trip(spark, tmp_path):
     schema = {"text": "string", "money": "decimal(18,2)", "at": "timestamp_ntz", "x": "double"}
     moment = datetime(2022, 3, 27, 2, 30, 0, 123456)
-    texts = [*AWKWARD, "NA", "é\N{SHIP}" * 20_000]
+    texts = [*AWKWARD, '"\0', "NA", "é\N{SHIP}" * 20_000]
     records = [(text, Decimal("-0.10"), moment, 0.1 + 0.2) for text in texts] + [(None,) * 4]
     write_csv(small_table(spark, records, as_ddl(schema)), str(tmp_path / "out"))
     assert_rows(read_declared_csv(spark, str(tmp_path / "out"), schema), records)
 
 
-@given(st.lists(st.tuples(*[st.text('a ,"\\\r\n\t#\ufeff', min_size=1)] * 2), max_size=50))
+@given(st.lists(st.tuples(TEXTS, TEXTS), min_size=20, max_size=200))
 def test_any_text_survives_a_round_trip(spark, tmp_path_factory, records):
     path = str(tmp_path_factory.mktemp("csv") / "out")
     write_csv(small_table(spark, records, as_ddl(TWO_TEXTS)), path)
@@ -77,3 +78,9 @@ def test_types_are_inferred_after_the_markers_are_removed(spark, tmp_path):
         (None, -math.inf, None, "1d", 8, None),
         (-2, 0.0015, False, "2", 9, None),
     ]
+
+
+def test_a_file_without_line_breaks_is_refused_instead_of_read_whole(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("a,b\r" * 100_000)
+    with pytest.raises(ValueError, match="No line ends"):
+        read_csv(spark, str(tmp_path))

@@ -1,5 +1,6 @@
 """Versioned outputs, named tables and the working space."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -78,6 +79,12 @@ def test_the_bucket_of_a_hot_key_is_written_by_several_tasks(spark, tmp_path):
     assert stored.count() == 60_000 and len(stored.inputFiles()) > 1
 
 
+def test_a_relative_target_is_taken_from_the_working_directory(spark, tmp_path):
+    catalog.save_tables(spark, {"numbers": spark.range(3)}, "relative", os.path.relpath(tmp_path))
+    assert read_published(spark, f"{tmp_path}/numbers").count() == 3
+    assert spark.table("relative.numbers").count() == 3
+
+
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
     spark.range(3).write.saveAsTable("someone_elses")
     with pytest.raises(ValueError, match="not an external table"):

@@ -17,6 +17,12 @@ from tallyhouse.sources.schemas import SCHEMAS, as_ddl
 
 type Query = Callable[[SparkSession, str], DataFrame]
 
+# Makes Spark treat small tables as it would large ones: no broadcasts, no merged partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

@@ -36,7 +36,8 @@ def test_import_then_report(spark, folder, tmp_path):
 
 def test_train_then_score(spark, applications, tmp_path):
     past, model_dir = f"{tmp_path}/past.csv", f"{tmp_path}/model"
-    write_csv(applications.withColumnRenamed("max_delq_ever", "MaxDelqEver"), past)
+    without_ids = applications.drop("application_id")
+    write_csv(without_ids.withColumnRenamed("max_delq_ever", "MaxDelqEver"), past)
     (tmp_path / "sent").mkdir()
     (tmp_path / "sent" / "branch.csv").write_text(upload(1, 95, 40)["csv_text"])
     main(["train", past, model_dir, "--trees", "2", "--log-first"])
