@@ -118,7 +118,7 @@ def _score_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
         model = credit_training.load_or_train(_read_credit(spark, args.train_from), args.model_dir)
     else:
         model = load_model(spark, args.model_dir)
-    return good_share(run_batch_scoring(uploads, model, args.output_dir))
+    return good_share(run_batch_scoring(uploads, model, args.output_dir, keep=["file_name"]))
 
 
 def _score_table(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.credit import applications, scoring, uploads
+from tallyhouse.credit import applications, scoring, uploads, validation
 from tallyhouse.credit.form import Form
 from tallyhouse.learning.estimators import random_forest
 from tallyhouse.learning.model import load_model, save_model
-from tallyhouse.operators.sampling import split_train_test, stratified_folds
+from tallyhouse.operators.sampling import split_train_test, stratified_folds, train_and_test
 from tallyhouse.plans import credit_scoring, credit_training
 from tallyhouse.plans.credit_training import stored_model
 from tallyhouse.sources.tables import read_table
@@ -105,6 +105,18 @@ def credit_model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("application_id", "prob_before", "prob_after", same.alias("same_score"))
 
 
+def credit_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model's calibration on the test rows, and what each cut-off would approve."""
+    _, test = train_and_test(applications.with_standard_split(_applications(spark, data_dir)))
+    return validation.score_bands(stored_model(spark, data_dir).with_probability(test, "prob_good"))
+
+
+def credit_split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test rows repeat a training row, and so flatter the test AUC."""
+    split = applications.with_standard_split(_applications(spark, data_dir))
+    return validation.refiled_test_rows(split)
+
+
 def applicant_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every applicant's chances of being Good and Bad, ready for display."""
     model = stored_model(spark, data_dir)
@@ -128,6 +140,12 @@ def upload_default_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.completed_rows(_uploads(spark, data_dir), _form(spark, data_dir).defaults)
 
 
+def upload_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the uploaded applicants differ from the training rows, as a cue for retraining."""
+    train, _ = train_and_test(applications.with_standard_split(_applications(spark, data_dir)))
+    return validation.feature_drift(train, uploads.conformed_rows(_uploads(spark, data_dir)))
+
+
 def credit_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all uploads with the stored model, export the predictions and give them."""
     return credit_scoring.run_batch_scoring(

@@ -94,6 +94,20 @@ CREDIT_PREPARED_FEATURES = f"""
     FROM {USABLE}
 """
 
+CREDIT_SPLIT_LEAKAGE = f"""
+    SELECT label, count(*) FILTER (is_test) AS n_test,
+           count(*) FILTER (is_test AND is_learned AND has_features) AS n_refiled,
+           100::DOUBLE * n_refiled / nullif(n_test, 0) AS refiled_pct
+    FROM (
+        SELECT label, application_id % 5 = 0 AS is_test,
+               coalesce({", ".join(CREDIT_FEATURES)}) IS NOT NULL AS has_features,
+               bool_or(NOT is_test) OVER (
+                   PARTITION BY label, {", ".join(CREDIT_FEATURES)}) AS is_learned
+        FROM {LABELLED}
+    )
+    GROUP BY label
+"""
+
 _PARSED_UPLOADS = """(
     SELECT upload_id, coalesce(records[1], []) AS header, coalesce(records[2:], []) AS body
     FROM (

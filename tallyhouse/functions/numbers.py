@@ -42,13 +42,13 @@ def band(value: Column, upper_edges: Mapping[str, float]) -> Column:
     return F.coalesce(*[F.when(value <= edge, label) for label, edge in upper_edges.items()])
 
 
-def value_slice(value: Column) -> Column:
+def value_slice(value: Column, per_doubling: int = SLICES_PER_DOUBLING) -> Column:
     """Number the narrow range of the number line that `value` lies in, keeping the order.
 
-    A slice spans about half a percent of its values' magnitude. That needs no look at the data,
-    gives the same answer when a task is retried, and puts a fixed limit on the number of slices.
-    Ordered work on a huge group can so be done slice by slice, then stitched together.
+    There are `per_doubling` slices between any number and its double. That needs no look at the
+    data, gives the same answer when a task is retried, and limits the number of slices. Ordered
+    work on a huge group can then be done slice by slice, and stitched together afterwards.
     """
     number = value.cast("double")
-    steps = F.rint((F.log2(F.abs(number)) + _EXPONENT_SHIFT) * SLICES_PER_DOUBLING)
+    steps = F.rint((F.log2(F.abs(number)) + _EXPONENT_SHIFT) * per_doubling)
     return F.when(number == 0, 0.0).otherwise(F.signum(number) * steps)

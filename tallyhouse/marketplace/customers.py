@@ -1,14 +1,16 @@
 """Reports on customer accounts, and on the persons who hold one or several of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_between
+from tallyhouse.functions.numbers import percent
 from tallyhouse.marketplace.tables import (
     Marketplace,
     money_sum,
     money_sum_or_zero,
     paid_per_order,
+    purchase_month,
 )
 
 PERSON = "customer_unique_id"
@@ -78,6 +80,25 @@ def customer_rfm(shop: Marketplace) -> DataFrame:
     )
 
 
+def cohort_retention(shop: Marketplace) -> DataFrame:
+    """Of the persons who first bought in a month, how many bought in each later month."""
+    person, cohort = Window.partitionBy(PERSON), Window.partitionBy("cohort")
+    # Both windows run over rows that have been reduced to one per month.
+    return (
+        shop.orders.select("customer_id", purchase_month())
+        .dropna()
+        .distinct()
+        .join(accounts_of_known_persons(shop), "customer_id")
+        .select(PERSON, "month_start")
+        .distinct()
+        .withColumn("cohort", F.min("month_start").over(person))
+        .withColumn("months_later", F.months_between("month_start", "cohort").cast("int"))
+        .groupBy("cohort", "months_later")
+        .agg(F.count("*").alias("n_buyers"))
+        .withColumn("retained_pct", percent(F.col("n_buyers"), F.max("n_buyers").over(cohort)))
+    )
+
+
 def accounts_of_known_persons(shop: Marketplace) -> DataFrame:
     """The accounts that name their holder."""
     return shop.accounts.where(F.col(PERSON).isNotNull())

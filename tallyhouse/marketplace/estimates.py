@@ -12,15 +12,12 @@ from tallyhouse.operators.skew import join_lookups
 
 def category_price_quartiles(shop: Marketplace) -> DataFrame:
     """Each category's exact number of priced lines and its estimated price quartiles."""
-    quartiles = estimated_quantiles(F.col("price"), list(QUARTILES.values()))
+    quartiles = estimated_quantiles(F.col("price"), QUARTILES)
     prices = shop.lines.select("product_id", "price").dropna()
     return (
         join_lookups(prices, {"product_id": shop.products})
         .groupBy(CATEGORY)
-        .agg(
-            F.count("*").alias("n"),
-            *[quartiles[position].alias(label) for position, label in enumerate(QUARTILES)],
-        )
+        .agg(F.count("*").alias("n"), *quartiles)
     )
 
 

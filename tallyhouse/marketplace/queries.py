@@ -85,6 +85,11 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_rfm(Marketplace.from_folder(spark, data_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's new customers keep buying, to see whether loyalty is improving."""
+    return customers.cohort_retention(Marketplace.from_folder(spark, data_dir))
+
+
 def premium_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines priced above their category's mean: the upper end of each range."""
     return products.premium_items(Marketplace.from_folder(spark, data_dir))

@@ -99,6 +99,20 @@ CUSTOMER_RFM = f"""
     WHERE customer_unique_id IS NOT NULL GROUP BY customer_unique_id
 """
 
+CUSTOMER_COHORT_RETENTION = f"""
+    SELECT cohort, date_diff('month', cohort, month_start)::INT AS months_later,
+           count(DISTINCT customer_unique_id) AS n_buyers,
+           100::DOUBLE * n_buyers
+               / first(n_buyers) OVER (PARTITION BY cohort ORDER BY months_later) AS retained_pct
+    FROM (
+        SELECT customer_unique_id, {MONTH} AS month_start,
+               min(month_start) OVER (PARTITION BY customer_unique_id) AS cohort
+        FROM shop_orders JOIN shop_customers USING (customer_id)
+        WHERE customer_unique_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL
+    )
+    GROUP BY cohort, months_later
+"""
+
 PREMIUM_ITEMS = f"""
     SELECT product_category_name, price FROM {CATEGORISED_LINES}
     WHERE product_category_name IS NOT NULL

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import value_slice
 from tallyhouse.functions.values import present
 from tallyhouse.operators.columns import name_at, stack_numbers
+from tallyhouse.operators.ranking import slice_of
 
 
 def roc_auc(df: DataFrame, scores: Sequence[str], label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +28,7 @@ def roc_auc(df: DataFrame, scores: Sequence[str], label: str, by: Sequence[str]
             negatives.alias("n_negative"),
             (positives * 0.5 * negatives).alias("wins"),
         )
-        .withColumn("slice", value_slice(F.col("value")))
+        .withColumn("slice", slice_of(df, "value"))
     )
     per_slice = _merge_in_order(per_value, [*curve, "slice"], "value")
     n_pairs = F.col("n_positive").cast("double") * F.col("n_negative")

@@ -114,13 +114,11 @@ def estimated_profile(df: DataFrame) -> DataFrame:
 
     def measures(name: str) -> list[Column]:
         value = present(df, name)
-        quartiles = F.lit(None).cast("array<double>")
-        if name in numeric:
-            quartiles = estimated_quantiles(value.cast("double"), list(QUARTILES.values()))
+        number = value.cast("double") if name in numeric else double(None)
         return [
             F.count(value).alias("n"),
             F.hll_sketch_estimate(distinct_sketch(value)).alias("n_distinct"),
-            *[quartiles[position].alias(label) for position, label in enumerate(QUARTILES)],
+            *estimated_quantiles(number, QUARTILES),
         ]
 
     return aggregate_per_column(df, df.columns, measures)

@@ -9,8 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import value_slice
+from tallyhouse.functions.numbers import SLICES_PER_DOUBLING, value_slice
 from tallyhouse.operators.joins import join_groups
+from tallyhouse.session import shuffle_tasks
+
+
+def slice_of(df: DataFrame, column: str) -> Column:
+    """A value's slice, fine enough that values within a factor of two can occupy every task."""
+    return value_slice(F.col(column), max(SLICES_PER_DOUBLING, shuffle_tasks(df.sparkSession)))
 
 
 def with_running_totals(
@@ -22,7 +28,7 @@ def with_running_totals(
     slices, so reduce `df` to one row per group and value first.
     """
     direction = F.desc if descending else F.asc
-    sliced = df.withColumns({"_slice": value_slice(F.col(order)), "_opens": F.lit(False)})
+    sliced = df.withColumns({"_slice": slice_of(df, order), "_opens": F.lit(False)})
 
     # Each slice opens with an extra row that weighs as much as all the slices before it.
     group = Window.partitionBy(*by)

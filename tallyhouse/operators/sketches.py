@@ -1,7 +1,7 @@
 """Estimates from small mergeable summaries, which replace a shuffle of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +21,17 @@ def distinct_sketch(value: Column) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_PRECISION)
 
 
-def estimated_quantiles(value: Column, probabilities: Sequence[float]) -> Column:
-    """Aggregate values into an array of estimated quantiles, each of them an actual value."""
-    return F.percentile_approx(value, list(probabilities), _QUANTILE_ACCURACY)
+def estimated_quantiles(value: Column, probabilities: Mapping[str, float]) -> list[Column]:
+    """Aggregate values into one estimated quantile per named probability, from a single sketch.
+
+    The sketch works in doubles, which can round a long decimal past the extremes; they bound it.
+    """
+    estimates = F.percentile_approx(value, list(probabilities.values()), _QUANTILE_ACCURACY)
+    lowest, highest = F.min(value), F.max(value)
+    return [
+        F.greatest(lowest, F.least(highest, estimates[position])).alias(name)
+        for position, name in enumerate(probabilities)
+    ]
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:

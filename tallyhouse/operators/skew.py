@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sketches import frequent_values
+from tallyhouse.session import shuffle_tasks
 
 # A key is hot if it reaches both limits. The share limits the hot keys to about a thousand.
 HOT_SHARE = 0.001
@@ -61,8 +62,7 @@ def join_lookups(
 def _salted_join(
     facts: DataFrame, lookup: DataFrame, key: str, is_hot: Column, how: str
 ) -> DataFrame:
-    n_tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(is_hot, _SALTS_PER_TASK * n_tasks).otherwise(1)
+    n_salts = F.when(is_hot, _SALTS_PER_TASK * shuffle_tasks(facts.sparkSession)).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod("_spread", n_salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")

@@ -1,5 +1,7 @@
 """From uploaded files to stored applicants, checks and exported predictions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,13 +44,15 @@ def export_predictions(scored: DataFrame, output_dir: str) -> DataFrame:
     return predictions
 
 
-def run_batch_scoring(uploads: DataFrame, model: Model, output_dir: str) -> DataFrame:
-    """Score all uploads, and export and return the predictions.
+def run_batch_scoring(
+    uploads: DataFrame, model: Model, output_dir: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Score all uploads, and export and return the predictions with the upload columns `keep`.
 
     Also publishes a `preview` of each upload's first rows, and the `rejected` uploads with the
     columns that they lack.
     """
-    predictions = export_predictions(score_uploads(uploads, model), output_dir)
+    predictions = export_predictions(score_uploads(uploads, model, keep), output_dir)
     reports = {
         "preview": predictions.where(F.col("row_no") <= PREVIEW_ROWS),
         "rejected": rejected_uploads(uploads, model.preparation.features),

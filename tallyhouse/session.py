@@ -29,6 +29,11 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

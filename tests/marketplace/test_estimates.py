@@ -1,5 +1,7 @@
 """The estimates must stay within their stated error of the exact figures."""
 
+from decimal import Decimal
+
 import numpy as np
 import pytest
 
@@ -29,6 +31,16 @@ def test_price_quartiles(spark, folder):
         assert_close_in_rank(list(map(float, quartiles)), np.array(prices[category]))
 
 
+def test_a_price_too_long_for_a_double_is_not_rounded_out_of_range(spark, tmp_path):
+    price = Decimal("1234567890123456.78")
+    tables = {
+        "shop_order_items": [{"product_id": "p", "price": price}],
+        "shop_products": [{"product_id": "p"}],
+    }
+    found = queries.approx_category_price_quartiles(spark, write_tables(tmp_path, tables))
+    assert rows(found) == [(None, 1, price, price, price)]
+
+
 def test_monthly_buyers(spark, folder):
     sql = f"""
         SELECT {MONTH} AS month_start, list(customer_unique_id)

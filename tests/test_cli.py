@@ -43,8 +43,9 @@ def test_train_then_score(spark, applications, tmp_path):
     main(["train", past, model_dir, "--trees", "2", "--log-first"])
     main(["score-uploads", f"{tmp_path}/sent", model_dir, f"{tmp_path}/files"])
     main(["score-table", past, model_dir, f"{tmp_path}/table", "--keep", "application_id"])
-    verdicts = read_published(spark, f"{tmp_path}/files/predictions").select("row_no", "risk_class")
-    assert_rows(verdicts, [(1, "Good"), (2, "Bad")])
+    verdicts = read_published(spark, f"{tmp_path}/files/predictions")
+    expected = [("branch.csv", 1, "Good"), ("branch.csv", 2, "Bad")]
+    assert_rows(verdicts.select("file_name", "row_no", "risk_class"), expected)
     assert read_published(spark, f"{tmp_path}/table/predictions").count() == applications.count()
 
 
