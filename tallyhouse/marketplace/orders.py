@@ -61,7 +61,9 @@ def order_detail(shop: Marketplace, order_id: str = DEFAULT_ORDER_ID) -> DataFra
     lines = stage(shop.lines.join(known_order, "order_id", "left_semi"))
     detail = lines
     for key, table in {"product_id": shop.products, "seller_id": shop.sellers}.items():
-        detail = detail.join(table.join(lines.select(key).distinct(), key, "left_semi"), key)
+        mentioned = table.join(lines.select(key).distinct(), key, "left_semi")
+        # Repeated lines compress so well that their stored size must not earn them a broadcast.
+        detail = detail.join(mentioned.hint("merge"), key)
     return detail.select("order_id", CATEGORY, "price", "freight_value", "seller_city")
 
 

@@ -108,7 +108,7 @@ def test_csv_lines_drop_the_mark_and_empty_lines_only(apply):
     assert apply(text.csv_lines, ["string"], *cases) == [["a", " ", "b\rc"], [], [], []]
 
 
-@given(st.lists(st.lists(st.tuples(st.text('a,"\\ é'), st.booleans()), min_size=2), min_size=1))
+@given(st.lists(st.lists(st.tuples(st.text('a,"\\ \xe9'), st.booleans()), min_size=2), min_size=1))
 def test_csv_fields_agree_with_the_standard_parser(apply, records):
     def written(field, always_quote):
         needs_quotes = always_quote or "," in field or '"' in field

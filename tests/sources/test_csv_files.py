@@ -25,7 +25,7 @@ TEXTS = st.text('a ,"\\\r\n\t#\0\x1a\x85\ufeff', min_size=1)
 def test_typed_values_survive_a_round_trip(spark, tmp_path):
     schema = {"text": "string", "money": "decimal(18,2)", "at": "timestamp_ntz", "x": "double"}
     moment = datetime(2022, 3, 27, 2, 30, 0, 123456)
-    texts = [*AWKWARD, '"\0', "NA", "é\N{SHIP}" * 20_000]
+    texts = [*AWKWARD, '"\0', "NA", "\xe9\N{SHIP}" * 20_000]
     records = [(text, Decimal("-0.10"), moment, 0.1 + 0.2) for text in texts] + [(None,) * 4]
     write_csv(small_table(spark, records, as_ddl(schema)), str(tmp_path / "out"))
     assert_rows(read_declared_csv(spark, str(tmp_path / "out"), schema), records)
