@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import band
-from tallyhouse.functions.values import recode
+from tallyhouse.functions.values import named, recode
 from tallyhouse.learning.model import Problem
 from tallyhouse.learning.preparation import Preparation, fit_medians, usable
 from tallyhouse.operators.cleaning import sentinels_to_null
@@ -79,7 +79,7 @@ def feature_profile(applications: DataFrame) -> DataFrame:
         "log_skewness": F.when(varies, F.skewness(F.log1p(value))),
     }
     profile = (
-        stack_numbers(applications, CREDIT_FEATURES)
+        stack_numbers(applications, [named(name) for name in CREDIT_FEATURES])
         .groupBy("column_no")
         .agg(*[figure.alias(name) for name, figure in (codes | measures).items()])
         .withColumn("feature", name_at(CREDIT_FEATURES))

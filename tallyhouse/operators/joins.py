@@ -13,7 +13,10 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> Data
     """Add the columns of each row's group, a null key being a group as in `groupBy`."""
     aliases = {key: f"_group_{position}" for position, key in enumerate(keys)}
     same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(groups.withColumnsRenamed(aliases), same_group).drop(*aliases.values())
+    # A merge join sorts by its first key, and a hash compares far faster than long decimals do.
+    same_hash = F.xxhash64(*aliases) == F.xxhash64(*aliases.values())
+    joined = rows.join(groups.withColumnsRenamed(aliases), [same_hash, *same_group])
+    return joined.drop(*aliases.values())
 
 
 def fanout_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

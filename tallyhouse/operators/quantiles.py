@@ -73,22 +73,7 @@ def quantile_neighbours(
     bins = _divide(whole_columns, stack_numbers(df, values), value_slice(F.col("value")))
     sizes = {item.column: item.positions.stop for item in bins}
     targets = {name: [p * (size - 1) for p in probabilities] for name, size in sizes.items()}
-
-    wanted = {
-        name: {side(target) for target in positions for side in (math.floor, math.ceil)}
-        for name, positions in targets.items()
-    }
-    value_at = {}
-    while bins:
-        unsettled = []
-        for item in bins:
-            held = [position for position in wanted[item.column] if position in item.positions]
-            if item.low == item.high:
-                value_at.update({(item.column, position): item.low for position in held})
-            elif held:
-                unsettled.append(item)
-        bins = _divide_evenly(df, unsettled) if unsettled else []
-
+    value_at = _values_around(df, bins, targets)
     return {
         name: [
             Neighbours(value_at[name, math.floor(at)], value_at[name, math.ceil(at)], at % 1)
@@ -132,11 +117,31 @@ def _check(probabilities: Sequence[float]) -> None:
         raise ValueError(f"Probabilities must lie between 0 and 1: {probabilities}")
 
 
+def _values_around(
+    df: DataFrame, bins: Sequence[_Bin], targets: Mapping[str, Sequence[float]]
+) -> dict[tuple[str, int], float]:
+    """Divide bins until the value at each whole position next to a target is known."""
+    wanted = {
+        name: {side(target) for target in positions for side in (math.floor, math.ceil)}
+        for name, positions in targets.items()
+    }
+    value_at = {}
+    while True:
+        unsettled = []
+        for item in bins:
+            held = [position for position in wanted[item.column] if position in item.positions]
+            if item.low == item.high:
+                value_at.update({(item.column, position): item.low for position in held})
+            elif held:
+                unsettled.append(item)
+        if not unsettled:
+            return value_at
+        bins = _divide_evenly(df, unsettled)
+
+
 def _divide(parents: Sequence[_Bin], stacked: DataFrame, part: Column) -> list[_Bin]:
     """Divide each parent into ascending bins; `stacked` numbers the values by their parent."""
-    histogram = stacked.groupBy("column_no", part).agg(
-        F.min("value"), F.max("value"), F.count("*")
-    )
+    histogram = stacked.groupBy("column_no", part).agg(F.min("value"), F.max("value"), F.count("*"))
     counted = defaultdict(int)
     bins = []
     for parent_no, _, low, high, size in sorted(histogram.collect()):

@@ -59,14 +59,12 @@ def read_first_line(spark: SparkSession, file: str) -> str:
 
 
 def fingerprint(spark: SparkSession, location: str) -> str:
-    """A short digest of the names, sizes and change times of the files under `location`."""
+    """A short digest of a file's or folder's path, change time, number of files and size."""
     filesystem, path = resolve(spark, location)
-    files = filesystem.listFiles(path, True)
-    entries = []
-    while files.hasNext():
-        file = files.next()
-        entries.append(f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+    status, content = filesystem.getFileStatus(path), filesystem.getContentSummary(path)
+    identity = (status.getPath().toString(), status.getModificationTime())
+    extent = (content.getFileCount(), content.getLength())
+    return hashlib.sha256(repr((identity, extent)).encode()).hexdigest()[:16]
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

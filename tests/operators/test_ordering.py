@@ -23,6 +23,11 @@ def test_ties_share_a_rank_and_leave_a_gap(spark):
     assert_rows(rank_global(df, "n"), [(5, 1), (5, 1), (3, 3), (None, 4), (None, 4)])
 
 
+def test_both_zeros_tie_and_no_special_double_is_lost(spark):
+    df = small_table(spark, [(0.0,), (-0.0,), (math.nan,), (math.nan,), (-math.inf,)], "x double")
+    assert_rows(rank_global(df, "x").select("rank"), [(3,), (3,), (1,), (1,), (5,)])
+
+
 @given(st.lists(st.tuples(KEYS, VALUES), max_size=60), st.booleans())
 def test_rank_counts_the_rows_strictly_ahead(spark, records, descending):
     def place(value):

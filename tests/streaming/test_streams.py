@@ -37,7 +37,10 @@ class Inbox:
         self.stream = read_arrivals(spark, str(self.folder), table, files_per_batch=1)
 
     def deliver(self, *records):
-        write_table(self.folder / f"{next(self.numbers)}.parquet", self.table, records)
+        # Spark ignores the hidden name, so a running stream never sees half a file.
+        draft = self.folder / ".draft"
+        write_table(draft, self.table, records)
+        draft.rename(self.folder / f"{next(self.numbers)}.parquet")
 
 
 @pytest.fixture
@@ -145,3 +148,30 @@ def test_one_model_scores_each_upload_once_across_restarts(
     assert_rows(streamed, rows(at_once.select(*streamed.columns)))
     rejected = spark.read.parquet(f"{output}/rejected").select("upload_id", "missing_columns")
     assert_rows(rejected, [(2, "external_risk_estimate")])
+
+
+def test_a_running_stream_updates_its_table_after_every_delivery(spark, tmp_path):
+    orders = table_of(spark, "shop_orders", [{"order_id": "a", "order_status": "created"}])
+    inbox, output = Inbox(spark, tmp_path, "shop_order_updates"), f"{tmp_path}/board"
+    query = start_status_board(inbox.stream, orders, output, interval="200 milliseconds")
+    try:
+        for update_id, status, current in [(2, "shipped", "shipped"), (1, "paid", "shipped")]:
+            stamp = {"update_id": update_id, "exported_at": MAY}
+            inbox.deliver(stamp | {"order_id": "a", "order_status": status})
+            query.processAllAvailable()
+            assert rows(read_status_board(spark, output)) == [(current, 1)]
+    finally:
+        query.stop()
+
+
+def test_one_failing_query_stops_its_companions(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "shop_products")
+    inbox.deliver({"product_id": "p"})
+    failing = inbox.stream.selectExpr("raise_error('bad')")
+    queries = [
+        stream.writeStream.format("noop").start(checkpointLocation=f"{tmp_path}/{number}")
+        for number, stream in enumerate([inbox.stream, failing])
+    ]
+    with pytest.raises(StreamingQueryException, match="bad"):
+        await_all(queries)
+    assert not spark.streams.active
