@@ -57,8 +57,8 @@ def order_detail(shop: Marketplace, order_id: str = DEFAULT_ORDER_ID) -> DataFra
     The order's lines are found first, by a filter that reaches the scans. Their ids then filter
     the products and sellers where they lie, so that a lookup shuffles none of the large tables.
     """
-    known_order = shop.orders.where(F.col("order_id") == order_id)
-    lines = stage(shop.lines.join(known_order, "order_id", "left_semi"))
+    wanted = F.col("order_id") == order_id
+    lines = stage(shop.lines.where(wanted).join(shop.orders.where(wanted), "order_id", "left_semi"))
     detail = lines
     for key, table in {"product_id": shop.products, "seller_id": shop.sellers}.items():
         mentioned = table.join(lines.select(key).distinct(), key, "left_semi")

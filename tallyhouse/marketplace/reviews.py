@@ -52,7 +52,7 @@ def review_score_by_delivery_band(shop: Marketplace) -> DataFrame:
 def review_score_chi_square(shop: Marketplace) -> DataFrame:
     """Test whether review scores are independent of the category and of the seller's state."""
     factors = [CATEGORY, "seller_state"]
-    # An order's tally has one entry per distinct score, however many reviews the order has.
+    # An order's tally has one entry per step of the rating scale, however many reviews it has.
     tallies = (
         shop.reviews.groupBy("order_id", "review_score")
         .agg(F.count("*").alias("n_reviews"))
