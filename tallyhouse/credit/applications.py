@@ -27,9 +27,11 @@ from tallyhouse.sources.schemas import CREDIT_FEATURES, SCHEMAS
 from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.workspace import stage
 
+# The class of each outcome: Bad defaulted, Good repaid.
 LABELS = {"Bad": 0, "Good": 1}
 # The bureau's codes for "does not apply", "no usable value" and "no record".
 SPECIAL_CODES = (-7, -8, -9)
+# The bands of the bureau's risk estimate, each with its inclusive upper edge.
 RISK_BANDS = {"0-60": 60, "61-70": 70, "71-80": 80, "81+": math.inf}
 REPAYMENT = Problem(key="application_id", features=CREDIT_FEATURES, label="label")
 

@@ -11,18 +11,21 @@ type Estimator = GBTClassifier | RandomForestClassifier
 type Ensemble = GBTClassificationModel | RandomForestClassificationModel
 
 SEED = 42
+# The tuned settings: trees, their depth, the learning rate, and the share of rows and features.
 TUNED_TREES = 100
 TUNED_DEPTH = 4
+TUNED_LEARNING_RATE = 0.05
+TUNED_SAMPLING = 0.8
 
 
 def tuned_boosting(n_trees: int = TUNED_TREES, max_depth: int = TUNED_DEPTH) -> GBTClassifier:
-    """Slowly learning boosted trees that each see 80% of the rows and, per split, the features."""
+    """Slowly learning boosted trees that sample rows per tree and features per split."""
     return GBTClassifier(
         maxIter=n_trees,
         maxDepth=max_depth,
-        stepSize=0.05,
-        subsamplingRate=0.8,
-        featureSubsetStrategy="0.8",
+        stepSize=TUNED_LEARNING_RATE,
+        subsamplingRate=TUNED_SAMPLING,
+        featureSubsetStrategy=str(TUNED_SAMPLING),
         seed=SEED,
     )
 

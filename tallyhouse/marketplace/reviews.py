@@ -15,6 +15,7 @@ from tallyhouse.operators.independence import chi_square
 from tallyhouse.operators.skew import join_lookups
 
 UNKNOWN_DELAY = "unknown"
+# The bands of delivery days, each with its inclusive upper edge.
 DELAY_BANDS = {UNKNOWN_DELAY: -1, "0-7": 7, "8-14": 14, "15-30": 30, "31+": math.inf}
 
 

@@ -10,6 +10,7 @@ from tallyhouse.sources.schemas import SCHEMAS
 
 OUTCOME = "survived"
 OUTCOMES = (0, 1)
+# The text for a missing cabin, the numeric codes of the sexes, and the ports of embarkation.
 UNKNOWN_CABIN = "Unknown"
 SEX_CODES = {"male": 0, "female": 1}
 PORTS = ("C", "Q", "S")

@@ -14,6 +14,7 @@ from tallyhouse.passengers.preparation import OUTCOME, OUTCOMES
 from tallyhouse.passengers.variables import CATEGORICAL
 
 TESTED_FACTORS = ("sex", "pclass", "embarked")
+# The bands of age in years and of relatives aboard, each with its inclusive upper edge.
 AGE_BANDS = {
     "0-10": 10,
     "11-20": 20,

@@ -25,6 +25,7 @@ from tallyhouse.sources.workspace import shared_folder
 
 logger = logging.getLogger(__name__)
 
+# The grid of boosting settings that tuning searches.
 TREE_COUNTS = (50, 100)
 DEPTHS = (3, 4)
 
