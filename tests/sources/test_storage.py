@@ -55,6 +55,12 @@ def test_working_files_go_to_the_configured_folder(spark):
     assert files and all(file.startswith(configured) for file in files)
 
 
+def test_a_local_session_without_the_setting_gets_one_temporary_folder():
+    local = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]"))
+    folder = workspace.shared_folder(local, "work")
+    assert workspace.shared_folder(local, "work") == folder and Path(folder).parents[1].is_dir()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
