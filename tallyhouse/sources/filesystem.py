@@ -30,11 +30,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
-def write_text(spark: SparkSession, file: str, text: str) -> None:
-    """Create a small UTF-8 file, failing if it exists."""
+def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
+    """Create a small file, failing if it exists."""
     filesystem, path = resolve(spark, file)
     with closing(filesystem.create(path, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create a small UTF-8 file, failing if it exists."""
+    write_bytes(spark, file, text.encode())
 
 
 def read_text(spark: SparkSession, file: str) -> str:

@@ -1,7 +1,10 @@
-"""Working space that outlives any executor: the shared folder named by `spark.checkpoint.dir`."""
+"""Working space that outlives any executor.
+
+It is the shared folder named by `spark.checkpoint.dir`, or else the one given to
+`setCheckpointDir`. Only a session without executors of its own may go without either.
+"""
 
 import atexit
-import functools
 import shutil
 import tempfile
 import uuid
@@ -21,11 +24,21 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return shared_folder(spark, f"{purpose}-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder in the working space that goes when the application ends."""
+    path = fresh_folder(spark, purpose)
+    filesystem, made_here = resolve(spark, path)
+    filesystem.mkdirs(made_here)
+    filesystem.deleteOnExit(made_here)
+    return path
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once and store it, fixing its partitions and the order of their rows."""
     context = df.sparkSession.sparkContext
+    root = _root(df.sparkSession)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_root(df.sparkSession))
+        context.setCheckpointDir(root)
     return df.checkpoint()
 
 
@@ -35,24 +48,22 @@ def stage(df: DataFrame) -> DataFrame:
     A join then broadcasts it only if it is under the session's broadcast threshold. Beyond that
     the join shuffles, in the plain form whose hot keys adaptive execution can split.
     """
-    path = fresh_folder(df.sparkSession, "stage")
+    path = f"{scratch_folder(df.sparkSession, 'stage')}/rows"
     df.write.parquet(path)
-    # This call has just made the folder, and nothing can refer to it after the application ends.
-    filesystem, made_here = resolve(df.sparkSession, path)
-    filesystem.deleteOnExit(made_here)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _root(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        return _local_root()
+    if context.master.partition("[")[0] == "local":
+        context.setCheckpointDir(_local_root())
+        return context.getCheckpointDir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-@functools.cache
 def _local_root() -> str:
     folder = tempfile.mkdtemp(prefix="tallyhouse-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -55,16 +55,30 @@ def test_working_files_go_to_the_configured_folder(spark):
     assert files and all(file.startswith(configured) for file in files)
 
 
+def session_without_the_setting(master: str, checkpoint_dir: str | None = None):
+    folders = [checkpoint_dir]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
 def test_a_local_session_without_the_setting_gets_one_temporary_folder():
-    local = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]"))
+    local = session_without_the_setting("local[2]")
     folder = workspace.shared_folder(local, "work")
     assert workspace.shared_folder(local, "work") == folder and Path(folder).parents[1].is_dir()
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_a_folder_given_to_the_context_is_used(master):
+    session = session_without_the_setting(master, "hdfs:///checkpoints/7")
+    assert workspace.shared_folder(session, "work") == "hdfs:///checkpoints/7/tallyhouse/work"
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.fresh_folder(cluster, "work")
+        workspace.fresh_folder(session_without_the_setting(master), "work")
 
 
 def test_clustered_tables_prune_lookups_and_join_without_a_shuffle(spark, tmp_path):
