@@ -4,17 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import (
+    decontamination,
     languages,
     licenses,
+    near_duplicates,
+    repeats,
     search,
     secret_scan,
     sharding,
     tokenization,
+    toxicity,
 )
 from tallyhouse.sources.tables import table_location
 from tallyhouse.sources.workspace import scratch_folder
 
 SHARD_BYTES = 16 << 20
+TOXIC_FROM = 0.3
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -62,6 +67,12 @@ def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its class of copies and near copies, and whether an earlier one is in it."""
+    classes = near_duplicates.near_duplicate_classes(read_corpus_table(spark, data_dir))
+    return classes.withColumn("is_duplicate", F.col("doc_id") != F.col("class_id"))
+
+
 def corpus_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the documents in shards of at most 16 MiB of text, and list where each one went."""
     sharded = sharding.assign_shards(read_corpus_table(spark, data_dir), SHARD_BYTES)
@@ -70,6 +81,18 @@ def corpus_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", n_bytes.alias("n_bytes"), *sharding.SHARD_COLUMNS)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, learned without the labels of the held-out rows."""
+    docs = read_corpus_table(spark, data_dir)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out())
+    return toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels)).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: where licenses are named exactly, and the labels of all notices found.
 
@@ -103,6 +126,17 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_k_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much lies in 100 bytes that appeared before, and a digest of the rest."""
+    return repeats.remove_repeats(read_corpus_table(spark, data_dir), window=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the text they give back."""
     vocabulary = tokenization.load_vocabulary(spark)
@@ -113,3 +147,16 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it leaks benchmark items, which ones, and the strongest evidence."""
+    items = decontamination.split_items(read_corpus_table(spark, data_dir, "benchmark"))
+    found = decontamination.find_leaks(read_corpus_table(spark, data_dir), items)
+    measures = ("score", "question_overlap", "answer_overlap")
+    return found.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.concat_ws(",", F.col("leaks.item_id").cast("array<string>")).alias("items"),
+        *[F.coalesce(F.array_max(f"leaks.{name}"), F.lit(0.0)).alias(name) for name in measures],
+    )
