@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.cleaning import clean_table, missing_to_null
-from tallyhouse.operators.columns import cast_columns, conform_columns, respell_columns
+from tallyhouse.operators.columns import cast_columns, conform_columns
 from tallyhouse.operators.encoding import map_values, one_hot
 from tallyhouse.sources.csv_files import infer_types, read_csv_texts
 from tallyhouse.sources.schemas import SCHEMAS
@@ -15,6 +15,8 @@ UNKNOWN_CABIN = "Unknown"
 SEX_CODES = {"male": 0, "female": 1}
 PORTS = ("C", "Q", "S")
 PREDICTORS = ("pclass", "sex", "age", "sibsp", "parch", "fare", "emb_q", "emb_s")
+# Few markers, as "None" or "nan" may well be someone's name.
+MISSING_MARKERS = ("NA", "NaN", "null")
 
 
 def load_passenger_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -24,7 +26,7 @@ def load_passenger_csv(spark: SparkSession, path: str) -> DataFrame:
     tickets are digits keeps their leading zeros.
     """
     schema = SCHEMAS["passengers"]
-    fields = respell_columns(read_csv_texts(spark, path), schema)
+    fields = read_csv_texts(spark, path, MISSING_MARKERS, respell=schema)
     if "full_name" not in fields.columns:
         fields = fields.withColumnRenamed("name", "full_name")
     texts = conform_columns(fields, list(schema))

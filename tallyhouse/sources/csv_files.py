@@ -1,31 +1,33 @@
 """CSV files in and out, with every value intact.
 
-Spark's defaults trim spaces, escape with backslashes, split quoted line breaks and bind a
-declared schema by position. Here fields follow RFC 4180, and each file's columns are bound by
-the names in its own header. A quoted field may span lines, so one file is read by one task:
-export a large table as many files.
+Spark's defaults trim spaces, escape with backslashes, split quoted line breaks, bind a declared
+schema by position and cut or pad records that do not fit. Here fields follow RFC 4180, records
+end with LF or CRLF in any mixture, each file's columns are bound by the names in its own header,
+and a record with another number of fields than its header is an error.
+
+With `multiline`, a quoted field may span lines, so one task reads one whole file. Without it, a
+large file is read by many tasks. By default it is on for just the files that have such a field.
 """
 
 import csv
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.text import matches_fully
 from tallyhouse.functions.values import named
 from tallyhouse.operators.cleaning import sentinels_to_null
-from tallyhouse.operators.columns import cast_columns, require_columns
+from tallyhouse.operators.columns import cast_columns, require_columns, respell_columns
 from tallyhouse.session import run_together
-from tallyhouse.sources.filesystem import read_first_line
 
-# Besides the empty field, these texts stand for a missing value in a file without a schema.
-MISSING_MARKERS = ("NA", "NaN", "null")
+# Besides the empty field, these texts commonly stand for a missing value.
+MISSING_MARKERS = ("NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null", "None")
 
 _DIALECT = {
     "header": True,
@@ -36,13 +38,19 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A line on which every quoted field is closed.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+)?+'
+_WHOLE_RECORD = rf"{_FIELD}(?:,{_FIELD})*+\r?"
 _INTEGER = r" *+[+-]?[0-9]++ *+"
 _NUMBER = r" *+[+-]?(?:(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf(inity)?)) *+"
 
 
 class _Layout(NamedTuple):
-    header: tuple[str, ...]
-    line_ending: str
+    """What files must have in common to be read together. No `line_ending` means either."""
+
+    header: str
+    line_ending: str | None
+    multiline: bool
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -50,12 +58,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
-def read_declared_csv(spark: SparkSession, path: str, schema: Mapping[str, str]) -> DataFrame:
+def read_declared_csv(
+    spark: SparkSession, path: str, schema: Mapping[str, str], multiline: bool | None = None
+) -> DataFrame:
     """Read the columns of `schema` from a CSV file or folder; empty fields become null.
 
     Other columns are ignored. A file that lacks a column is an error.
     """
-    return cast_columns(_read_fields(spark, path, list(schema)), schema)
+    texts = read_csv_texts(spark, path, markers=(), multiline=multiline, required=list(schema))
+    return cast_columns(texts.select(*map(named, schema)), schema)
 
 
 def read_csv_tables(
@@ -66,22 +77,49 @@ def read_csv_tables(
 ) -> dict[str, DataFrame]:
     """Read each table from `<csv_dir>/<name>.csv`, unless `file_names` has another name for it."""
     files = {name: f"{name}.csv" for name in schemas} | dict(file_names or {})
-    return {
-        name: read_declared_csv(spark, f"{csv_dir}/{files[name]}", schema)
-        for name, schema in schemas.items()
-    }
 
+    def read(name: str) -> DataFrame:
+        return read_declared_csv(spark, f"{csv_dir}/{files[name]}", schemas[name])
+
+    return dict(zip(schemas, run_together(spark, read, schemas), strict=True))
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file or folder, inferring each column's type from all of its values."""
-    texts = read_csv_texts(spark, path)
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    markers: Collection[str] = MISSING_MARKERS,
+    multiline: bool | None = None,
+) -> DataFrame:
+    """Like `read_csv_texts`, with each column's type inferred from all of its values."""
+    texts = read_csv_texts(spark, path, markers, multiline)
     return cast_columns(texts, infer_types(texts, texts.columns))
 
 
-def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
-    """Read all columns as text, with null for empty fields and `MISSING_MARKERS`."""
-    fields = _read_fields(spark, path)
-    return sentinels_to_null(fields, fields.columns, MISSING_MARKERS)
+def read_csv_texts(
+    spark: SparkSession,
+    path: str,
+    markers: Collection[str] = MISSING_MARKERS,
+    multiline: bool | None = None,
+    required: Sequence[str] = (),
+    respell: Collection[str] = (),
+) -> DataFrame:
+    """Read all columns of all files as text, with null for empty fields and `markers`.
+
+    A column that a file lacks is null there, unless it is `required`, which is an error. A header
+    may spell the names in `respell` in any case and without underscores. A blank or repeated
+    name gets its position added, as in `column_1` or `price_3`.
+    """
+    files = _files_by_layout(spark, path)
+    if not files:
+        raise ValueError(f"No CSV header found in {path}")
+    scans = []
+    for layout, paths in files.items():
+        chosen = layout if multiline is None else layout._replace(multiline=multiline)
+        scan = _scan(spark, paths if len(files) > 1 else [path], chosen)
+        scans.append(respell_columns(scan, respell))
+        require_columns(scans[-1].columns, required)
+    fields = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
+    return sentinels_to_null(fields, fields.columns, markers) if markers else fields
 
 
 def infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
@@ -107,45 +145,71 @@ def infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return {name: types.get(kinds, "string") for name, kinds in zip(columns, found, strict=True)}
 
 
-def _read_fields(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Scan each set of files that share a header, and unite the scans by column name."""
-    files = _files_by_layout(spark, path)
-    if not files:
-        raise ValueError(f"No CSV header found in {path}")
-    if columns is None:
-        columns = [name for name in dict.fromkeys(next(iter(files)).header) if name]
-    scans = [
-        _scan(spark, paths if len(files) > 1 else [path], layout, columns)
-        for layout, paths in files.items()
-    ]
-    return reduce(DataFrame.unionByName, scans)
-
-
 def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
-    """Sort the files by their first line, which costs one small read per file."""
-    paths = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
-    first_lines = run_together(spark, partial(read_first_line, spark), paths, at_once=32)
-    files = defaultdict(list)
-    for file, line in zip(paths, first_lines, strict=True):
-        if line:
-            ending = "\r\n" if line.endswith("\r\n") else "\n"
-            files[_Layout(tuple(next(csv.reader([line]))), ending)].append(file)
-    return files
-
-
-def _scan(
-    spark: SparkSession, paths: list[str], layout: _Layout, columns: Sequence[str]
-) -> DataFrame:
-    require_columns(layout.header, columns)
-    # Spark refuses names that repeat, even in another case, so those get their position added.
-    folded = [name.lower() for name in layout.header]
-    names = [
-        name if folded.count(name.lower()) == 1 else f"{name}#{position}"
-        for position, name in enumerate(layout.header)
-    ]
-    fields = (
-        spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
-        .options(**_DIALECT, multiLine=True, lineSep=layout.line_ending)
-        .csv(paths)
+    """Sort the files by what a scan of all their lines shows, which many tasks share."""
+    line, is_blank = F.col("value"), F.col("value").isin("", "\r")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    files = (
+        spark.read.text(path, lineSep="\n")
+        .select("_metadata.file_path", line, place.alias("place"))
+        .groupBy("file_path")
+        .agg(
+            F.min_by(line, F.when(~is_blank, F.col("place"))).alias("header"),
+            F.min_by(line == "\r", F.when(line != "", F.col("place"))).alias("opens_with_cr"),
+            F.collect_set(line.endswith('\r"') | line.endswith('\r"\r')).alias("quoted_cr"),
+            F.bool_or(line.contains('"') & ~matches_fully(line, _WHOLE_RECORD)).alias("multiline"),
+        )
+        .where(F.col("header").isNotNull())
+    )
+    layouts = defaultdict(list)
+    for file, header, opens_with_cr, quoted_cr, multiline in sorted(files.collect()):
+        # Where a CR before LF can be more than part of a line ending, the header's ending holds.
+        ending = "\r\n" if header.endswith("\r") else "\n"
+        fixed = ending if opens_with_cr or any(quoted_cr) else None
+        layouts[_Layout(header.removesuffix("\r"), fixed, multiline)].append(unquote(file))
+    return layouts
+
+
+def _scan(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
+    names = _column_names(layout.header)
+    places = [f"field_{position}" for position in range(len(names))]
+    # With pruning, the reader would not count the fields of a record.
+    reader = spark.read.options(**_DIALECT, columnPruning=False)
+    records = reader.csv(
+        paths,
+        StructType([StructField(name, StringType()) for name in (*places, "malformed")]),
+        multiLine=layout.multiline,
+        lineSep=layout.line_ending or "\n",
+        columnNameOfCorruptRecord="malformed",
+    )
+    fields, malformed = [*map(F.col, places)], F.col("malformed")
+    problem = F.format_string(
+        f"Expected {len(names)} fields in %s, but found the record: %.200s",
+        "_metadata.file_path",
+        malformed,
     )
-    return fields.select(*[named(names[layout.header.index(name)]).alias(name) for name in columns])
+    is_empty_line = (fields[0] == "\r") & (F.btrim(malformed, F.lit("\r\n")) == "")
+    is_record = F.when(is_empty_line, False).when(malformed.isNull(), True)
+    if layout.line_ending is None:
+        fields[-1] = _without_cr(fields[-1])
+    return records.where(is_record.otherwise(F.raise_error(problem))).select(*fields).toDF(*names)
+
+
+def _column_names(header: str) -> list[str]:
+    """Names that differ even when case is ignored, as Spark requires."""
+    try:
+        written = next(csv.reader([header], strict=True))
+    except csv.Error as error:
+        raise ValueError(f"No line ends after the CSV header {header[:200]!r}") from error
+    names = {}
+    for position, name in enumerate(written, 1):
+        name = name or f"column_{position}"
+        while name.lower() in names:
+            name = f"{name}_{position}"
+        names[name.lower()] = name
+    return list(names.values())
+
+
+def _without_cr(field: Column) -> Column:
+    shortened = F.nullif(F.left(field, F.length(field) - 1), F.lit(""))
+    return F.when(field.endswith("\r"), shortened).otherwise(field)

@@ -1,14 +1,11 @@
 """Small operations on any file system Spark can reach. Nothing here deletes or overwrites."""
 
-import codecs
 import hashlib
 from contextlib import closing
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_LINE_LIMIT = 65_536
-
 
 def absolute(spark: SparkSession, location: str) -> str:
     """A location with its scheme and full path spelt out."""
@@ -49,20 +46,6 @@ def read_text(spark: SparkSession, file: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def read_first_line(spark: SparkSession, file: str) -> str:
-    """The first non-empty line of a plain or compressed UTF-8 file, with its line ending."""
-    filesystem, path = resolve(spark, file)
-    factory = _hadoop_class(spark, "io.compress.CompressionCodecFactory")(filesystem.getConf())
-    codec = factory.getCodec(path)
-    raw = filesystem.open(path)
-    with closing(raw if codec is None else codec.createInputStream(raw)) as stream:
-        head = bytes(stream.readNBytes(_LINE_LIMIT))
-    line, ending, _ = head.removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n").partition(b"\n")
-    if not ending and len(head) == _LINE_LIMIT:
-        raise ValueError(f"No line ends within the first {_LINE_LIMIT} bytes of {file}")
-    return (line + ending).decode()
-
-
 def fingerprint(spark: SparkSession, location: str) -> str:
     """A short digest of a file's or folder's path, change time, number of files and size."""
     filesystem, path = resolve(spark, location)
@@ -74,9 +57,5 @@ def fingerprint(spark: SparkSession, location: str) -> str:
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
-    path = _hadoop_class(spark, "fs.Path")(location)
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
-def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
-    return getattr(spark._jvm, f"org.apache.hadoop.{name}")

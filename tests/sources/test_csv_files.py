@@ -9,12 +9,13 @@ from decimal import Decimal
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.operators.columns import MissingColumnsError
 from tallyhouse.sources.csv_files import read_csv, read_declared_csv, write_csv
 from tallyhouse.sources.schemas import as_ddl
 from tallyhouse.sources.tables import small_table
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, session_settings
 
 TWO_TEXTS = {"a": "string", "b": "string"}
 # Made up for the test: text that trips naive CSV handling.
@@ -84,3 +85,50 @@ def test_a_file_without_line_breaks_is_refused_instead_of_read_whole(spark, tmp_
     (tmp_path / "in.csv").write_text("a,b\r" * 100_000)
     with pytest.raises(ValueError, match="No line ends"):
         read_csv(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("multiline", [None, True])
+@pytest.mark.parametrize(
+    "content",
+    [b"id,x\r\n1,2\n3,4\n5,\n", b"id,x\n1,2\r\n3,4\r\n5,\r\n", b'id,"x"\r\n1,"2"\r\n\r\n3,4\n\n5,'],
+)
+def test_line_endings_may_be_mixed(spark, tmp_path, content, multiline):
+    (tmp_path / "in.csv").write_bytes(content)
+    assert_rows(read_csv(spark, str(tmp_path), multiline=multiline), [(1, 2), (3, 4), (5, None)])
+
+
+def test_quoted_line_breaks_survive_among_mixed_endings(spark, tmp_path):
+    (tmp_path / "in.csv").write_bytes(b'a,b\r\n1,"x\r\ny"\n2,"x\ny"\r\n3,z\r\n')
+    assert_rows(read_csv(spark, str(tmp_path)), [(1, "x\r\ny"), (2, "x\ny"), (3, "z")])
+
+
+def test_no_column_of_any_file_is_lost(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,x\n1,2\n")
+    (tmp_path / "b.csv").write_text(",id,x,x\n3,4,5,6\n")
+    df = read_csv(spark, str(tmp_path))
+    assert df.columns == ["id", "x", "column_1", "x_4"]
+    assert_rows(df, [(1, 2, None, None), (4, 5, 3, 6)])
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("record", ["3,4,99", "3"])
+def test_a_record_that_does_not_fit_its_header_is_refused(spark, tmp_path, record, multiline):
+    (tmp_path / "in.csv").write_text(f"a,b\n1,2\n{record}\n")
+    with pytest.raises(SparkRuntimeException, match=f"Expected 2 fields in .*in.csv.*: {record}"):
+        read_declared_csv(spark, str(tmp_path), {"a": "int"}, multiline).count()
+
+
+def test_a_file_without_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    records = "".join(f'{n},"a ""b"", c"{"\r" * (n % 2)}\n' for n in range(5000))
+    (tmp_path / "in.csv").write_bytes(f"a,b\n{records}".encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        df = read_csv(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() > 4
+        assert_rows(df, [(n, 'a "b", c') for n in range(5000)])
+
+
+def test_markers_can_be_chosen_and_headers_may_be_long(spark, tmp_path):
+    (tmp_path / "in.csv").write_text(f"{'a' * 70_000},b\nn/a,?\nNULL,2\n1,None\n")
+    assert_rows(read_csv(spark, str(tmp_path)), [(None, "?"), (None, "2"), (1, None)])
+    chosen = read_csv(spark, str(tmp_path), markers=["?", "None"])
+    assert_rows(chosen, [("n/a", None), ("NULL", 2), ("1", None)])
