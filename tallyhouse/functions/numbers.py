@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICES_PER_DOUBLING = 128
+_SLICES_PER_DOUBLING = 128
 # Added to the binary logarithm of a double, this always gives a positive number.
 _EXPONENT_SHIFT = 1100
 
@@ -42,13 +42,12 @@ def band(value: Column, upper_edges: Mapping[str, float]) -> Column:
     return F.coalesce(*[F.when(value <= edge, label) for label, edge in upper_edges.items()])
 
 
-def value_slice(value: Column, per_doubling: int = SLICES_PER_DOUBLING) -> Column:
+def value_slice(value: Column) -> Column:
     """Number the narrow range of the number line that `value` lies in, keeping the order.
 
-    There are `per_doubling` slices between any number and its double. That needs no look at the
-    data, gives the same answer when a task is retried, and limits the number of slices. Ordered
-    work on a huge group can then be done slice by slice, and stitched together afterwards.
+    There are equally many slices between any number and its double. That needs no look at the
+    data and limits the number of slices, which makes them the bins of a first histogram.
     """
     number = value.cast("double")
-    steps = F.rint((F.log2(F.abs(number)) + _EXPONENT_SHIFT) * per_doubling)
+    steps = F.rint((F.log2(F.abs(number)) + _EXPONENT_SHIFT) * _SLICES_PER_DOUBLING)
     return F.when(number == 0, 0.0).otherwise(F.signum(number) * steps)

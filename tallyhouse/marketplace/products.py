@@ -16,15 +16,16 @@ from tallyhouse.marketplace.tables import (
     purchase_month,
 )
 from tallyhouse.operators.outliers import grouped_outlier_counts
-from tallyhouse.operators.ranking import rank_global, rank_within, top_k_within
+from tallyhouse.operators.ranking import rank_within, top_k_within
 from tallyhouse.operators.skew import join_lookups
 from tallyhouse.sources.workspace import stage
 
 
 def category_sales_rank(shop: Marketplace) -> DataFrame:
-    """The categories ranked by lines sold."""
+    """The categories ranked by lines sold. The window sees just one total per category."""
     sales = _product_sales(shop).groupBy(CATEGORY).agg(F.sum("n_sales").alias("n_sales"))
-    return rank_global(sales, "n_sales", "sales_rank")
+    rank = F.rank().over(Window.orderBy(F.desc("n_sales")))
+    return sales.withColumn("sales_rank", rank.cast("bigint"))
 
 
 def top_products(shop: Marketplace, k: int = 5) -> DataFrame:

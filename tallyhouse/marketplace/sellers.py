@@ -8,7 +8,6 @@ from tallyhouse.marketplace.tables import Marketplace, delay_days, money_sum_or_
 from tallyhouse.operators.joins import above_mean_of_totals
 from tallyhouse.operators.ranking import rank_global
 from tallyhouse.operators.skew import join_lookups
-from tallyhouse.sources.workspace import stage
 
 
 def above_average_sellers(shop: Marketplace) -> DataFrame:
@@ -31,7 +30,7 @@ def seller_scorecard(shop: Marketplace) -> DataFrame:
         )
         .join(shop.sellers, "seller_id", "left_semi")
     )
-    return rank_global(stage(cards), "revenue", "revenue_rank").select(
+    return rank_global(cards, "revenue", "revenue_rank").select(
         "seller_id", "n_sales", "n_orders", "revenue", "revenue_rank", "avg_days", "avg_score"
     )
 

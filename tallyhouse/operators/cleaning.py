@@ -2,13 +2,16 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tallyhouse.functions.values import double, named, present
 from tallyhouse.operators.quantiles import column_quantiles, grouped_quantiles
 from tallyhouse.sources.workspace import stage
 
+_MAX_DIGITS = 38
+
 
 def missing_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN and the infinities into null in every column."""
@@ -38,11 +41,17 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
 
 
 def fill_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give missing values the exact median of their column, which becomes a double."""
-    medians = column_quantiles(df, columns, [0.5])
-    return df.withColumns(
-        {name: F.coalesce(present(df, name), double(medians[name][0])) for name in columns}
-    )
+    """Give missing values the exact median of their column.
+
+    A decimal column stays decimal, with one more digit for a median between two values; any other
+    becomes a double.
+    """
+    decimals = [name for name in columns if isinstance(df.schema[name].dataType, DecimalType)]
+    others = [name for name in columns if name not in decimals]
+    found = column_quantiles(df, others, [0.5]) if others else {}
+    medians = {name: double(median) for name, (median,) in found.items()}
+    medians |= {name: _decimal_median(df, name) for name in decimals}
+    return df.withColumns({name: F.coalesce(present(df, name), medians[name]) for name in columns})
 
 
 def fill_group_median(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
@@ -62,8 +71,9 @@ def fill_group_median(df: DataFrame, column: str, by: Sequence[str]) -> DataFram
         column: F.coalesce(*candidates.values()),
         f"{column}_source": F.coalesce(*sources, F.lit("none")),
     }
-    with_medians = df.join(stage(medians.select(*by, "_group_median")), list(by), "left")
-    return with_medians.withColumns(filled).select(*df.columns, f"{column}_source")
+    lookup = stage(medians.select(*map(named, by), "_group_median"))
+    with_medians = df.join(lookup, list(by), "left")
+    return with_medians.withColumns(filled).select(*map(named, [*df.columns, f"{column}_source"]))
 
 
 def clean_table(
@@ -78,3 +88,11 @@ def clean_table(
     """
     filled = fill_median(df, medians) if medians else df
     return missing_to_null(drop_missing(fill_defaults(filled, constants or {}), required))
+
+
+def _decimal_median(df: DataFrame, column: str) -> Column:
+    """The median as a constant, computed without a detour through doubles."""
+    kind = df.schema[column].dataType
+    extra = min(1, _MAX_DIGITS - kind.precision)
+    median = grouped_quantiles(df, column, [], {"median": 0.5}).first()["median"]
+    return F.lit(median).cast(DecimalType(kind.precision + extra, kind.scale + extra))

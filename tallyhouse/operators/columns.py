@@ -75,7 +75,7 @@ def stack_numbers(df: DataFrame, values: Sequence[Column], keep: Sequence[str] =
     Grouping by a position is much cheaper than by a name; `name_at` restores the name afterwards.
     """
     numbers = F.array(*[value.cast("double") for value in values])
-    stacked = df.select(*keep, F.posexplode(numbers).alias("column_no", "value"))
+    stacked = df.select(*map(named, keep), F.posexplode(numbers).alias("column_no", "value"))
     return stacked.where(F.col("value").isNotNull())
 
 
@@ -88,7 +88,8 @@ def stack_levels(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
     """One row per input row and present value: `keep`, `factor` and the `level` as text."""
     cells = [(F.lit(name), present(df, name).cast("string")) for name in columns]
     stacked = F.stack(F.lit(len(cells)), *[part for cell in cells for part in cell])
-    return df.select(*keep, stacked.alias("factor", "level")).where(F.col("level").isNotNull())
+    levels = df.select(*map(named, keep), stacked.alias("factor", "level"))
+    return levels.where(F.col("level").isNotNull())
 
 
 def with_row_per_name(report: DataFrame, key: str, names: Sequence[str]) -> DataFrame:

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.values import named
+from tallyhouse.functions.values import named, present
+from tallyhouse.operators.columns import aggregate_per_column
 from tallyhouse.sources.tables import small_table
 
 _MOMENTS = (
@@ -36,13 +37,21 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def target_correlations(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
-    """Each column's `n` and `r` with `target`, lowest first and undefined ones last."""
-    involved = list(dict.fromkeys([*columns, target]))
-    return (
-        _correlate(df, involved, [(name, target) for name in columns])
-        .select(F.col("column_a").alias("column_name"), "n", "r")
-        .orderBy(F.asc_nulls_last("r"), "column_name")
-    )
+    """Each column's `n` and `r` with `target`, lowest first and undefined ones last.
+
+    One pair per column is few enough for the built-in aggregates.
+    """
+
+    def measures(name: str) -> list[Column]:
+        pair = [present(df, column).cast("double") for column in (name, target)]
+        spreads = F.sqrt(F.regr_sxx(*pair)) * F.sqrt(F.regr_syy(*pair))
+        r = F.try_divide(F.regr_sxy(*pair), spreads)
+        # Rounding must neither pass the bounds nor miss 1 for the target itself.
+        exact = F.when((F.abs(r) > 1) | F.lit(name == target), F.signum(r)).otherwise(r)
+        return [F.regr_count(*pair).alias("n"), exact.alias("r")]
+
+    correlations = aggregate_per_column(df, columns, measures)
+    return correlations.orderBy(F.asc_nulls_last("r"), "column_name")
 
 
 def _correlate(

@@ -13,7 +13,7 @@ from tallyhouse.operators.encoding import sorted_levels
 
 def two_way_counts(df: DataFrame, by: Sequence[str], hue: str) -> DataFrame:
     """The number of rows `n` for each combination of group and `hue` that occurs."""
-    return drop_missing(df, [*by, hue]).groupBy(*by, hue).agg(F.count("*").alias("n"))
+    return _cell_counts(drop_missing(df, [*by, hue]), [*by, hue])
 
 
 def share_within_group(df: DataFrame, by: Sequence[str], hue: str) -> DataFrame:
@@ -21,8 +21,8 @@ def share_within_group(df: DataFrame, by: Sequence[str], hue: str) -> DataFrame:
 
     Rows without a hue have no cell but count toward their group.
     """
-    cells = drop_missing(df, by).groupBy(*by, hue).agg(F.count("*").alias("n"))
-    group_size = F.sum("n").over(Window.partitionBy(*by))
+    cells = _cell_counts(drop_missing(df, by), [*by, hue])
+    group_size = F.sum("n").over(Window.partitionBy(*map(named, by)))
     return drop_missing(cells.withColumn("pct", rounded_percent(F.col("n"), group_size)), [hue])
 
 
@@ -31,11 +31,11 @@ def target_rate(df: DataFrame, by: Sequence[str], target: str) -> DataFrame:
 
     Gives `n`, `n_positive`, the unrounded `rate` from 0 to 1, and `rate_pct` to one decimal.
     """
-    n, n_positive = F.count("*"), F.count_if(F.col(target) == 1)
+    n, n_positive = F.count("*"), F.count_if(named(target) == 1)
     return (
         drop_missing(df, by)
-        .where(F.col(target).isin(0, 1))
-        .groupBy(*by)
+        .where(named(target).isin(0, 1))
+        .groupBy(*map(named, by))
         .agg(
             n.alias("n"),
             n_positive.alias("n_positive"),
@@ -49,18 +49,22 @@ def banded_rate(
     df: DataFrame, value: Column, upper_edges: Mapping[str, float], target: str
 ) -> DataFrame:
     """`target_rate` per `band` of a number. A band includes its upper edge."""
-    return target_rate(df.select(band(value, upper_edges).alias("band"), target), ["band"], target)
+    banded = df.select(band(value, upper_edges).alias("band"), named(target))
+    return target_rate(banded, ["band"], target)
 
 
 def crosstab(
     df: DataFrame, rows: Sequence[str], column: str, levels: Sequence | None = None
 ) -> DataFrame:
-    """A contingency table: one count column per level of `column`, empty cells being 0."""
+    """A contingency table: one count column per level of `column`, empty cells being 0.
+
+    Without `levels`, all are found in the data, within the default limit of `sorted_levels`.
+    """
     if levels is None:
         levels = sorted_levels(df, column)
-    counts = [F.count_if(F.col(column) == level).alias(str(level)) for level in levels]
-    known = drop_missing(df, rows).where(F.col(column).isin(list(levels)))
-    return known.groupBy(*rows).agg(F.count("*").alias("_n"), *counts).drop("_n")
+    counts = [F.count_if(named(column) == level).alias(str(level)) for level in levels]
+    known = drop_missing(df, rows).where(named(column).isin(list(levels)))
+    return known.groupBy(*map(named, rows)).agg(F.count("*").alias("_n"), *counts).drop("_n")
 
 
 def crosstab_percent(
@@ -71,3 +75,7 @@ def crosstab_percent(
     cells = table.columns[len(rows) :]
     row_total = sum(map(named, cells))
     return table.withColumns({name: rounded_percent(named(name), row_total) for name in cells})
+
+
+def _cell_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.groupBy(*map(named, columns)).agg(F.count("*").alias("n"))

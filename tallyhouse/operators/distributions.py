@@ -4,11 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.probability import flush_negligible, normal_density
-from tallyhouse.functions.values import double, present
+from tallyhouse.functions.values import double, named, present
 from tallyhouse.operators.cleaning import drop_missing
 from tallyhouse.operators.columns import name_at, stack_numbers
+from tallyhouse.operators.encoding import sorted_levels
 from tallyhouse.sources.workspace import stage
 
 # A logarithmic scale has no place for values of zero or less, so they are counted apart.
@@ -48,25 +50,29 @@ def histogram(
 
 
 def log_histogram(
-    df: DataFrame, column: str, hue: str, levels: Sequence, bins: int = 50
+    df: DataFrame, column: str, hue: str, levels: Sequence | None = None, bins: int = 50
 ) -> DataFrame:
     """Count present values per level of `hue`, in shared bins of equal logarithmic width.
 
-    Every level has every bin, and also `NON_POSITIVE_BIN`, whose edges are null.
+    Every level has every bin, and also `NON_POSITIVE_BIN`, whose edges are null. Without
+    `levels`, all are found in the data, within the default limit of `sorted_levels`.
     """
-    values = drop_missing(df, [column]).where(F.col(hue).isin(list(levels)))
-    logarithm = F.log10(column)
+    if levels is None:
+        levels = sorted_levels(df, hue)
+    values = drop_missing(df, [column]).where(named(hue).isin(list(levels)))
+    logarithm = F.log10(named(column))
     low, high = map(double, _spans(values, [logarithm])[0])
     bin_no = F.when(logarithm.isNull(), NON_POSITIVE_BIN).otherwise(
         _bin_of(logarithm, low, high, bins)
     )
-    counts = values.groupBy(hue, bin_no.alias("bin")).agg(F.count("*").alias("n"))
+    counts = values.groupBy(named(hue), bin_no.alias("bin")).agg(F.count("*").alias("n"))
+    all_levels = F.lit(list(levels)).cast(ArrayType(df.schema[hue].dataType))
     all_bins = df.sparkSession.range(NON_POSITIVE_BIN, bins, numPartitions=1).select(
-        F.explode(F.lit(list(levels))).alias(hue), F.col("id").cast("int").alias("bin")
+        F.explode(all_levels).alias(hue), F.col("id").cast("int").alias("bin")
     )
     on_scale = F.nullif(F.col("bin"), F.lit(NON_POSITIVE_BIN))
     return all_bins.join(F.broadcast(counts), [hue, "bin"], "left").select(
-        hue,
+        named(hue),
         "bin",
         F.pow(10.0, _edge(on_scale, low, high, bins)).alias("bin_low"),
         F.pow(10.0, _edge(on_scale + 1, low, high, bins)).alias("bin_high"),
@@ -80,9 +86,10 @@ def grouped_density(df: DataFrame, column: str, by: Sequence[str], points: int =
     The bandwidth follows Scott's rule, deviation * n ** (-1/5). Equal values share one kernel.
     A group with fewer than two distinct values has no curve.
     """
-    values = drop_missing(df, [*by, column]).select(*by, F.col(column).cast("double").alias("_x"))
+    groups, value = [named(name) for name in by], named(column).cast("double")
+    values = drop_missing(df, [*by, column]).select(*groups, value.alias("_x"))
     bandwidth = F.stddev_samp("_x") * F.pow(F.count("*"), -0.2)
-    curves = values.groupBy(*by).agg(
+    curves = values.groupBy(*groups).agg(
         bandwidth.alias("_bandwidth"),
         (F.min("_x") - _CURVE_REACH * bandwidth).alias("_start"),
         (F.max("_x") + _CURVE_REACH * bandwidth).alias("_end"),
@@ -91,11 +98,11 @@ def grouped_density(df: DataFrame, column: str, by: Sequence[str], points: int =
     point = _edge(F.col("point_no"), F.col("_start"), F.col("_end"), points - 1)
     kernel = normal_density(point, F.col("_x"), F.col("_bandwidth"))
     return (
-        values.groupBy(*by, "_x")
+        values.groupBy(*groups, "_x")
         .agg(F.count("*").alias("_n"))
         .join(stage(curves.where("_varies")), list(by))
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-        .groupBy(*by, "point_no")
+        .groupBy(*groups, "point_no")
         .agg(
             F.max(point).alias(column),
             flush_negligible(F.sum(F.col("_n") * kernel) / F.sum("_n")).alias("density"),

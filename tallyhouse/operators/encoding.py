@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import named, present, recode
 
-# Each level becomes a column, so a column with more levels than this is not a category.
+# Each level becomes a column, so a column with more levels than this is hardly a category.
 MAX_LEVELS = 1000
 
 
@@ -16,12 +16,15 @@ def map_values(df: DataFrame, column: str, mapping: Mapping) -> DataFrame:
     return df.withColumn(column, recode(named(column), mapping))
 
 
-def sorted_levels(df: DataFrame, column: str) -> list:
-    """All present values of a categorical column; an error if there are too many to be one."""
+def sorted_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list:
+    """All present values of a categorical column; more than `max_levels` are an error.
+
+    For a column with more, raise the limit here and pass the result on as an operator's `levels`.
+    """
     levels = df.select(present(df, column).alias("level")).dropna().distinct()
-    rows = levels.orderBy("level").take(MAX_LEVELS + 1)
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"{column} has more than {MAX_LEVELS} levels")
+    rows = levels.orderBy("level").take(max_levels + 1)
+    if len(rows) > max_levels:
+        raise ValueError(f"{column} has more than {max_levels} levels")
     return [row.level for row in rows]
 
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.values import present
+from tallyhouse.functions.values import named, present
 from tallyhouse.operators.columns import name_at, stack_numbers
-from tallyhouse.operators.ranking import slice_of
+from tallyhouse.operators.ranking import with_slices
 
 
 def roc_auc(df: DataFrame, scores: Sequence[str], label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -17,9 +17,9 @@ def roc_auc(df: DataFrame, scores: Sequence[str], label: str, by: Sequence[str]
     of positive-negative pairs in which the positive row scores higher, a tie counting half. Pairs
     are counted rather than formed: within a value, then within a slice, then across slices.
     """
-    labelled = df.where(F.col(label).isin(0, 1))
-    curve = [*by, "column_no"]
-    positives, negatives = F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)
+    labelled = df.where(named(label).isin(0, 1))
+    curve = [*map(named, by), F.col("column_no")]
+    positives, negatives = F.count_if(named(label) == 1), F.count_if(named(label) == 0)
     per_value = (
         stack_numbers(labelled, [present(df, name) for name in scores], keep=[*by, label])
         .groupBy(*curve, "value")
@@ -28,12 +28,11 @@ def roc_auc(df: DataFrame, scores: Sequence[str], label: str, by: Sequence[str]
             negatives.alias("n_negative"),
             (positives * 0.5 * negatives).alias("wins"),
         )
-        .withColumn("slice", slice_of(df, "value"))
     )
-    per_slice = _merge_in_order(per_value, [*curve, "slice"], "value")
+    per_slice = _merge_in_order(with_slices(per_value, "value"), [*curve, "_slice"], "value")
     n_pairs = F.col("n_positive").cast("double") * F.col("n_negative")
-    return _merge_in_order(per_slice, curve, "slice").select(
-        *by,
+    return _merge_in_order(per_slice, curve, "_slice").select(
+        *map(named, by),
         name_at(scores).alias("score"),
         "n_positive",
         "n_negative",
@@ -41,7 +40,7 @@ def roc_auc(df: DataFrame, scores: Sequence[str], label: str, by: Sequence[str]
     )
 
 
-def _merge_in_order(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def _merge_in_order(parts: DataFrame, keys: Sequence[Column | str], order: str) -> DataFrame:
     """Merge parts of a score range: a part's positives also beat all lower parts' negatives."""
     lower = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     beaten = F.coalesce(F.sum("n_negative").over(lower), F.lit(0)).cast("double")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.probability import chi_square_tail
-from tallyhouse.functions.values import present
+from tallyhouse.functions.values import named, present
 from tallyhouse.operators.columns import stack_levels, with_row_per_name
 
 SIGNIFICANCE_LEVEL = 0.05
@@ -26,7 +26,7 @@ def chi_square(
     `weight` says how many observations a row stands for.
     """
     observations = df.withColumns(
-        {"_outcome": present(df, target), "_weight": F.lit(1) if weight is None else F.col(weight)}
+        {"_outcome": present(df, target), "_weight": F.lit(1) if weight is None else named(weight)}
     ).where(F.col("_outcome").isNotNull())
     cells = (
         stack_levels(observations, factors, keep=["_outcome", "_weight"])

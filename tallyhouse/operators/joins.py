@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import exceeds_mean
+from tallyhouse.functions.values import named
 from tallyhouse.sources.workspace import stage
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of each row's group, a null key being a group as in `groupBy`."""
     aliases = {key: f"_group_{position}" for position, key in enumerate(keys)}
-    same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_group = [named(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     # A merge join sorts by its first key, and a hash compares far faster than long decimals do.
-    same_hash = F.xxhash64(*aliases) == F.xxhash64(*aliases.values())
+    same_hash = F.xxhash64(*map(named, keys)) == F.xxhash64(*aliases.values())
     joined = rows.join(groups.withColumnsRenamed(aliases), [same_hash, *same_group])
     return joined.drop(*aliases.values())
 
@@ -30,11 +31,12 @@ def fanout_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 def above_group_mean(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """The rows whose value is strictly above their group's mean; null keys are in no group."""
-    totals = df.groupBy(*by).agg(F.sum(value).alias("_total"), F.count(value).alias("_count"))
+    groups, number = df.groupBy(*map(named, by)), named(value)
+    totals = groups.agg(F.sum(number).alias("_total"), F.count(number).alias("_count"))
     return (
         df.join(stage(totals), list(by))
-        .where(exceeds_mean(F.col(value), F.col("_total"), F.col("_count")))
-        .select(*df.columns)
+        .where(exceeds_mean(number, F.col("_total"), F.col("_count")))
+        .select(*map(named, df.columns))
     )
 
 
@@ -42,6 +44,7 @@ def above_mean_of_totals(
     df: DataFrame, value: str, by: Sequence[str], name: str = "total"
 ) -> DataFrame:
     """The groups whose total is strictly above the mean total of the groups that have one."""
-    totals = df.groupBy(*by).agg(F.sum(value).alias(name))
-    overall = totals.agg(F.struct(F.sum(name).alias("sum"), F.count(name).alias("n"))).scalar()
-    return totals.where(exceeds_mean(F.col(name), overall["sum"], overall["n"]))
+    totals = df.groupBy(*map(named, by)).agg(F.sum(named(value)).alias(name))
+    total = named(name)
+    overall = totals.agg(F.struct(F.sum(total).alias("sum"), F.count(total).alias("n"))).scalar()
+    return totals.where(exceeds_mean(total, overall["sum"], overall["n"]))

@@ -92,13 +92,13 @@ def grouped_outlier_counts(
     """
     quartiles = stage(grouped_quantiles(df, column, by, QUARTILES, weight))
     lower, upper = _Box(*map(F.col, QUARTILES), reach).fences
-    value = present(df, column)
+    value, doubles = present(df, column), [F.col(q).cast("double").alias(q) for q in QUARTILES]
     return (
         join_groups(df, quartiles, by)
-        .groupBy(*by, "n", *[F.col(label).cast("double").alias(label) for label in QUARTILES])
+        .groupBy(*map(named, by), "n", *doubles)
         .agg(
-            F.sum(F.when(value < lower, F.col(weight)).otherwise(0)).alias("n_low"),
-            F.sum(F.when(value > upper, F.col(weight)).otherwise(0)).alias("n_high"),
+            F.sum(F.when(value < lower, named(weight)).otherwise(0)).alias("n_low"),
+            F.sum(F.when(value > upper, named(weight)).otherwise(0)).alias("n_high"),
         )
     )
 

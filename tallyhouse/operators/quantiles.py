@@ -96,15 +96,16 @@ def grouped_quantiles(
     for. Quantiles of decimals and integers stay decimal, so they can be compared exactly.
     """
     _check(list(probabilities.values()))
+    groups = [named(name) for name in by]
     counts = (
         df.withColumn("_value", present(df, column))
         .where(F.col("_value").isNotNull())
-        .groupBy(*by, "_value")
-        .agg((F.count("*") if weight is None else F.sum(weight)).alias("_n"))
+        .groupBy(*groups, "_value")
+        .agg((F.count("*") if weight is None else F.sum(named(weight))).alias("_n"))
     )
     return (
         with_running_totals(counts, by, "_value", "_n")
-        .groupBy(*by)
+        .groupBy(*groups)
         .agg(
             F.max("group_weight").alias("n"),
             *[_interpolated(p).alias(name) for name, p in probabilities.items()],

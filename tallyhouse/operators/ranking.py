@@ -1,75 +1,95 @@
 """Running totals and ranks within groups of any size.
 
-A window sorts each whole group in one task. These operators sort narrow slices of a group in
-parallel instead; only one summary row per slice ever meets the group's other slices.
+A window sorts each whole group in one task. These operators cut the values into slices of about
+equal size and sort those in parallel; only one summary row per slice meets the other slices.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import SLICES_PER_DOUBLING, value_slice
-from tallyhouse.operators.joins import join_groups
+from tallyhouse.functions.values import named
 from tallyhouse.session import shuffle_tasks
+from tallyhouse.sources.workspace import stage
 
+# Slices are hashed onto tasks, which evens out only if every task gets several.
+_SLICES_PER_TASK = 8
 
-def slice_of(df: DataFrame, column: str) -> Column:
-    """A value's slice, fine enough that values within a factor of two can occupy every task."""
-    return value_slice(F.col(column), max(SLICES_PER_DOUBLING, shuffle_tasks(df.sparkSession)))
+
+def with_slices(df: DataFrame, order: str) -> DataFrame:
+    """Store `df` once, and add `_slice`, which rises with `order`, and `_part`.
+
+    The slices are cut at a uniform sample of the values, so they suit any ordered type and any
+    distribution. A sampled value is a slice of its own, as is null. Such a slice may be huge,
+    but all its rows tie, so they are dealt into several parts. Other slices have one part.
+    """
+    n_tasks, value = shuffle_tasks(df.sparkSession), named(order)
+    n_halvings = (_SLICES_PER_TASK * n_tasks - 1).bit_length()
+    rows = stage(df.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id())))
+    cuts = (
+        rows.groupBy(F.pmod("_draw", F.lit(2**n_halvings - 1)))
+        .agg(F.min_by(value, "_draw").alias("cut"))
+        .agg(F.sort_array(F.collect_list("cut")))
+        .scalar()
+    )
+    # A binary search for the number of cuts below the value.
+    rows, below = rows.withColumn("_below", F.lit(0)), F.col("_below")
+    for step in (2**power for power in reversed(range(n_halvings))):
+        passes = F.get(cuts, below + step - 1) < value
+        rows = rows.withColumn("_below", F.when(passes, below + step).otherwise(below))
+    on_cut = F.get(cuts, below) == value
+    slices = {
+        "_slice": F.when(value.isNull(), -1).when(on_cut, 2 * below + 1).otherwise(2 * below),
+        "_part": F.when(value.isNull() | on_cut, F.pmod("_draw", F.lit(n_tasks))).otherwise(0),
+    }
+    return rows.withColumns(slices).drop("_draw", "_below")
 
 
 def with_running_totals(
     df: DataFrame, by: Sequence[str], order: str, weight: str, descending: bool = False
 ) -> DataFrame:
-    """Add `weight_before`, the weight of the group's earlier rows, and its `group_weight`.
+    """Add `weight_before`, the weight of the group's rows strictly ahead, and its `group_weight`.
 
-    `order` is a numeric column in which null is lowest. Equal values cannot be spread over
-    slices, so reduce `df` to one row per group and value first.
+    `order` may have any ordered type; null is lowest. Rows that tie have the same weight before.
     """
-    direction = F.desc if descending else F.asc
-    sliced = df.withColumns({"_slice": slice_of(df, order), "_opens": F.lit(False)})
+    direction, groups = F.desc if descending else F.asc, [named(name) for name in by]
+    rows = with_slices(df, order).withColumns({"_weight": named(weight), "_opens": F.lit(False)})
 
-    # Each slice opens with an extra row that weighs as much as all the slices before it.
-    group = Window.partitionBy(*by)
-    earlier = group.orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    # Each part opens with an extra row that weighs as much as all the slices before it.
+    in_group = Window.partitionBy(*groups)
     openings = (
-        sliced.groupBy(*by, "_slice")
-        .agg(F.sum(weight).alias("_size"))
-        .select(
-            *by,
-            "_slice",
-            F.lit(True).alias("_opens"),
-            F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias(weight),
-            F.sum("_size").over(group).alias("group_weight"),
+        rows.groupBy(*groups, "_slice", "_part")
+        .agg(F.sum("_weight").alias("_weight"))
+        .withColumns(
+            {
+                "_opens": F.lit(True),
+                "_weight": _weight_ahead(in_group.orderBy(direction("_slice"))),
+                "group_weight": F.sum("_weight").over(in_group),
+            }
         )
     )
-    earlier_in_slice = (
-        Window.partitionBy(*by, "_slice")
-        .orderBy(F.desc("_opens"), direction(order))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    in_part = Window.partitionBy(*groups, "_slice", "_part").orderBy(
+        F.desc("_opens"), direction(named(order))
     )
     totals = {
-        "weight_before": F.sum(weight).over(earlier_in_slice),
-        "group_weight": F.max("group_weight").over(earlier_in_slice),
+        "weight_before": _weight_ahead(in_part),
+        "group_weight": F.max("group_weight").over(in_part),
     }
     return (
-        sliced.unionByName(openings, allowMissingColumns=True)
+        rows.unionByName(openings, allowMissingColumns=True)
         .withColumns(totals)
         .where(~F.col("_opens"))
-        .drop("_slice", "_opens")
+        .drop("_slice", "_part", "_opens", "_weight")
     )
 
 
 def rank_within(
     df: DataFrame, by: Sequence[str], order: str, name: str = "rank", descending: bool = True
 ) -> DataFrame:
-    """Rank each group's rows by a number. Ties share a rank and leave a gap; null is lowest."""
-    counts = df.groupBy(*by, order).agg(F.count("*").alias("_n"))
-    ranks = with_running_totals(counts, by, order, "_n", descending).select(
-        *by, order, (F.col("weight_before") + 1).alias(name)
-    )
-    return join_groups(df, ranks, [*by, order])
+    """Rank each group's rows. Ties share a rank and leave a gap; null is lowest."""
+    totals = with_running_totals(df.withColumn("_one", F.lit(1)), by, order, "_one", descending)
+    return totals.select(*map(named, df.columns), (F.col("weight_before") + 1).alias(name))
 
 
 def rank_global(
@@ -86,5 +106,11 @@ def top_k_within(
 
     Spark applies the limit before the shuffle as well, so a task passes on `k` rows per group.
     """
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*map(named, by)).orderBy(*order))
     return df.withColumn("place", place).where(F.col("place") <= k)
+
+
+def _weight_ahead(ordered: WindowSpec) -> Column:
+    """The weight up to the last row that ties with this one, less the weight of those that tie."""
+    ties = ordered.rangeBetween(Window.currentRow, Window.currentRow)
+    return F.sum("_weight").over(ordered) - F.sum("_weight").over(ties)

@@ -7,6 +7,7 @@ into files or the retry of a task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.values import named
 from tallyhouse.operators.ranking import with_running_totals
 
 _SHARE_STEPS = 1_000_000
@@ -14,7 +15,7 @@ _SHARE_STEPS = 1_000_000
 
 def sample_rows(df: DataFrame, key: str, size: int = 20, seed: int = 42) -> DataFrame:
     """Draw exactly `size` rows without replacement; each task passes on only its best `size`."""
-    return df.orderBy(_lot(key, "sample", seed), key).limit(size)
+    return df.orderBy(_lot(key, "sample", seed), named(key)).limit(size)
 
 
 def split_train_test(df: DataFrame, key: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
@@ -39,9 +40,10 @@ def stratified_folds(df: DataFrame, label: str, key: str, k: int = 5, seed: int
         raise ValueError(f"There must be at least two folds: {k}")
     shuffled = df.withColumns({"_lot": _lot(key, "folds", seed), "_one": F.lit(1)})
     dealt = with_running_totals(shuffled, [label], "_lot", "_one")
-    return dealt.select(*df.columns, (F.col("weight_before") % k).cast("int").alias("fold"))
+    fold = (F.col("weight_before") % k).cast("int")
+    return dealt.select(*map(named, df.columns), fold.alias("fold"))
 
 
 def _lot(key: str, purpose: str, seed: int) -> Column:
     """A uniform number per key. The purpose keeps draws with the same seed independent."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), key)
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), named(key))

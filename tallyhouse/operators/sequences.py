@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.values import named
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.skew import hot_key_tests
 from tallyhouse.sources.workspace import checkpoint
@@ -16,7 +17,7 @@ def lag_difference(
     """Add `previous_<column>` and the `gap` to it, both null on a group's first row."""
     previous = f"previous_{column}"
     lagged = with_previous(df, column, by, order, previous)
-    return lagged.withColumn("gap", F.col(column) - F.col(previous))
+    return lagged.withColumn("gap", named(column) - named(previous))
 
 
 def with_previous(
@@ -26,8 +27,9 @@ def with_previous(
 
     Ordinary groups take one shuffle and a window. Hot groups are cut into ranges.
     """
-    previous = F.lag(column).over(Window.partitionBy(*by).orderBy(*order))
-    is_hot = hot_key_tests(df, {"group": F.struct(*by)}).get("group")
+    groups = [named(key) for key in by]
+    previous = F.lag(named(column)).over(Window.partitionBy(*groups).orderBy(*map(named, order)))
+    is_hot = hot_key_tests(df, {"group": F.struct(*groups)}).get("group")
     if is_hot is None:
         return df.withColumn(name, previous)
     ordinary = df.where(~is_hot).withColumn(name, previous)
@@ -39,22 +41,22 @@ def _with_previous_by_range(
 ) -> DataFrame:
     """Lag within ranges of equal size, and hand each range's last value to the next range."""
     # The input partition breaks ties, so that even a mass of equal rows is divided.
-    sequence = [*order, "_origin"]
+    groups, sequence = [named(key) for key in by], [*map(named, order), "_origin"]
     # Range boundaries differ from one evaluation to the next; the checkpoint settles them.
     ranged = checkpoint(
         df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*by, *sequence)
-        .withColumns({"_range": F.spark_partition_id(), "_value": F.col(column)})
+        .repartitionByRange(*groups, *sequence)
+        .withColumns({"_range": F.spark_partition_id(), "_value": named(column)})
     )
-    ranges = Window.partitionBy(*by).orderBy("_range")
+    ranges = Window.partitionBy(*groups).orderBy("_range")
     handovers = (
-        ranged.groupBy(*by, "_range")
+        ranged.groupBy(*groups, "_range")
         .agg(F.max(F.struct(*sequence, "_value")).alias("_last"))
-        .select(*by, "_range", F.lag("_last._value").over(ranges).alias("_handed"))
+        .select(*groups, "_range", F.lag("_last._value").over(ranges).alias("_handed"))
     )
-    in_range = Window.partitionBy(*by, "_range").orderBy(*sequence, "_value")
+    in_range = Window.partitionBy(*groups, "_range").orderBy(*sequence, "_value")
     opens_range = F.row_number().over(in_range) == 1
     previous = F.when(opens_range, F.col("_handed")).otherwise(F.lag("_value").over(in_range))
     # There is at most one handover per range plus one per hot group.
     joined = join_groups(ranged, F.broadcast(handovers), [*by, "_range"])
-    return joined.select(*df.columns, previous.alias(name))
+    return joined.select(*map(named, df.columns), previous.alias(name))

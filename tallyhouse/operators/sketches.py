@@ -6,8 +6,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.values import named
 from tallyhouse.operators.columns import name_at
 
+# The sketch of frequent values tracks at most a million of them.
+MIN_FREQUENT_SHARE = 1e-5
+
 # 2**14 registers give distinct counts a standard error of about 0.8%.
 _DISTINCT_PRECISION = 14
 # The rank of an estimated quantile is off by at most one part in this many.
@@ -40,11 +44,12 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     None of them is missed. `n` is never too low, and too high by less than half of `min_share`
     of the rows, so no value under half the share is reported. The columns must share a type.
     """
+    values = map(named, columns)
     tracked = math.ceil(6 / min_share)
     merge_group = (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
     counts = F.inline(F.expr(f"approx_top_k_estimate(summary, {tracked})")).alias("value", "n")
     return (
-        df.select(merge_group, F.posexplode(F.array(*columns)).alias("column_no", "value"))
+        df.select(merge_group, F.posexplode(F.array(*values)).alias("column_no", "value"))
         .where(F.col("value").isNotNull())
         .groupBy("column_no", "merge_group")
         .agg(

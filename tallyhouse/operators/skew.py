@@ -1,36 +1,34 @@
 """Finding the keys that are too large for one task, and joining in spite of them."""
 
+import math
+import re
 from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sketches import frequent_values
+from tallyhouse.functions.values import named
+from tallyhouse.operators.sketches import MIN_FREQUENT_SHARE, frequent_values
 from tallyhouse.session import shuffle_tasks
 
-# A key is hot if it reaches both limits. The share limits the hot keys to about a thousand.
-HOT_SHARE = 0.001
+# A key is hot if it has this many rows, and also this part of an average shuffle task's rows.
+# The second limit allows at most eight hot keys per task, however large the table is.
 HOT_ROWS = 5_000
+HOT_PART_OF_TASK = 0.25
 # Salts are hashed onto tasks, which evens out only if every task gets a few.
 _SALTS_PER_TASK = 4
+_SIZE = r"(-?[0-9.]+(?:E\+[0-9]+)?) ?([kmgtpe]?)"
 
 
 def hot_key_tests(df: DataFrame, keys: Mapping[str, Column]) -> dict[str, Column]:
     """For each named key that has hot values, a condition that holds for the rows with them.
 
-    It takes one scan of the key columns and shuffles no rows; a table that would fit in a task
-    whole is not even scanned. A test only chooses between two exact ways of processing a row, so
-    the estimate behind it cannot change a result.
+    It takes one scan of the key columns and shuffles no rows. A test only chooses between two
+    exact ways of processing a row, so the estimate behind it cannot change a result.
     """
-    if not keys or _fits_broadcast(df):
-        return {}
-    hashes = {name: F.xxhash64(key) for name, key in keys.items()}
-    frequent = frequent_values(df.select(*hashes.values()).toDF(*keys), list(keys), HOT_SHARE)
-    hot = defaultdict(list)
-    for name, value, _ in frequent.where(F.col("n") >= HOT_ROWS).collect():
-        hot[name].append(value)
-    return {name: hashes[name].isin(values) for name, values in hot.items()}
+    hot = _hot_hashes(df, keys)
+    return {name: F.xxhash64(keys[name]).isin(list(sizes)) for name, sizes in hot.items()}
 
 
 def join_lookups(
@@ -45,24 +43,43 @@ def join_lookups(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
-    shuffled = {key: F.col(key) for key, lookup in lookups.items() if not _fits_broadcast(lookup)}
-    is_hot = hot_key_tests(facts, shuffled)
-    if is_hot:
+    shuffled = {key: named(key) for key, lookup in lookups.items() if not _fits_broadcast(lookup)}
+    hot = _hot_hashes(facts, shuffled)
+    if hot:
         # The input partition tells copies of a row apart and, unlike a random number, is the
         # same when a lost task runs again.
         facts = facts.withColumn("_spread", F.hash("*", F.spark_partition_id()))
     for key, lookup in lookups.items():
-        if key in is_hot:
-            facts = _salted_join(facts, lookup, key, is_hot[key], how)
+        if key in hot:
+            facts = _salted_join(facts, lookup, key, hot[key], how)
         else:
             facts = facts.join(lookup, key, how)
     return facts.drop("_spread")
 
 
+def _hot_hashes(df: DataFrame, keys: Mapping[str, Column]) -> dict[str, dict[int, int]]:
+    """For each named key that has hot values, their hashes with their estimated rows."""
+    if not keys:
+        return {}
+    share = max(HOT_PART_OF_TASK / shuffle_tasks(df.sparkSession), MIN_FREQUENT_SHARE)
+    hashes = df.select(*map(F.xxhash64, keys.values())).toDF(*keys)
+    frequent = frequent_values(hashes, list(keys), share).where(F.col("n") >= HOT_ROWS)
+    hot = defaultdict(dict)
+    for name, value, n_rows in frequent.collect():
+        hot[name][value] = n_rows
+    return dict(hot)
+
+
 def _salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, is_hot: Column, how: str
+    facts: DataFrame, lookup: DataFrame, key: str, sizes: Mapping[int, int], how: str
 ) -> DataFrame:
-    n_salts = F.when(is_hot, _SALTS_PER_TASK * shuffle_tasks(facts.sparkSession)).otherwise(1)
+    """The hot keys divide the salts among them by size, so few lookup rows are replicated."""
+    salts_per_row = _SALTS_PER_TASK * shuffle_tasks(facts.sparkSession) / sum(sizes.values())
+    alike = defaultdict(list)
+    for value, n_rows in sizes.items():
+        alike[1 << math.ceil(n_rows * salts_per_row).bit_length()].append(value)
+    cases = [F.when(F.xxhash64(named(key)).isin(values), n) for n, values in alike.items()]
+    n_salts = F.coalesce(*cases, F.lit(1))
     salted = facts.withColumn("_salt", F.pmod("_spread", n_salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
@@ -70,5 +87,13 @@ def _salted_join(
 
 def _fits_broadcast(df: DataFrame) -> bool:
     """Whether the planner's own estimate of the size is within the session's threshold."""
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    spark = df.sparkSession
+    # Naming a cached table in a statement would uncache it, hence the extra column.
+    statement = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=df.select("*", F.lit(True)))
+    estimate = re.search(f"sizeInBytes={_SIZE}", statement.first()[0], re.IGNORECASE)
+    limit = re.match(_SIZE, spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), re.IGNORECASE)
+    return estimate is not None and _in_bytes(*estimate.groups()) <= _in_bytes(*limit.groups())
+
+
+def _in_bytes(number: str, unit: str) -> float:
+    return float(number) * 1024 ** " kmgtpe".index(unit.lower())

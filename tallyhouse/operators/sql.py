@@ -188,10 +188,11 @@ def histogram(source: str, columns: Sequence[str], bins: int = 20) -> str:
     )
 
 
-def log_histogram(source: str, column: str, hue: str, levels: Sequence, bins: int = 50) -> str:
-    """Counts per level in shared logarithmic bins."""
+def log_histogram(source: str, column: str, hue: str, levels: Sequence = (), bins: int = 50) -> str:
+    """Counts per level in shared logarithmic bins; by default, for all levels that occur."""
+    found = f"DISTINCT {hue} AS level FROM {source} WHERE {hue} IS NOT NULL"
     return f"""
-        WITH levels AS (SELECT unnest({list(levels)}) AS level),
+        WITH levels AS (SELECT {f"unnest({list(levels)}) AS level" if levels else found}),
         v AS (
             SELECT {hue} AS of_level, CASE WHEN {column} > 0 THEN log10({column}::DOUBLE) END AS x
             FROM {source} WHERE isfinite({column}::DOUBLE) AND {hue} IN (FROM levels)

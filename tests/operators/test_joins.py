@@ -9,7 +9,7 @@ from tallyhouse.operators.joins import above_group_mean, above_mean_of_totals, f
 from tallyhouse.operators.sketches import frequent_values
 from tallyhouse.operators.skew import HOT_ROWS, hot_key_tests, join_lookups
 from tallyhouse.sources.tables import small_table
-from tests.support import assert_rows, executed_plan, rows
+from tests.support import assert_rows, executed_plan, rows, session_settings
 
 N_FACTS = 6 * HOT_ROWS
 
@@ -31,6 +31,19 @@ def test_hot_keys_include_null_and_nothing_ordinary(facts, as_if_large):
     assert_rows(facts.where(is_hot).distinct(), [(7,), (None,)])
 
 
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    spark.range(200_000).selectExpr("'one order' AS key").write.parquet(f"{tmp_path}/lines")
+    lines = spark.read.parquet(f"{tmp_path}/lines")
+    assert hot_key_tests(lines, {"key": F.col("key")}).keys() == {"key"}
+
+
+@pytest.mark.parametrize(("n_tasks", "is_hot"), [(8, False), (4000, True)])
+def test_what_is_hot_follows_the_number_of_tasks(spark, n_tasks, is_hot):
+    df = spark.range(100 * HOT_ROWS, numPartitions=2).selectExpr("if(id % 99 = 0, 0, id) AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(n_tasks)}):
+        assert bool(hot_key_tests(df, {"key": F.col("key")})) == is_hot
+
+
 @pytest.mark.parametrize("n_rows", [0, N_FACTS])
 def test_a_table_without_hot_keys_has_no_test(spark, as_if_large, n_rows):
     assert hot_key_tests(spark.range(n_rows), {"id": F.col("id")}) == {}

@@ -2,13 +2,14 @@
 
 import math
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.evaluation import roc_auc
-from tallyhouse.operators.ranking import rank_global, rank_within, top_k_within
+from tallyhouse.operators.ranking import rank_global, rank_within, top_k_within, with_slices
 from tallyhouse.operators.sequences import lag_difference, with_previous
 from tallyhouse.operators.skew import HOT_ROWS
 from tallyhouse.sources.tables import small_table
@@ -42,6 +43,20 @@ def test_rank_counts_the_rows_strictly_ahead(spark, records, descending):
     assert_rows(rank_within(df, ["key"], "value", descending=descending), expected)
 
 
+@pytest.mark.parametrize(
+    "value", ["timestamp_micros(id)", "date_from_unix_date(id)", "format_string('%03d', id)"]
+)
+def test_any_ordered_type_can_be_ranked(spark, value):
+    df = spark.range(300).selectExpr("id", f"{value} AS value")
+    assert_rows(rank_global(df, "value").drop("value"), [(n, 300 - n) for n in range(300)])
+
+
+@pytest.mark.parametrize("value", ["1700000000 + id", "if(id % 3 = 0, 7, id)", "nullif(id % 2, 0)"])
+def test_closely_packed_values_and_masses_of_ties_spread_over_all_tasks(spark, value):
+    sliced = with_slices(spark.range(30_000).selectExpr(f"{value} AS value"), "value")
+    assert sliced.groupBy("_slice", "_part").count().agg(F.max("count")).first()[0] < 30_000 / 8
+
+
 def test_top_k_is_cut_before_the_shuffle(spark):
     df = spark.range(100).withColumn("key", F.col("id") % 2)
     best = top_k_within(df, ["key"], [F.desc("id")], 2)
