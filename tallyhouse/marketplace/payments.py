@@ -7,7 +7,6 @@ from pyspark.sql.types import NumericType
 from tallyhouse.functions.text import parse_number
 from tallyhouse.sources.schemas import MONEY
 
-PAYMENT_TYPES = ("bank_slip", "card", "transfer", "voucher")
 # A valid amount has up to twelve digits and two decimals, so converting it never rounds.
 AMOUNT_PATTERN = r"-?[0-9]{1,12}([.][0-9]{1,2})?"
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.credit.applications import labelled, usable_values
+from tallyhouse.credit.form import Form
 from tallyhouse.credit.sql import LABELLED
-from tallyhouse.marketplace.payments import PAYMENT_TYPES
 from tallyhouse.marketplace.sql import AMOUNT
 from tallyhouse.marketplace.tables import Marketplace
 from tallyhouse.operators import correlation, crosstabs, distributions, sql
@@ -97,12 +97,12 @@ REPAYMENT_BY_HISTORY_LENGTH = f"""
 def classes_per_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passengers of each ticket class who boarded at each port."""
     passengers = read_table(spark, data_dir, "passengers")
-    return crosstabs.crosstab(passengers, ["embarked"], "pclass", levels=[1, 2, 3])
+    return crosstabs.crosstab(passengers, ["embarked"], "pclass")
 
 
 CLASSES_PER_PORT = """
-    PIVOT (FROM passengers WHERE embarked IS NOT NULL AND pclass IN (1, 2, 3))
-    ON pclass IN (1, 2, 3) USING count(*) GROUP BY embarked
+    PIVOT (FROM passengers WHERE embarked IS NOT NULL AND pclass IS NOT NULL)
+    ON pclass USING count(*) GROUP BY embarked
 """
 
 
@@ -142,21 +142,40 @@ FREIGHT_HISTOGRAM = sql.histogram("shop_order_items", ["freight_value"])
 def amounts_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts paid with each type, in 50 shared logarithmic bins."""
     payments = Marketplace.from_folder(spark, data_dir).payments
-    return distributions.log_histogram(payments, "amount", "payment_type", PAYMENT_TYPES)
+    return distributions.log_histogram(payments, "amount", "payment_type")
 
 
 AMOUNTS_BY_PAYMENT_TYPE = sql.log_histogram(
-    f"(SELECT *, {AMOUNT} AS amount FROM shop_payments)", "amount", "payment_type", PAYMENT_TYPES
+    f"(SELECT *, {AMOUNT} AS amount FROM shop_payments)", "amount", "payment_type"
 )
 
 
 def risk_estimate_densities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the bureau's estimates of repaid and defaulted applications overlap."""
-    outcomes = _outcomes(spark, data_dir)
-    return distributions.grouped_density(outcomes, "external_risk_estimate", ["label"])
-
-
-RISK_ESTIMATE_DENSITIES = sql.density(LABELLED, "external_risk_estimate", "label")
+    """How far the bureau's estimates of repaid and defaulted applications overlap.
+
+    Estimates outside the form's bounds are errors that would stretch the curves far past the
+    real scale. They are left out, and counted for each curve as `n_invalid`.
+    """
+    estimate, outcomes = "external_risk_estimate", _outcomes(spark, data_dir)
+    form = Form.from_table(read_table(spark, data_dir, "credit_form_fields"))
+    is_valid = F.col(estimate).between(*form.bounds.get(estimate, (-math.inf, math.inf)))
+    per_label = outcomes.groupBy("label").agg(F.count_if(~is_valid).alias("n_invalid"))
+    curves = distributions.grouped_density(outcomes.where(is_valid), estimate, ["label"])
+    return curves.join(F.broadcast(per_label), "label")
+
+
+_CHECKED_ESTIMATES = f"""(
+    SELECT label, external_risk_estimate, EXISTS (
+        FROM credit_form_fields WHERE feature = 'external_risk_estimate'
+        AND external_risk_estimate NOT BETWEEN min_value AND max_value) AS is_invalid
+    FROM {LABELLED}
+)"""
+_VALID_ESTIMATES = f"(FROM {_CHECKED_ESTIMATES} WHERE NOT is_invalid)"
+RISK_ESTIMATE_DENSITIES = f"""
+    FROM ({sql.density(_VALID_ESTIMATES, "external_risk_estimate", "label")})
+    JOIN (SELECT label, count(*) FILTER (is_invalid) AS n_invalid FROM {_CHECKED_ESTIMATES}
+          GROUP BY label) USING (label)
+"""
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

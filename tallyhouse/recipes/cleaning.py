@@ -8,7 +8,6 @@ from tallyhouse.credit.applications import LABELS, SPECIAL_CODES, range_violatio
 from tallyhouse.credit.form import Form
 from tallyhouse.credit.sql import FORM_DEFAULTS, UPLOAD_CONFORMED_ROWS, per_feature
 from tallyhouse.credit.uploads import conformed_rows
-from tallyhouse.marketplace.payments import PAYMENT_TYPES
 from tallyhouse.marketplace.tables import CATEGORY
 from tallyhouse.operators.cleaning import (
     clean_table,
@@ -67,7 +66,7 @@ def lines_for_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LINES_FOR_ACCOUNTING = """
     SELECT * REPLACE (
-        coalesce(price::DOUBLE, (SELECT median(price::DOUBLE) FROM shop_order_items)) AS price,
+        coalesce(price, (SELECT median(price::DECIMAL(19,3)) FROM shop_order_items)) AS price,
         coalesce(freight_value, 0) AS freight_value)
     FROM shop_order_items WHERE seller_id IS NOT NULL
 """
@@ -100,16 +99,21 @@ NUMERIC_OUTCOMES = """
 
 
 def payment_type_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments with a 0/1 column for every type but the first."""
+    """The payments with a 0/1 column for every type that occurs, except the first."""
     payments = read_table(spark, data_dir, "shop_payments")
-    return one_hot(payments, "payment_type", "by", PAYMENT_TYPES)
+    return one_hot(payments, "payment_type", "by")
 
 
 PAYMENT_TYPE_INDICATORS = """
-    SELECT *, if(payment_type = 'card', 1, 0) AS by_card,
-           if(payment_type = 'transfer', 1, 0) AS by_transfer,
-           if(payment_type = 'voucher', 1, 0) AS by_voucher
-    FROM shop_payments
+    SELECT * EXCLUDE (row_no)
+    FROM (
+        PIVOT (SELECT *, row_number() OVER () AS row_no, 'by_' || payment_type AS indicator
+               FROM shop_payments)
+        ON indicator IN (
+            SELECT DISTINCT 'by_' || payment_type FROM shop_payments
+            WHERE payment_type > (SELECT min(payment_type) FROM shop_payments) ORDER BY ALL)
+        USING count(*)::INT
+    )
 """
 
 

@@ -34,29 +34,35 @@ EXPORTED_COMMENTS = "SELECT * FROM shop_reviews WHERE review_comment_message <>
 
 
 def unbalanced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose payments differ from their charges, from two tables bucketed by order.
+    """Orders whose payments differ from their charges, from two ledgers bucketed by order.
 
-    Once the tables are stored, neither the sums nor the join needs a shuffle.
+    A missing price, freight or payment counts as nothing, so unpaid orders and payments without
+    lines are listed too. The ledgers hold one total per order, which keeps their buckets even
+    whatever the largest order, and their join needs no shuffle.
     """
     shop, folder = Marketplace.from_folder(spark, data_dir), fresh_folder(spark, "ledgers")
-    buckets = bucket_count(shop.lines.count())
+    buckets = bucket_count(shop.orders.count())
     create_database(spark, DATABASE, folder)
 
-    def stored_totals(entries: DataFrame, name: str) -> DataFrame:
+    def ledger(entries: DataFrame, name: str) -> DataFrame:
+        totals = entries.groupBy("order_id").agg(money_sum("amount").alias(name))
         table = f"{DATABASE}.{name}_by_order_id"
-        stored = write_clustered(entries, table, f"{folder}/{name}", "order_id", buckets)
-        return stored.groupBy("order_id").agg(money_sum("amount").alias(name))
+        return write_clustered(totals, table, f"{folder}/{name}", "order_id", buckets)
 
-    charge = (F.col("price") + F.col("freight_value")).alias("amount")
-    charged = stored_totals(shop.lines.select("order_id", charge), "charged")
-    paid = stored_totals(shop.payments.select("order_id", "amount"), "paid")
-    return charged.join(paid, "order_id").where(F.col("charged") != F.col("paid"))
+    charge = (F.zeroifnull("price") + F.zeroifnull("freight_value")).alias("amount")
+    charged = ledger(shop.lines.select("order_id", charge), "charged")
+    paid = ledger(shop.payments.select("order_id", "amount"), "paid")
+    balances = charged.join(paid, "order_id", "full").fillna(0, ["charged", "paid"])
+    return balances.where(F.col("charged") != F.col("paid"))
 
 
 UNBALANCED_ORDERS = f"""
-    SELECT *
-    FROM (SELECT order_id, sum(price + freight_value)::DECIMAL(28,2) AS charged
-          FROM shop_order_items GROUP BY ALL)
-    JOIN (SELECT order_id, sum({AMOUNT})::DECIMAL(28,2) AS paid FROM shop_payments GROUP BY ALL)
-    USING (order_id) WHERE charged <> paid
+    SELECT order_id, coalesce(sum(charge), 0)::DECIMAL(28,2) AS charged,
+           coalesce(sum(payment), 0)::DECIMAL(28,2) AS paid
+    FROM (
+        SELECT order_id, price AS charge, NULL AS payment FROM shop_order_items
+        UNION ALL SELECT order_id, freight_value, NULL FROM shop_order_items
+        UNION ALL SELECT order_id, NULL, {AMOUNT} FROM shop_payments
+    )
+    GROUP BY order_id HAVING charged <> paid
 """
