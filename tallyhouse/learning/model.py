@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.learning.estimators import Ensemble, Estimator
 from tallyhouse.learning.preparation import Preparation
 from tallyhouse.operators.columns import require_columns
+from tallyhouse.operators.sampling import sample_share
 from tallyhouse.sources.filesystem import read_text, write_text
 from tallyhouse.sources.versions import new_version, require_version
 from tallyhouse.sources.workspace import checkpoint
@@ -35,23 +36,36 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # Training passes over the examples hundreds of times, so a task must be worth starting.
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
+_MAX_SMALL_TASKS = 32
+
+
+class NoExamplesError(ValueError):
+    """There is nothing to learn from."""
 
 
 class Problem(NamedTuple):
-    """What is to be learned: a 0/1 `label` from numeric `features`, on rows with a unique `key`."""
+    """What is to be learned: a 0/1 `label` from numeric `features`, on rows with a unique `key`.
+
+    Trees sample their rows per partition, so `n_partitions` is part of what determines a model.
+    By default it follows from the number of rows alone, never from the size of the cluster.
+    `max_training_rows` trains on a sample of about so many keys; by default all rows are used.
+    """
 
     key: str
     features: Sequence[str]
     label: str
     log_first: bool = False
+    n_partitions: int | None = None
+    max_training_rows: int | None = None
 
 
 @dataclass(frozen=True)
 class Model:
-    """Scores rows of raw features."""
+    """Scores rows of raw features. `n_partitions` tells how its examples were laid out."""
 
     preparation: Preparation
     ensemble: Ensemble
+    n_partitions: int | None = None
 
     def with_probability(self, df: DataFrame, name: str) -> DataFrame:
         """Add the probability of class 1. This needs no shuffle and works on streams too."""
@@ -73,6 +87,7 @@ class TrainingSet:
     preparation: Preparation
     examples: DataFrame
     n_rows: int
+    n_partitions: int
 
     @classmethod
     def of(cls, rows: DataFrame, problem: Problem) -> Self:
@@ -83,23 +98,27 @@ class TrainingSet:
         if an executor is lost.
         """
         n_rows = rows.count()
+        if problem.max_training_rows is not None and n_rows > problem.max_training_rows:
+            rows = sample_share(rows, problem.key, problem.max_training_rows / n_rows)
+            n_rows = rows.count()
         if n_rows == 0:
-            raise ValueError("There are no rows to learn from")
+            raise NoExamplesError("There are no rows to learn from")
+        n_partitions = problem.n_partitions or _partitions_for(n_rows)
         preparation = Preparation.fit(rows, problem.features, problem.log_first)
         examples = (
-            rows.repartition(_task_count(rows.sparkSession, n_rows), problem.key)
+            rows.repartition(n_partitions, problem.key)
             .sortWithinPartitions(problem.key)
             .select(
                 F.col(problem.label).cast("double").alias("_label", metadata=_TWO_CLASSES),
                 _vector(preparation).alias("_features"),
             )
         )
-        return cls(preparation, checkpoint(examples), n_rows)
+        return cls(preparation, checkpoint(examples), n_rows, n_partitions)
 
     def fit(self, estimator: Estimator) -> Model:
         """Train one model."""
         columns = {estimator.getParam(param): name for param, name in _WORKING_COLUMNS.items()}
-        return Model(self.preparation, estimator.fit(self.examples, columns))
+        return Model(self.preparation, estimator.fit(self.examples, columns), self.n_partitions)
 
 
 def save_model(
@@ -112,6 +131,7 @@ def save_model(
     description = {
         "ensemble": type(model.ensemble).__name__,
         "preparation": asdict(model.preparation),
+        "n_partitions": model.n_partitions,
         "metrics": dict(metrics or {}),
     }
     with new_version(spark, folder) as path:
@@ -128,13 +148,14 @@ def load_model(spark: SparkSession, folder: str) -> Model:
 def _read_model(spark: SparkSession, path: str) -> Model:
     description = json.loads(read_text(spark, f"{path}/model.json"))
     ensemble = _ENSEMBLE_TYPES[description["ensemble"]].load(f"{path}/ensemble")
-    return Model(Preparation(**description["preparation"]), ensemble)
+    preparation = Preparation(**description["preparation"])
+    return Model(preparation, ensemble, description.get("n_partitions"))
 
 
 def _vector(preparation: Preparation) -> Column:
     return array_to_vector(F.array(*preparation.columns))
 
 
-def _task_count(spark: SparkSession, n_rows: int) -> int:
-    worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK)
+def _partitions_for(n_rows: int) -> int:
+    worthwhile = min(_MAX_SMALL_TASKS, n_rows // _MIN_ROWS_PER_TASK)
     return max(2, worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK))

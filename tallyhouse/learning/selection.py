@@ -19,7 +19,7 @@ from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.workspace import stage
 
 # Each running fit caches its own binned copy of the examples.
-_FITS_AT_ONCE = 10
+FITS_AT_ONCE = 5
 
 
 class SearchResult(NamedTuple):
@@ -66,12 +66,17 @@ def compare_models(
 
 
 def grid_search(
-    df: DataFrame, problem: Problem, candidates: Mapping[str, Estimator], k: int = 5
+    df: DataFrame,
+    problem: Problem,
+    candidates: Mapping[str, Estimator],
+    k: int = 5,
+    fits_at_once: int = FITS_AT_ONCE,
 ) -> SearchResult:
     """Pick the candidate with the best mean AUC over `k` stratified folds, and refit it.
 
     All candidates share the folds, and medians too are learned without the held-out fold.
-    A tie goes to the earlier candidate, so list the simplest first.
+    A tie goes to the earlier candidate, so list the simplest first. Fewer `fits_at_once` take
+    longer and less memory, with the same result.
     """
     spark = df.sparkSession
     needed = df.select(problem.key, problem.label, *problem.features)
@@ -80,7 +85,8 @@ def grid_search(
     def without(fold: int) -> TrainingSet:
         return TrainingSet.of(folded.where(F.col("fold") != fold), problem)
 
-    fold_models = fit_candidates(spark, run_together(spark, without, range(k)), candidates)
+    training_sets = run_together(spark, without, range(k), fits_at_once)
+    fold_models = fit_candidates(spark, training_sets, candidates, fits_at_once)
 
     def evaluate(fold: int) -> dict[str, float | None]:
         return holdout_aucs(fold_models[fold], folded.where(F.col("fold") == fold), problem.label)
@@ -97,7 +103,10 @@ def grid_search(
 
 
 def fit_candidates(
-    spark: SparkSession, training_sets: Sequence[TrainingSet], candidates: Mapping[str, Estimator]
+    spark: SparkSession,
+    training_sets: Sequence[TrainingSet],
+    candidates: Mapping[str, Estimator],
+    fits_at_once: int = FITS_AT_ONCE,
 ) -> list[dict[str, Model]]:
     """Every candidate's model for every training set, with the fits running side by side.
 
@@ -111,7 +120,7 @@ def fit_candidates(
         set_no, name = task
         return training_sets[set_no].fit(candidates[name])
 
-    fitted = dict(zip(fits, run_together(spark, fit, fits, _FITS_AT_ONCE), strict=True))
+    fitted = dict(zip(fits, run_together(spark, fit, fits, fits_at_once), strict=True))
 
     def model_of(set_no: int, name: str) -> Model:
         model = fitted[set_no, source_of[name]]

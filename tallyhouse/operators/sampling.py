@@ -18,6 +18,11 @@ def sample_rows(df: DataFrame, key: str, size: int = 20, seed: int = 42) -> Data
     return df.orderBy(_lot(key, "sample", seed), named(key)).limit(size)
 
 
+def sample_share(df: DataFrame, key: str, share: float, seed: int = 42) -> DataFrame:
+    """The rows of about `share` of the keys, without a shuffle."""
+    return df.where(F.shiftrightunsigned(_lot(key, "share", seed), 1) < share * 2.0**63)
+
+
 def split_train_test(df: DataFrame, key: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Add `split`, which is `test` for about `test_share` of the keys and otherwise `train`."""
     if not 0 <= test_share <= 1:

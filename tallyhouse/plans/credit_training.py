@@ -15,8 +15,8 @@ from tallyhouse.learning.estimators import (
     random_forest,
     tuned_boosting,
 )
-from tallyhouse.learning.model import Model, TrainingSet, load_model, save_model
-from tallyhouse.learning.selection import compare_models, grid_search, holdout_aucs
+from tallyhouse.learning.model import Model, Problem, TrainingSet, load_model, save_model
+from tallyhouse.learning.selection import FITS_AT_ONCE, compare_models, grid_search, holdout_aucs
 from tallyhouse.operators.sampling import train_and_test
 from tallyhouse.sources.filesystem import fingerprint
 from tallyhouse.sources.tables import read_table, small_table, table_location
@@ -38,22 +38,21 @@ class TrainingResult(NamedTuple):
 
 
 def fit_credit_model(
-    applications: DataFrame, estimator: Estimator | None = None, log_first: bool = False
+    applications: DataFrame, estimator: Estimator | None = None, problem: Problem = REPAYMENT
 ) -> Model:
     """Learn medians and trees from the training rows alone; by default, tuned boosting."""
     train, _ = train_and_test(with_standard_split(applications))
-    training_set = TrainingSet.of(train, REPAYMENT._replace(log_first=log_first))
-    return training_set.fit(estimator or tuned_boosting())
+    return TrainingSet.of(train, problem).fit(estimator or tuned_boosting())
 
 
 def train_credit_model(
     applications: DataFrame,
     model_dir: str,
     estimator: Estimator | None = None,
-    log_first: bool = False,
+    problem: Problem = REPAYMENT,
 ) -> TrainingResult:
     """Fit a model, measure it on the test rows, and publish it with that figure for scoring."""
-    model = fit_credit_model(applications, estimator, log_first)
+    model = fit_credit_model(applications, estimator, problem)
     _, test = train_and_test(with_standard_split(applications))
     metrics = holdout_aucs({"test_auc": model}, test, REPAYMENT.label)
     save_model(applications.sparkSession, model, model_dir, metrics)
@@ -91,6 +90,8 @@ def tune_credit_model(
     model_dir: str,
     tree_counts: Sequence[int] = TREE_COUNTS,
     depths: Sequence[int] = DEPTHS,
+    problem: Problem = REPAYMENT,
+    fits_at_once: int = FITS_AT_ONCE,
 ) -> DataFrame:
     """Cross-validate every number of trees and depth; publish the best, refitted on all rows.
 
@@ -102,7 +103,8 @@ def tune_credit_model(
         for n_trees, depth in sorted(product(tree_counts, depths))
     ]
     candidates = {name: tuned_boosting(n_trees, depth) for name, depth, n_trees in grid}
-    scores, best_model = grid_search(labelled(applications), REPAYMENT, candidates)
+    examples = labelled(applications)
+    scores, best_model = grid_search(examples, problem, candidates, fits_at_once=fits_at_once)
     save_model(spark, best_model, model_dir)
     settings = small_table(spark, grid, "candidate string, max_depth int, n_trees int")
     return settings.join(scores, "candidate").drop("candidate")

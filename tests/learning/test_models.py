@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark import SparkContext
 
 from tallyhouse.credit.applications import REPAYMENT, labelled, with_standard_split
 from tallyhouse.learning.estimators import random_forest, tuned_boosting
@@ -53,6 +54,25 @@ def test_a_model_cut_short_equals_one_of_fewer_trees(spark, applications, traini
         assert_rows(scores(models[name], applications), trained_alone)
 
 
+def test_the_size_of_the_cluster_does_not_change_a_model(spark, tmp_path, monkeypatch):
+    df = spark.range(45_000).selectExpr("id", "id % 97 AS x", "int(hash(id) % 97 < id % 97) AS y")
+    found = []
+    for n_cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        model = TrainingSet.of(df, Problem("id", ["x"], "y")).fit(tuned_boosting(2))
+        found.append(rows(model.with_probability(df.where("id < 97"), "p")))
+    assert_rows(*found)
+    save_model(spark, model, str(tmp_path))
+    assert load_model(spark, str(tmp_path)).n_partitions == 4
+
+
+def test_layout_and_sample_of_the_examples_can_be_chosen(spark):
+    df = spark.range(5000).selectExpr("id", "id AS x", "id % 2 AS y")
+    chosen = TrainingSet.of(df, Problem("id", ["x"], "y", n_partitions=3, max_training_rows=1000))
+    assert chosen.examples.rdd.getNumPartitions() == 3
+    assert 900 < chosen.examples.count() == chosen.n_rows < 1100
+
+
 def test_examples_of_one_class_still_give_probabilities(spark):
     df = spark.range(20).selectExpr("id", "id AS x", "0 AS y")
     model = TrainingSet.of(df, Problem("id", ["x"], "y")).fit(random_forest(n_trees=2))
