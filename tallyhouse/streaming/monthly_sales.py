@@ -1,7 +1,9 @@
 """Monthly paid orders and revenue, from payments that may be delivered more than once."""
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,72 +13,63 @@ from tallyhouse.marketplace.tables import money_sum, purchase_month
 from tallyhouse.sources.schemas import MONEY_TOTAL
 from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.versions import publish
+from tallyhouse.streaming.at_rest import ROWS_PER_PART, TableAtRest
 from tallyhouse.streaming.totals import Totals, batch_folder, maintain_totals
 
 _SCHEMA = f"month_start date, n_payments bigint, n_orders bigint, revenue {MONEY_TOTAL}"
-# The state entry of an order's payment with this number also remembers the order itself. Most
-# orders have just that payment, so they need a single entry.
-_ORDER_SLOT = 1
 
 
 def start_monthly_sales(
-    payments: DataFrame, orders: DataFrame, folder: str, interval: str | None = None
+    payments: DataFrame,
+    orders: DataFrame,
+    folder: str,
+    interval: str | None = None,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> StreamingQuery:
     """Start keeping the sales per purchase month current; `read_totals` gives them.
 
-    The state has an entry for every payment, since a copy of it may come at any time.
+    The state has an entry for every payment and order, since a copy may come at any time.
     """
+    months = TableAtRest.of(orders.select("order_id", purchase_month()), rows_per_part)
     totals = Totals(
         keys=["month_start"],
         opening=small_table(orders.sparkSession, [], _SCHEMA),
-        deltas=partial(_sales_of_batch, orders, folder),
+        deltas=partial(_sales_of_batch, months, folder),
     )
     return maintain_totals(_first_sightings(with_amount(payments)), totals, folder, interval)
 
 
 def _first_sightings(payments: DataFrame) -> DataFrame:
-    """Tell for each state entry that a batch touches whether its payment and its order are new.
+    """One row when a payment is first seen, and one when its order is. No clock is involved.
 
-    Unlike `dropDuplicates`, an aggregation folds copies together before the shuffle, so a mass
-    of them does not end up in one task. In a stream, `current_timestamp` is the batch's logged
-    start time, which stays the same if the batch is run again.
+    Tasks fold their own copies before the shuffle, so a mass of them does not meet in one task.
     """
-    slots = F.array_distinct(F.array("payment_sequential", F.lit(_ORDER_SLOT)))
-    in_own_slot = F.col("slot") == F.col("payment_sequential")
-    entries = (
-        payments.withColumns({"slot": F.explode(slots), "batch": F.current_timestamp()})
-        .groupBy("order_id", "slot")
-        .agg(
-            F.min("batch").alias("first_batch"),
-            F.max("batch").alias("this_batch"),
-            F.min(F.when(in_own_slot, F.col("batch"))).alias("paid_batch"),
-            F.max(F.when(in_own_slot, F.col("amount"))).alias("amount"),
-        )
-    )
-    is_new_entry = F.col("first_batch") == F.col("this_batch")
-    return entries.select(
+
+    def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from alike.aggregate([]).to_batches()
+
+    of_payment = {name: F.when(F.col("is_payment"), F.col(name)) for name in ("number", "amount")}
+    sightings = payments.select(
         "order_id",
+        F.explode(F.lit([True, False])).alias("is_payment"),
+        F.col("payment_sequential").alias("number"),
         "amount",
-        (F.col("paid_batch") == F.col("this_batch")).alias("is_new_payment"),
-        (is_new_entry & (F.col("slot") == _ORDER_SLOT)).alias("is_new_order"),
-    )
+    ).withColumns(of_payment)
+    folded = sightings.mapInArrow(fold_copies, sightings.schema.toNullable())
+    return folded.dropDuplicates(["order_id", "is_payment", "number"])
 
 
 def _sales_of_batch(
-    orders: DataFrame, folder: str, sightings: DataFrame, batch_id: int
+    months: TableAtRest, folder: str, sightings: DataFrame, batch_id: int
 ) -> DataFrame:
-    per_order = (
-        sightings.withColumn("amount", F.when(F.col("is_new_payment"), F.col("amount")))
-        .groupBy("order_id")
-        .agg(
-            F.count_if("is_new_payment").alias("n_payments"),
-            F.count_if("is_new_order").alias("n_orders"),
-            money_sum("amount").alias("revenue"),
-        )
+    per_order = sightings.groupBy("order_id").agg(
+        F.count_if("is_payment").alias("n_payments"),
+        F.count_if(~F.col("is_payment")).alias("n_orders"),
+        money_sum("amount").alias("revenue"),
     )
     # Once stored, the batch has updated the state exactly once and has a known size: a small one
-    # is broadcast, and the orders are scanned but not shuffled.
+    # is broadcast, and its parts of the orders are scanned but not shuffled.
     stored = publish(per_order, batch_folder(folder, "changes", batch_id))
-    return orders.join(stored, "order_id").select(
-        purchase_month(), "n_payments", "n_orders", "revenue"
-    )
+    return months.parts_for(stored).join(stored, "order_id").drop("order_id")

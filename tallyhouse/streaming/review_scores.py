@@ -11,19 +11,25 @@ from tallyhouse.marketplace.tables import CATEGORY, Marketplace
 from tallyhouse.operators.skew import join_lookups
 from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.workspace import stage
+from tallyhouse.streaming.at_rest import ROWS_PER_PART, TableAtRest
 from tallyhouse.streaming.totals import Totals, maintain_totals, read_totals
 
 _SCHEMA = f"month_start date, {CATEGORY} string, n_pairs bigint, score_total bigint"
 
 
 def start_review_scores(
-    reviews: DataFrame, shop: Marketplace, folder: str, interval: str | None = None
+    reviews: DataFrame,
+    shop: Marketplace,
+    folder: str,
+    interval: str | None = None,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> StreamingQuery:
     """Start keeping the scores current. Sums and counts add up, so no other state is needed."""
+    baskets = TableAtRest.of(stage(_lines_per_order_and_category(shop)), rows_per_part)
     totals = Totals(
         keys=["month_start", CATEGORY],
         opening=small_table(reviews.sparkSession, [], _SCHEMA),
-        deltas=partial(_pairs_of_batch, stage(_lines_per_order_and_category(shop))),
+        deltas=partial(_pairs_of_batch, baskets),
     )
     answered = month_start("review_answer_timestamp").alias("month_start")
     scores = reviews.select("order_id", answered, "review_score").dropna()
@@ -42,11 +48,11 @@ def _lines_per_order_and_category(shop: Marketplace) -> DataFrame:
     return lines.groupBy("order_id", CATEGORY).agg(F.count("*").alias("n_lines"))
 
 
-def _pairs_of_batch(baskets: DataFrame, scores: DataFrame, _batch_id: int) -> DataFrame:
+def _pairs_of_batch(baskets: TableAtRest, scores: DataFrame, _batch_id: int) -> DataFrame:
     per_order = scores.groupBy("order_id", "month_start").agg(
         F.count("*").alias("n_reviews"), F.sum("review_score").alias("score_sum")
     )
-    return baskets.join(per_order, "order_id").select(
+    return baskets.parts_for(scores).join(per_order, "order_id").select(
         "month_start",
         CATEGORY,
         (F.col("n_lines") * F.col("n_reviews")).alias("n_pairs"),

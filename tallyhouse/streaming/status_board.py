@@ -1,11 +1,11 @@
 """The number of orders per current status, from order updates that come in any sequence.
 
 A batch looks up the known status of just the orders that it touches, logs those that it changes,
-and moves them from their old count to their new one. The lookup reads a snapshot of all statuses
-and the changes logged since; a new snapshot every so often keeps that log short.
+and moves them from their old count to their new one. The lookup reads its parts of a snapshot of
+all statuses, and the changes logged since; a new snapshot every so often keeps that log short.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.marketplace.updates import RECENCY, as_oldest, newest_per_order
 from tallyhouse.sources.versions import publish, read_published
+from tallyhouse.streaming.at_rest import ROWS_PER_PART, TableAtRest
 from tallyhouse.streaming.totals import Totals, batch_folder, maintain_totals, read_totals
 
 _STATUS = ("order_id", *RECENCY, "order_status")
@@ -25,9 +26,10 @@ def start_status_board(
     folder: str,
     interval: str | None = None,
     snapshot_every: int = 50,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> StreamingQuery:
     """Start keeping the board current. Restarts need the same `orders` and `snapshot_every`."""
-    log = _StatusLog(as_oldest(orders).select(*_STATUS), folder, snapshot_every)
+    log = _StatusLog(as_oldest(orders).select(*_STATUS), folder, snapshot_every, rows_per_part)
     totals = Totals(
         keys=["order_status"],
         opening=orders.groupBy("order_status").agg(F.count("*").alias("n_orders")),
@@ -46,11 +48,13 @@ class _StatusLog:
     initial: DataFrame
     folder: str
     snapshot_every: int
+    rows_per_part: int
+    _lookups: dict[int, TableAtRest] = field(default_factory=dict)
 
     def record(self, updates: DataFrame, batch_id: int) -> DataFrame:
         """Log the updates that are their order's newest, each with the row it has `replaced`."""
         touched = updates.select("order_id").distinct()
-        known = self._known_before(batch_id).join(touched, "order_id", "left_semi")
+        known = self._known_before(batch_id, touched).join(touched, "order_id", "left_semi")
         row = F.struct(*RECENCY, "order_status")
         known_row = F.when(F.col("is_known"), row)
         changes = (
@@ -63,18 +67,26 @@ class _StatusLog:
         )
         return publish(changes, batch_folder(self.folder, "changes", batch_id))
 
-    def _known_before(self, batch_id: int) -> DataFrame:
+    def _known_before(self, batch_id: int, touched: DataFrame) -> DataFrame:
+        """All that is known before a batch about the `touched` orders, and about some others."""
         snapshot_id = batch_id - batch_id % self.snapshot_every
         if 0 < snapshot_id == batch_id:
-            snapshot = newest_per_order(self._history(snapshot_id - self.snapshot_every, batch_id))
-            return publish(snapshot, batch_folder(self.folder, "snapshots", snapshot_id))
-        return self._history(snapshot_id, batch_id)
-
-    def _history(self, snapshot_id: int, batch_id: int) -> DataFrame:
-        """The snapshot taken before one batch, and the changes from there up to another."""
-        snapshot = self._read("snapshots", snapshot_id) if snapshot_id else self.initial
-        changes = [self._read("changes", logged) for logged in range(snapshot_id, batch_id)]
-        return reduce(DataFrame.unionByName, changes, snapshot)
+            last_id = snapshot_id - self.snapshot_every
+            history = self._with_changes(self._snapshot(last_id), last_id, batch_id)
+            publish(newest_per_order(history), batch_folder(self.folder, "snapshots", snapshot_id))
+        if snapshot_id not in self._lookups:
+            snapshot = self._snapshot(snapshot_id)
+            self._lookups.clear()
+            self._lookups[snapshot_id] = TableAtRest.of(snapshot, self.rows_per_part)
+        at_snapshot = self._lookups[snapshot_id].parts_for(touched)
+        return self._with_changes(at_snapshot, snapshot_id, batch_id)
+
+    def _snapshot(self, snapshot_id: int) -> DataFrame:
+        return self._read("snapshots", snapshot_id) if snapshot_id else self.initial
+
+    def _with_changes(self, statuses: DataFrame, first_batch: int, end_batch: int) -> DataFrame:
+        changes = [self._read("changes", logged) for logged in range(first_batch, end_batch)]
+        return reduce(DataFrame.unionByName, changes, statuses)
 
     def _read(self, kind: str, batch_id: int) -> DataFrame:
         spark = self.initial.sparkSession

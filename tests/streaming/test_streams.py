@@ -1,5 +1,6 @@
 """Streams must reach the same result whatever the arrival order, batches and restarts."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
@@ -16,6 +17,7 @@ from tallyhouse.plans.credit_training import fit_credit_model
 from tallyhouse.sources.schemas import CREDIT_FEATURES
 from tallyhouse.sources.tables import read_arrivals, read_table
 from tallyhouse.streaming import totals
+from tallyhouse.streaming.at_rest import TableAtRest
 from tallyhouse.streaming.monthly_sales import start_monthly_sales
 from tallyhouse.streaming.review_scores import read_review_scores, start_review_scores
 from tallyhouse.streaming.running import await_all
@@ -23,7 +25,15 @@ from tallyhouse.streaming.status_board import read_status_board, start_status_bo
 from tallyhouse.streaming.upload_scoring import read_predictions, start_upload_scoring
 from tests.credit.samples import upload
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, assert_rows, rows, table_of, write_table, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    executed_plan,
+    rows,
+    table_of,
+    write_table,
+    write_tables,
+)
 
 MAY = datetime(2022, 5, 9)
 
@@ -69,7 +79,7 @@ def test_the_status_board_equals_a_count_of_the_merged_orders(spark, tmp_path, c
     orders = read_table(spark, folder, "shop_orders")
 
     def start():
-        return start_status_board(inbox.stream, orders, output, snapshot_every=2)
+        return start_status_board(inbox.stream, orders, output, snapshot_every=2, rows_per_part=20)
 
     start().awaitTermination()
     assert_rows(read_status_board(spark, output), rows(orders.groupBy("order_status").count()))
@@ -93,7 +103,7 @@ def test_redelivered_payments_and_further_parts_count_once(spark, tmp_path, cras
     inbox, output = Inbox(spark, tmp_path, "shop_payments"), f"{tmp_path}/sales"
 
     def start():
-        return start_monthly_sales(inbox.stream, orders, output)
+        return start_monthly_sales(inbox.stream, orders, output, rows_per_part=1)
 
     inbox.deliver(payment("a", 2, "20"), payment("a", 2, "20"), payment("unlisted", 1, "999"))
     start().awaitTermination()
@@ -109,6 +119,13 @@ def test_redelivered_payments_and_further_parts_count_once(spark, tmp_path, cras
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_small_batch_reads_only_its_part_of_the_table_at_rest(spark):
+    orders = spark.range(1000).selectExpr("string(id) AS order_id")
+    read = TableAtRest.of(orders, rows_per_part=100).parts_for(orders.where("order_id = '7'"))
+    assert read.where("order_id = '7'").count() == 1 and read.count() < 200
+    assert re.search(r"PartitionFilters: \[.*part", executed_plan(read))
+
+
 def test_late_and_repeated_reviews_all_count(spark, tmp_path, crash_once):
     def review(order_id, score, answered=MAY):
         return {"order_id": order_id, "review_score": score, "review_answer_timestamp": answered}
@@ -119,7 +136,7 @@ def test_late_and_repeated_reviews_all_count(spark, tmp_path, crash_once):
     inbox, output = Inbox(spark, tmp_path, "shop_reviews"), f"{tmp_path}/scores"
 
     def start():
-        return start_review_scores(inbox.stream, shop, output)
+        return start_review_scores(inbox.stream, shop, output, rows_per_part=1)
 
     inbox.deliver(review("a", 5), review("a", None), review("a", 1, None), review("unlisted", 1))
     start().awaitTermination()
