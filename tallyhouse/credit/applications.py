@@ -1,9 +1,9 @@
 """Past applications: their labels, and what their features look like."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import band
@@ -13,6 +13,7 @@ from tallyhouse.learning.preparation import Preparation, fit_medians, usable
 from tallyhouse.operators.cleaning import sentinels_to_null
 from tallyhouse.operators.columns import (
     aggregate_per_column,
+    cast_columns,
     name_at,
     respell_columns,
     stack_numbers,
@@ -23,6 +24,7 @@ from tallyhouse.operators.crosstabs import target_rate
 from tallyhouse.operators.encoding import log1p_columns
 from tallyhouse.operators.evaluation import roc_auc
 from tallyhouse.operators.outliers import validate_ranges
+from tallyhouse.sources.csv_files import MISSING_MARKERS, infer_types, read_csv_texts
 from tallyhouse.sources.schemas import CREDIT_FEATURES, SCHEMAS
 from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.workspace import stage
@@ -33,6 +35,7 @@ LABELS = {"Bad": 0, "Good": 1}
 SPECIAL_CODES = (-7, -8, -9)
 # The bands of the bureau's risk estimate, each with its inclusive upper edge.
 RISK_BANDS = {"0-60": 60, "61-70": 70, "71-80": 80, "81+": math.inf}
+APPLICANT_MARKERS = (*MISSING_MARKERS, "?")
 REPAYMENT = Problem(key="application_id", features=CREDIT_FEATURES, label="label")
 
 
@@ -49,6 +52,22 @@ def as_applications(table: DataFrame) -> DataFrame:
     return stage(table.withColumn("application_id", F.xxhash64(F.to_json(F.struct("*")))))
 
 
+def read_applicant_csv(
+    spark: SparkSession, path: str, markers: Collection[str] = APPLICANT_MARKERS
+) -> DataFrame:
+    """Read applicants as other systems export them, with null for the `markers`.
+
+    Every file must have all features, in any order and case, with or without underscores. A
+    malformed record, or a feature that is neither a number nor a marker, is an error.
+    """
+    names = SCHEMAS["credit_applications"]
+    texts = read_csv_texts(spark, path, markers, required=CREDIT_FEATURES, respell=names)
+    types = infer_types(texts, [name for name in texts.columns if name not in CREDIT_FEATURES])
+    trimmed = texts.withColumns({name: F.trim(name) for name in CREDIT_FEATURES})
+    numbers = sentinels_to_null(trimmed, CREDIT_FEATURES, ["", *markers])
+    return as_applications(cast_columns(numbers, types | dict.fromkeys(CREDIT_FEATURES, "double")))
+
+
 def labelled(applications: DataFrame) -> DataFrame:
     """The applications whose outcome is known, with `label` 1 if they were repaid, else 0."""
     outcome = F.col("risk_performance")

@@ -1,20 +1,23 @@
 """The credit reports and jobs, each run on the tables in the folder `data_dir`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.credit import applications, scoring, uploads, validation
 from tallyhouse.credit.form import Form
 from tallyhouse.learning.estimators import random_forest
-from tallyhouse.learning.model import load_model, save_model
+from tallyhouse.learning.model import Model, NoExamplesError, load_model, save_model
 from tallyhouse.operators.sampling import split_train_test, stratified_folds, train_and_test
 from tallyhouse.plans import credit_scoring, credit_training
 from tallyhouse.plans.credit_training import stored_model
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_table, small_table
 from tallyhouse.sources.versions import publish
 from tallyhouse.sources.workspace import fresh_folder
 
 _SAME_SCORE_TOLERANCE = 1e-12
+_SCORE_COLUMNS = "application_id bigint, split string, label int, prob_good double, prediction int"
 
 
 def credit_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,18 +72,14 @@ def credit_stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credit_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the model that the scoring jobs use, and score the labelled applications."""
-    past = _applications(spark, data_dir)
-    model, _ = credit_training.train_credit_model(
-        past, credit_training.model_dir_for(spark, data_dir)
-    )
-    return credit_training.labelled_scores(past, model)
+    past, model_dir = _applications(spark, data_dir), credit_training.model_dir_for(spark, data_dir)
+    return _labelled_scores(past, lambda: credit_training.train_credit_model(past, model_dir).model)
 
 
 def credit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled applications as scored by a random forest, the alternative to boosting."""
     past = _applications(spark, data_dir)
-    forest = credit_training.fit_credit_model(past, random_forest())
-    return credit_training.labelled_scores(past, forest)
+    return _labelled_scores(past, lambda: credit_training.fit_credit_model(past, random_forest()))
 
 
 def credit_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +123,12 @@ def applicant_class_probabilities(spark: SparkSession, data_dir: str) -> DataFra
     return scoring.class_probabilities(scored, ["application_id"])
 
 
+def credit_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features that lower and raise each applicant's score most, to explain a verdict."""
+    model = stored_model(spark, data_dir)
+    return scoring.score_reasons(_applications(spark, data_dir), model, "application_id")
+
+
 def upload_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each uploaded file lacks, so that its sender can repair it in one go."""
     form_fields = read_table(spark, data_dir, "credit_form_fields")
@@ -164,6 +169,16 @@ def upload_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_histogram(scored)
 
 
+def _labelled_scores(past: DataFrame, train: Callable[[], Model]) -> DataFrame:
+    """Train a model and score the labelled applications; without any there is nothing to do."""
+    try:
+        return credit_training.labelled_scores(past, train())
+    except NoExamplesError:
+        if not applications.labelled(past).isEmpty():
+            raise
+        return small_table(past.sparkSession, [], _SCORE_COLUMNS)
+
+
 def _applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "credit_applications")
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.credit.applications import LABELS
@@ -11,12 +11,14 @@ from tallyhouse.functions.numbers import rounded_percent
 from tallyhouse.functions.text import percent_label
 from tallyhouse.functions.values import recode
 from tallyhouse.learning.model import Model
-from tallyhouse.operators.columns import conform_columns
+from tallyhouse.learning.preparation import usable
+from tallyhouse.operators.columns import conform_columns, name_at
 from tallyhouse.operators.distributions import histogram
 
 # An applicant is predicted Good if the probability of Good is strictly above this.
 GOOD_ABOVE = 0.5
 VERDICT_COLUMNS = ("prob_good", "prediction", "risk_class")
+_NO_EFFECT = 1e-9
 
 
 def with_verdict(applicants: DataFrame, model: Model) -> DataFrame:
@@ -49,6 +51,43 @@ def class_probabilities(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def score_reasons(applicants: DataFrame, model: Model, key: str) -> DataFrame:
+    """Per applicant: `prob_good`, and the `feature`, `value` and `effect` of its worst and best.
+
+    A feature's effect is what the score would lose if only that feature took its median. The
+    three columns of a side are null if no feature moves the score that way. Ties go to the first
+    name. Each task merges an applicant's variants again before the one shuffle, on unique `key`.
+    """
+    names = sorted(model.preparation.features)
+    # A feature that is blanked takes its median, so one that is missing anyway needs no variant.
+    differing = [F.when(usable(name).isNotNull(), number) for number, name in enumerate(names)]
+    variants = (
+        conform_columns(applicants, names, [key])
+        .withColumn("blanked", F.explode(F.array_compact(F.array(F.lit(-1), *differing))))
+        .withColumn("value", F.get(F.array(*names).cast("array<double>"), "blanked"))
+        .withColumns({x: F.when(F.col("blanked") != n, F.col(x)) for n, x in enumerate(names)})
+    )
+    scores = (
+        model.with_probability(variants, "prob")
+        .groupBy(key)
+        .agg(
+            F.max(F.when(F.col("blanked") < 0, F.col("prob"))).alias("prob_good"),
+            F.min(F.struct(-F.col("prob"), "blanked", "value", "prob")).alias("worst"),
+            F.min(F.struct("prob", "blanked", "value")).alias("best"),
+        )
+    )
+
+    def side(name: str, sign: int) -> list[Column]:
+        effect = F.col("prob_good") - F.col(f"{name}.prob")
+        parts = {"feature": name_at(names, f"{name}.blanked"), "value": F.col(f"{name}.value")}
+        return [
+            F.when(sign * effect > _NO_EFFECT, part).alias(f"{name}_{label}")
+            for label, part in (parts | {"effect": effect}).items()
+        ]
+
+    return scores.select(key, "prob_good", *side("worst", -1), *side("best", 1))
+
+
 def good_share(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The applicants and the share of them predicted Good, overall or per group."""
     n_rows, n_good = F.count("prediction"), F.count_if(F.col("prediction") == LABELS["Good"])

@@ -9,8 +9,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import csv_fields, csv_lines, parse_number
-from tallyhouse.functions.values import text_array
+from tallyhouse.functions.text import (
+    after_csv_header,
+    csv_fields,
+    csv_header,
+    csv_lines,
+    parse_number,
+)
+from tallyhouse.functions.values import recode, text_array
 from tallyhouse.sources.schemas import CREDIT_FEATURES
 
 # A feature value is a plain decimal number; anything else, such as NA or ?, is missing.
@@ -29,6 +35,19 @@ def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def respell_headers(uploads: DataFrame, features: Sequence[str] = CREDIT_FEATURES) -> DataFrame:
+    """Rewrite header names that are a feature but for case and underscores, like `MaxDelqEver`."""
+    spellings = {name.replace("_", "").lower(): name for name in features}
+
+    def respelt(name: Column) -> Column:
+        proper = F.coalesce(recode(F.lower(F.replace(name, F.lit("_"))), spellings), name)
+        return F.format_string('"%s"', F.replace(proper, F.lit('"'), F.lit('""')))
+
+    text = F.col("csv_text")
+    rewritten = F.concat(F.array_join(F.transform("header", respelt), ","), after_csv_header(text))
+    return _with_header(uploads, csv_header(text)).withColumn("csv_text", rewritten).drop("header")
+
+
 def column_check(uploads: DataFrame, form_fields: DataFrame) -> DataFrame:
     """Per upload: the fields of the form that it lacks, its extra columns and its records."""
     required = form_fields.agg(F.sort_array(F.collect_set("feature"))).scalar()
@@ -52,10 +71,10 @@ def accepted_uploads(uploads: DataFrame, features: Sequence[str] = CREDIT_FEATUR
 def rejected_uploads(uploads: DataFrame, features: Sequence[str] = CREDIT_FEATURES) -> DataFrame:
     """The other uploads, without their text but with all their `missing_columns`."""
     return (
-        _split(uploads)
+        _with_header(uploads, csv_header(F.col("csv_text")))
         .withColumn("missing_columns", F.array_join(_absent(features), ","))
         .where(F.col("missing_columns") != "")
-        .drop("lines", "header")
+        .drop("csv_text", "header")
     )
 
 
@@ -125,9 +144,13 @@ def _records(uploads: DataFrame, features: Sequence[str], keep: Sequence[str] =
 def _split(uploads: DataFrame) -> DataFrame:
     """Replace the text by its `lines` and the fields of its `header`."""
     lines = uploads.withColumn("lines", csv_lines(F.col("csv_text"))).drop("csv_text")
-    header = F.coalesce(csv_fields(F.get("lines", 0)), F.array())
+    return _with_header(lines, F.get("lines", 0))
+
+
+def _with_header(uploads: DataFrame, first_line: Column) -> DataFrame:
+    header = F.transform(F.array(first_line), lambda line: F.coalesce(csv_fields(line), F.array()))
     # A generated column is computed once; a plain one would be recomputed by every filter on it.
-    return lines.withColumn("header", F.explode(F.array(header)))
+    return uploads.withColumn("header", F.explode(header))
 
 
 def _absent(required: Sequence[str]) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 _FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+"?)?[^,]*+)'
 _ENCLOSING_QUOTES = r'(?s)\A"(.*)"\z'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_UP_TO_HEADER = rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+([^\n]*?)(?=\r?\n|\z)"
 
 
 def matches_fully(text: Column, pattern: str) -> Column:
@@ -38,6 +39,16 @@ def csv_lines(text: Column) -> Column:
     return F.coalesce(F.array_remove(lines, ""), F.array())
 
 
+def csv_header(text: Column) -> Column:
+    """The first of `csv_lines`, or null, found without splitting the rest."""
+    return F.nullif(F.regexp_extract(text, _UP_TO_HEADER, 1), F.lit(""))
+
+
+def after_csv_header(text: Column) -> Column:
+    """What follows `csv_header`, beginning with its line ending."""
+    return F.substr(text, F.length(F.regexp_extract(text, _UP_TO_HEADER, 0)) + 1)
+
+
 def csv_fields(line: Column) -> Column:
     """The fields of one comma-separated record, however many, with their quoting undone."""
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))

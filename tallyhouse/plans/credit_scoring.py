@@ -1,14 +1,19 @@
 """From uploaded files to stored applicants, checks and exported predictions."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.credit.applications import range_violations, violation_counts
+from tallyhouse.credit.applications import (
+    APPLICANT_MARKERS,
+    range_violations,
+    read_applicant_csv,
+    violation_counts,
+)
 from tallyhouse.credit.form import Form
-from tallyhouse.credit.scoring import good_share, score_histogram, score_uploads
-from tallyhouse.credit.uploads import conformed_rows, rejected_uploads
+from tallyhouse.credit.scoring import good_share, score_batch, score_histogram, score_uploads
+from tallyhouse.credit.uploads import conformed_rows, rejected_uploads, respell_headers
 from tallyhouse.learning.model import Model
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.versions import new_version, publish, publish_all
@@ -44,14 +49,33 @@ def export_predictions(scored: DataFrame, output_dir: str) -> DataFrame:
     return predictions
 
 
+def score_applicant_csv(
+    spark: SparkSession,
+    path: str,
+    model: Model,
+    output_dir: str,
+    keep: Sequence[str] = (),
+    markers: Collection[str] = APPLICANT_MARKERS,
+) -> DataFrame:
+    """Score a CSV table of any size, and export and return the predictions with `keep`."""
+    applicants = read_applicant_csv(spark, path, markers)
+    return export_predictions(score_batch(applicants, model, keep), output_dir)
+
+
 def run_batch_scoring(
-    uploads: DataFrame, model: Model, output_dir: str, keep: Sequence[str] = ()
+    uploads: DataFrame,
+    model: Model,
+    output_dir: str,
+    keep: Sequence[str] = (),
+    any_spelling: bool = False,
 ) -> DataFrame:
     """Score all uploads, and export and return the predictions with the upload columns `keep`.
 
     Also publishes a `preview` of each upload's first rows, and the `rejected` uploads with the
-    columns that they lack.
+    columns that they lack. With `any_spelling`, headers match whatever their case and underscores.
     """
+    if any_spelling:
+        uploads = respell_headers(uploads, model.preparation.features)
     predictions = export_predictions(score_uploads(uploads, model, keep), output_dir)
     reports = {
         "preview": predictions.where(F.col("row_no") <= PREVIEW_ROWS),

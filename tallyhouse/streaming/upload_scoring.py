@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.credit.scoring import VERDICT_COLUMNS, score_uploads
-from tallyhouse.credit.uploads import rejected_uploads
+from tallyhouse.credit.uploads import rejected_uploads, respell_headers
 from tallyhouse.learning.model import Model, load_model, save_model
 from tallyhouse.sources.versions import latest_version
 from tallyhouse.streaming.running import start
@@ -16,18 +16,25 @@ _PREDICTIONS = (
 
 
 def start_upload_scoring(
-    uploads: DataFrame, model: Model, folder: str, interval: str | None = None
+    uploads: DataFrame,
+    model: Model,
+    folder: str,
+    interval: str | None = None,
+    any_spelling: bool = False,
 ) -> list[StreamingQuery]:
     """Start appending `predictions` and `rejected` uploads under `folder`, each exactly once.
 
     The first start keeps a copy of `model` there, and restarts use that copy, so that one model
     stands behind all predictions in the table. To change the model, start in a new folder.
+    With `any_spelling`, headers match whatever their case and underscores.
     """
     spark = uploads.sparkSession
     if latest_version(spark, f"{folder}/model") is None:
         save_model(spark, model, f"{folder}/model")
     else:
         model = load_model(spark, f"{folder}/model")
+    if any_spelling:
+        uploads = respell_headers(uploads, model.preparation.features)
     scored = score_uploads(uploads, model, keep=["uploaded_at"])
     outputs = {
         "predictions": scored.select("upload_id", "row_no", "uploaded_at", *VERDICT_COLUMNS),

@@ -2,6 +2,7 @@
 
 import csv
 import math
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -9,12 +10,12 @@ import pytest
 from tallyhouse.credit import scoring
 from tallyhouse.credit.form import Form
 from tallyhouse.operators.columns import MissingColumnsError
-from tallyhouse.plans.credit_scoring import check_ranges, run_batch_scoring
+from tallyhouse.plans.credit_scoring import check_ranges, run_batch_scoring, score_applicant_csv
 from tallyhouse.sources.schemas import CREDIT_FEATURES
 from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.versions import read_published, require_version
-from tests.credit.samples import upload
-from tests.support import assert_rows, executed_plan, table_of
+from tests.credit.samples import application_records, upload
+from tests.support import assert_rows, executed_plan, rows, table_of
 
 
 def test_every_kind_of_gap_scores_like_the_median(spark, small_model):
@@ -94,3 +95,46 @@ def test_the_range_check_counts_violations_per_feature(spark, tmp_path):
     found = check_ranges(table_of(spark, "credit_applications", records), form, str(tmp_path))
     assert_rows(found, [(1, "max_delq_ever", -3.0, "low"), (3, "max_delq_ever", 11.0, "high")])
     assert_rows(read_published(spark, f"{tmp_path}/violation_counts"), [("max_delq_ever", 2)])
+
+
+def test_reasons_equal_scoring_each_feature_at_its_median(spark, small_model):
+    records, medians = application_records(12), small_model.preparation.fills
+    changes = [{}, *({name: medians[name]} for name in sorted(medians))]
+    variants = table_of(spark, "credit_applications", [r | c for r in records for c in changes])
+    scores = [p for (p,) in rows(small_model.with_probability(variants, "p").select("p"))]
+    expected = []
+    for record, (own, *others) in zip(records, batched(scores, len(changes))):
+        effects = [(name, record[name], own - p) for name, p in zip(sorted(medians), others)]
+        worst, best = (side(effects, key=lambda reason: reason[2]) for side in (min, max))
+        worst = worst if worst[2] < -1e-9 else [None] * 3
+        best = best if best[2] > 1e-9 else [None] * 3
+        expected.append((record["application_id"], own, *worst, *best))
+    applicants = table_of(spark, "credit_applications", records)
+    assert_rows(scoring.score_reasons(applicants, small_model, "application_id"), expected)
+    assert "external_risk_estimate" in {row[2] for row in expected}
+
+
+def test_a_foreign_table_scores_its_markers_like_the_median(spark, small_model, tmp_path):
+    estimates = [small_model.preparation.fills["external_risk_estimate"], "n/a", " ? ", "NULL", ""]
+    text = upload(1, *estimates)["csv_text"].replace("\n", "\r\n", 2)
+    (tmp_path / "in.csv").write_bytes(text.replace("max_delq_ever", "MaxDelqEver").encode())
+    scored = score_applicant_csv(spark, f"{tmp_path}/in.csv", small_model, f"{tmp_path}/out")
+    assert scored.where("external_risk_estimate IS NULL").count() == 4
+    assert rows(scored.groupBy("prob_good").count().select("count")) == [(5,)]
+
+
+def test_one_file_without_some_features_is_refused_by_their_names(spark, small_model, tmp_path):
+    (tmp_path / "whole.csv").write_text(upload(1, 70)["csv_text"])
+    (tmp_path / "short.csv").write_text(upload(2, 70, header=CREDIT_FEATURES[:-2])["csv_text"])
+    with pytest.raises(MissingColumnsError) as refusal:
+        score_applicant_csv(spark, str(tmp_path), small_model, f"{tmp_path}/out")
+    assert refusal.value.columns == tuple(CREDIT_FEATURES[-2:])
+
+
+@pytest.mark.parametrize("any_spelling", [False, True])
+def test_camel_case_uploads_are_scored_only_on_request(spark, small_model, tmp_path, any_spelling):
+    header, records = upload(1, 95, 40)["csv_text"].split("\n", 1)
+    text = f'\ufeff\r\n{header.title().replace("_", "")},"a,""b"\r\n{records}'
+    uploads = table_of(spark, "credit_uploads", [upload(1) | {"csv_text": text}, {"upload_id": 2}])
+    scored = run_batch_scoring(uploads, small_model, str(tmp_path), any_spelling=any_spelling)
+    assert_rows(scored.select("row_no", "risk_class"), [(1, "Good"), (2, "Bad")] * any_spelling)

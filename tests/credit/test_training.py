@@ -79,3 +79,39 @@ def test_the_upload_reports_agree_with_the_predictions(spark):
     per_bin = predictions.selectExpr("int(prob_good * 20) AS bin").groupBy("bin").count()
     histogram = queries.upload_score_histogram(spark, folder).where("n > 0")
     assert_rows(histogram.select("bin", "n"), rows(per_bin))
+
+
+@pytest.mark.parametrize("query", [queries.credit_model_training, queries.credit_random_forest])
+def test_without_labelled_applications_there_is_nothing_to_score(spark, tmp_path, query):
+    pending = [record | {"risk_performance": "Pending"} for record in application_records(5)]
+    scores = query(spark, write_tables(tmp_path, {"credit_applications": pending}))
+    assert scores.columns == ["application_id", "split", "label", "prob_good", "prediction"]
+    assert rows(scores) == []
+
+
+def bureau_auc(spark, only_test_rows: bool) -> float:
+    """The AUC of the bureau's estimate alone on the shared applications, its gaps filled."""
+    past = read_table(spark, data_dir("sf0.01"), "credit_applications").toPandas()
+    past = past[past.risk_performance.isin(["Good", "Bad"])]
+    estimate = past.external_risk_estimate.where(past.external_risk_estimate > -1)
+    chosen = (past.application_id % 5 == 0) | (not only_test_rows)
+    is_good = past.risk_performance == "Good"
+    return pairwise_auc(estimate.fillna(estimate.median())[chosen], is_good[chosen])
+
+
+def test_every_compared_model_beats_the_bureau_estimate(spark):
+    found = queries.credit_model_comparison(spark, data_dir("sf0.01")).toPandas()
+    assert len(found) == 3 and found.test_auc.min() >= bureau_auc(spark, only_test_rows=True) > 0.6
+    assert found[found.is_best].test_auc.tolist() == [found.test_auc.max()]
+
+
+def test_every_grid_candidate_beats_the_bureau_estimate(spark):
+    found = queries.credit_grid_search(spark, data_dir("sf0.01")).toPandas()
+    assert len(found) == 20
+    assert found.mean_auc.min() >= bureau_auc(spark, only_test_rows=False) > 0.6
+
+
+def test_the_full_model_scores_the_same_after_a_round_trip(spark):
+    found = queries.credit_model_round_trip(spark, data_dir("sf0.01")).toPandas()
+    assert found.same_score.all() and found.prob_before.equals(found.prob_after)
+    assert found.application_id.is_unique and found.prob_after.nunique() > 100
