@@ -1,23 +1,38 @@
 """Models that weigh the factors of survival against each other."""
 
 from collections import Counter
+from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.probability import chi_square_tail
 from tallyhouse.learning.estimators import random_forest
 from tallyhouse.learning.model import Problem, TrainingSet
 from tallyhouse.learning.selection import holdout_aucs
 from tallyhouse.operators.cleaning import drop_missing
+from tallyhouse.operators.independence import SIGNIFICANCE_LEVEL
 from tallyhouse.operators.sampling import split_train_test, train_and_test
 from tallyhouse.passengers.preparation import OUTCOME, OUTCOMES, PREDICTORS, encode_passengers
+from tallyhouse.session import run_together
 from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.workspace import stage
 
 SURVIVAL = Problem(key="passenger_id", features=PREDICTORS, label=OUTCOME)
 
+# The effects that are tested, each with its terms, and the terms that every tested model has.
+EFFECTS = {
+    "sex_by_class": ("sex = 1 AND pclass = 2", "sex = 1 AND pclass = 3"),
+    "age": ("age",),
+    "child": ("age <= 10",),
+    "log_fare": ("log1p(fare)",),
+    "family": ("sibsp + parch IN (1, 2)", "sibsp + parch > 2"),
+    "port": ("emb_q", "emb_s"),
+}
+_ALWAYS_IN = ("sex", "pclass = 2", "pclass = 3")
 _FACTOR_OF_INDICATOR = {"emb_q": "embarked", "emb_s": "embarked"}
 
 
@@ -40,6 +55,44 @@ def logistic_regression(cleaned: DataFrame) -> DataFrame:
     return table.withColumn("odds_ratio", F.exp("coefficient"))
 
 
+def effect_tests(cleaned: DataFrame) -> DataFrame:
+    """Test each of `EFFECTS` by the likelihood that a logistic regression loses without it.
+
+    All models use the same `n` passengers: those of `logistic_regression` without a negative
+    fare or number of relatives. Alike passengers are merged into one weighted row first. The
+    test's figures are null without both outcomes.
+    """
+    spark, complete = cleaned.sparkSession, drop_missing(with_known_outcome(cleaned), PREDICTORS)
+    terms = [*_ALWAYS_IN, *chain(*EFFECTS.values())]
+    patterns = stage(
+        complete.where(F.least("fare", "sibsp", "parch") >= 0)
+        .groupBy(OUTCOME, F.array(*[F.expr(term).cast("double") for term in terms]).alias("terms"))
+        .count()
+    )
+    n, n_outcomes = patterns.agg(F.zeroifnull(F.sum("count")), F.count_distinct(OUTCOME)).first()
+
+    def deviance_without(left_out: Sequence[str]) -> float | None:
+        if n_outcomes < 2:
+            return None
+        kept = [F.col("terms")[at] for at, term in enumerate(terms) if term not in left_out]
+        examples = patterns.withColumn("features", array_to_vector(F.array(*kept)))
+        model = GeneralizedLinearRegression(family="binomial", labelCol=OUTCOME, weightCol="count")
+        return model.fit(examples).summary.deviance
+
+    full, *reduced = run_together(spark, deviance_without, [(), *EFFECTS.values()])
+    rows = [
+        (effect, n, len(own_terms), None if full is None else max(deviance - full, 0.0))
+        for (effect, own_terms), deviance in zip(EFFECTS.items(), reduced, strict=True)
+    ]
+    statistic = F.col("statistic")
+    tail = F.when(statistic.isNotNull(), chi_square_tail(statistic, F.col("dof")))
+    return (
+        small_table(spark, rows, "effect string, n bigint, dof bigint, statistic double")
+        .withColumn("p_value", tail)
+        .withColumn("significant", F.col("p_value") < SIGNIFICANCE_LEVEL)
+    )
+
+
 def factor_importance(cleaned: DataFrame) -> DataFrame:
     """The factors ranked by their share of a random forest's gain in purity, largest first.
 

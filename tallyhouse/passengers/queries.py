@@ -160,6 +160,11 @@ def survival_logistic_regression(spark: SparkSession, data_dir: str) -> DataFram
     return models.logistic_regression(_cleaned(spark, data_dir))
 
 
+def survival_effect_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of six effects still bear on survival when the others are held equal."""
+    return models.effect_tests(_cleaned(spark, data_dir))
+
+
 def survival_factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factors ranked by their importance in a random forest."""
     return models.factor_importance(_cleaned(spark, data_dir))

@@ -117,3 +117,44 @@ def test_the_forest_finds_an_effect_that_is_not_linear(spark):
     found = models.factor_importance(table_of(spark, "passengers", records)).collect()
     assert (found[0].factor, found[0].importance_rank) == ("age", 1) and found[0].holdout_auc > 0.95
     assert len(found) == 7 and sum(row.importance for row in found) == pytest.approx(1)
+
+
+def test_effect_tests_equal_likelihood_ratios_from_newtons_method(spark):
+    raw = read_table(spark, data_dir("sf0.01"), "passengers").toPandas()
+    p = raw.assign(age=raw.age.fillna(raw.age.median()), sex=raw.sex.map({"male": 0, "female": 1}))
+    p = p.dropna(subset=["survived", "pclass", "sex", "embarked"])
+    p = p[(p.fare >= 0) & (p.sibsp >= 0) & (p.parch >= 0)]
+    effects = {
+        "sex_by_class": [p.sex * (p.pclass == 2), p.sex * (p.pclass == 3)],
+        "age": [p.age],
+        "child": [p.age <= 10],
+        "log_fare": [np.log1p(p.fare)],
+        "family": [(p.sibsp + p.parch).between(1, 2), p.sibsp + p.parch > 2],
+        "port": [p.embarked == "Q", p.embarked == "S"],
+    }
+
+    def log_likelihood(without: str | None) -> float:
+        terms = [term for name, own in effects.items() if name != without for term in own]
+        x = np.array([np.ones(len(p)), p.sex, p.pclass == 2, p.pclass == 3, *terms], float).T
+        y, weights = p.survived.to_numpy(), np.zeros(x.shape[1])
+        for _ in range(25):
+            chance = 1 / (1 + np.exp(-x @ weights))
+            weights += np.linalg.solve(x.T * chance * (1 - chance) @ x, x.T @ (y - chance))
+        return float(np.log(np.where(y == 1, chance, 1 - chance)).sum())
+
+    found = queries.survival_effect_tests(spark, data_dir("sf0.01")).collect()
+    assert [(row.effect, row.n, row.dof) for row in found] == [
+        (name, len(p), len(terms)) for name, terms in effects.items()
+    ]
+    for row in found:
+        statistic = 2 * (log_likelihood(None) - log_likelihood(row.effect))
+        tail = math.erfc(math.sqrt(statistic / 2)) if row.dof == 1 else math.exp(-statistic / 2)
+        assert (row.statistic, row.p_value) == pytest.approx((statistic, tail), abs=1e-6)
+        assert row.significant == (tail < 0.05)
+
+
+@pytest.mark.parametrize("outcomes", [[], [0, 1, 1]])
+def test_effect_tests_survive_passengers_that_determine_no_model(spark, outcomes):
+    records = [ORDINARY | {"survived": outcome, "age": 30.0} for outcome in outcomes]
+    found = models.effect_tests(clean_passengers(table_of(spark, "passengers", records)))
+    assert rows(found.select("n")) == [(len(outcomes),)] * 6
