@@ -14,10 +14,11 @@ from tallyhouse.marketplace.tables import (
 from tallyhouse.operators.correlation import correlation_pairs
 from tallyhouse.operators.ranking import rank_within
 from tallyhouse.operators.sequences import lag_difference
-from tallyhouse.sources.workspace import stage
+from tallyhouse.operators.skew import join_lookups
 
 # The order that the detail report shows unless it is asked for another.
 DEFAULT_ORDER_ID = "5f0c2a9e7b3d4186a1c4e8d2b6f09a37"
+_MAX_FILTER_IDS = 1000
 
 
 def orders_by_status(shop: Marketplace) -> DataFrame:
@@ -54,19 +55,29 @@ def order_lines(shop: Marketplace) -> DataFrame:
 def order_detail(shop: Marketplace, order_id: str = DEFAULT_ORDER_ID) -> DataFrame:
     """The `order_lines` of one order.
 
-    The order's lines are found first, by a filter that reaches the scans. Their ids then filter
-    the products and sellers where they lie, so that a lookup shuffles none of the large tables.
+    The filter reaches the scans, so that a bucketed copy of the lines is read in one bucket only.
+    An order of ordinary size also filters the scans of products and sellers by its few ids.
     """
     wanted = F.col("order_id") == order_id
-    lines = stage(shop.lines.where(wanted).join(shop.orders.where(wanted), "order_id", "left_semi"))
-    detail = lines
-    for key, table in {"product_id": shop.products, "seller_id": shop.sellers}.items():
-        mentioned = table.join(lines.select(key).distinct(), key, "left_semi")
-        # Repeated lines compress so well that their stored size must not earn them a broadcast.
-        detail = detail.join(mentioned.hint("merge"), key)
+    lines = shop.lines.where(wanted)
+    lookups = {"product_id": shop.products, "seller_id": shop.sellers}
+    mentioned = lines.select(*lookups).distinct().take(_MAX_FILTER_IDS + 1)
+    if len(mentioned) <= _MAX_FILTER_IDS:
+        for key, table in lookups.items():
+            ids = [row[key] for row in mentioned]
+            lookups[key] = F.broadcast(table.where(F.col(key).isin(ids)))
+    listed = lines.where(shop.orders.where(wanted).exists())
+    detail = join_lookups(listed, lookups)
     return detail.select("order_id", CATEGORY, "price", "freight_value", "seller_city")
 
 
+def largest_order(shop: Marketplace) -> str | None:
+    """The id of the listed order with the most lines, the smallest on a tie."""
+    sizes = shop.lines.groupBy("order_id").count().join(shop.orders, "order_id", "left_semi")
+    largest = sizes.orderBy(F.desc("count"), "order_id").first()
+    return largest and largest.order_id
+
+
 def monthly_sales(shop: Marketplace) -> DataFrame:
     """Paid orders and revenue per purchase month, in time order.
 

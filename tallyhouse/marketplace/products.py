@@ -46,7 +46,7 @@ def premium_items(shop: Marketplace) -> DataFrame:
     The category totals are attached to the products, so that the lines go through one join only.
     """
     totals = (
-        shop.lines.groupBy("product_id")
+        shop.lines_by_product.groupBy("product_id")
         .agg(money_sum("price").alias("total"), F.count("price").alias("n_prices"))
         .join(shop.products, "product_id")
         .groupBy(CATEGORY)
@@ -54,7 +54,7 @@ def premium_items(shop: Marketplace) -> DataFrame:
     )
     products = shop.products.join(stage(totals), CATEGORY)
     return (
-        join_lookups(shop.lines.select("product_id", "price"), {"product_id": products})
+        join_lookups(shop.lines_by_product.select("product_id", "price"), {"product_id": products})
         .where(exceeds_mean(F.col("price"), F.col("total"), F.col("n_prices")))
         .select(CATEGORY, "price")
     )
@@ -63,7 +63,7 @@ def premium_items(shop: Marketplace) -> DataFrame:
 def category_price_outliers(shop: Marketplace) -> DataFrame:
     """Each category's exact price quartiles, and its lines beyond the interquartile fences."""
     prices = (
-        shop.lines.where(F.col("price").isNotNull())
+        shop.lines_by_product.where(F.col("price").isNotNull())
         .groupBy("product_id", "price")
         .agg(F.count("*").alias("n_lines"))
         .join(shop.products, "product_id")
@@ -93,7 +93,7 @@ def category_monthly_trend(shop: Marketplace) -> DataFrame:
 
 
 def _product_sales(shop: Marketplace) -> DataFrame:
-    counts = shop.lines.groupBy("product_id").agg(F.count("*").alias("n_sales"))
+    counts = shop.lines_by_product.groupBy("product_id").agg(F.count("*").alias("n_sales"))
     return counts.join(shop.products, "product_id")
 
 

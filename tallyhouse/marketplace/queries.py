@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.marketplace import (
     audit,
+    baskets,
     customers,
     delivery,
     estimates,
@@ -15,9 +16,16 @@ from tallyhouse.marketplace import (
     updates,
 )
 from tallyhouse.marketplace.tables import Marketplace
-from tallyhouse.plans.marketplace_load import convert_payments, store_join_layouts
-from tallyhouse.plans.marketplace_reports import run_reports
+from tallyhouse.plans.marketplace_load import (
+    convert_payments,
+    store_join_layouts,
+    store_marketplace,
+    update_stored_orders,
+)
+from tallyhouse.plans.marketplace_quarantine import quarantine
+from tallyhouse.plans.marketplace_reports import Choices, run_reports
 from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.versions import publish
 from tallyhouse.sources.workspace import fresh_folder
 
 ORDER_LINE_VIEW = "order_line_view"
@@ -200,3 +208,35 @@ def order_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     later_exports = read_table(spark, data_dir, "shop_order_updates")
     stored = updates.update_order_store(full_export, later_exports, fresh_folder(spark, "orders"))
     return stored.select(*full_export.columns, F.col("update_id").alias("last_update_id"))
+
+
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every order's statuses with their periods, to follow deliveries."""
+    full_export = read_table(spark, data_dir, "shop_orders")
+    history = updates.status_history(full_export, read_table(spark, data_dir, "shop_order_updates"))
+    return publish(history, fresh_folder(spark, "status-history"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of products that share at least two orders, for cross-selling campaigns."""
+    return baskets.bought_together(Marketplace.from_folder(spark, data_dir))
+
+
+def marketplace_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a consistent copy of the tables and the other rows apart, and count both."""
+    return quarantine(Marketplace.from_folder(spark, data_dir), fresh_folder(spark, "quarantine"))
+
+
+def marketplace_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 14 reports from bucketed tables, before and after merging the order updates.
+
+    The second run also shows the largest order, and asks for more than 3 orders and 2,000 spent.
+    """
+    store_dir, output_dir = fresh_folder(spark, "store"), fresh_folder(spark, "reports")
+    shop = store_marketplace(Marketplace.from_folder(spark, data_dir), store_dir)
+    before = run_reports(spark, shop, output_dir)
+
+    shop = update_stored_orders(read_table(spark, data_dir, "shop_order_updates"), store_dir)
+    choices = Choices(orders.largest_order(shop) or orders.DEFAULT_ORDER_ID, 3, 2000)
+    after = run_reports(spark, shop, output_dir, choices=choices)
+    return before.select(F.lit(1).alias("run_no"), "*").union(after.select(F.lit(2), "*"))

@@ -19,10 +19,12 @@ ORDER_LINE_VIEW = f"""
     FROM {CATEGORISED_LINES} JOIN shop_orders USING (order_id) JOIN shop_sellers USING (seller_id)
 """
 
-ORDER_DETAIL = f"""
+_DETAIL_OF = f"""
     SELECT order_id, product_category_name, price, freight_value, seller_city
-    FROM ({ORDER_LINE_VIEW}) WHERE order_id = '5f0c2a9e7b3d4186a1c4e8d2b6f09a37'
+    FROM ({ORDER_LINE_VIEW}) WHERE order_id =
 """
+_DEFAULT_ORDER = "'5f0c2a9e7b3d4186a1c4e8d2b6f09a37'"
+ORDER_DETAIL = f"{_DETAIL_OF} {_DEFAULT_ORDER}"
 
 MONTHLY_SALES = f"""
     SELECT year(order_purchase_timestamp)::INT AS year,
@@ -71,9 +73,8 @@ ORDER_MEASURE_CORRELATIONS = f"""
     WHERE column_a < column_b
 """
 
-REPEAT_CUSTOMERS = """
-    SELECT customer_id, count(*) AS n_orders FROM shop_orders GROUP BY ALL HAVING n_orders > 2
-"""
+_ORDER_COUNTS = "SELECT customer_id, count(*) AS n_orders FROM shop_orders GROUP BY ALL"
+REPEAT_CUSTOMERS = f"{_ORDER_COUNTS} HAVING n_orders > 2"
 
 REPEAT_PERSONS = """
     SELECT customer_unique_id, count(*) AS n_orders, count(DISTINCT customer_id) AS n_accounts
@@ -81,11 +82,12 @@ REPEAT_PERSONS = """
     WHERE customer_unique_id IS NOT NULL GROUP BY ALL HAVING n_orders > 2
 """
 
-HIGH_VALUE_CUSTOMERS = f"""
+_SPENDING = f"""
     SELECT customer_unique_id, sum({AMOUNT})::DECIMAL(28,2) AS total_spent
     FROM shop_customers JOIN shop_orders USING (customer_id) JOIN shop_payments USING (order_id)
-    GROUP BY ALL HAVING total_spent > 5000
+    GROUP BY ALL
 """
+HIGH_VALUE_CUSTOMERS = f"{_SPENDING} HAVING total_spent > 5000"
 
 CUSTOMER_RFM = f"""
     SELECT customer_unique_id,
@@ -263,28 +265,36 @@ MARKETPLACE_JOIN_LAYOUT = union_all(
     )
 )
 
-MARKETPLACE_REPORT_RUN = union_all(
-    f"""
-    SELECT '{name}' AS report, count(*) AS n_rows, sum({measure})::DOUBLE AS measure_total
-    FROM ({query})
-    """
-    for name, query, measure in (
-        ("orders_by_status", ORDERS_BY_STATUS, "n_orders"),
-        ("repeat_customers", REPEAT_CUSTOMERS, "n_orders"),
-        ("order_detail", ORDER_DETAIL, "price"),
-        ("high_value_customers", HIGH_VALUE_CUSTOMERS, "total_spent"),
-        ("premium_items", PREMIUM_ITEMS, "price"),
-        ("above_average_sellers", ABOVE_AVERAGE_SELLERS, "revenue"),
-        ("category_sales_rank", CATEGORY_SALES_RANK, "n_sales"),
-        ("delivery_days_by_state", DELIVERY_DAYS_BY_STATE, "avg_days"),
-        ("monthly_order_rank", MONTHLY_ORDER_RANK, "month_rank"),
-        ("item_price_gaps", ITEM_PRICE_GAPS, "gap"),
-        ("monthly_sales", MONTHLY_SALES, "revenue"),
-        ("category_review_scores", CATEGORY_REVIEW_SCORES, "avg_score"),
-        ("top_products", TOP_PRODUCTS, "n_sales"),
-        ("delivery_days_by_category", DELIVERY_DAYS_BY_CATEGORY, "avg_days"),
+
+def _report_totals(order_id: str, loyal_orders: int, high_value: int) -> str:
+    """The rows and total of each standard report."""
+    loyal = f"{_ORDER_COUNTS} HAVING n_orders > {loyal_orders}"
+    valuable = f"{_SPENDING} HAVING total_spent > {high_value}"
+    return union_all(
+        f"""
+        SELECT '{name}' AS report, count(*) AS n_rows, sum({measure})::DOUBLE AS measure_total
+        FROM ({query})
+        """
+        for name, query, measure in (
+            ("orders_by_status", ORDERS_BY_STATUS, "n_orders"),
+            ("repeat_customers", loyal, "n_orders"),
+            ("order_detail", f"{_DETAIL_OF} {order_id}", "price"),
+            ("high_value_customers", valuable, "total_spent"),
+            ("premium_items", PREMIUM_ITEMS, "price"),
+            ("above_average_sellers", ABOVE_AVERAGE_SELLERS, "revenue"),
+            ("category_sales_rank", CATEGORY_SALES_RANK, "n_sales"),
+            ("delivery_days_by_state", DELIVERY_DAYS_BY_STATE, "avg_days"),
+            ("monthly_order_rank", MONTHLY_ORDER_RANK, "month_rank"),
+            ("item_price_gaps", ITEM_PRICE_GAPS, "gap"),
+            ("monthly_sales", MONTHLY_SALES, "revenue"),
+            ("category_review_scores", CATEGORY_REVIEW_SCORES, "avg_score"),
+            ("top_products", TOP_PRODUCTS, "n_sales"),
+            ("delivery_days_by_category", DELIVERY_DAYS_BY_CATEGORY, "avg_days"),
+        )
     )
-)
+
+
+MARKETPLACE_REPORT_RUN = _report_totals(_DEFAULT_ORDER, 2, 5000)
 
 PAYMENT_AMOUNT_CONVERSION = f"""
     SELECT order_id, payment_sequential, payment_value, {AMOUNT} AS amount,
@@ -301,3 +311,73 @@ ORDER_UPDATES_MERGE = """
     QUALIFY row_number() OVER (
         PARTITION BY order_id ORDER BY exported_at DESC NULLS LAST, update_id DESC) = 1
 """
+
+_LARGEST_ORDER = """(
+    SELECT order_id FROM shop_order_items SEMI JOIN shop_orders USING (order_id)
+    GROUP BY order_id ORDER BY count(*) DESC, order_id LIMIT 1
+)"""
+MARKETPLACE_REPORT_REFRESH = f"""
+    SELECT 1 AS run_no, * FROM ({MARKETPLACE_REPORT_RUN})
+    UNION ALL SELECT 2, * FROM (
+        WITH merged AS ({ORDER_UPDATES_MERGE})
+        FROM (WITH shop_orders AS (FROM merged) {_report_totals(_LARGEST_ORDER, 3, 2000)})
+    )
+"""
+
+ORDER_STATUS_HISTORY = """
+    WITH states AS (
+        SELECT order_id, order_status, exported_at AS valid_from
+        FROM (FROM shop_orders UNION ALL BY NAME FROM shop_order_updates)
+        QUALIFY row_number() OVER (PARTITION BY order_id, exported_at ORDER BY update_id DESC) = 1
+    ), changes AS (
+        FROM states WINDOW w AS (PARTITION BY order_id ORDER BY valid_from NULLS FIRST)
+        QUALIFY row_number() OVER w = 1 OR lag(order_status) OVER w IS DISTINCT FROM order_status
+    )
+    SELECT order_id, (row_number() OVER w)::INT AS period_no, order_status, valid_from,
+           lead(valid_from) OVER w AS valid_to,
+           (valid_to::DATE - valid_from::DATE)::INT AS days_in_status,
+           valid_to IS NULL AS is_current
+    FROM changes WINDOW w AS (PARTITION BY order_id ORDER BY valid_from NULLS FIRST)
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = """
+    WITH held AS (
+        SELECT *, count(*) OVER (PARTITION BY product_id) AS n
+        FROM (SELECT DISTINCT order_id, product_id FROM shop_order_items)
+        WHERE product_id IS NOT NULL
+    )
+    SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_both,
+           a.n AS n_a, b.n AS n_b,
+           count(*) * (SELECT count(DISTINCT order_id) FROM held) / (a.n * b.n) AS lift
+    FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+    GROUP BY product_a, product_b, a.n, b.n HAVING count(*) >= 2
+"""
+
+_HAS_CUSTOMER = "customer_id IN (SELECT customer_id FROM shop_customers)"
+_REFERENCES = {
+    "no_customer": _HAS_CUSTOMER,
+    "no_order": f"order_id IN (SELECT order_id FROM shop_orders WHERE {_HAS_CUSTOMER})",
+    "no_product": "product_id IN (SELECT product_id FROM shop_products)",
+    "no_seller": "seller_id IN (SELECT seller_id FROM shop_sellers)",
+}
+MARKETPLACE_QUARANTINE = union_all(
+    f"""
+    SELECT '{table}' AS table_name, outcome, count(*) AS n_rows
+    FROM (
+        SELECT CASE WHEN row_number() OVER (PARTITION BY t) > 1 THEN 'repeated'
+               {" ".join(f"WHEN ({_REFERENCES[x]}) IS NOT TRUE THEN '{x}'" for x in faults)}
+               ELSE 'kept' END AS outcome
+        FROM {table} t
+    )
+    GROUP BY outcome
+    """
+    for table, *faults in (
+        ("shop_customers",),
+        ("shop_products",),
+        ("shop_sellers",),
+        ("shop_orders", "no_customer"),
+        ("shop_order_items", "no_order", "no_product", "no_seller"),
+        ("shop_payments", "no_order"),
+        ("shop_reviews", "no_order"),
+    )
+)

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_between, month_start
 from tallyhouse.marketplace.payments import with_amount
+from tallyhouse.sources import filesystem
+from tallyhouse.sources.catalog import read_clustered, table_path
 from tallyhouse.sources.schemas import MONEY_TOTAL
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_table, table_location
+from tallyhouse.sources.versions import latest_version
 
 TABLE_NAMES = (
     "shop_orders",
@@ -25,30 +28,85 @@ CATEGORY = "product_category_name"
 
 
 class Marketplace:
-    """The tables of one marketplace. `load` opens a table by name, when a report first needs it."""
+    """The tables of one marketplace, each opened when a report first needs it.
 
-    def __init__(self, load: Callable[[str], DataFrame]):
+    `load` opens a table by name. `fingerprint` tells its stored versions apart, and `clustered`
+    opens an up-to-date copy of it that is bucketed by a key; both give None if there is none.
+    """
+
+    def __init__(
+        self,
+        load: Callable[[str], DataFrame],
+        fingerprint: Callable[[str], str | None] = lambda name: None,
+        clustered: Callable[[str, str], DataFrame | None] = lambda name, key: None,
+    ):
         self.table = cache(load)
+        self.fingerprint = cache(fingerprint)
+        self._clustered = cache(clustered)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> Self:
-        """The Parquet tables in a folder."""
-        return cls(partial(read_table, spark, data_dir))
+    def from_folder(cls, spark: SparkSession, data_dir: str, layout_dir: str | None = None) -> Self:
+        """The Parquet tables in a folder, with the bucketed copies there or in `layout_dir`."""
+        return cls._stored(
+            spark,
+            partial(read_table, spark, data_dir),
+            partial(table_location, spark, data_dir),
+            lambda copy: latest_version(spark, f"{layout_dir or data_dir}/{copy}"),
+        )
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Self:
-        """The named tables of a database."""
-        return cls(lambda name: spark.table(f"{database}.{name}"))
+        """The named tables of a database, with its bucketed copies."""
+
+        def locate(name: str) -> str | None:
+            return table_path(spark, f"{database}.{name}")
+
+        return cls._stored(spark, lambda name: spark.table(f"{database}.{name}"), locate, locate)
+
+    @classmethod
+    def _stored(
+        cls, spark: SparkSession, load: Callable, locate: Callable, locate_copy: Callable
+    ) -> Self:
+        @cache
+        def identify(name: str) -> str | None:
+            location = locate(name)
+            return location and filesystem.fingerprint(spark, location)
+
+        def clustered(name: str, key: str) -> DataFrame | None:
+            path = locate_copy(layout_name(name, key))
+            return read_clustered(spark, path, identify(name)) if path and identify(name) else None
+
+        return cls(load, identify, clustered)
+
+    def noting_fingerprints(self, notes: dict[str, str | None]) -> Self:
+        """The same tables, which enter their fingerprint in `notes` when they are opened."""
+
+        def noted(open_table: Callable, name: str, *key: str) -> DataFrame | None:
+            notes[name] = self.fingerprint(name)
+            return open_table(name, *key)
+
+        load, clustered = partial(noted, self.table), partial(noted, self._clustered)
+        return type(self)(load, self.fingerprint, clustered)
+
+    def by(self, name: str, key: str) -> DataFrame:
+        """A table for work on `key`: its bucketed copy if there is one, else the table itself."""
+        copy = self._clustered(name, key)
+        return self.table(name) if copy is None else copy
 
     @property
     def orders(self) -> DataFrame:
         """One row per order."""
-        return self.table("shop_orders")
+        return self.by("shop_orders", "customer_id")
 
     @property
     def lines(self) -> DataFrame:
         """One row per unit sold."""
-        return self.table("shop_order_items")
+        return self.by("shop_order_items", "order_id")
+
+    @property
+    def lines_by_product(self) -> DataFrame:
+        """The same rows as `lines`, for reports that group or join them by product."""
+        return self.by("shop_order_items", "product_id")
 
     @property
     def products(self) -> DataFrame:
@@ -68,12 +126,17 @@ class Marketplace:
     @property
     def payments(self) -> DataFrame:
         """One row per payment, with its numeric `amount`."""
-        return with_amount(self.table("shop_payments"))
+        return with_amount(self.by("shop_payments", "order_id"))
 
     @property
     def reviews(self) -> DataFrame:
         """One row per review and order."""
-        return self.table("shop_reviews")
+        return self.by("shop_reviews", "order_id")
+
+
+def layout_name(table: str, key: str) -> str:
+    """The name of a table's copy that is bucketed by `key`."""
+    return f"{table}_by_{key}"
 
 
 def delay_days() -> Column:

@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import days_between
+from tallyhouse.operators.ranking import rank_within
+from tallyhouse.operators.sequences import with_previous
 from tallyhouse.sources.versions import latest_version, publish, read_published
+from tallyhouse.sources.workspace import stage
 
 # What makes one row of an order newer than another. Rows of the full export have neither value,
 # and null is older than anything.
@@ -40,3 +44,33 @@ def update_order_store(full_export: DataFrame, updates: DataFrame, folder: str)
     is_new = latest_version(spark, folder) is None
     stored = as_oldest(full_export) if is_new else read_published(spark, folder)
     return publish(merge_updates(stored, updates), folder)
+
+
+def status_history(full_export: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each order's periods of one status, numbered from 1, to see where orders wait.
+
+    A period is valid from the export that first showed its status, which is unknown for the full
+    export, up to the start of the next. Of updates exported together, only the newest counts.
+    Null is a status like any other. Even an order with a mass of updates is never sorted whole.
+    """
+    states = stage(
+        as_oldest(full_export)
+        .unionByName(updates)
+        .groupBy("order_id", F.col("exported_at").alias("valid_from"))
+        .agg(F.max(F.struct("update_id", "order_status"))["order_status"].alias("order_status"))
+        # In a struct, a null status differs from having no earlier status at all.
+        .withColumn("status", F.struct("order_status"))
+    )
+    lagged = with_previous(states, "status", ["order_id"], ["valid_from"], "before")
+    changes = lagged.where(~F.col("status").eqNullSafe(F.col("before"))).drop("status", "before")
+    periods = stage(rank_within(changes, ["order_id"], "valid_from", "period_no", descending=False))
+    ends = periods.selectExpr("order_id", "period_no - 1 AS period_no", "valid_from AS valid_to")
+    return periods.join(ends, ["order_id", "period_no"], "left").select(
+        "order_id",
+        F.col("period_no").cast("int"),
+        "order_status",
+        "valid_from",
+        "valid_to",
+        days_between("valid_from", "valid_to").alias("days_in_status"),
+        F.col("valid_to").isNull().alias("is_current"),
+    )

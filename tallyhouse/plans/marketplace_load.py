@@ -1,6 +1,6 @@
 """Bringing the marketplace exports into stored, typed and well laid-out tables."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.marketplace.audit import key_spread, load_report
 from tallyhouse.marketplace.payments import amount_of, with_outcome
-from tallyhouse.marketplace.tables import TABLE_NAMES, Marketplace
+from tallyhouse.marketplace.tables import TABLE_NAMES, Marketplace, layout_name
+from tallyhouse.marketplace.updates import RECENCY, as_oldest, merge_updates
 from tallyhouse.session import run_together
 from tallyhouse.sources.catalog import bucket_count, create_database, save_tables, write_clustered
 from tallyhouse.sources.csv_files import read_csv_tables
 from tallyhouse.sources.schemas import SCHEMAS
-from tallyhouse.sources.versions import publish
+from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.versions import publish, publish_all
 
 DATABASE = "marketplace"
 # The tables and keys that the reports join on most.
@@ -46,27 +48,54 @@ def import_marketplace(
 
 
 def store_join_layouts(
-    shop: Marketplace, target_dir: str, database: str = DATABASE, buckets: int | None = None
+    shop: Marketplace,
+    target_dir: str,
+    database: str = DATABASE,
+    buckets: int | None = None,
+    tables: Collection[str] = TABLE_NAMES,
 ) -> DataFrame:
     """Store a bucketed copy `<database>.<table>_by_<key>` per join key and report its spread.
 
     All copies have the same number of buckets, so those with the same key join without a shuffle.
+    `Marketplace` uses a copy for as long as its table does not change.
     """
-    spark = shop.lines.sparkSession
-    buckets = buckets or bucket_count(shop.lines.count())
+    lines = shop.table("shop_order_items")
+    spark, buckets = lines.sparkSession, buckets or bucket_count(lines.count())
     create_database(spark, database, target_dir)
 
     def store(join_key: tuple[str, str]) -> DataFrame:
         table, key = join_key
-        name = f"{table}_by_{key}"
+        name, source = layout_name(table, key), shop.fingerprint(table)
         stored = write_clustered(
-            shop.table(table), f"{database}.{name}", f"{target_dir}/{name}", key, buckets
+            shop.table(table), f"{database}.{name}", f"{target_dir}/{name}", key, buckets, source
         )
         return key_spread(stored, key).select(
             F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), "*"
         )
 
-    return reduce(DataFrame.unionByName, run_together(spark, store, JOIN_KEYS))
+    wanted = [(table, key) for table, key in JOIN_KEYS if table in tables]
+    return reduce(DataFrame.unionByName, run_together(spark, store, wanted))
+
+
+def store_marketplace(shop: Marketplace, store_dir: str, database: str = DATABASE) -> Marketplace:
+    """Publish the seven tables and their bucketed copies in one folder, and open that."""
+    spark = shop.products.sparkSession
+    publish_all(spark, {name: shop.table(name) for name in TABLE_NAMES}, store_dir)
+    store_join_layouts(Marketplace.from_folder(spark, store_dir), store_dir, database)
+    return Marketplace.from_folder(spark, store_dir)
+
+
+def update_stored_orders(
+    updates: DataFrame, store_dir: str, database: str = DATABASE
+) -> Marketplace:
+    """Merge order updates into a folder of tables, and renew the orders' bucketed copy."""
+    spark = updates.sparkSession
+    orders = read_table(spark, store_dir, "shop_orders")
+    stored = orders if RECENCY.keys() <= set(orders.columns) else as_oldest(orders)
+    publish(merge_updates(stored, updates), f"{store_dir}/shop_orders")
+    merged = Marketplace.from_folder(spark, store_dir)
+    store_join_layouts(merged, store_dir, database, tables=["shop_orders"])
+    return Marketplace.from_folder(spark, store_dir)
 
 
 def convert_payments(payments: DataFrame, target_dir: str) -> DataFrame:

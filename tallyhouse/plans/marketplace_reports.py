@@ -1,5 +1,6 @@
 """The standard marketplace reports as one restartable job."""
 
+import json
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -10,21 +11,36 @@ from pyspark.sql import functions as F
 from tallyhouse.marketplace import customers, delivery, orders, products, reviews, sellers
 from tallyhouse.marketplace.tables import Marketplace
 from tallyhouse.session import run_together
-from tallyhouse.sources.versions import latest_version, publish, read_published
+from tallyhouse.sources.filesystem import exists, read_text, write_text
+from tallyhouse.sources.versions import latest_version, new_version
+
+_ORIGIN = "_ORIGIN.json"
+
+
+class Choices(NamedTuple):
+    """The order to show, and what a customer must exceed in orders and in money spent."""
+
+    order_id: str = orders.DEFAULT_ORDER_ID
+    loyal_orders: int = customers.LOYAL_ORDERS
+    high_value: int = customers.HIGH_VALUE
 
 
 class Report(NamedTuple):
-    """How a report is built, and the column whose total shows at a glance if two runs agree."""
+    """How a report is built, and the column whose total shows at a glance if two runs agree.
+
+    `takes` names the `Choices` that `build` needs after the tables.
+    """
 
-    build: Callable[[Marketplace], DataFrame]
+    build: Callable[..., DataFrame]
     measure: str
+    takes: tuple[str, ...] = ()
 
 
 REPORTS = {
     "orders_by_status": Report(orders.orders_by_status, "n_orders"),
-    "repeat_customers": Report(customers.repeat_customers, "n_orders"),
-    "order_detail": Report(orders.order_detail, "price"),
-    "high_value_customers": Report(customers.high_value_customers, "total_spent"),
+    "repeat_customers": Report(customers.repeat_customers, "n_orders", ("loyal_orders",)),
+    "order_detail": Report(orders.order_detail, "price", ("order_id",)),
+    "high_value_customers": Report(customers.high_value_customers, "total_spent", ("high_value",)),
     "premium_items": Report(products.premium_items, "price"),
     "above_average_sellers": Report(sellers.above_average_sellers, "revenue"),
     "category_sales_rank": Report(products.category_sales_rank, "n_sales"),
@@ -44,27 +60,48 @@ def run_reports(
     output_dir: str,
     names: Sequence[str] = tuple(REPORTS),
     refresh: bool = False,
+    choices: Choices = Choices(),
 ) -> DataFrame:
     """Publish each named report under `<output_dir>/<name>`; return its row count and total.
 
-    The reports see payments only as `shop` has converted them to numbers. A report that is
-    already complete is kept, so a stopped run resumes where it left off. After the tables have
-    changed, use a new folder or pass `refresh`.
+    A report is stored with its choices and the fingerprints of the tables that it read. It is
+    kept if all of these are still the same, unless `refresh` is set. A stopped run therefore
+    resumes where it left off, and a change renews just the reports that it affects.
     """
     unknown = [name for name in names if name not in REPORTS]
     if unknown or not names:
         raise ValueError(f"Choose reports from {', '.join(REPORTS)}; got {list(names)}")
 
     def run(name: str) -> DataFrame:
-        folder = f"{output_dir}/{name}"
-        if refresh or latest_version(spark, folder) is None:
-            stored = publish(REPORTS[name].build(shop), folder)
-        else:
-            stored = read_published(spark, folder)
-        return stored.agg(
+        report, folder = REPORTS[name], f"{output_dir}/{name}"
+        chosen = {choice: getattr(choices, choice) for choice in report.takes}
+        path = None if refresh else latest_version(spark, folder)
+        if path is None or not _is_current(spark, path, shop, chosen):
+            path = _renew(report, shop, chosen, folder)
+        return spark.read.parquet(path).agg(
             F.lit(name).alias("report"),
             F.count("*").alias("n_rows"),
-            F.sum(REPORTS[name].measure).cast("double").alias("measure_total"),
+            F.sum(report.measure).cast("double").alias("measure_total"),
         )
 
     return reduce(DataFrame.unionByName, run_together(spark, run, dict.fromkeys(names)))
+
+
+def _is_current(spark: SparkSession, path: str, shop: Marketplace, chosen: dict) -> bool:
+    if not exists(spark, f"{path}/{_ORIGIN}"):
+        return False
+    origin = json.loads(read_text(spark, f"{path}/{_ORIGIN}"))
+    return origin["choices"] == chosen and all(
+        then is not None and then == shop.fingerprint(table)
+        for table, then in origin["tables"].items()
+    )
+
+
+def _renew(report: Report, shop: Marketplace, chosen: dict, folder: str) -> str:
+    fingerprints = {}
+    rows = report.build(shop.noting_fingerprints(fingerprints), *chosen.values())
+    with new_version(rows.sparkSession, folder) as path:
+        rows.write.parquet(path)
+        origin = json.dumps({"choices": chosen, "tables": fingerprints}, indent=2)
+        write_text(rows.sparkSession, f"{path}/{_ORIGIN}", origin)
+    return path

@@ -7,13 +7,23 @@ import pytest
 
 from tallyhouse.marketplace import orders, sql
 from tallyhouse.marketplace.tables import TABLE_NAMES, Marketplace
-from tallyhouse.marketplace.updates import update_order_store
+from tallyhouse.marketplace.updates import status_history, update_order_store
 from tallyhouse.plans import marketplace_load
-from tallyhouse.plans.marketplace_reports import run_reports
+from tallyhouse.plans.marketplace_quarantine import quarantine
+from tallyhouse.plans.marketplace_reports import Choices, run_reports
+from tallyhouse.sources import catalog
 from tallyhouse.sources.csv_files import write_csv
-from tallyhouse.sources.versions import latest_version, read_published
+from tallyhouse.sources.versions import latest_version, publish, read_published
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, assert_rows, rows, table_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    executed_plan,
+    rows,
+    session_settings,
+    table_of,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +79,7 @@ def test_a_stopped_report_run_resumes_without_redoing_finished_reports(spark, sh
 
     names, output = ["orders_by_status", "monthly_sales"], f"{tmp_path}/stopped"
     with pytest.raises(ConnectionError):
-        run_reports(spark, Marketplace(without_payments), output, names)
+        run_reports(spark, Marketplace(without_payments, shop.fingerprint), output, names)
     finished = latest_version(spark, f"{output}/orders_by_status")
     assert finished and latest_version(spark, f"{output}/monthly_sales") is None
 
@@ -80,6 +90,80 @@ def test_a_stopped_report_run_resumes_without_redoing_finished_reports(spark, sh
     assert latest_version(spark, f"{output}/orders_by_status") != finished
 
 
+def test_just_the_reports_whose_input_or_choices_changed_are_renewed(spark, tmp_path):
+    placed = [{"order_id": f"o{n}", "customer_id": "c", "order_status": "new"} for n in range(4)]
+    sold = [{"seller_id": "s", "price": Decimal(1)}]
+    write_tables(tmp_path, {"shop_orders": placed[:3], "shop_order_items": sold})
+    names = ["orders_by_status", "repeat_customers", "above_average_sellers"]
+
+    def run(**choices) -> tuple[list, list]:
+        shop, output = Marketplace.from_folder(spark, str(tmp_path)), tmp_path / "out"
+        summary = run_reports(spark, shop, str(output), names, choices=Choices(**choices))
+        totals = {row.report: row.measure_total for row in summary.collect()}
+        return [totals[name] for name in names], [len([*(output / x).iterdir()]) for x in names]
+
+    assert run() == run() == ([3, 3, None], [1, 1, 1])
+    assert run(loyal_orders=3) == ([3, None, None], [1, 2, 1])
+    write_tables(tmp_path, {"shop_orders": placed})
+    assert run(loyal_orders=3) == ([4, 4, None], [2, 3, 1])
+
+
+def test_reports_read_the_bucketed_copies_while_these_are_fit(spark, shop, tmp_path, monkeypatch):
+    stored = marketplace_load.store_marketplace(shop, str(tmp_path), "stored")
+    with session_settings(spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
+        assert "SelectedBucketsCount: 1 out of 16" in executed_plan(orders.order_detail(stored))
+    assert_rows(orders.order_detail(stored), rows(orders.order_detail(shop)))
+    assert "Exchange" not in executed_plan(stored.lines_by_product.groupBy("product_id").count())
+
+    update = {"update_id": 1, "order_id": "new", "exported_at": datetime(2023, 1, 1)}
+    updates = table_of(spark, "shop_order_updates", [update])
+    merged = marketplace_load.update_stored_orders(updates, str(tmp_path), "stored").orders
+    assert merged.count() == shop.orders.count() + 1 and "by_customer_id" in merged.inputFiles()[0]
+
+    publish(stored.reviews.limit(1), f"{tmp_path}/shop_reviews")
+    assert Marketplace.from_folder(spark, str(tmp_path)).reviews.count() == 1
+    monkeypatch.setattr(catalog, "_MAX_ROWS_PER_BUCKET", 1)
+    assert "_by_" not in Marketplace.from_folder(spark, str(tmp_path)).lines.inputFiles()[0]
+
+
+def test_a_catalog_offers_its_bucketed_copies_too(spark, shop, tmp_path):
+    catalog.save_tables(spark, {"shop_order_items": shop.lines}, "named", str(tmp_path))
+    plain = Marketplace.from_catalog(spark, "named")
+    marketplace_load.store_join_layouts(plain, str(tmp_path), "named", tables=["shop_order_items"])
+    assert "by_order_id" in Marketplace.from_catalog(spark, "named").lines.inputFiles()[0]
+
+
+def test_quarantine_loses_no_row_and_leaves_nothing_to_set_aside(spark, shop, tmp_path):
+    quarantine(shop, str(tmp_path))
+    kept = Marketplace.from_folder(spark, f"{tmp_path}/kept")
+    for name in TABLE_NAMES:
+        set_aside = read_published(spark, f"{tmp_path}/set_aside/{name}").drop("outcome")
+        assert_rows(kept.table(name).unionByName(set_aside), rows(shop.table(name)))
+    assert_rows(quarantine(kept, str(tmp_path)).select("outcome").distinct(), [("kept",)])
+
+
+def test_a_status_history_by_hand(spark):
+    def at(day: int) -> datetime:
+        return datetime(2023, 1, day, 23 - day)
+
+    exports = [(1, 2, "new"), (2, 3, "lost"), *[(3, 3, None)] * 2, (4, 4, None), (0, 7, "new")]
+    updates = [
+        {"order_id": "a", "update_id": number, "exported_at": at(day), "order_status": status}
+        for number, day, status in exports
+    ]
+    listed = [{"order_id": "a", "order_status": "new"}, {"order_id": "b"}]
+    history = status_history(
+        table_of(spark, "shop_orders", listed), table_of(spark, "shop_order_updates", updates)
+    )
+    expected = [
+        ("a", 1, "new", None, at(3), None, False),
+        ("a", 2, None, at(3), at(7), 4, False),
+        ("a", 3, "new", at(7), None, None, True),
+        ("b", 1, None, None, None, None, True),
+    ]
+    assert_rows(history, expected)
+
+
 def test_an_unknown_report_is_refused(spark, shop, tmp_path):
     with pytest.raises(ValueError, match="montly_sales"):
         run_reports(spark, shop, str(tmp_path), ["montly_sales"])

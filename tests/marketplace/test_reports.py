@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.marketplace import customers, delivery, orders, products, queries, reviews
+from tallyhouse.marketplace import baskets, customers, delivery, orders, products, queries, reviews
 from tallyhouse.marketplace.tables import Marketplace
 from tests.support import assert_rows, data_dir, executed_plan, rows, session_settings, table_of
 
@@ -123,3 +123,22 @@ def test_a_filter_on_the_line_view_reaches_both_scans(spark):
 def test_the_top_products_need_no_full_sort(spark):
     plan = executed_plan(queries.top_products(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_a_huge_order_counts_toward_pairs_without_being_paired_up(spark):
+    held = {"huge": [f"p{n}" for n in range(100_000)], "x": ["p1", "p2", "p2", "q"], "y": ["p1"]}
+    lines = [line(order_id, product) for order_id, bought in held.items() for product in bought]
+    found = baskets.bought_together(shop_of(spark, order_items=[*lines, line("z", None)]))
+    assert_rows(found, [("p1", "p2", 2, 3, 2, 1.0)])
+
+
+def test_an_order_with_very_many_products_is_shown_whole(spark):
+    ids = [f"p{n}" for n in range(1500)]
+    shop = shop_of(
+        spark,
+        orders=[{"order_id": "a"}],
+        order_items=[line(order, one) | {"seller_id": "s"} for one in ids for order in "ab"],
+        products=[{"product_id": one} for one in ids],
+        sellers=[{"seller_id": "s"}],
+    )
+    assert [orders.order_detail(shop, order).count() for order in "abc"] == [1500, 0, 0]

@@ -36,6 +36,8 @@ _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timest
 
 def data_dir(scale: str) -> str:
     """The folder with the shared tables at one scale, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -119,7 +121,7 @@ def queries_with_sql(queries: ModuleType, sql: ModuleType) -> dict[str, tuple[Qu
 def executed_plan(df: DataFrame) -> str:
     """The physical plan after running `df`, with the changes of adaptive execution."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 @contextmanager
