@@ -1,27 +1,41 @@
 """The command line: `python -m tallyhouse <command>`, or the same through `spark-submit`."""
 
 import argparse
+import csv
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.credit.applications import as_applications
+from tallyhouse.credit.applications import (
+    APPLICANT_MARKERS,
+    REPAYMENT,
+    as_applications,
+    read_applicant_csv,
+)
 from tallyhouse.credit.scoring import good_share, score_batch
 from tallyhouse.credit.uploads import read_upload_files
 from tallyhouse.learning.estimators import TUNED_DEPTH, TUNED_TREES, tuned_boosting
-from tallyhouse.learning.model import load_model
+from tallyhouse.learning.model import Model, Problem, load_model
+from tallyhouse.learning.selection import FITS_AT_ONCE
 from tallyhouse.marketplace.orders import order_detail
 from tallyhouse.marketplace.tables import Marketplace
-from tallyhouse.marketplace.updates import update_order_store
+from tallyhouse.marketplace.updates import status_history, update_order_store
 from tallyhouse.passengers.preparation import load_passenger_csv
 from tallyhouse.plans import credit_training, marketplace_load
-from tallyhouse.plans.credit_scoring import export_predictions, run_batch_scoring
-from tallyhouse.plans.marketplace_reports import REPORTS, run_reports
+from tallyhouse.plans.credit_scoring import (
+    export_predictions,
+    run_batch_scoring,
+    score_applicant_csv,
+)
+from tallyhouse.plans.marketplace_quarantine import quarantine
+from tallyhouse.plans.marketplace_reports import REPORTS, Choices, run_reports
 from tallyhouse.plans.passenger_exploration import explore_passengers
 from tallyhouse.session import build_session
-from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.filesystem import list_names
 from tallyhouse.sources.tables import read_arrivals, read_table, small_table
+from tallyhouse.sources.versions import publish
 from tallyhouse.streaming.monthly_sales import start_monthly_sales
 from tallyhouse.streaming.review_scores import read_review_scores, start_review_scores
 from tallyhouse.streaming.running import await_all
@@ -32,15 +46,16 @@ from tallyhouse.streaming.upload_scoring import read_predictions, start_upload_s
 type Arguments = argparse.Namespace
 type Command = Callable[[SparkSession, Arguments], DataFrame]
 
-_SHOWN_ROWS = 100
-
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and print the summary that it returns."""
+    """Run one command and print all rows that it returns, separated by tabs."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    args.command(build_session(), args).show(_SHOWN_ROWS, truncate=False)
+    result = args.command(build_session(), args)
+    printer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    printer.writerow(result.columns)
+    printer.writerows(result.toLocalIterator(prefetchPartitions=True))
 
 
 def _import_marketplace(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -69,21 +84,42 @@ def _merge_orders(spark: SparkSession, args: Arguments) -> DataFrame:
     return stored.groupBy("order_status").count()
 
 
+def _update_orders(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge order updates into a folder of marketplace tables and into its bucketed copy."""
+    updates = spark.read.parquet(args.updates)
+    shop = marketplace_load.update_stored_orders(updates, args.data_dir, args.database)
+    return shop.orders.groupBy("order_status").count()
+
+
+def _status_history(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the periods that each order spent in each status."""
+    full_export = read_table(spark, args.data_dir, "shop_orders")
+    history = status_history(full_export, spark.read.parquet(args.updates))
+    return publish(history, args.output_dir).groupBy("order_status").avg("days_in_status")
+
+
+def _quarantine(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the marketplace without repeated rows and broken references, and those rows apart."""
+    return quarantine(Marketplace.from_folder(spark, args.data_dir), args.output_dir)
+
+
 def _run_reports(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Store the standard marketplace reports, resuming a stopped run."""
-    shop = Marketplace.from_folder(spark, args.data_dir)
-    return run_reports(spark, shop, args.output_dir, args.only, args.refresh)
+    """Store the standard marketplace reports that are missing or out of date."""
+    shop = Marketplace.from_folder(spark, args.data_dir, args.layouts)
+    choices = Choices(args.order_id, args.loyal_orders, args.high_value)
+    return run_reports(spark, shop, args.output_dir, args.only, args.refresh, choices)
 
 
 def _show_order(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show the lines of one order."""
-    return order_detail(Marketplace.from_folder(spark, args.data_dir), args.order_id)
+    """Show all lines of one order, or store them."""
+    lines = order_detail(Marketplace.from_folder(spark, args.data_dir, args.layouts), args.order_id)
+    return publish(lines, args.output).groupBy("order_id").count() if args.output else lines
 
 
 def _explore(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store all reports on a passenger list given as CSV or Parquet."""
     path = args.passengers
-    raw = load_passenger_csv(spark, path) if _is_csv(path) else spark.read.parquet(path)
+    raw = load_passenger_csv(spark, path) if _is_csv(spark, path) else spark.read.parquet(path)
     return explore_passengers(raw, args.output_dir)
 
 
@@ -93,7 +129,7 @@ def _train(spark: SparkSession, args: Arguments) -> DataFrame:
         _read_credit(spark, args.applications),
         args.model_dir,
         tuned_boosting(args.trees, args.depth),
-        args.log_first,
+        _problem(args),
     )
     return small_table(spark, [(result.test_auc,)], "test_auc double")
 
@@ -101,7 +137,9 @@ def _train(spark: SparkSession, args: Arguments) -> DataFrame:
 def _tune(spark: SparkSession, args: Arguments) -> DataFrame:
     """Cross-validate boosting settings and store the best model."""
     applications = _read_credit(spark, args.applications)
-    return credit_training.tune_credit_model(applications, args.model_dir, args.trees, args.depths)
+    return credit_training.tune_credit_model(
+        applications, args.model_dir, args.trees, args.depths, _problem(args), args.fits_at_once
+    )
 
 
 def _compare(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -114,18 +152,19 @@ def _score_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
     path = args.uploads
     is_table = path.rstrip("/").endswith(".parquet")
     uploads = spark.read.parquet(path) if is_table else read_upload_files(spark, path)
-    if args.train_from:
-        model = credit_training.load_or_train(_read_credit(spark, args.train_from), args.model_dir)
-    else:
-        model = load_model(spark, args.model_dir)
-    return good_share(run_batch_scoring(uploads, model, args.output_dir, keep=["file_name"]))
+    model, keep = _scoring_model(spark, args), ["file_name"]
+    return good_share(run_batch_scoring(uploads, model, args.output_dir, keep, args.any_spelling))
 
 
 def _score_table(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score one CSV or Parquet table of applicants, of any size."""
-    model = load_model(spark, args.model_dir)
-    scored = score_batch(_read_credit(spark, args.applicants), model, args.keep)
-    return good_share(export_predictions(scored, args.output_dir))
+    model, path, output_dir = _scoring_model(spark, args), args.applicants, args.output_dir
+    if _is_csv(spark, path):
+        scored = score_applicant_csv(spark, path, model, output_dir, args.keep, args.markers)
+    else:
+        applicants = _read_credit(spark, path)
+        scored = export_predictions(score_batch(applicants, model, args.keep), output_dir)
+    return good_share(scored)
 
 
 def _stream_status_board(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -155,9 +194,9 @@ def _stream_review_scores(spark: SparkSession, args: Arguments) -> DataFrame:
 def _stream_scoring(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score uploads as they arrive."""
     uploads = read_arrivals(spark, args.inbox, "credit_uploads")
-    model = load_model(spark, args.model_dir)
-    await_all(start_upload_scoring(uploads, model, args.output_dir, args.interval))
-    return good_share(read_predictions(spark, args.output_dir))
+    model, folder = load_model(spark, args.model_dir), args.output_dir
+    await_all(start_upload_scoring(uploads, model, folder, args.interval, args.any_spelling))
+    return good_share(read_predictions(spark, folder))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -175,43 +214,80 @@ def _parser() -> argparse.ArgumentParser:
     imports.add_argument("--file", nargs=2, action="append", default=[], metavar=("TABLE", "NAME"))
     layouts = add("store-layouts", _store_layouts, "data_dir", "target_dir")
     layouts.add_argument("--buckets", type=int, help="default: from the number of order lines")
-    for options in (imports, layouts):
+    update = add("update-orders", _update_orders, "data_dir", "updates")
+    for options in (imports, layouts, update):
         options.add_argument("--database", default=marketplace_load.DATABASE)
     add("convert-payments", _convert_payments, "data_dir", "target_dir")
     add("merge-orders", _merge_orders, "data_dir", "updates", "store_dir")
+    add("status-history", _status_history, "data_dir", "updates", "output_dir")
+    add("quarantine", _quarantine, "data_dir", "output_dir")
     reports = add("run-reports", _run_reports, "data_dir", "output_dir")
     reports.add_argument("--only", nargs="+", choices=REPORTS, default=list(REPORTS))
-    reports.add_argument("--refresh", action="store_true", help="also redo finished reports")
-    add("show-order", _show_order, "data_dir", "order_id")
+    reports.add_argument("--refresh", action="store_true", help="also redo current reports")
+    reports.add_argument("--order-id", help="the order of the detail report")
+    reports.add_argument("--loyal-orders", type=int, help="a repeat customer has more orders")
+    reports.add_argument("--high-value", type=int, help="a high-value customer has paid more")
+    reports.set_defaults(**Choices()._asdict())
+    order = add("show-order", _show_order, "data_dir", "order_id")
+    order.add_argument("--output", help="store the lines in this folder instead of printing them")
+    for options in (reports, order):
+        options.add_argument("--layouts", help="folder of the bucketed copies; default: data_dir")
 
     add("explore", _explore, "passengers", "output_dir")
 
     train = add("train", _train, "applications", "model_dir")
     train.add_argument("--trees", type=int, default=TUNED_TREES)
     train.add_argument("--depth", type=int, default=TUNED_DEPTH)
-    train.add_argument("--log-first", action="store_true", help="take logarithms before filling")
     tune = add("tune", _tune, "applications", "model_dir")
     tune.add_argument("--trees", type=int, nargs="+", default=credit_training.TREE_COUNTS)
     tune.add_argument("--depths", type=int, nargs="+", default=credit_training.DEPTHS)
+    tune.add_argument("--fits-at-once", type=int, default=FITS_AT_ONCE, help="fewer save memory")
+    for options in (train, tune):
+        options.add_argument("--log-first", action="store_true", help="fill after the logarithm")
+        options.add_argument("--partitions", type=int, help="default: from the number of rows")
+        options.add_argument("--max-training-rows", type=int, help="default: train on all rows")
     add("compare", _compare, "applications")
     uploads = add("score-uploads", _score_uploads, "uploads", "model_dir", "output_dir")
-    uploads.add_argument("--train-from", help="applications to train on if no model is stored")
     table = add("score-table", _score_table, "applicants", "model_dir", "output_dir")
     table.add_argument("--keep", nargs="+", default=[], help="id columns to carry over")
+    table.add_argument("--markers", nargs="*", default=APPLICANT_MARKERS, help="texts for missing")
+    for options in (uploads, table):
+        options.add_argument("--train-from", help="applications to train on if no model is stored")
+    stream_scoring = add("stream-scoring", _stream_scoring, "inbox", "model_dir", "output_dir")
+    for options in (uploads, stream_scoring):
+        options.add_argument("--any-spelling", action="store_true", help="accept camel-case names")
 
     for options in (
         add("stream-status-board", _stream_status_board, "inbox", "data_dir", "output_dir"),
         add("stream-monthly-sales", _stream_monthly_sales, "inbox", "data_dir", "output_dir"),
         add("stream-review-scores", _stream_review_scores, "inbox", "data_dir", "output_dir"),
-        add("stream-scoring", _stream_scoring, "inbox", "model_dir", "output_dir"),
+        stream_scoring,
     ):
         options.add_argument("--interval", help='such as "1 minute"; default: catch up and stop')
     return parser
 
 
+def _problem(args: Arguments) -> Problem:
+    return REPAYMENT._replace(
+        log_first=args.log_first,
+        n_partitions=args.partitions,
+        max_training_rows=args.max_training_rows,
+    )
+
+
+def _scoring_model(spark: SparkSession, args: Arguments) -> Model:
+    if args.train_from:
+        return credit_training.load_or_train(_read_credit(spark, args.train_from), args.model_dir)
+    return load_model(spark, args.model_dir)
+
+
 def _read_credit(spark: SparkSession, path: str) -> DataFrame:
-    return as_applications(read_csv(spark, path) if _is_csv(path) else spark.read.parquet(path))
+    if _is_csv(spark, path):
+        return read_applicant_csv(spark, path)
+    return as_applications(spark.read.parquet(path))
 
 
-def _is_csv(path: str) -> bool:
-    return path.rstrip("/").endswith((".csv", ".csv.gz"))
+def _is_csv(spark: SparkSession, path: str) -> bool:
+    """Whether a path is named like CSV, or is a folder with such files."""
+    names = [path.rstrip("/"), *list_names(spark, path)]
+    return any(name.endswith((".csv", ".csv.gz")) for name in names)

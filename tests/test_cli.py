@@ -34,6 +34,14 @@ def test_import_then_report(spark, folder, tmp_path):
     assert_matches_sql(stored, f"SELECT product_id, n_sales FROM ({TOP_PRODUCTS})", folder)
 
 
+def test_every_line_of_a_large_order_is_shown(spark, tmp_path, capsys):
+    keys = {"order_id": "large", "product_id": "p", "seller_id": "s"}
+    tables = {f"shop_{key.removesuffix('_id')}s": [{key: value}] for key, value in keys.items()}
+    folder = write_tables(tmp_path, tables | {"shop_order_items": [keys] * 282})
+    main(["show-order", folder, "large"])
+    assert capsys.readouterr().out.count("large") == 282
+
+
 def test_train_then_score(spark, applications, tmp_path):
     past, model_dir = f"{tmp_path}/past.csv", f"{tmp_path}/model"
     without_ids = applications.drop("application_id")
@@ -56,6 +64,10 @@ def test_train_then_score(spark, applications, tmp_path):
         ("convert-payments {data} {out}", "invalid"),
         ("merge-orders {data} {data}/shop_order_updates.parquet {out}", "toys"),
         (f"show-order {{data}} {DEFAULT_ORDER_ID}", DEFAULT_ORDER_ID),
+        (f"show-order {{data}} {DEFAULT_ORDER_ID} --output {{out}}", "count"),
+        ("status-history {data} {data}/shop_order_updates.parquet {out}", "days_in_status"),
+        ("quarantine {data} {out}", "no_customer"),
+        ("run-reports {data} {out} --only order_detail --order-id none", "order_detail\t0"),
         ("explore {data}/passengers.parquet {out}", "survival_pct"),
     ],
 )
