@@ -32,7 +32,8 @@ class Bm25Index:
         self.terms, self.n_terms, self.n_entries = HashIndex(words), len(words), len(entries)
         self._n_blocks = -(-self.n_entries // BLOCK_ENTRIES)
 
-        postings, counts = np.unique(terms * len(entries) + row_numbers(lengths), return_counts=True)
+        occurrences = terms * len(entries) + row_numbers(lengths)
+        postings, counts = np.unique(occurrences, return_counts=True)
         terms, owners = np.divmod(postings, len(entries))
         n_holders = np.bincount(terms)
         rarity = np.log1p((len(entries) - n_holders + 0.5) / (n_holders + 0.5))
@@ -96,9 +97,9 @@ class Bm25Index:
                 target += 1
             behind = bisect_left(cursors, (target,))
             cursors[:behind] = [
-                (owners[ahead], ahead, term)
+                (owners[to], to, term)
                 for _, place, term in cursors[:behind]
-                if (ahead := bisect_left(owners, target, place, starts[term + 1])) < starts[term + 1]
+                if (to := bisect_left(owners, target, place, starts[term + 1])) < starts[term + 1]
             ]
             cursors.sort()
 

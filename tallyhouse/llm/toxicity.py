@@ -102,9 +102,12 @@ def score_toxicity(
     if model.trees is None:
         return docs.withColumn(output, F.lit(model.base_rate))
     shared = docs.sparkSession.sparkContext.broadcast(model.lexicon)
-    values = per_text(docs, text, "array<double>", lambda some: [*feature_matrix(some, shared.value)])
+
+    def features(texts: list[str]) -> list[np.ndarray]:
+        return list(feature_matrix(texts, shared.value))
+
     own = [f"own_{position}" for position in range(len(docs.columns))]
-    rows = docs.select("*", values).toDF(*own, "values")
+    rows = docs.select("*", per_text(docs, text, "array<double>", features)).toDF(*own, "values")
     scored = model.calibration.transform(_with_margin(rows, model.trees))
     kept = [F.col(alias).alias(name) for alias, name in zip(own, docs.columns) if name != output]
     return scored.select(*kept, F.col("calibrated").alias(output))
@@ -133,7 +136,7 @@ def _fit_lexicons(examples: DataFrame, sizes: np.ndarray, max_terms: int) -> lis
     def weight(left_out: int) -> Column:
         n_clean, n_toxic = sizes[np.arange(_N_FOLDS) != left_out].sum(axis=0).tolist()
         in_clean, in_toxic = (
-            F.expr(f"sum(if(fold != {left_out} AND label = {toxic}, n, 0))") + 0.5 for toxic in (0, 1)
+            F.expr(f"sum(if(fold != {left_out} AND label = {one}, n, 0))") + 0.5 for one in (0, 1)
         )
         log_odds = F.log(in_toxic / (n_toxic + 1) / in_clean * (n_clean + 1))
         cautious = log_odds - _STANDARD_ERRORS * F.sqrt(1 / in_toxic + 1 / in_clean)
@@ -198,7 +201,7 @@ def _texts_by(batch: pa.RecordBatch, *columns: str) -> dict[tuple, dict[int, str
 
 
 def _fit_trees(examples: DataFrame, settings: ToxicitySettings) -> GBTClassificationModel:
-    laid_out = examples.repartition(settings.n_partitions, "id").sortWithinPartitions("id", "values")
+    dealt = examples.repartition(settings.n_partitions, "id").sortWithinPartitions("id", "values")
     return GBTClassifier(
         maxIter=settings.n_trees,
         maxDepth=settings.max_depth,
@@ -206,7 +209,7 @@ def _fit_trees(examples: DataFrame, settings: ToxicitySettings) -> GBTClassifica
         minInstancesPerNode=3,
         maxBins=64,
         seed=0,
-    ).fit(laid_out.select("label", array_to_vector("values").alias("features")))
+    ).fit(dealt.select("label", array_to_vector("values").alias("features")))
 
 
 def _fit_calibration(examples: DataFrame, trees: GBTClassificationModel) -> IsotonicRegressionModel:

@@ -20,11 +20,12 @@ def prose(seed: int, count: int) -> str:
 
 
 def documents(
-    spark: SparkSession, texts: Sequence[str | None], ids: Sequence[int | None] | None = None, **more
+    spark: SparkSession, texts: Sequence[str | None], ids: Sequence | None = None, **more
 ) -> DataFrame:
     """A table of `doc_id`, `text` and more text columns; by default the ids count from 0."""
     columns = {"doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64())}
-    columns |= {name: pa.array(values, pa.string()) for name, values in {"text": texts, **more}.items()}
+    for name, values in {"text": texts, **more}.items():
+        columns[name] = pa.array(values, pa.string())
     return spark.createDataFrame(pa.table(columns))
 
 

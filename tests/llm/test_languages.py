@@ -68,7 +68,7 @@ def test_expectation_maximisation_reaches_the_best_point_of_a_grid():
 
 def test_odd_rows(spark, model):
     long = f"{speech('aa', 20_000)} {speech('bb', 40_000)}"
-    texts = [None, "", "12 !! ́", "совсем другой язык без общих букв", long, "kalo", "kalo"]
+    texts = [None, "", "12 !! \u0301", "совсем другой язык " * 2, long, "kalo", "kalo"]
     docs = with_clashing_columns(documents(spark, texts), "language", "score")
     found = column_of(identify_languages(docs, model), "language")
     assert [(one.lang, one.score) for one in found[:3]] == [("und", 0.0)] * 3

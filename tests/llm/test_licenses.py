@@ -7,6 +7,9 @@ from hypothesis import strategies as st
 from tallyhouse.llm.licenses import EXACT_NOTICES, NOTICES, Notice, NoticeFinder, find_licenses
 from tests.llm.corpus import column_of, documents, prose, with_clashing_columns
 
+FRAGMENTS = ["CC BY", "cc", "by", "MIT", "Apache", "License", " ", "-", "_\n", "É", "x"]
+EDITS = st.tuples(st.integers(0, 30), st.integers(0, 1), st.text("xl ", max_size=1))
+
 
 def edit_distance(first: str, second: str) -> int:
     row = list(range(len(second) + 1))
@@ -18,12 +21,7 @@ def edit_distance(first: str, second: str) -> int:
 
 
 @settings(max_examples=300)
-@given(
-    st.lists(
-        st.sampled_from(["CC BY", "cc", "by", "MIT", "Apache", "License", " ", "-", "_\n", "É", "x"]),
-        max_size=16,
-    ).map("".join)
-)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=16).map("".join))
 def test_exact_notices_are_consecutive_whole_words(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
     expected = [
@@ -37,7 +35,7 @@ def test_exact_notices_are_consecutive_whole_words(text):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 1), st.text("xl ", max_size=1)), max_size=4))
+@given(st.lists(EDITS, max_size=4))
 def test_seeds_miss_no_run_of_words_within_the_errors(edits):
     notice, text = Notice("gpl", "general public license", 2), "the general public license v3"
     for at, n_removed, inserted in edits:

@@ -72,7 +72,8 @@ def test_classes_equal_brute_force_whatever_the_block_size(spark, block_texts):
     texts = [" ".join(words) for words in family + offspring + chain + refrains + others]
     texts += texts[::9]
     rng.shuffle(texts)
-    classes = near_duplicate_classes(documents(spark, texts), NearCopySettings(block_texts=block_texts))
+    settings = NearCopySettings(block_texts=block_texts)
+    classes = near_duplicate_classes(documents(spark, texts), settings)
     assert column_of(classes, "class_id") == brute_force_classes(texts)
 
 
@@ -96,7 +97,8 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, texts, ids), "id", "class_id", "row", "a.b")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "class_id"), [(n, "mine") for n in (1, 3, 4, 5, 7, 9, 10, None)])
+    expected = [(doc_id, "mine") for doc_id in (1, 3, 4, 5, 7, 9, 10, None)]
+    assert_rows(kept.select("doc_id", "class_id"), expected)
 
 
 def test_an_empty_table_has_no_classes(spark):

@@ -43,7 +43,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tmp_path):
     ]
     assert all(result.dtypes == corpus.dtypes for result in stored[:-1])
     redacted = stored[3].where("doc_id = 5").first()
-    assert redacted.text.endswith("password%3D[REDACTED]") and redacted.n_chars == len(redacted.text)
+    assert redacted.text.endswith("password%3D[REDACTED]")
+    assert redacted.n_chars == len(redacted.text)
     assert all(row.round_trips and row.n_tokens > 0 for row in tokens.collect())
 
 

@@ -30,7 +30,7 @@ def brute_force(texts: dict[int, str | None], window: int) -> list[tuple]:
 
 
 def outcome(result) -> list[tuple]:
-    return [(n, size, list(map(tuple, spans)), bytes(kept)) for n, size, spans, kept in rows(result)]
+    return [(n, size, [*map(tuple, spans)], bytes(kept)) for n, size, spans, kept in rows(result)]
 
 
 def coded_run(strings: list[bytes]):
@@ -60,14 +60,16 @@ def test_the_merge_never_compares_a_known_prefix_again(monkeypatch):
 
     monkeypatch.setattr(suffix_runs, "_compare_from", counting)
     rng = random.Random(1)
-    runs = [sorted(b"x" * 80 + bytes(rng.choices(b"ab", k=20)) for _ in range(50)) for _ in range(8)]
+    strings = [b"x" * 80 + bytes(rng.choices(b"ab", k=20)) for _ in range(400)]
+    runs = [sorted(strings[first::8]) for first in range(8)]
     known_before = sum(int(suffix_runs.common_prefixes(run).sum()) for run in runs)
     known_after = sum(known for _, known, _ in suffix_runs.merge_runs(list(map(coded_run, runs))))
     assert sum(equal_bytes_read) == known_after - known_before
 
 
 @pytest.mark.parametrize(
-    ("window", "run_keys", "fan_out"), [(100, 150_000, 256), (100, 60, 3), (30, 900, 4), (5, 9000, 8)]
+    ("window", "run_keys", "fan_out"),
+    [(100, 150_000, 256), (100, 60, 3), (30, 900, 4), (5, 9000, 8)],
 )
 def test_removal_equals_brute_force_at_any_number_of_levels(spark, window, run_keys, fan_out):
     rng, pool = random.Random(2), prose(1, 400)
@@ -100,5 +102,6 @@ def test_boilerplate_does_not_anchor_the_text_around_it(spark):
     texts = spark.range(20_000).selectExpr("id", f"unhex('{line.hex()}') AS text")
     anchoring = fit_anchoring(texts, 100)
     data = b" ".join(prose(seed, 30).encode() + line for seed in range(10, 60))
-    grams = [data[at : at + anchoring.gram] for _, some, _ in anchoring.segments(data) for at in some]
+    [(_, anchors, _)] = anchoring.segments(data)
+    grams = [data[at : at + anchoring.gram] for at in anchors]
     assert grams and not any(gram in line for gram in grams)

@@ -5,7 +5,6 @@ import lzma
 import re
 import zlib
 
-import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,6 +16,7 @@ from tests.llm.corpus import column_of, documents, prose, with_clashing_columns
 # Every credential in this file is made up for the test.
 KEY = "AKIA" + "MADEUP0123456789"
 LOGIN = "password=not-a-real-one"
+FRAGMENTS = ["Token", "api_KEY", "ſecret", *'=:" 😀', "AKIA", "ABCDEF", "0a1b2c3d" * 2]
 
 
 def in_base64(data: bytes | str) -> str:
@@ -39,14 +39,7 @@ WRAPPERS = {
 
 
 @settings(max_examples=300)
-@given(
-    st.lists(
-        st.sampled_from(
-            ["Token", "api_KEY", "ſecret", "=", ": ", '"', " ", "AKIA", "ABCDEF", "0a1b2c3d" * 2, "😀"]
-        ),
-        max_size=14,
-    ).map("".join)
-)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
 def test_plain_findings_follow_the_rules(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z0-9+/_.=-]+)"""
     expected = [(*m.span(2), "assign") for m in re.finditer(assign, text) if len(m[2]) >= 8]
@@ -63,7 +56,7 @@ def test_any_nesting_is_unwrapped_and_mapped_into_the_blob(names):
     for name in names:
         blob = WRAPPERS[name](blob)
     found = [one for one in secrets_in(f"é😀 see {blob} there") if one.kind == "access"]
-    assert found and all(one.encodings and 7 <= one.start < one.end <= 7 + len(blob) for one in found)
+    assert all(one.encodings and 7 <= one.start < one.end <= 7 + len(blob) for one in found)
     assert max(one.end - one.start for one in found) >= 0.8 * len(blob)
 
 
@@ -77,7 +70,7 @@ def test_a_span_covers_just_the_characters_that_encode_the_secret():
 
 
 def test_invisible_characters_wrapped_lines_and_stuck_prefixes_hide_nothing():
-    assert secrets_in("AK​IA" + KEY[4:]) == [("access", 0, 21, ["unicode"])]
+    assert secrets_in("AK\u200bIA" + KEY[4:]) == [("access", 0, 21, ["unicode"])]
     wrapped = base64.encodebytes(f"{' ' * 48}{KEY}{' ' * 60}".encode()).decode()
     assert secrets_in(wrapped) == [("access", 64, 92, ["base64"])]
     assert [one.kind for one in secrets_in("blobs/" + in_base64(LOGIN))] == ["assign"]
@@ -118,7 +111,8 @@ def test_odd_rows_are_scanned_whole(spark):
 
 
 def test_redaction_leaves_nothing_to_find(spark):
-    texts = [f'token="{"ab12" * 8}" ok', f"a {WRAPPERS['gzip'](LOGIN).rstrip('=')} b", "clean", None]
+    packed = WRAPPERS["gzip"](LOGIN).rstrip("=")
+    texts = [f'token="{"ab12" * 8}" ok', f"a {packed} b", "clean", None]
     assert column_of(redact_secrets(documents(spark, texts)), "text") == [
         'token="[REDACTED]" ok',
         "a [REDACTED] b",
