@@ -18,21 +18,21 @@ from tallyhouse.operators import (
 from tests.support import assert_rows, rows
 
 OPERATORS = {
-    "crosstab": lambda df, key, group, x, y: crosstabs.crosstab_percent(df, [group], y),
-    "shares": lambda df, key, group, x, y: crosstabs.share_within_group(df, [group], y),
-    "target_rate": lambda df, key, group, x, y: crosstabs.target_rate(df, [group], y),
-    "log_histogram": lambda df, key, group, x, y: distributions.log_histogram(df, x, group),
-    "density": lambda df, key, group, x, y: distributions.grouped_density(df, x, [group]),
-    "rank": lambda df, key, group, x, y: ranking.rank_within(df, [group], x),
-    "lag": lambda df, key, group, x, y: sequences.lag_difference(df, x, [group], [key]),
-    "group_median": lambda df, key, group, x, y: cleaning.fill_group_median(df, x, [group]),
-    "group_mean": lambda df, key, group, x, y: joins.above_group_mean(df, x, [group]),
-    "totals": lambda df, key, group, x, y: joins.above_mean_of_totals(df, x, [group]),
-    "outliers": lambda df, key, group, x, y: outliers.grouped_outlier_counts(df, x, [group], key),
-    "auc": lambda df, key, group, x, y: evaluation.roc_auc(df, [x], y, [group]).drop("score"),
-    "folds": lambda df, key, group, x, y: sampling.stratified_folds(df, y, key),
-    "test": lambda df, key, group, x, y: independence.chi_square(df, [group], y, key).drop("factor"),
-    "correlation": lambda df, key, group, x, y: correlation.target_correlations(df, [x], y).select("r"),
+    "crosstab": lambda df, key, by, x, y: crosstabs.crosstab_percent(df, [by], y),
+    "shares": lambda df, key, by, x, y: crosstabs.share_within_group(df, [by], y),
+    "target_rate": lambda df, key, by, x, y: crosstabs.target_rate(df, [by], y),
+    "log_histogram": lambda df, key, by, x, y: distributions.log_histogram(df, x, by),
+    "density": lambda df, key, by, x, y: distributions.grouped_density(df, x, [by]),
+    "rank": lambda df, key, by, x, y: ranking.rank_within(df, [by], x),
+    "lag": lambda df, key, by, x, y: sequences.lag_difference(df, x, [by], [key]),
+    "group_median": lambda df, key, by, x, y: cleaning.fill_group_median(df, x, [by]),
+    "group_mean": lambda df, key, by, x, y: joins.above_group_mean(df, x, [by]),
+    "totals": lambda df, key, by, x, y: joins.above_mean_of_totals(df, x, [by]),
+    "outliers": lambda df, key, by, x, y: outliers.grouped_outlier_counts(df, x, [by], key),
+    "auc": lambda df, key, by, x, y: evaluation.roc_auc(df, [x], y, [by]).drop("score"),
+    "folds": lambda df, key, by, x, y: sampling.stratified_folds(df, y, key),
+    "test": lambda df, key, by, x, y: independence.chi_square(df, [by], y, key).drop("factor"),
+    "r": lambda df, key, by, x, y: correlation.target_correlations(df, [x], y).select("r"),
 }
 
 

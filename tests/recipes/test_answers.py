@@ -23,8 +23,8 @@ def test_unpaid_orders_are_unbalanced_and_missing_freight_is_free(spark, tmp_pat
         "shop_payments": [{"order_id": key, "payment_value": text} for key, text in paid.items()],
     }
     found = storage.unbalanced_orders(spark, write_tables(tmp_path, tables))
-    expected = [("unpaid", "2.00", "0.00"), ("no lines", "0.00", "3.00"), ("unreadable", "4.00", "0.00")]
-    assert_rows(found, [(key, Decimal(charged), Decimal(paid)) for key, charged, paid in expected])
+    expected = [("unpaid", 2, 0), ("no lines", 0, 3), ("unreadable", 4, 0)]
+    assert_rows(found, expected)
 
 
 def test_filled_prices_stay_exact_decimals(spark, tmp_path):
@@ -37,7 +37,7 @@ def test_filled_prices_stay_exact_decimals(spark, tmp_path):
 
 def test_a_new_level_gets_its_own_column_or_bins(spark, tmp_path):
     tables = {
-        "shop_payments": [{"payment_type": kind, "payment_value": "5"} for kind in ("card", "gold")],
+        "shop_payments": [{"payment_type": x, "payment_value": "5"} for x in ("card", "gold")],
         "passengers": [{"embarked": "S", "pclass": pclass} for pclass in (1, 4, 4)],
     }
     folder = write_tables(tmp_path, tables)
@@ -52,5 +52,6 @@ def test_the_density_curves_lie_on_the_real_scale(spark):
     curves = associations.risk_estimate_densities(spark, data_dir("sf0.1")).toPandas()
     assert set(curves.label) == {0, 1} and curves.n_invalid.min() > 0
     for _, curve in curves.sort_values("point_no").groupby("label"):
-        assert np.trapezoid(curve.density, curve.external_risk_estimate) == pytest.approx(1, abs=0.01)
+        area = np.trapezoid(curve.density, curve.external_risk_estimate)
+        assert area == pytest.approx(1, abs=0.01)
         assert curve.external_risk_estimate.between(0, 100).mean() > 0.9
