@@ -25,9 +25,9 @@ from tallyhouse.sources.workspace import stage
 
 _N_FOLDS = 5
 _CALIBRATION_FOLD = 0
-# A term enters a lexicon if it is in so many toxic texts, and its log-odds less so many of their
-# standard errors are still above the minimum.
-_MIN_TOXIC_TEXTS, _STANDARD_ERRORS, _MIN_WEIGHT = 3, 1.0, 2.0
+# A term enters a lexicon if toxic texts of so many folds have it, which copies of one text cannot
+# achieve, and if its log-odds less so many of their standard errors are still above the minimum.
+_MIN_TOXIC_FOLDS, _STANDARD_ERRORS, _MIN_WEIGHT = 3, 1.0, 2.0
 _MARGIN_DIGITS = 3
 _TERM_COUNTS = "term bigint, fold int, label int, n bigint"
 
@@ -140,7 +140,8 @@ def _fit_lexicons(examples: DataFrame, sizes: np.ndarray, max_terms: int) -> lis
         )
         log_odds = F.log(in_toxic / (n_toxic + 1) / in_clean * (n_clean + 1))
         cautious = log_odds - _STANDARD_ERRORS * F.sqrt(1 / in_toxic + 1 / in_clean)
-        return F.when((in_toxic > _MIN_TOXIC_TEXTS) & (cautious > _MIN_WEIGHT), cautious)
+        folds = F.expr(f"bit_or(if(fold != {left_out}, shiftleft(label, fold), 0))")
+        return F.when((F.bit_count(folds) >= _MIN_TOXIC_FOLDS) & (cautious > _MIN_WEIGHT), cautious)
 
     names = [f"weight_{left_out}" for left_out in range(_N_FOLDS + 1)]
     terms, *weights = map(
