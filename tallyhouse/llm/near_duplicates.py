@@ -60,10 +60,12 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """One row per integer id: `doc_id`, and as `class_id` the smallest id of its class.
 
-    Shingles are made of lower-cased words of letters and digits, and weigh as often as they
-    occur. A text with too few words is a single shingle. One without any word matches only equal
-    texts, null being equal to empty. Rows that share an id are one document, which matches
-    whatever any of its texts does. Rows without an id and all other columns are ignored.
+    Shingles are made of lower-cased words of letters and digits. One that occurs n times weighs
+    1 + ln n, so that a much repeated refrain cannot make unrelated texts look alike.
+
+    A text with too few words is a single shingle. One without any word matches only equal texts,
+    null being equal to empty. Rows that share an id are one document, which matches whatever any
+    of its texts does. Rows without an id and all other columns are ignored.
     """
     rows = docs.select(named(key).cast("bigint").alias("id"), whole_text(text).alias("text"))
     rows = rows.where(F.col("id").isNotNull())
@@ -104,9 +106,9 @@ def drop_near_duplicates(
 
 def band_keys(settings: NearCopySettings, texts: Sequence[str]) -> list[np.ndarray]:
     """The hash of each band of each text's signature; none for a text without words."""
-    shingles, counts, owners = _weighted_shingles(texts, settings.shingle_words)
+    shingles, weights, owners = _weighted_shingles(texts, settings.shingle_words)
     size = settings.n_bands * settings.band_size
-    darts = signatures(shingles, counts, owners, len(texts), size)
+    darts = signatures(shingles, weights, owners, len(texts), size)
     keys = mix(darts.reshape(len(texts), settings.n_bands, -1).sum(axis=2)).view(np.int64)
     return [row if has_words else row[:0] for row, has_words in zip(keys, darts.any(axis=1))]
 
@@ -118,11 +120,11 @@ def merged_classes(
 
     A pair is not compared if it is in one class already, or if its sizes rule a link out.
     """
-    shingles, counts, owners = _weighted_shingles(texts, settings.shingle_words)
+    shingles, weights, owners = _weighted_shingles(texts, settings.shingle_words)
     distinct, shingles = np.unique(shingles, return_inverse=True)
     lengths = np.bincount(owners, minlength=len(texts))
-    offsets, totals = offsets_of(lengths), np.bincount(owners, counts, len(texts))
-    classes, own_counts = classes.copy(), np.zeros(len(distinct), counts.dtype)
+    offsets, totals = offsets_of(lengths), np.bincount(owners, weights, len(texts))
+    classes, own_weights = classes.copy(), np.zeros(len(distinct))
     for one in range(1, len(texts)):
         others = np.flatnonzero(classes[:one] != classes[one])
         at_best = np.minimum(totals[others], totals[one]) / np.maximum(totals[others], totals[one])
@@ -130,9 +132,9 @@ def merged_classes(
         if not len(others):
             continue
         own, theirs = slice(*offsets[one : one + 2]), ranges(offsets[others], lengths[others])
-        own_counts[shingles[own]] = counts[own]
-        overlaps = np.minimum(own_counts[shingles[theirs]], counts[theirs])
-        own_counts[shingles[own]] = 0
+        own_weights[shingles[own]] = weights[own]
+        overlaps = np.minimum(own_weights[shingles[theirs]], weights[theirs])
+        own_weights[shingles[own]] = 0
         shared = np.add.reduceat(overlaps, offsets_of(lengths[others])[:-1])
         similar = others[shared / (totals[one] + totals[others] - shared) >= settings.threshold]
         joined = np.append(classes[similar], classes[one])
@@ -245,10 +247,10 @@ def _block_of(n_blocks: str) -> Column:
 def _weighted_shingles(
     texts: Sequence[str], width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct shingles of each text: their hashes, their counts and their text's number."""
+    """The distinct shingles of each text: their hashes, their weights and their text's number."""
     shingles, lengths = shingle_hashes(texts, width)
     for of_one_text in np.split(shingles, offsets_of(lengths)[1:-1]):
         of_one_text.sort()
     owners = row_numbers(lengths)
     firsts = run_starts(shingles, owners)
-    return shingles[firsts], np.diff(firsts, append=len(shingles)), owners[firsts]
+    return shingles[firsts], 1 + np.log(np.diff(firsts, append=len(shingles))), owners[firsts]

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 from itertools import combinations
@@ -20,6 +21,7 @@ from tests.support import assert_rows, rows
 
 def brute_force_classes(texts: list[str]) -> list[int]:
     bags = [Counter(zip(*(text.split()[step:] for step in range(5)))) for text in texts]
+    bags = [Counter({shingle: 1 + math.log(n) for shingle, n in bag.items()}) for bag in bags]
     classes = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if (bags[a] & bags[b]).total() / (bags[a] | bags[b]).total() >= 0.8:
@@ -66,8 +68,9 @@ def test_classes_equal_brute_force_whatever_the_block_size(spark, block_texts):
     chain = [random_words(1, 150)]
     for _ in range(6):
         chain.append(edited(chain[-1], 2, rng))
-    # The same set of shingles, but with weights that differ too much.
+    # Equal shingles whose weights differ too much, and texts that share only a refrain.
     refrains = [random_words(2, 10) * 3, random_words(2, 10) * 9]
+    refrains += [random_words(seed, 40) + ["buy", "now"] * 400 for seed in (3, 4)]
     others = [random_words(seed, 60) for seed in range(10, 20)]
     texts = [" ".join(words) for words in family + offspring + chain + refrains + others]
     texts += texts[::9]
