@@ -74,7 +74,7 @@ def fit_toxicity_model(
     classes, both use all folds; with only one class at all, every score is that class.
     """
     prepare_workers(docs.sparkSession)
-    examples = _examples(docs, labels, settings.max_examples, key, text, label)
+    examples = stage(_examples(docs, labels, settings.max_examples, key, text, label))
     sizes = np.zeros((_N_FOLDS, 2), np.int64)
     for fold, toxic, n in examples.groupBy("fold", "label").count().collect():
         sizes[fold, toxic] = n
