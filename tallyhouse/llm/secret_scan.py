@@ -30,6 +30,7 @@ KINDS = (*RULES, UNSCANNED)
 MAX_DECODED_CHARS = 1 << 26
 PLACEHOLDER = "[REDACTED]"
 
+_FREE_LAYERS = 32
 _FINDINGS = "array<struct<kind: string, start: bigint, end: bigint, encodings: array<string>>>"
 
 
@@ -55,8 +56,8 @@ def find_secrets(
     if compressed) and the list of encodings around it; a plain one has an empty list. Of an
     assignment, the span is the value. Findings are ordered by start, then as in `KINDS`.
 
-    `max_decoded_chars` per text guards against decompression bombs. Whatever lies beyond it is
-    reported as a finding of the kind `unscanned`, never passed as clean.
+    Against decompression bombs, a text may decode to 32 times its length plus `max_decoded_chars`.
+    Whatever lies beyond is reported as a finding of the kind `unscanned`, never passed as clean.
 
     Every row is judged alone and kept, without a shuffle. A null or empty text has no secrets,
     and a column already named `output` is replaced.
@@ -88,7 +89,7 @@ def redact_secrets(
 def secrets_in(text: str, max_decoded_chars: int = MAX_DECODED_CHARS) -> list[Secret]:
     """The secrets of one text, each under the fewest encodings that reveal it."""
     found = {}
-    for layer in unwrap(text, max_decoded_chars):
+    for layer in unwrap(text, max_decoded_chars + _FREE_LAYERS * len(text)):
         for kind, *span in [(UNSCANNED, 0, 0)] if layer.text is None else _matches(layer.text):
             secret = Secret(kind, *layer.locate(*span))
             found.setdefault((secret.start, KINDS.index(kind), secret.end), secret)
