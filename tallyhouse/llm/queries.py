@@ -15,6 +15,7 @@ from tallyhouse.llm import (
     tokenization,
     toxicity,
 )
+from tallyhouse.llm.tasks import spread
 from tallyhouse.sources.tables import table_location
 from tallyhouse.sources.workspace import scratch_folder
 
@@ -34,7 +35,7 @@ def held_out() -> Column:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its plain secrets counted by kind and as a digest, and all spans as text."""
-    found = secret_scan.find_secrets(read_corpus_table(spark, data_dir))
+    found = secret_scan.find_secrets(_documents(spark, data_dir))
     plain = F.filter("secrets", lambda secret: F.size(secret.encodings) == 0)
 
     def listed(secrets: Column | str) -> Column:
@@ -55,7 +56,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its main language and all proportions, learned without the held-out rows."""
-    docs = read_corpus_table(spark, data_dir)
+    docs = _documents(spark, data_dir)
     model = languages.fit_language_model(docs.where(~held_out()))
     return languages.identify_languages(docs, model).select(
         "doc_id",
@@ -69,7 +70,7 @@ def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its class of copies and near copies, and whether an earlier one is in it."""
-    classes = near_duplicates.near_duplicate_classes(read_corpus_table(spark, data_dir))
+    classes = near_duplicates.near_duplicate_classes(_documents(spark, data_dir))
     return classes.withColumn("is_duplicate", F.col("doc_id") != F.col("class_id"))
 
 
@@ -83,7 +84,7 @@ def corpus_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how likely it is toxic, learned without the labels of the held-out rows."""
-    docs = read_corpus_table(spark, data_dir)
+    docs = _documents(spark, data_dir)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out())
     return toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels)).select(
         "doc_id",
@@ -98,7 +99,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `score` is the similarity of the closest match, or 0 without any.
     """
-    found = licenses.find_licenses(read_corpus_table(spark, data_dir))
+    found = licenses.find_licenses(_documents(spark, data_dir))
     matches = F.col("licenses.matches")
     exact = F.filter(matches, lambda match: match.notice < len(licenses.EXACT_NOTICES))
     spans = F.transform(matches, lambda one: F.concat_ws(":", one.label, one.start, one.end))
@@ -128,7 +129,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how much lies in 100 bytes that appeared before, and a digest of the rest."""
-    return repeats.remove_repeats(read_corpus_table(spark, data_dir), window=100).select(
+    return repeats.remove_repeats(_documents(spark, data_dir), window=100).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -140,7 +141,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the text they give back."""
     vocabulary = tokenization.load_vocabulary(spark)
-    encoded = tokenization.encode(read_corpus_table(spark, data_dir), vocabulary)
+    encoded = tokenization.encode(_documents(spark, data_dir), vocabulary)
     return tokenization.decode(encoded, vocabulary, output="decoded").select(
         "doc_id",
         tokenization.token_count().alias("n_tokens"),
@@ -152,7 +153,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it leaks benchmark items, which ones, and the strongest evidence."""
     items = decontamination.split_items(read_corpus_table(spark, data_dir, "benchmark"))
-    found = decontamination.find_leaks(read_corpus_table(spark, data_dir), items)
+    found = decontamination.find_leaks(_documents(spark, data_dir), items)
     measures = ("score", "question_overlap", "answer_overlap")
     return found.select(
         "doc_id",
@@ -160,3 +161,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat_ws(",", F.col("leaks.item_id").cast("array<string>")).alias("items"),
         *[F.coalesce(F.array_max(f"leaks.{name}"), F.lit(0.0)).alias(name) for name in measures],
     )
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_corpus_table(spark, data_dir))

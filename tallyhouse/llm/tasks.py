@@ -44,6 +44,12 @@ def prepare_workers(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Deal out a stored table that is too small to give every core a partition."""
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.repartition(n_cores) if docs.rdd.getNumPartitions() < n_cores else docs
+
+
 def whole_text(name: str) -> Column:
     """A text column in which null reads as empty and invalid UTF-8 as replacement characters."""
     return F.make_valid_utf8(F.coalesce(named(name), F.lit("")))
