@@ -104,8 +104,11 @@ def keep_known_languages(
 ) -> DataFrame:
     """The rows, unchanged, in which learned languages make up at least `min_share` of the words.
 
-    Texts that are null, have no letter or are mostly in an unknown script go.
+    Texts that are null, have no letter or are mostly in an unknown script go. A model without
+    languages cannot judge any script, and so lets every text with a letter stay.
     """
+    if not model.languages:
+        return docs.where(named(text).rlike(_LETTER.pattern))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def is_known(texts: list[str]) -> list[bool]:

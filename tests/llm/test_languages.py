@@ -83,6 +83,8 @@ def test_without_examples_no_language_is_known(spark):
     empty_model = fit_language_model(docs.limit(0))
     assert identify_languages(docs, empty_model).first().language.lang == "und"
     assert identify_languages(docs.limit(0), empty_model).count() == 0
+    unjudged = keep_known_languages(documents(spark, ["kalo", "12", None]), empty_model)
+    assert column_of(unjudged, "text") == ["kalo"]
 
 
 def test_too_many_labels_are_refused(spark):
