@@ -73,7 +73,7 @@ def near_duplicate_classes(
     sketches = stage(
         rows.select(
             "id",
-            F.unhex(F.sha2("text", 256)).alias("digest"),
+            _digest().alias("digest"),
             F.greatest(F.octet_length("text"), F.lit(least_size)).alias("size"),
             per_text(rows, "text", "array<bigint>", partial(band_keys, settings)).alias("bands"),
         )
@@ -152,7 +152,7 @@ def _link_classes(
     members = stage(join_lookups(entries, {"band": shared}))
     suspects = originals.join(members.select("id").distinct(), "id", "semi")
     with_digest = rows.join(suspects.select("id", "digest", "bands"), "id")
-    texts = stage(with_digest.where(F.unhex(F.sha2("text", 256)) == F.col("digest")).drop("digest"))
+    texts = stage(with_digest.where(_digest() == F.col("digest")).drop("digest").distinct())
 
     # Buckets with the same first member form one cell, so that its texts travel only once.
     cells = members.select("cell", "id", "size").distinct()
@@ -236,6 +236,10 @@ def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return known.withColumn("class_id", F.coalesce("class_id", "id"))
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
 def _blocks_for(size: Column, settings: NearCopySettings) -> Column:
     return F.ceil(F.sum(size) / settings.block_bytes)
 
