@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import decontamination, languages, near_duplicates, secret_scan, tokenization
 from tallyhouse.llm.queries import read_corpus_table
+from tallyhouse.llm.tasks import spread
 from tallyhouse.session import build_session
 from tallyhouse.sources.versions import publish
 from tallyhouse.sources.workspace import scratch_folder
@@ -22,7 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that are null, have no letter, or are mostly in no language of the corpus.
 
     The languages are learned from the rows that have a `lang`. A row without one is judged on its
-    text like any other; if no row has one, no language is known and nothing stays.
+    text like any other; if no row has one, every text with a letter stays.
     """
     return languages.keep_known_languages(docs, languages.fit_language_model(docs))
 
@@ -73,7 +74,7 @@ def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
     """Publish every stage's result under `<output_dir>/<stage>`, and return the last one."""
     docs = read_corpus_table(spark, sf_dir)
     for name, apply in STAGES:
-        docs = publish(apply(spark, docs, sf_dir), f"{output_dir}/{name}")
+        docs = publish(apply(spark, spread(docs), sf_dir), f"{output_dir}/{name}")
     return docs
 
 
