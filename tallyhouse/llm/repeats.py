@@ -2,7 +2,7 @@
 
 Tasks sort the anchored suffixes of their texts into runs, cut these by a hash of the leading
 bytes, and send the parts front-coded. Receivers merge them with loser trees that never compare a
-known prefix again, and read the repeats off the common prefixes. No step trusts a hash for equality.
+known prefix again, and read the repeats off the common prefixes. Hashes only route the work.
 
 A large corpus is merged in several levels, each of which cuts a run into at most `fan_out` parts
 and merges about as many. Parts thus stay large, trees stay small, and the copies of a passage
@@ -10,14 +10,14 @@ are thinned out at every level instead of meeting in one task.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from tallyhouse.llm.arrays import mix
 from tallyhouse.llm.tasks import prepare_workers, records
 
 _MAX_WINDOW = 8192
-_PART = "bucket bigint, team bigint, run binary, repeats binary"
+_PART = "bucket bigint, team bigint, tails binary, shared binary, places binary, repeats binary"
 _SPAN = "id bigint, start int, end int"
 
 
@@ -47,6 +47,11 @@ class _Network:
         digits = routes // self.fan_out**level % self.fan_out
         return suffix_sort.positions_by_part(digits, self.fan_out)
 
+    def exchange(self, parts: DataFrame, level: int) -> DataFrame:
+        """Give every bucket and team a task of its own, to be merged at this level."""
+        task = F.col("bucket") * self.fan_out ** (self.n_levels - level) + F.col("team")
+        return parts.repartitionById(self.fan_out**self.n_levels, task.cast("int"))
+
 
 def remove_repeats(
     docs: DataFrame,
@@ -76,18 +81,25 @@ def remove_repeats(
         F.sort_array(F.collect_list("start")).alias("starts"),
         F.sort_array(F.collect_list("end")).alias("ends"),
     )
+    # Texts meet their spans compressed, which saves a third over the shuffle's own fast codec.
+    travelling = rows.select(
+        "id",
+        F.length("text").cast("bigint").alias("n_bytes"),
+        F.arrow_udf(_compressed, "binary")("text").alias("text"),
+    )
     # With starts and ends sorted separately, a gap lies wherever a start exceeds the end before it.
     return (
-        rows.join(per_doc, "id", "left")
+        travelling.join(per_doc, "id", "left")
         .selectExpr(
             "id",
+            "n_bytes",
             "text",
             "coalesce(filter(starts, (at, n) -> n = 0 OR at > ends[n - 1]), array()) AS start",
             "coalesce(filter(ends, (at, n) -> nvl(at < get(starts, n + 1), true)), array()) AS end",
         )
         .select(
             F.col("id").alias("doc_id"),
-            F.length("text").cast("bigint").alias("n_bytes"),
+            "n_bytes",
             F.arrays_zip("start", "end").alias("removed"),
             F.arrow_udf(_outside_spans, "binary")("text", "start", "end").alias("kept"),
         )
@@ -95,7 +107,7 @@ def remove_repeats(
 
 
 def repeated_spans(texts: DataFrame, window: int, run_keys: int, fan_out: int) -> DataFrame:
-    """For rows of `id` and binary `text`: overlapping spans that cover just the repeated windows."""
+    """For rows of `id` and binary `text`: overlapping spans that cover the repeated windows."""
     if not 1 <= window <= _MAX_WINDOW or run_keys < 1 or fan_out < 2:
         raise ValueError(f"Need 1 <= window <= {_MAX_WINDOW}, run_keys >= 1 and fan_out >= 2")
     spark = texts.sparkSession
@@ -106,14 +118,12 @@ def repeated_spans(texts: DataFrame, window: int, run_keys: int, fan_out: int) -
     n_levels = max(math.ceil(math.log(n_runs, fan_out)), 1)
     network = _Network(window, anchoring.gram, n_levels, math.ceil(n_runs ** (1 / n_levels)))
 
-    def exchange(parts: DataFrame) -> DataFrame:
-        return parts.repartition(n_runs, "bucket", "team").sortWithinPartitions("bucket", "team")
-
     shared = spark.sparkContext.broadcast(anchoring)
     parts = texts.mapInArrow(partial(_sort_locally, network, shared, run_keys), _PART)
     for level in range(1, n_levels):
-        parts = exchange(parts).mapInArrow(partial(_merge_and_pass_on, network, level), _PART)
-    return exchange(parts).mapInArrow(partial(_merge_and_report, network), _SPAN)
+        received = network.exchange(parts, level)
+        parts = received.mapInArrow(partial(_merge_and_pass_on, network, level), _PART)
+    return network.exchange(parts, n_levels).mapInArrow(partial(_merge_and_report, network), _SPAN)
 
 
 def _sort_locally(
@@ -153,20 +163,29 @@ def _merge_and_report(
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """For each bucket and team: these two, the merged run, and all repeats known so far."""
-    for address, group in groupby(records(batches), itemgetter("bucket", "team")):
-        runs, known = zip(*map(itemgetter("run", "repeats"), group))
-        run, copies = suffix_sort.merge_packed(runs)
-        yield *address, run, np.concatenate([copies, *map(suffix_sort.unpack_places, known)])
+    runs, known = defaultdict(list), defaultdict(list)
+    for part in records(batches):
+        address = part.pop("bucket"), part.pop("team")
+        known[address].append(suffix_sort.unpack_array(part.pop("repeats"), suffix_sort.PLACE))
+        runs[address].append(suffix_sort.PackedRun(**part))
+    for address in list(runs):
+        run, copies = suffix_sort.merge_packed(runs.pop(address))
+        yield *address, run, np.concatenate([copies, *known.pop(address)])
 
 
 def _part(bucket: int, team: int, run: suffix_sort.Run, repeats: np.ndarray) -> pa.RecordBatch:
-    packed = {"run": [suffix_sort.pack_run(run)], "repeats": [suffix_sort.pack_places(repeats)]}
-    return pa.record_batch({"bucket": [bucket], "team": [team], **packed})
+    content = suffix_sort.pack_run(run)._asdict() | {"repeats": suffix_sort.pack_array(repeats)}
+    return pa.RecordBatch.from_pylist([{"bucket": bucket, "team": team, **content}])
+
+
+def _compressed(texts: pa.Array) -> pa.Array:
+    return pa.array(map(zstandard.ZstdCompressor().compress, texts.to_pylist()), pa.binary())
 
 
-def _outside_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+def _outside_spans(compressed: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    texts = map(zstandard.ZstdDecompressor().decompress, compressed.to_pylist())
     kept = [
         b"".join(text[after:before] for after, before in zip([0, *stops], [*begins, len(text)]))
-        for text, begins, stops in zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist())
+        for text, begins, stops in zip(texts, starts.to_pylist(), ends.to_pylist())
     ]
     return pa.array(kept, pa.binary())

@@ -5,10 +5,10 @@ those windows reach, followed by their `lead` bytes before the anchor. The windo
 `offset` bytes before the anchor is thus the last `offset` bytes of the key and then its first ones.
 """
 
-import io
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,17 @@ from tallyhouse.llm.suffix_runs import common_prefixes, front_decode, front_enco
 PLACE = np.dtype([("id", "<i8"), ("start", "<i4"), ("length", "<i2"), ("lead", "<i2")])
 NO_PLACES = np.empty(0, PLACE)
 
-_FIELD_TYPES = tuple(PLACE[name] for name in PLACE.names)
 _KEYS_AT_ONCE = 1 << 16
 
 
+class PackedRun(NamedTuple):
+    """The compressed columns of a front-coded run."""
+
+    tails: bytes
+    shared: bytes
+    places: bytes
+
+
 @dataclass(frozen=True)
 class Run:
     """Sorted keys, each with the prefix it shares with the one before, and with its place."""
@@ -69,7 +76,7 @@ def anchored_keys(
             owners = np.searchsorted(bounds, anchors, "right") - 1
             starts, ends = np.maximum(starts, bounds[owners]), np.minimum(ends, bounds[owners + 1])
             whole = ends - starts >= anchoring.window
-            starts, anchors, ends, owners = (part[whole] for part in (starts, anchors, ends, owners))
+            starts, anchors, ends, owners = np.stack([starts, anchors, ends, owners])[:, whole]
             spans = zip(starts.tolist(), anchors.tolist(), ends.tolist())
             keys += [data[anchor:end] + data[start:anchor] for start, anchor, end in spans]
             fields = ids[owners], starts - bounds[owners], ends - starts, anchors - starts
@@ -101,32 +108,33 @@ def sorted_run(keys: Sequence[bytes], places: np.ndarray) -> Run:
     return Run(in_order, common_prefixes(in_order), places[order])
 
 
-def pack_run(run: Run) -> bytes:
+def pack_run(run: Run) -> PackedRun:
     """A run as it travels: front-coded, then compressed."""
-    tails = front_encode(run.keys, run.shared)
-    return _pack([np.frombuffer(tails, np.uint8), run.shared, *_fields(run.places)])
+    tails = zstandard.compress(front_encode(run.keys, run.shared))
+    return PackedRun(tails, pack_array(run.shared), pack_array(run.places))
 
 
-def pack_places(places: np.ndarray) -> bytes:
-    """Places without their keys, as they travel."""
-    return _pack(_fields(places))
+def pack_array(values: np.ndarray) -> bytes:
+    """Compress numbers or places. Putting like bytes together first makes that smaller."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
 
 
-def unpack_places(packed: bytes) -> np.ndarray:
-    """The reverse of `pack_places`."""
-    return _as_places(_unpack(packed, _FIELD_TYPES))
+def unpack_array(packed: bytes, kind: np.dtype) -> np.ndarray:
+    """The reverse of `pack_array`."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(kind.itemsize, -1)
+    return np.frombuffer(planes.T.tobytes(), kind)
 
 
-def merge_packed(packed_runs: Sequence[bytes]) -> tuple[Run, np.ndarray]:
+def merge_packed(packed_runs: Sequence[PackedRun]) -> tuple[Run, np.ndarray]:
     """Merge packed runs into one without copies; also give the places of the copies.
 
     Copies leave as the merge goes on, so only distinct keys are ever held together.
     """
     runs, places = [], []
     for packed in packed_runs:
-        tails, shared, *fields = _unpack(packed, (np.uint8, np.int16, *_FIELD_TYPES))
-        places.append(_as_places(fields))
-        runs.append(front_decode(tails.tobytes(), places[-1]["length"], shared))
+        places.append(unpack_array(packed.places, PLACE))
+        shared = unpack_array(packed.shared, np.dtype(np.int16))
+        runs.append(front_decode(zstandard.decompress(packed.tails), places[-1]["length"], shared))
     next_place = offsets_of([len(of_run) for of_run in places])[:-1]
     places = np.concatenate(places)
 
@@ -179,23 +187,8 @@ def repeated_windows(run: Run, window: int, gram: int) -> np.ndarray:
     return _as_places((ids, anchors - highest, window + highest - lowest, highest))[highest >= 0]
 
 
-def _fields(places: np.ndarray) -> list[np.ndarray]:
-    return [places[name] for name in PLACE.names]
-
-
 def _as_places(fields: Sequence[np.ndarray]) -> np.ndarray:
     places = np.empty(len(fields[0]), PLACE)
     for name, values in zip(PLACE.names, fields, strict=True):
         places[name] = values
     return places
-
-
-def _pack(columns: Sequence[np.ndarray]) -> bytes:
-    sizes = np.array([column.nbytes for column in columns], "<i8")
-    return zstandard.compress(b"".join(column.tobytes() for column in (sizes, *columns)))
-
-
-def _unpack(packed: bytes, types: Sequence[np.dtype]) -> list[np.ndarray]:
-    content = io.BytesIO(zstandard.decompress(packed))
-    sizes = np.frombuffer(content.read(8 * len(types)), "<i8")
-    return [np.frombuffer(content.read(size), kind) for size, kind in zip(sizes, types)]
