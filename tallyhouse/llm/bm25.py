@@ -20,7 +20,38 @@ BLOCK_ENTRIES = 4
 
 # Sums of the same weights in another order may differ by rounding.
 _ROUNDING = 1e-9
-_BOUNDS_AT_ONCE = 1 << 15
+_BOUNDS_AT_ONCE = 1 << 17
+_COMMON_TERMS = 256
+
+
+class _BlockMaxima:
+    """Each term's greatest weight in each block, from postings in order of term and block.
+
+    The commonest terms are in most blocks, so theirs form a dense matrix; the others are lists.
+    """
+
+    def __init__(self, terms: np.ndarray, blocks: np.ndarray, weights: np.ndarray):
+        firsts = run_starts(terms, blocks)
+        terms, self._blocks = terms[firsts], blocks[firsts]
+        self.count, self._maxima = blocks.max() + 1, np.maximum.reduceat(weights, firsts)
+        self._lengths = np.bincount(terms)
+        self._starts = offsets_of(self._lengths)
+
+        # All other terms share one last row of zeros.
+        self._rows = np.minimum(np.argsort(np.argsort(-self._lengths)), _COMMON_TERMS)
+        self._dense = np.zeros((_COMMON_TERMS + 1, self.count))
+        self._dense[self._rows[terms], self._blocks] = self._maxima
+        self._dense[-1], self._lengths[self._rows < _COMMON_TERMS] = 0, 0
+
+    def bounds(self, terms: np.ndarray, terms_per_query: np.ndarray) -> np.ndarray:
+        """For each query and block, a score that no entry of the block exceeds."""
+        queries, lengths = row_numbers(terms_per_query), self._lengths[terms]
+        holds = np.zeros((len(terms_per_query), len(self._dense)))
+        holds[queries, self._rows[terms]] = 1
+        sums = holds @ self._dense
+        listed = ranges(self._starts[terms], lengths)
+        cells = np.repeat(queries * self.count, lengths) + self._blocks[listed]
+        return sums + np.bincount(cells, self._maxima[listed], sums.size).reshape(sums.shape)
 
 
 class Bm25Index:
@@ -29,8 +60,7 @@ class Bm25Index:
     def __init__(self, entries: Sequence[np.ndarray]):
         lengths = np.array([len(entry) for entry in entries])
         words, terms = np.unique(np.concatenate(entries), return_inverse=True)
-        self.terms, self.n_terms, self.n_entries = HashIndex(words), len(words), len(entries)
-        self._n_blocks = -(-self.n_entries // BLOCK_ENTRIES)
+        self.terms, self._n_terms = HashIndex(words), len(words)
 
         occurrences = terms * len(entries) + row_numbers(lengths)
         postings, counts = np.unique(occurrences, return_counts=True)
@@ -44,11 +74,7 @@ class Bm25Index:
         self._owners, self._weights = owners.tolist(), weights.tolist()
         self._list_starts = offsets_of(n_holders).tolist()
         self._list_maxima = np.maximum.reduceat(weights, self._list_starts[:-1]).tolist()
-        firsts = run_starts(terms, owners // BLOCK_ENTRIES)
-        self._blocks = owners[firsts] // BLOCK_ENTRIES
-        self._block_maxima = np.maximum.reduceat(weights, firsts)
-        self._blocks_per_term = np.bincount(terms[firsts])
-        self._first_blocks = offsets_of(self._blocks_per_term)
+        self._blocks = _BlockMaxima(terms, owners // BLOCK_ENTRIES, weights)
 
     def search(
         self, queries: np.ndarray, terms: np.ndarray, threshold: float
@@ -57,27 +83,18 @@ class Bm25Index:
 
         Query number `queries[i]` holds the term `terms[i]`; a repeated term counts once.
         """
-        pairs = np.sort(queries * self.n_terms + terms)
-        queries, terms = np.divmod(pairs[run_starts(pairs)], self.n_terms)
+        pairs = np.sort(queries * self._n_terms + terms)
+        queries, terms = np.divmod(pairs[run_starts(pairs)], self._n_terms)
         starts = np.append(run_starts(queries), len(queries))
-        step, threshold = max(_BOUNDS_AT_ONCE // self._n_blocks, 1), threshold - _ROUNDING
+        step, threshold = max(_BOUNDS_AT_ONCE // self._blocks.count, 1), threshold - _ROUNDING
         for first in range(0, len(starts) - 1, step):
             bounds = starts[first : first + step + 1]
-            live = self._block_bounds(terms[bounds[0] : bounds[-1]], np.diff(bounds)) >= threshold
+            live = self._blocks.bounds(terms[bounds[0] : bounds[-1]], np.diff(bounds)) >= threshold
             for query in np.flatnonzero(live.any(axis=1)):
                 own_terms = terms[bounds[query] : bounds[query + 1]].tolist()
                 for found in self._wand(own_terms, np.flatnonzero(live[query]).tolist(), threshold):
                     yield int(queries[bounds[query]]), *found
 
-    def _block_bounds(self, terms: np.ndarray, terms_per_query: np.ndarray) -> np.ndarray:
-        """For each query and block, a score that no entry of the block exceeds."""
-        counts = self._blocks_per_term[terms]
-        blocks = ranges(self._first_blocks[terms], counts)
-        cells = np.repeat(row_numbers(terms_per_query) * self._n_blocks, counts)
-        cells += self._blocks[blocks]
-        sums = np.bincount(cells, self._block_maxima[blocks], len(terms_per_query) * self._n_blocks)
-        return sums.reshape(-1, self._n_blocks)
-
     def _wand(
         self, terms: list[int], live_blocks: list[int], threshold: float
     ) -> Iterator[tuple[int, float]]:
