@@ -50,9 +50,9 @@ class LeakSettings:
     """
 
     stride: int = 64
-    min_score: float = 0.6
+    min_score: float = 0.5
     ngram_words: int = 4
-    min_overlap: float = 0.6
+    min_overlap: float = 0.5
     min_words: int = 8
     index_bytes: int = 8 << 20
 
