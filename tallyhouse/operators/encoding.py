@@ -29,15 +29,21 @@ def sorted_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> l
 
 
 def one_hot(
-    df: DataFrame, column: str, prefix: str, levels: Sequence | None = None, drop_first: bool = True
+    df: DataFrame,
+    column: str,
+    prefix: str,
+    levels: Sequence | None = None,
+    drop_first: bool = True,
+    max_levels: int = MAX_LEVELS,
 ) -> DataFrame:
     """Add a 0/1 column `<prefix>_<level>` per level; other and missing values give all zeros.
 
     The first level is left out by default, since the others imply it. Passing `levels` saves a
-    scan and keeps the columns the same whatever the data holds.
+    scan and keeps the columns the same whatever the data holds. Without them, a column with more than
+    `max_levels` is an error.
     """
     if levels is None:
-        levels = sorted_levels(df, column)
+        levels = sorted_levels(df, column, max_levels)
     encoded = levels[1:] if drop_first else levels
     return df.withColumns(
         {f"{prefix}_{level}": named(column).eqNullSafe(level).cast("int") for level in encoded}

@@ -22,26 +22,31 @@ def with_slices(df: DataFrame, order: str) -> DataFrame:
 
     The slices are cut at a uniform sample of the values, so they suit any ordered type and any
     distribution. A sampled value is a slice of its own, as is null. Such a slice may be huge,
-    but all its rows tie, so they are dealt into several parts. Other slices have one part.
+    but all its rows tie, so they are dealt into one part for each time it was sampled.
     """
-    n_tasks, value = shuffle_tasks(df.sparkSession), named(order)
-    n_halvings = (_SLICES_PER_TASK * n_tasks - 1).bit_length()
+    n_halvings = (_SLICES_PER_TASK * shuffle_tasks(df.sparkSession) - 1).bit_length()
+    n_cuts, value = 2**n_halvings - 1, named(order)
     rows = stage(df.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id())))
     cuts = (
-        rows.groupBy(F.pmod("_draw", F.lit(2**n_halvings - 1)))
+        rows.groupBy(F.pmod("_draw", F.lit(n_cuts)))
         .agg(F.min_by(value, "_draw").alias("cut"))
-        .agg(F.sort_array(F.collect_list("cut")))
+        .dropna()
+        .groupBy("cut")
+        .count()
+        .agg(F.sort_array(F.collect_list(F.struct("cut", "count"))))
         .scalar()
     )
     # A binary search for the number of cuts below the value.
     rows, below = rows.withColumn("_below", F.lit(0)), F.col("_below")
     for step in (2**power for power in reversed(range(n_halvings))):
-        passes = F.get(cuts, below + step - 1) < value
+        passes = F.get(cuts, below + step - 1)["cut"] < value
         rows = rows.withColumn("_below", F.when(passes, below + step).otherwise(below))
-    on_cut = F.get(cuts, below) == value
+    next_cut = F.get(cuts, below)
+    on_cut = next_cut["cut"] == value
+    n_parts = F.when(value.isNull(), n_cuts).when(on_cut, next_cut["count"]).otherwise(1)
     slices = {
         "_slice": F.when(value.isNull(), -1).when(on_cut, 2 * below + 1).otherwise(2 * below),
-        "_part": F.when(value.isNull() | on_cut, F.pmod("_draw", F.lit(n_tasks))).otherwise(0),
+        "_part": F.pmod("_draw", n_parts),
     }
     return rows.withColumns(slices).drop("_draw", "_below")
 

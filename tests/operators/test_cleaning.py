@@ -83,6 +83,9 @@ def test_one_hot_leaves_out_the_first_sorted_level(spark):
 def test_one_hot_refuses_a_column_that_is_no_category(spark):
     with pytest.raises(ValueError, match="levels"):
         encoding.one_hot(spark.range(encoding.MAX_LEVELS + 1), "id", "is")
+    with pytest.raises(ValueError, match="more than 2 levels"):
+        encoding.one_hot(spark.range(3), "id", "is", max_levels=2)
+    assert len(encoding.sorted_levels(spark.range(1500), "id", max_levels=1500)) == 1500
 
 
 def test_log1p_is_null_where_it_is_undefined(spark):
