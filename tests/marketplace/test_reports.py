@@ -142,3 +142,19 @@ def test_an_order_with_very_many_products_is_shown_whole(spark):
         sellers=[{"seller_id": "s"}],
     )
     assert [orders.order_detail(shop, order).count() for order in "abc"] == [1500, 0, 0]
+
+
+def test_cohorts_follow_persons_across_their_accounts(spark):
+    holders = {"a1": "ann", "a2": "ann", "b": "bo", "c": "cy", "nobody": None}
+    bought = [("a1", 1), ("a1", 1), ("a2", 3), ("b", 1), ("c", 3), ("nobody", 1)]
+    shop = shop_of(
+        spark,
+        customers=[{"customer_id": key, "customer_unique_id": who} for key, who in holders.items()],
+        orders=[
+            {"customer_id": key, "order_purchase_timestamp": datetime(2022, month, 28)}
+            for key, month in bought
+        ],
+    )
+    january, march = date(2022, 1, 1), date(2022, 3, 1)
+    expected = [(january, 0, 2, 100.0), (january, 2, 1, 50.0), (march, 0, 1, 100.0)]
+    assert_rows(customers.cohort_retention(shop), expected)
