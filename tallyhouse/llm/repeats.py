@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.values import named
 from tallyhouse.llm import suffix_sort
 from tallyhouse.llm.anchors import fit_anchoring
-from tallyhouse.llm.arrays import mix
+from tallyhouse.llm.arrays import mix, run_starts
 from tallyhouse.llm.tasks import prepare_workers, records
 
 _MAX_WINDOW = 8192
@@ -156,9 +156,17 @@ def _merge_and_report(
 ) -> Iterator[pa.RecordBatch]:
     for _, _, run, repeats in _merged(batches):
         partly = suffix_sort.repeated_windows(run, network.window, network.gram)
-        found = np.concatenate([repeats, partly])
-        ends = found["start"] + found["length"]
-        yield pa.record_batch({"id": found["id"], "start": found["start"], "end": ends})
+        yield _as_spans(np.concatenate([repeats, partly]))
+
+
+def _as_spans(places: np.ndarray) -> pa.RecordBatch:
+    """Join overlapping neighbours, of which a periodic text has one for every period."""
+    places = places[np.lexsort((places["start"], places["id"]))]
+    ids, starts, ends = places["id"], places["start"], places["start"] + places["length"]
+    firsts = run_starts(ids, np.cumsum(starts > np.roll(ends, 1)))
+    return pa.record_batch(
+        {"id": ids[firsts], "start": starts[firsts], "end": np.maximum.reduceat(ends, firsts)}
+    )
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
