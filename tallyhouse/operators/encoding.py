@@ -39,8 +39,8 @@ def one_hot(
     """Add a 0/1 column `<prefix>_<level>` per level; other and missing values give all zeros.
 
     The first level is left out by default, since the others imply it. Passing `levels` saves a
-    scan and keeps the columns the same whatever the data holds. Without them, a column with more than
-    `max_levels` is an error.
+    scan and keeps the columns the same whatever the data holds. Without them, a column with more
+    than `max_levels` is an error.
     """
     if levels is None:
         levels = sorted_levels(df, column, max_levels)
