@@ -47,7 +47,8 @@ def encode(
         encoder = Encoder(shared.value)
         return [_encoded(encoder, one) for one in texts]
 
-    return docs.withColumn(output, per_text(docs, text, "binary", encode_texts))
+    # A generated column is computed once; a plain one would be computed again inside `decode`.
+    return docs.withColumn(output, F.explode(F.array(per_text(docs, text, "binary", encode_texts))))
 
 
 def decode(
