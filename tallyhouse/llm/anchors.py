@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import GOLDEN, run_starts
+from tallyhouse.llm.tasks import PORTION_CHARS
 
 MAX_GRAM_BYTES = 24
 
-_STRETCH_BITS = 15
+_POSITION_BITS = PORTION_CHARS.bit_length()
 _SLOT_BITS = 22
 # Frequencies only balance the work, so they are estimated from one document in this many.
 _SAMPLING = 512
@@ -44,20 +45,20 @@ class Anchoring:
 
         They come for a bounded stretch of `data` at a time, and hold every window exactly once.
         """
-        stretch, choices = 1 << _STRETCH_BITS, self.window - self.gram + 1
+        stretch, choices = PORTION_CHARS, self.window - self.gram + 1
         for offset in range(0, len(data) - self.window + 1, stretch):
             hashes = gram_hashes(data[offset : offset + stretch + self.window - 1], self.gram)
             classes = self.frequency_classes.take(_slots(hashes))
             # Frequency class, hash and position in one number, whose minimum tells the position.
-            order = (hashes >> 24 << 16).view(np.int64) | np.arange(len(hashes))
-            order |= classes.astype(np.int64) << 56
+            order = (hashes >> (8 + _POSITION_BITS) << _POSITION_BITS).view(np.int64)
+            order |= (classes.astype(np.int64) << 56) | np.arange(len(hashes))
             covered = 1
             while covered < choices:
                 step = min(covered, choices - covered)
                 order, covered = np.minimum(order[:-step], order[step:]), covered + step
             firsts = run_starts(order)
             ends = np.append(firsts[1:], len(order)) + self.window - 1
-            yield firsts + offset, (order[firsts] & 0xFFFF) + offset, ends + offset
+            yield firsts + offset, order[firsts] % (1 << _POSITION_BITS) + offset, ends + offset
 
 
 def fit_anchoring(texts: DataFrame, window: int) -> Anchoring:

@@ -19,6 +19,7 @@ import zstandard
 from tallyhouse.llm.anchors import Anchoring
 from tallyhouse.llm.arrays import offsets_of, ranges, run_starts
 from tallyhouse.llm.suffix_runs import common_prefixes, front_decode, front_encode, merge_runs
+from tallyhouse.llm.tasks import portions
 
 # Where a key's bytes stand: in which document, from where to where, and how many lead up to
 # the anchor.
@@ -66,10 +67,12 @@ class Run:
 def anchored_keys(
     batches: Iterable[pa.RecordBatch], anchoring: Anchoring, run_keys: int
 ) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """The keys and places of all windows of rows of `id` and `text`, about `run_keys` at a time."""
+    """The keys and places of all windows of rows of `id` and `text`, about `run_keys` at a time.
+
+    A text's keys do not depend on the texts around it, and so are the same if a task runs again.
+    """
     keys, places = [], []
-    for batch in batches:
-        texts, ids = batch["text"].to_pylist(), batch["id"].to_numpy()
+    for ids, texts in _portions_with_ids(batches):
         data, bounds = b"".join(texts), offsets_of([len(text) for text in texts])
         for starts, anchors, ends in anchoring.segments(data):
             # Cutting a segment to the text of its anchor removes the windows that cross texts.
@@ -187,6 +190,13 @@ def repeated_windows(run: Run, window: int, gram: int) -> np.ndarray:
     return _as_places((ids, anchors - highest, window + highest - lowest, highest))[highest >= 0]
 
 
+def _portions_with_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list]]:
+    for batch in batches:
+        ids = iter(batch["id"].to_pylist())
+        for texts in portions(batch["text"].to_pylist()):
+            yield np.fromiter(ids, np.int64, len(texts)), texts
+
+
 def _as_places(fields: Sequence[np.ndarray]) -> np.ndarray:
     places = np.empty(len(fields[0]), PLACE)
     for name, values in zip(PLACE.names, fields, strict=True):

@@ -71,7 +71,7 @@ def per_text(
     return over_texts(whole_text(text))
 
 
-def portions(texts: Iterable[str]) -> Iterator[list[str]]:
+def portions[Text: (str, bytes)](texts: Iterable[Text]) -> Iterator[list[Text]]:
     """Consecutive texts of up to `PORTION_CHARS` together; a longer text comes alone."""
     portion, size = [], 0
     for text in texts:

@@ -2,13 +2,15 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import suffix_runs
-from tallyhouse.llm.anchors import fit_anchoring
+from tallyhouse.llm.anchors import Anchoring, fit_anchoring
 from tallyhouse.llm.repeats import remove_repeats
+from tallyhouse.llm.suffix_sort import anchored_keys
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import assert_rows, rows
 
@@ -105,3 +107,14 @@ def test_boilerplate_does_not_anchor_the_text_around_it(spark):
     [(_, anchors, _)] = anchoring.segments(data)
     grams = [data[at : at + anchoring.gram] for at in anchors]
     assert grams and not any(gram in line for gram in grams)
+
+
+def test_the_keys_of_a_text_do_not_depend_on_the_order_of_the_rows():
+    anchoring = Anchoring(100, np.zeros(1 << 22, np.int8))
+    records = [{"id": n, "text": prose(n, 20_000 if n == 7 else 900).encode()} for n in range(40)]
+
+    def keys_of(ordered: list[dict]) -> set:
+        [(keys, places)] = anchored_keys([pa.RecordBatch.from_pylist(ordered)], anchoring, 10**6)
+        return set(zip(keys, places.tolist()))
+
+    assert keys_of(records) == keys_of(records[::-1])
