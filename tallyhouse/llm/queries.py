@@ -141,8 +141,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the text they give back."""
     vocabulary = tokenization.load_vocabulary(spark)
-    encoded = tokenization.encode(_documents(spark, data_dir), vocabulary)
-    return tokenization.decode(encoded, vocabulary, output="decoded").select(
+    return tokenization.round_trip(_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         tokenization.token_count().alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -70,6 +70,25 @@ def decode(
     return docs.withColumn(output, decode_ids(named(ids)))
 
 
+def round_trip(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    text: str = "text",
+    ids: str = "token_ids",
+    decoded: str = "decoded",
+) -> DataFrame:
+    """`encode` into `ids` and then `decode` into `decoded`, in one Python worker instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: list[str]) -> list[tuple[bytes, str]]:
+        encoder, decoder = Encoder(shared.value), Decoder(shared.value)
+        all_ids = [_encoded(encoder, one) for one in texts]
+        return [(packed, _decoded(decoder, packed)) for packed in all_ids]
+
+    both = per_text(docs, text, "struct<ids: binary, text: string>", there_and_back)
+    return docs.withColumns({ids: both["ids"], decoded: both["text"]})
+
+
 def token_count(ids: str = "token_ids") -> Column:
     """The number of ids in a packed column."""
     return (F.octet_length(named(ids)) / _ID.itemsize).cast("bigint")

@@ -13,6 +13,7 @@ from tallyhouse.llm.tokenization import (
     decode,
     encode,
     load_vocabulary,
+    round_trip,
     unpack_ids,
 )
 from tallyhouse.llm.words import every_character
@@ -102,6 +103,7 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
     docs = with_clashing_columns(documents(spark, texts), "token_ids", "back")
     result = decode(encode(docs, vocabulary), vocabulary, output="back").collect()
     assert len(result) == len(texts)
+    assert round_trip(docs, vocabulary, decoded="back").collect() == result
     for row in result:
         assert unpack_ids(row.token_ids).tolist() == library.encode(row.text or "").ids
         assert row.back == (row.text or "")
