@@ -49,9 +49,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     `round_trips` says that decoding the ids gives the text back. A null or empty text has no ids.
     """
-    vocabulary = tokenization.load_vocabulary(spark)
-    encoded = tokenization.encode(docs, vocabulary)
-    return tokenization.decode(encoded, vocabulary, output="decoded").select(
+    return tokenization.round_trip(docs, tokenization.load_vocabulary(spark)).select(
         "doc_id",
         "lang",
         "source",
