@@ -3,23 +3,28 @@
 import binascii
 import bz2
 import hashlib
+import io
 import lzma
 import re
 import sys
 import zlib
+from array import array
 from bisect import bisect_right
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
+from html.entities import html5
 
 import zstandard
 
 type Span = tuple[int, int]
+type Marks = Sequence[int]
 
-# Decoded base64 is followed up if it is compressed or has this many readable characters in a row.
-_READABLE = re.compile(r"(?:[ -~]|[\xc2-\xef][\x80-\xbf]{1,2}){14}")
+# Decoded base64 is followed up if it is compressed or has this many readable characters in a row,
+# in UTF-8 or UTF-16.
+_READABLE = re.compile(r"(?:[ -~]|[\xc2-\xef][\x80-\xbf]{1,2}){14}|(?:[ -~]\0){13}[ -~]")
 # Either alphabet, on one line or on several long ones.
 _BASE64 = re.compile(
     r"(?<![\w+/-])[\w+/-]{19,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII
@@ -28,14 +33,21 @@ _TO_STANDARD_BASE64 = str.maketrans("-_", "+/", "\r\n=")
 
 _URL_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}")
 _CODE_ESCAPE = re.compile(
-    r"\\(?:x([0-9A-Fa-f]{2})|u([0-9A-Fa-f]{4})|U([0-9A-Fa-f]{8})|u\{([0-9A-Fa-f]{1,6})\})"
+    r"\\(?:x([0-9A-Fa-f]{2})|u([0-9A-Fa-f]{4})|U([0-9A-Fa-f]{8})|u\{([0-9A-Fa-f]{1,6})\}"
+    r"""|(?P<sign>["'/\\nrt]))"""
+)
+_CONTROLS = {"n": "\n", "r": "\r", "t": "\t"}
+_ENTITY = re.compile(
+    r"&(?:#[xX]([0-9A-Fa-f]{1,6})|#(?P<decimal>[0-9]{1,7})"
+    r"|(?P<name>amp|apos|colon|equals|lowbar|percnt|period|plus|quot|shy|sol));"
 )
-_ENTITY = re.compile(r"&#(?:[xX]([0-9A-Fa-f]{1,6})|(?P<decimal>[0-9]{1,7}));")
 # Invisible characters and the full-width forms of ASCII.
 _DISGUISED = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff\uff01-\uff5e]")
 _FULL_WIDTH_SHIFT = 0xFEE0
 # The same as UTF-8, for layers that hold one byte in each character.
 _DISGUISED_BYTES = re.compile("\xc2\xad|\xe2[\x80\x81][\x80-\xbf]|\xef[\xbb-\xbd][\x80-\xbf]")
+# The zero byte between two ASCII characters in UTF-16 of either byte order.
+_WIDENING = re.compile(r"\0(?<=[ -~]\0)(?=[ -~])")
 
 _STEP = 1 << 16
 
@@ -116,13 +128,14 @@ def _unescaped_lines(
         position = text.rfind("\n", 0, first.start()) + 1
         end = text.find("\n", first.end())
         end = len(text) if end < 0 else end
-        parts, inner_marks, outer_marks = [], [0], [position]
+        # A line may hold millions of escapes, so none of them gets an object of its own.
+        parts, inner_marks, outer_marks = io.StringIO(), array("q", [0]), array("q", [position])
         for escape in pattern.finditer(text, position, end):
-            parts.append(text[position : escape.start()] + decode(escape))
+            parts.write(text[position : escape.start()] + decode(escape))
             position = escape.end()
-            inner_marks.append(inner_marks[-1] + len(parts[-1]))
+            inner_marks.append(parts.tell())
             outer_marks.append(position)
-        if decoded := "".join(parts) + text[position:end]:
+        if decoded := parts.getvalue() + text[position:end]:
             yield Layer(decoded, encoding, layer, partial(_shifted_span, inner_marks, outer_marks))
 
 
@@ -136,7 +149,7 @@ def _base64_readings(layer: Layer, run: re.Match) -> Iterator[Layer]:
             yield Layer(decoded, "base64", layer, partial(_base64_span, _line_marks(run), skipped))
 
 
-def _line_marks(run: re.Match) -> tuple[list[int], list[int]]:
+def _line_marks(run: re.Match) -> tuple[Marks, Marks]:
     """Where each line of a run starts, among its digits and in the text."""
     inner_marks, outer_marks = [0], [run.start()]
     for line in run[0].splitlines(keepends=True)[:-1]:
@@ -145,7 +158,7 @@ def _line_marks(run: re.Match) -> tuple[list[int], list[int]]:
     return inner_marks, outer_marks
 
 
-def _shifted_span(inner_marks: list[int], outer_marks: list[int], start: int, end: int) -> Span:
+def _shifted_span(inner_marks: Marks, outer_marks: Marks, start: int, end: int) -> Span:
     """Map a span, given matching positions from each of which both texts advance in step."""
 
     def outer(position: int) -> int:
@@ -155,7 +168,7 @@ def _shifted_span(inner_marks: list[int], outer_marks: list[int], start: int, en
     return outer(start), outer(end)
 
 
-def _base64_span(marks: tuple[list[int], list[int]], skipped: int, start: int, end: int) -> Span:
+def _base64_span(marks: tuple[Marks, Marks], skipped: int, start: int, end: int) -> Span:
     return _shifted_span(*marks, skipped + start * 4 // 3, skipped + (end * 4 + 2) // 3)
 
 
@@ -163,7 +176,11 @@ def _fixed_span(span: Span, _start: int, _end: int) -> Span:
     return span
 
 
-def _numbered_character(escape: re.Match) -> str:
+def _escaped_character(escape: re.Match) -> str:
+    if escape.lastgroup == "sign":
+        return _CONTROLS.get(escape["sign"], escape["sign"])
+    if escape.lastgroup == "name":
+        return html5[escape[0][1:]]
     code = int(escape[escape.lastindex], 10 if escape.lastgroup == "decimal" else 16)
     return chr(code) if code <= sys.maxunicode else "\ufffd"
 
@@ -172,38 +189,41 @@ def _undisguised(character: re.Match) -> str:
     return chr(ord(character[0]) - _FULL_WIDTH_SHIFT) if character[0] > "\uff00" else ""
 
 
-def _inflate_deflate(data: bytes) -> Iterator[bytes]:
-    # The added 32 makes it accept both gzip and zlib headers.
-    stream = zlib.decompressobj(zlib.MAX_WBITS + 32)
-    while not stream.eof and (part := stream.decompress(data, _STEP)):
-        yield part
-        data = stream.unconsumed_tail
+def _inflate_members(open_member: Callable, data: bytes) -> Iterator[bytes]:
+    """The content of streams that stand end to end, as in a file that has been appended to."""
+    while data:
+        member = open_member()
+        while not member.eof and (part := member.decompress(data, _STEP)):
+            yield part
+            # Only zlib hands back the input that it has not come to; the others keep it.
+            data = getattr(member, "unconsumed_tail", b"")
+        data = member.unused_data.lstrip(b"\0")
 
 
-def _inflate_buffered(open_stream: Callable, data: bytes) -> Iterator[bytes]:
-    stream = open_stream()
-    while not stream.eof and (part := stream.decompress(data, _STEP)):
-        yield part
-        data = b""
+def _inflate_deflate(data: bytes) -> Iterator[bytes]:
+    # The added 32 makes it accept both gzip and zlib headers.
+    return _inflate_members(partial(zlib.decompressobj, zlib.MAX_WBITS + 32), data)
 
 
 def _inflate_zstd(data: bytes) -> Iterator[bytes]:
-    return zstandard.ZstdDecompressor().read_to_iter(data, write_size=_STEP)
+    frames = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True)
+    return iter(partial(frames.read1, _STEP), b"")
 
 
 _ESCAPES = (
     ("url", _URL_ESCAPE, lambda escape: chr(int(escape[0][1:], 16))),
-    ("unicode", _CODE_ESCAPE, _numbered_character),
-    ("unicode", _ENTITY, _numbered_character),
+    ("unicode", _CODE_ESCAPE, _escaped_character),
+    ("unicode", _ENTITY, _escaped_character),
     ("unicode", _DISGUISED, _undisguised),
     ("utf-8", _DISGUISED_BYTES, lambda sequence: sequence[0].encode("latin-1").decode()),
+    ("utf-16", _WIDENING, lambda _zero: ""),
 )
 # Each format with the bytes that its streams begin with.
 _COMPRESSIONS = (
     ("gzip", ("\x1f\x8b\x08",), _inflate_deflate),
     ("zlib", ("x\x01", "x^", "x\x9c", "x\xda"), _inflate_deflate),
-    ("bzip2", ("BZh",), partial(_inflate_buffered, bz2.BZ2Decompressor)),
-    ("xz", ("\xfd7zXZ\x00",), partial(_inflate_buffered, lzma.LZMADecompressor)),
+    ("bzip2", ("BZh",), partial(_inflate_members, bz2.BZ2Decompressor)),
+    ("xz", ("\xfd7zXZ\x00",), partial(_inflate_members, lzma.LZMADecompressor)),
     ("zstd", ("(\xb5/\xfd",), _inflate_zstd),
 )
 _MAGICS = tuple(magic for _, magics, _ in _COMPRESSIONS for magic in magics)

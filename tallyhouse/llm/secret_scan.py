@@ -51,7 +51,10 @@ def find_secrets(
 ) -> DataFrame:
     """Add the array `output` of each text's secrets: `kind`, `start`, `end` and `encodings`.
 
-    Every layer that can be decoded from a text is scanned again, until no new layer appears.
+    Every layer that can be decoded from a text is scanned again, until no new layer appears:
+    URL, string and HTML escapes, invisible and full-width characters, UTF-16, base64, and all
+    members of gzip, zlib, bzip2, xz and zstd streams.
+
     A secret inside a layer gets the span of the characters that encode it (of the whole stream,
     if compressed) and the list of encodings around it; a plain one has an empty list. Of an
     assignment, the span is the value. Findings are ordered by start, then as in `KINDS`.

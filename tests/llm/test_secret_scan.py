@@ -1,10 +1,13 @@
 import base64
 import bz2
 import gzip
+import html
+import json
 import lzma
 import re
 import zlib
 
+import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -81,6 +84,43 @@ def test_a_truncated_stream_is_scanned_as_far_as_it_goes():
     assert [one.encodings for one in secrets_in(in_base64(stream[:600]))] == [["base64", "gzip"]]
 
 
+@pytest.mark.parametrize("codec", [gzip, zlib, bz2, lzma, zstandard])
+def test_every_member_of_a_concatenated_stream_is_scanned(codec):
+    members = ["first day\n", "", prose(1, 20_000), f" {KEY} {prose(2, 500)}"]
+    stream = b"".join(codec.compress(member.encode()) for member in members)
+    assert KEY.encode() not in stream
+    for ending in (b"", b"trailing junk"):
+        assert [one.kind for one in secrets_in(in_base64(stream + ending))] == ["access"]
+
+
+@pytest.mark.parametrize("quote", [json.dumps, html.escape])
+def test_quoting_a_document_inside_another_hides_nothing(quote):
+    text = '{"password": "not-a-real-one"}'
+    for depth in (1, 2, 3):
+        text = quote(text)
+        [found] = secrets_in(text)
+        assert text[found.start : found.end] == "not-a-real-one"
+        assert found.encodings == ["unicode"] * depth
+
+
+def test_escaped_slashes_and_line_breaks_do_not_cut_a_secret():
+    assert secrets_in(r"token=not\/a\/real\/one") == [("assign", 6, 23, ["unicode"])]
+    wrapped = base64.encodebytes(f"{' ' * 48}{KEY}{' ' * 60}".encode()).decode()
+    assert secrets_in(json.dumps(wrapped)) == [("access", 65, 94, ["unicode", "base64"])]
+
+
+@pytest.mark.parametrize("encoding", ["utf-16", "utf-16-le", "utf-16-be"])
+def test_wide_characters_are_narrowed(encoding):
+    text = in_base64(f"run --key {KEY}".encode(encoding))
+    assert [(one.kind, one.encodings) for one in secrets_in(text)] == [
+        ("access", ["base64", "utf-16"])
+    ]
+
+
+def test_padding_with_zero_bytes_adds_no_layer():
+    assert len(list(layers.unwrap("name" + "\0" * 5000 + "content", 10**6))) == 1
+
+
 def test_a_stream_that_contains_itself_ends(monkeypatch):
     monkeypatch.setattr(layers, "_COMPRESSIONS", [("loop", ("LOOP",), lambda data: [data])])
     assert [layer.text for layer in layers.unwrap("LOOP", 1000)] == ["LOOP", "LOOP"]
@@ -94,6 +134,7 @@ def test_a_bomb_is_reported_instead_of_passed():
 
 def test_harmless_encodings_and_broken_escapes_are_left_alone():
     assert not secrets_in(f"100%% %zz \\u12 &#9999999; \\ud800 {in_base64(prose(1, 40))} BZh")
+    assert not secrets_in(r"R&D; &nosuch; a &lt; b, C:\new\token \"secret\": \"short\" \\")
 
 
 def test_odd_rows_are_scanned_whole(spark):
