@@ -27,15 +27,7 @@ def with_slices(df: DataFrame, order: str) -> DataFrame:
     n_halvings = (_SLICES_PER_TASK * shuffle_tasks(df.sparkSession) - 1).bit_length()
     n_cuts, value = 2**n_halvings - 1, named(order)
     rows = stage(df.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id())))
-    cuts = (
-        rows.groupBy(F.pmod("_draw", F.lit(n_cuts)))
-        .agg(F.min_by(value, "_draw").alias("cut"))
-        .dropna()
-        .groupBy("cut")
-        .count()
-        .agg(F.sort_array(F.collect_list(F.struct("cut", "count"))))
-        .scalar()
-    )
+    cuts = _sampled_cuts(rows, value, n_cuts)
     # A binary search for the number of cuts below the value.
     rows, below = rows.withColumn("_below", F.lit(0)), F.col("_below")
     for step in (2**power for power in reversed(range(n_halvings))):
@@ -115,6 +107,23 @@ def top_k_within(
     return df.withColumn("place", place).where(F.col("place") <= k)
 
 
+def _sampled_cuts(rows: DataFrame, value: Column, n_cuts: int) -> Column:
+    """An ordered array of at most `n_cuts` values, each as `cut` with the `count` of its draws.
+
+    The array is fetched once. Left as a query, it would be planned anew wherever it is used.
+    """
+    sample = (
+        rows.groupBy(F.pmod("_draw", F.lit(n_cuts)))
+        .agg(F.min_by(value, "_draw").alias("cut"))
+        .dropna()
+        .repartition(1)
+        .groupBy("cut")
+        .count()
+        .agg(F.sort_array(F.collect_list(F.struct("cut", "count"))).alias("cuts"))
+    )
+    return rows.sparkSession.createDataFrame(sample.toArrow(), sample.schema).scalar()
+
+
 def _weight_ahead(ordered: WindowSpec) -> Column:
     """The weight up to the last row that ties with this one, less the weight of those that tie."""
     ties = ordered.rangeBetween(Window.currentRow, Window.currentRow)

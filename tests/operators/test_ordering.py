@@ -44,7 +44,15 @@ def test_rank_counts_the_rows_strictly_ahead(spark, records, descending):
 
 
 @pytest.mark.parametrize(
-    "value", ["timestamp_micros(id)", "date_from_unix_date(id)", "format_string('%03d', id)"]
+    "value",
+    [
+        "timestamp_micros(id)",
+        "cast(timestamp_micros(id) AS timestamp_ntz)",
+        "date_from_unix_date(id)",
+        "format_string('%03d', id)",
+        "100000000000000000000.01 + id",
+        "struct(id DIV 7 AS week, nullif(id % 7, 0) AS day)",
+    ],
 )
 def test_any_ordered_type_can_be_ranked(spark, value):
     df = spark.range(300).selectExpr("id", f"{value} AS value")
