@@ -13,6 +13,7 @@ from tallyhouse.llm.arrays import offsets_of
 type Entry = tuple[bytes, int]
 
 _EXHAUSTED = (b"", -1)
+_BYTES_ONE_BY_ONE = 8
 
 
 def common_prefixes(strings: Sequence[bytes]) -> np.ndarray:
@@ -77,8 +78,16 @@ def merge_runs(runs: Sequence[Iterator[Entry]]) -> Iterator[tuple[bytes, int, in
 
 def _compare_from(first: bytes, second: bytes, start: int) -> tuple[int, bool]:
     """For strings equal before `start`: their common prefix, and whether the first is less."""
+    # Most pairs part within a few bytes. The others are often copies, and are compared in one go.
+    far = start + _BYTES_ONE_BY_ONE
+    try:
+        while start < far:
+            if first[start] != second[start]:
+                return start, first[start] < second[start]
+            start += 1
+    except IndexError:
+        return start, len(first) < len(second)
     end = min(len(first), len(second))
-    if start < end and first[start] == second[start]:
-        difference = int.from_bytes(first[start:end]) ^ int.from_bytes(second[start:end])
-        start = end - (difference.bit_length() + 7) // 8
+    difference = int.from_bytes(first[start:end]) ^ int.from_bytes(second[start:end])
+    start = end - (difference.bit_length() + 7) // 8
     return start, first[start] < second[start] if start < end else len(first) < len(second)

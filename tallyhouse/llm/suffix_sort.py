@@ -13,11 +13,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 import zstandard
 
 from tallyhouse.llm.anchors import Anchoring
-from tallyhouse.llm.arrays import offsets_of, ranges, run_starts
+from tallyhouse.llm.arrays import mix, offsets_of, ranges, run_starts
 from tallyhouse.llm.suffix_runs import common_prefixes, front_decode, front_encode, merge_runs
 from tallyhouse.llm.tasks import portions
 
@@ -93,8 +92,12 @@ def anchored_keys(
 
 def routes_of(keys: Sequence[bytes], gram: int) -> np.ndarray:
     """A hash of each key's first gram. Keys with a window in common agree in it."""
-    hashes = (xxhash.xxh3_64_intdigest(key[:gram]) for key in keys)
-    return np.fromiter(hashes, np.uint64, len(keys))
+    n_words = -(-gram // 8)
+    grams = np.array(keys, f"S{gram}").astype(f"S{8 * n_words}")
+    routes = np.zeros(len(keys), np.uint64)
+    for word in grams.view("<u8").reshape(-1, n_words).T:
+        routes = mix(routes + word)
+    return routes
 
 
 def positions_by_part(parts: np.ndarray, n_parts: int) -> list[np.ndarray]:

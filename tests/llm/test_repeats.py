@@ -14,6 +14,8 @@ from tallyhouse.llm.suffix_sort import anchored_keys
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import assert_rows, rows
 
+STRINGS = st.lists(st.sampled_from([b"a", b"b", b"\0", b"a" * 7]), max_size=6).map(b"".join)
+
 
 def brute_force(texts: dict[int, str | None], window: int) -> list[tuple]:
     """Per document: its id, size, removed spans and kept bytes."""
@@ -42,7 +44,7 @@ def coded_run(strings: list[bytes]):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.lists(st.text("ab\0", max_size=6).map(str.encode), max_size=8), max_size=7))
+@given(st.lists(st.lists(STRINGS, max_size=8), max_size=7))
 def test_merging_coded_runs_sorts_them_and_gives_their_common_prefixes(runs):
     merged = list(suffix_runs.merge_runs([coded_run(run) for run in runs]))
     expected = sorted(string for run in runs for string in run)
