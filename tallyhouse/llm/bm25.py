@@ -77,12 +77,20 @@ class Bm25Index:
         self._blocks = _BlockMaxima(terms, owners // BLOCK_ENTRIES, weights)
 
     def search(
-        self, queries: np.ndarray, terms: np.ndarray, threshold: float
+        self,
+        queries: np.ndarray,
+        terms: np.ndarray,
+        threshold: float,
+        among: np.ndarray | None = None,
     ) -> Iterator[tuple[int, int, float]]:
         """Every query, entry and score that reaches `threshold`.
 
-        Query number `queries[i]` holds the term `terms[i]`; a repeated term counts once.
+        Query number `queries[i]` holds the term `terms[i]`; a repeated term counts once. Given
+        the entries `among`, only their blocks are searched.
         """
+        wanted = np.full(self._blocks.count, among is None)
+        if among is not None:
+            wanted[among // BLOCK_ENTRIES] = True
         pairs = np.sort(queries * self._n_terms + terms)
         queries, terms = np.divmod(pairs[run_starts(pairs)], self._n_terms)
         starts = np.append(run_starts(queries), len(queries))
@@ -90,6 +98,7 @@ class Bm25Index:
         for first in range(0, len(starts) - 1, step):
             bounds = starts[first : first + step + 1]
             live = self._blocks.bounds(terms[bounds[0] : bounds[-1]], np.diff(bounds)) >= threshold
+            live &= wanted
             for query in np.flatnonzero(live.any(axis=1)):
                 own_terms = terms[bounds[query] : bounds[query + 1]].tolist()
                 for found in self._wand(own_terms, np.flatnonzero(live[query]).tolist(), threshold):

@@ -1,7 +1,7 @@
 """Finding and removing the documents that leak benchmark items into a training corpus.
 
-The items are indexed, and every passage of every document is a query. An item that a passage
-retrieves is then verified on word order, separately for its question and its answer.
+Every item that shares enough phrases with a document is verified on word order, separately for
+its question and its answer. A BM25 search with every passage as a query then scores the leaks.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import named
-from tallyhouse.llm.arrays import offsets_of, ranges, row_numbers
+from tallyhouse.llm.arrays import HashIndex, offsets_of, ranges, row_numbers, run_starts
 from tallyhouse.llm.bm25 import Bm25Index
 from tallyhouse.llm.tasks import per_text, whole_text
 from tallyhouse.llm.words import ngram_hashes, word_hashes
@@ -36,15 +36,17 @@ _LEAKS = """array<struct<
 class LeakSettings:
     """What counts as a leak, and how large an index may be.
 
-    Passages have twice `stride` words and start every `stride` words. Items are indexed in parts
-    of at most `stride` words, so a part that a document contains lies whole in some passage. It
-    is retrieved if the passage holds `min_score` of its BM25 weight.
-
     A word of an item overlaps if it lies in `ngram_words` consecutive words that the document
-    has too. A retrieved item leaks if `min_overlap` of the words overlap in its question, in its
+    has too. An item leaks if `min_overlap` of the words overlap in its question, in its
     answer, or in the two together. Fewer than `min_words` words prove nothing, so a side that
     short does not count alone, and an item that short is ignored.
 
+    Passages have twice `stride` words and start every `stride` words. Each item, and each side
+    that counts alone, is indexed in parts of at most `stride` words, so a part that a document
+    contains lies whole in some passage. A leak's score is the greatest share of a part's BM25
+    weight that a passage holds. It is sought from `min_score` up first, which skips most passages,
+    and then below, so `min_score` bears on the speed only.
+
     An index holds about `index_bytes` of items. A larger benchmark is dealt into several indexes,
     each with its own word statistics and its own pass over the corpus.
     """
@@ -64,6 +66,29 @@ class Item(NamedTuple):
     words: np.ndarray
     n_question_words: int
 
+    def telling(self, settings: LeakSettings) -> list[np.ndarray]:
+        """The words of the whole item, and of each side that can prove a leak alone."""
+        sides = np.split(self.words, [self.n_question_words])
+        alone = [side for side in sides if settings.min_words <= len(side) < len(self.words)]
+        return [words for words in (self.words, *alone) if len(words)]
+
+    def entries(self, settings: LeakSettings) -> list[np.ndarray]:
+        """The parts that are scored against passages."""
+        return [
+            part
+            for words in self.telling(settings)
+            for part in np.array_split(words, math.ceil(len(words) / settings.stride))
+        ]
+
+    def phrases(self, settings: LeakSettings) -> dict[int, np.ndarray]:
+        """The hashes of the n-grams that verification looks for, by their width."""
+        return {settings.ngram_words: ngram_hashes(self.words, settings.ngram_words)}
+
+    def fewest_phrases(self, settings: LeakSettings) -> int:
+        """A text that has fewer of the phrases cannot overlap enough, however they lie."""
+        shortest = min(map(len, self.telling(settings)))
+        return int(shortest * settings.min_overlap / settings.ngram_words)
+
 
 def split_items(benchmark: DataFrame, key: str = "item_id", text: str = "text") -> DataFrame:
     """Items given as one text each, as `item_id`, `question` and `answer`.
@@ -117,46 +142,86 @@ def drop_contaminated(
     return docs
 
 
+class _PhraseIndex:
+    """Which items have which phrases, to rule out just those that verification would refuse.
+
+    No BM25 threshold can do that: the words that overlap may be an item's commonest, or lie
+    scattered over many passages.
+    """
+
+    def __init__(self, items: Sequence[Item], settings: LeakSettings):
+        phrases = [item.phrases(settings) for item in items]
+        self._widths = set().union(*phrases)
+        self._fewest = np.array([item.fewest_phrases(settings) for item in items])
+        hashes = np.concatenate([some for own in phrases for some in own.values()])
+        holders = row_numbers([sum(map(len, own.values())) for own in phrases])
+        self._holders = holders[np.argsort(hashes)]
+        distinct, counts = np.unique(hashes, return_counts=True)
+        self._lookup, self._starts = HashIndex(distinct), offsets_of(counts)
+
+    def candidates(
+        self, words: np.ndarray, n_words: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, list[int]]]:
+        """Each text that has phrases of items, their sorted hashes, and the items it may leak."""
+        text_of, matches = row_numbers(n_words), []
+        for width in self._widths:
+            hashes = ngram_hashes(words, width)
+            places, phrases = self._lookup.find(hashes)
+            inside = text_of[places] == text_of[places + width - 1]
+            matches.append((text_of[places[inside]], phrases[inside], hashes[places[inside]]))
+        owners, phrases, hashes = map(np.concatenate, zip(*matches))
+        order = np.lexsort((hashes, owners))
+        order = order[run_starts(owners[order], hashes[order])]
+        for own in np.split(order, run_starts(owners[order]))[1:]:
+            starts, ends = self._starts[phrases[own]], self._starts[phrases[own] + 1]
+            holders = self._holders[ranges(starts, ends - starts)]
+            numbers, counts = np.unique(holders, return_counts=True)
+            yield owners[own[0]], hashes[own], numbers[counts >= self._fewest[numbers]].tolist()
+
+
 class LeakSearcher:
-    """An index of some items, and the two steps of retrieval and verification."""
+    """Indexes of some items, and the steps of retrieval, verification and scoring."""
 
     def __init__(self, items: Sequence[Item], settings: LeakSettings):
         self._items, self._settings = items, settings
+        self._phrases = _PhraseIndex(items, settings)
         parts = [
-            (number, part)
-            for number, item in enumerate(items)
-            for part in np.array_split(item.words, math.ceil(len(item.words) / settings.stride))
+            (number, part) for number, item in enumerate(items) for part in item.entries(settings)
         ]
         # Parts of like length have like weights, which makes the maxima of a block tight.
-        self._item_of, entries = zip(*sorted(parts, key=lambda part: len(part[1])))
-        self._index = Bm25Index(entries)
+        item_of, entries = zip(*sorted(parts, key=lambda part: len(part[1])))
+        self._item_of, self._index = np.array(item_of), Bm25Index(entries)
 
     def leaks(self, texts: Sequence[str]) -> list[list[tuple]]:
         """The leaks of each text."""
         words, n_words = word_hashes(texts)
         bounds, found = offsets_of(n_words), [[] for _ in texts]
-        for owner, scores in self._retrieve(words, n_words).items():
-            own_words = words[bounds[owner] : bounds[owner + 1]]
-            ngrams = np.sort(ngram_hashes(own_words, self._settings.ngram_words))
-            for number, score in scores.items():
-                if overlaps := self._verify(self._items[number], ngrams):
-                    found[owner].append((self._items[number].item_id, score, *overlaps))
+        for owner, ngrams, numbers in self._phrases.candidates(words, n_words):
+            verified = {
+                number: overlaps
+                for number in numbers
+                if (overlaps := self._verify(self._items[number], ngrams))
+            }
+            if verified:
+                scores = self._scores(words[bounds[owner] : bounds[owner + 1]], list(verified))
+                for number, overlaps in verified.items():
+                    found[owner].append((self._items[number].item_id, scores[number], *overlaps))
         return found
 
-    def _retrieve(self, words: np.ndarray, n_words: np.ndarray) -> dict[int, dict[int, float]]:
-        """For each text with hits, the best score of each item in any passage."""
+    def _scores(self, words: np.ndarray, numbers: list[int]) -> dict[int, float]:
+        """The best score that each of these items has in any passage of a text."""
         stride = self._settings.stride
-        n_passages = np.maximum(-(-n_words // stride) - 1, 1)
+        n_passages = max(math.ceil(len(words) / stride) - 1, 1)
         places, terms = self._index.terms.find(words)
-        owners, steps = row_numbers(n_words)[places], ranges(0, n_words)[places] // stride
         # A word is in the passage that starts in its own stride and in the one before.
-        passages = np.clip([steps - 1, steps], 0, n_passages[owners] - 1)
-        passages += offsets_of(n_passages)[owners]
-        hits = self._index.search(passages.ravel(), np.tile(terms, 2), self._settings.min_score)
-        text_of, best = row_numbers(n_passages).tolist(), defaultdict(dict)
-        for passage, entry, score in hits:
-            scores, number = best[text_of[passage]], self._item_of[entry]
-            scores[number] = max(score, scores.get(number, 0.0))
+        passages = np.clip([places // stride - 1, places // stride], 0, n_passages - 1).ravel()
+        terms, best = np.tile(terms, 2), defaultdict(float)
+        for threshold in (self._settings.min_score, 0.0):
+            if unscored := [number for number in numbers if number not in best]:
+                among = np.flatnonzero(np.isin(self._item_of, unscored))
+                for _, entry, score in self._index.search(passages, terms, threshold, among):
+                    number = int(self._item_of[entry])
+                    best[number] = max(score, best[number])
         return best
 
     def _verify(self, item: Item, ngrams: np.ndarray) -> list[float | None] | None:

@@ -91,6 +91,57 @@ def test_an_item_is_found_at_every_offset_and_with_a_changed_word(spark):
     assert rows(drop_contaminated(documents(spark, texts), items)) == []
 
 
+def overlaps_in(text: str, question: str, answer: str) -> tuple | None:
+    words, item, cut = text.split(), f"{question} {answer}".split(), len(question.split())
+    ngrams = {tuple(words[start : start + 4]) for start in range(len(words) - 3)}
+    covered = [False] * len(item)
+    for start in range(len(item) - 3):
+        if tuple(item[start : start + 4]) in ngrams:
+            covered[start : start + 4] = [True] * 4
+    sides = covered[:cut], covered[cut:]
+    if any(len(side) >= 8 and 2 * sum(side) >= len(side) for side in (covered, *sides)):
+        return tuple(sum(side) / len(side) if side else None for side in sides)
+    return None
+
+
+def test_a_side_copied_alone_is_found_however_long_the_other_is(spark):
+    items = [(1, prose(1, 8), prose(2, 50)), (2, prose(3, 50), prose(4, 8))]
+    texts = [f"{prose(5, 90)} {prose(seed, 8)} {prose(6, 90)}" for seed in (1, 4)]
+    found = find_leaks(documents(spark, texts), small_table(spark, items, ITEMS))
+    assert [[tuple(one) for one in row] for row in column_of(found, "leaks")] == [
+        [(1, pytest.approx(1.0), 1.0, 0.0)],
+        [(2, pytest.approx(1.0), 0.0, 1.0)],
+    ]
+
+
+def test_the_leaks_are_those_of_verifying_every_item_against_every_text(spark):
+    lengths = [(8, 50), (50, 8), (12, 150), (150, 12), (5, 5), (7, 30), (40, 0)]
+    items = [(n, prose(n, q), prose(n + 50, a)) for n, (q, a) in enumerate(lengths)]
+    items.append((len(items), items[0][1], items[1][2]))
+    texts = []
+    for _, question, answer in items:
+        for words in (question.split(), answer.split(), f"{question} {answer}".split()):
+            half = len(words) // 2
+            pieces = [" ".join(words[start : start + 4]) for start in range(0, len(words), 4)]
+            texts += [f" {prose(99, 130)} ".join(some) for some in (pieces, pieces[::2])]
+            texts += map(" ".join, (words, words[:half], words[: half - 1], words[half - 1 :]))
+    found = find_leaks(documents(spark, texts), small_table(spark, items, ITEMS))
+    leaks = column_of(found, "leaks")
+    assert [[(one[0], *one[2:]) for one in row] for row in leaks] == [
+        [(n, *overlaps) for n, *sides in items if (overlaps := overlaps_in(text, *sides))]
+        for text in texts
+    ]
+    assert all(0 < one.score <= 1 for row in leaks for one in row)
+
+
+def test_a_scattered_leak_has_the_score_of_its_best_passage(spark):
+    pieces = [prose(1, 4), prose(2, 6), prose(3, 5), prose(4, 5)]
+    items = small_table(spark, [(1, " ".join(pieces), "")], ITEMS)
+    docs = documents(spark, [f" {prose(5, 200)} ".join(pieces)])
+    [[leak]] = column_of(find_leaks(docs, items), "leaks")
+    assert tuple(leak) == (1, pytest.approx(6 / 20), 1.0, None)
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, ["text"]), small_table(spark, [(1, prose(1, 9), "")], ITEMS)
     assert column_of(find_leaks(docs, items.limit(0)), "leaks") == [[]]
