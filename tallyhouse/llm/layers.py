@@ -11,9 +11,8 @@ import zlib
 from array import array
 from bisect import bisect_right
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import suppress
-from dataclasses import dataclass
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from html.entities import html5
 
@@ -25,13 +24,20 @@ type Marks = Sequence[int]
 # Decoded base64 is followed up if it is compressed or has this many readable characters in a row,
 # in UTF-8 or UTF-16.
 _READABLE = re.compile(r"(?:[ -~]|[\xc2-\xef][\x80-\xbf]{1,2}){14}|(?:[ -~]\0){13}[ -~]")
+_MIN_DIGITS = 19
+_DIGITS = re.compile(r"[\w+/-]+", re.ASCII)
 # Either alphabet, on one line or on several long ones.
 _BASE64 = re.compile(
-    r"(?<![\w+/-])[\w+/-]{19,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII
+    rf"(?<![\w+/-])[\w+/-]{{{_MIN_DIGITS},}}(?:(?<=[\w+/-]{{60}})\r?\n[\w+/-]+)*", re.ASCII
 )
-_TO_STANDARD_BASE64 = str.maketrans("-_", "+/", "\r\n=")
+# The same on several lines of any width and indentation.
+_WRAPPED_BASE64 = re.compile(
+    r"(?<![\w+/-])[\w+/-]++(?:[ \t]*+(?:\r\n?|\n)[ \t]*+[\w+/-]++)++", re.ASCII
+)
+_TO_STANDARD_BASE64 = str.maketrans("-_", "+/", "\r\n \t")
 
 _URL_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}")
+_FORM_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\+")
 _CODE_ESCAPE = re.compile(
     r"\\(?:x([0-9A-Fa-f]{2})|u([0-9A-Fa-f]{4})|U([0-9A-Fa-f]{8})|u\{([0-9A-Fa-f]{1,6})\}"
     r"""|(?P<sign>["'/\\nrt]))"""
@@ -49,7 +55,12 @@ _DISGUISED_BYTES = re.compile("\xc2\xad|\xe2[\x80\x81][\x80-\xbf]|\xef[\xbb-\xbd
 # The zero byte between two ASCII characters in UTF-16 of either byte order.
 _WIDENING = re.compile(r"\0(?<=[ -~]\0)(?=[ -~])")
 
-_STEP = 1 << 16
+_ZEROS = re.compile(r"\0*")
+_MIN_VARIETY = 8
+
+# Streams are read so many bytes at a time, which bounds what a false start or a bomb costs.
+_STEP = 256
+_MAX_PART = 1 << 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,13 +68,15 @@ class Layer:
     """A decoded text and the way back to the text it came from.
 
     Binary content is held as one character per byte. `text` is None where the allowance for
-    decoding ran out, so that the content is unknown.
+    decoding ran out, so that the content is unknown. `inflated` collects the starts of the intact
+    compressed members found in it.
     """
 
     text: str | None
     encoding: str = ""
     parent: "Layer | None" = None
     in_parent: Callable[[int, int], Span] | None = None
+    inflated: set[int] = field(default_factory=set)
 
     def locate(self, start: int, end: int) -> tuple[int, int, list[str]]:
         """The span of the original text that encodes this span, and the encodings, outer first."""
@@ -103,20 +116,84 @@ def unwrap(text: str, allowance: int) -> Iterator[Layer]:
 def _decodings(layer: Layer, allowance: int) -> Iterator[Layer]:
     for encoding, pattern, decode in _ESCAPES:
         yield from _unescaped_lines(layer, encoding, pattern, decode)
-    for run in _BASE64.finditer(layer.text):
-        yield from _base64_readings(layer, run)
-    for encoding, magic, inflate in _COMPRESSIONS:
-        if layer.text.startswith(magic):
-            content = bytearray()
-            # A damaged stream still gives what stands before the damage.
-            with suppress(zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-                for part in inflate(layer.text.encode("latin-1", "replace")):
-                    content += part
-                    if len(content) > allowance:
-                        break
-            if content:
-                whole = partial(_fixed_span, (0, len(layer.text)))
-                yield Layer(content.decode("latin-1"), encoding, layer, whole)
+    # A web form writes the byte 0x20 as a plus sign, which would break a stream.
+    if "+" in layer.text and _URL_ESCAPE.search(layer.text):
+        yield from filter(_has_stream, _unescaped_lines(layer, "url", _FORM_ESCAPE, _url_byte))
+    # Neighbouring lines may be one value or several, so they are read both joined and apart.
+    for pattern in (_BASE64, _WRAPPED_BASE64):
+        for run in pattern.finditer(layer.text):
+            yield from _base64_readings(layer, run)
+    yield from _inflated_streams(layer, allowance)
+
+
+def _inflated_streams(layer: Layer, allowance: int) -> Iterator[Layer]:
+    """The content of each compressed stream, wherever in the layer it starts.
+
+    Members that stand end to end, as in a file that has been appended to, are one stream.
+    """
+    text, done = layer.text, 0
+    starts = sorted(_stream_starts(text))
+    data = memoryview(text.encode("latin-1", "replace") if starts else b"")
+    for start, encoding, inflate in starts:
+        if start < done or _inflated_before(layer, start):
+            continue
+        content, done, end = bytearray(), start, start
+        while done < len(data):
+            n_before = len(content)
+            n_read, intact = _read_member(inflate(data[done:]), content, allowance)
+            if intact or len(content) > n_before:
+                end = len(data) if n_read is None else done + n_read
+            if not intact:
+                break
+            layer.inflated.add(done)
+            done = _ZEROS.match(text, end).end()
+        decoded = content.decode("latin-1")
+        # The two bytes of zlib also occur by chance, as in "x^2". What follows then fails within
+        # a few bytes, and its noise must not pass for a secret.
+        doubtful = encoding == "zlib" and 0 < start == done and end - start <= _STEP
+        if content and (not doubtful or len(content) > allowance or _is_varied_text(decoded)):
+            yield Layer(decoded, encoding, layer, partial(_fixed_span, (start, end)))
+            if len(content) > allowance:
+                return
+            allowance -= len(content)
+
+
+def _stream_starts(text: str) -> Iterator[tuple[int, str, Callable]]:
+    for encoding, magics, inflate in _COMPRESSIONS:
+        for magic in magics:
+            start = -1
+            while (start := text.find(magic, start + 1)) >= 0:
+                yield start, encoding, inflate
+
+
+def _inflated_before(layer: Layer, start: int) -> bool:
+    """Whether the member was intact before its line was unescaped, which can only mangle it."""
+    while any(layer.encoding == encoding for encoding, _, _ in _ESCAPES):
+        start, layer = layer.in_parent(start, start)[0], layer.parent
+        if start in layer.inflated:
+            return True
+    return False
+
+
+def _is_varied_text(decoded: str) -> bool:
+    return any(len(set(run)) >= _MIN_VARIETY for run in _READABLE.findall(decoded))
+
+
+def _has_stream(layer: Layer) -> bool:
+    return any(_inflated_streams(layer, _MAX_PART))
+
+
+def _read_member(
+    parts: Iterable[bytes], content: bytearray, allowance: int
+) -> tuple[int | None, bool]:
+    """Add a member to `content`. Gives the bytes read, if known, and whether it was intact."""
+    parts, unknown = iter(parts), (None, False)
+    try:
+        while len(content) <= allowance:
+            content += next(parts)
+    except StopIteration as ending:
+        return ending.value or unknown
+    return unknown
 
 
 def _unescaped_lines(
@@ -142,19 +219,24 @@ def _unescaped_lines(
 def _base64_readings(layer: Layer, run: re.Match) -> Iterator[Layer]:
     """A run decoded from each of its first four digits, since other text may be stuck to it."""
     digits = run[0].translate(_TO_STANDARD_BASE64)
+    if len(digits) < _MIN_DIGITS:
+        return
+    marks = _line_marks(run)
     for skipped in range(4):
         usable = len(digits) - ((len(digits) - skipped) % 4 == 1)
         decoded = binascii.a2b_base64(digits[skipped:usable] + "==").decode("latin-1")
-        if decoded.startswith(_MAGICS) or _READABLE.search(decoded):
-            yield Layer(decoded, "base64", layer, partial(_base64_span, _line_marks(run), skipped))
+        reading = Layer(decoded, "base64", layer, partial(_base64_span, marks, skipped))
+        if _READABLE.search(decoded) or _has_stream(reading):
+            yield reading
 
 
 def _line_marks(run: re.Match) -> tuple[Marks, Marks]:
     """Where each line of a run starts, among its digits and in the text."""
-    inner_marks, outer_marks = [0], [run.start()]
-    for line in run[0].splitlines(keepends=True)[:-1]:
-        inner_marks.append(inner_marks[-1] + len(line.rstrip()))
-        outer_marks.append(outer_marks[-1] + len(line))
+    inner_marks, outer_marks, n_digits = array("q"), array("q"), 0
+    for line in _DIGITS.finditer(run.string, *run.span()):
+        inner_marks.append(n_digits)
+        outer_marks.append(line.start())
+        n_digits += len(line[0])
     return inner_marks, outer_marks
 
 
@@ -169,13 +251,19 @@ def _shifted_span(inner_marks: Marks, outer_marks: Marks, start: int, end: int)
 
 
 def _base64_span(marks: tuple[Marks, Marks], skipped: int, start: int, end: int) -> Span:
-    return _shifted_span(*marks, skipped + start * 4 // 3, skipped + (end * 4 + 2) // 3)
+    # Mapping the last digit keeps a line break after it out of the span.
+    first, last = _shifted_span(*marks, skipped + start * 4 // 3, skipped + (end * 4 - 1) // 3)
+    return first, last + 1
 
 
 def _fixed_span(span: Span, _start: int, _end: int) -> Span:
     return span
 
 
+def _url_byte(escape: re.Match) -> str:
+    return " " if escape[0] == "+" else chr(int(escape[0][1:], 16))
+
+
 def _escaped_character(escape: re.Match) -> str:
     if escape.lastgroup == "sign":
         return _CONTROLS.get(escape["sign"], escape["sign"])
@@ -189,29 +277,50 @@ def _undisguised(character: re.Match) -> str:
     return chr(ord(character[0]) - _FULL_WIDTH_SHIFT) if character[0] > "\uff00" else ""
 
 
-def _inflate_members(open_member: Callable, data: bytes) -> Iterator[bytes]:
-    """The content of streams that stand end to end, as in a file that has been appended to."""
-    while data:
-        member = open_member()
-        while not member.eof and (part := member.decompress(data, _STEP)):
-            yield part
-            # Only zlib hands back the input that it has not come to; the others keep it.
-            data = getattr(member, "unconsumed_tail", b"")
-        data = member.unused_data.lstrip(b"\0")
+def _inflate_member(
+    open_member: Callable, drain: Callable, data: memoryview
+) -> Generator[bytes, None, tuple[int, bool]]:
+    """The content of the first member. Returns the bytes read, and whether it came to its end."""
+    member, n_read, n_given, n_made, step = open_member(), 0, 0, 0, _STEP
+    n_sound = len(data)
+    while n_read < len(data) and not member.eof:
+        piece = data[n_read : n_read + (_STEP if n_read < n_sound else step)]
+        try:
+            for part in drain(member, piece):
+                yield part[max(n_given - n_made, 0) :]
+                n_made += len(part)
+        except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
+            if step == 1:
+                return n_read, False
+            # A failed step gives nothing, so what stands before the damage is read byte by byte.
+            n_sound, n_given, step = n_read, n_made, 1
+            member, n_read, n_made = open_member(), 0, 0
+        else:
+            n_read += len(piece)
+    return n_read - len(member.unused_data), member.eof
+
+
+def _at_once(member, piece: memoryview) -> Iterator[bytes]:
+    yield member.decompress(piece)
+
 
+def _in_parts(member, piece: memoryview) -> Iterator[bytes]:
+    """For formats in which a single step can stand for very much content."""
+    while not member.eof and (part := member.decompress(piece, _MAX_PART)):
+        yield part
+        piece = b""
 
-def _inflate_deflate(data: bytes) -> Iterator[bytes]:
-    # The added 32 makes it accept both gzip and zlib headers.
-    return _inflate_members(partial(zlib.decompressobj, zlib.MAX_WBITS + 32), data)
 
+def _open_zstd():
+    return zstandard.ZstdDecompressor().decompressobj()
 
-def _inflate_zstd(data: bytes) -> Iterator[bytes]:
-    frames = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True)
-    return iter(partial(frames.read1, _STEP), b"")
 
+# The added 32 makes it accept both gzip and zlib headers.
+_open_deflate = partial(zlib.decompressobj, zlib.MAX_WBITS + 32)
+_inflate_deflate = partial(_inflate_member, _open_deflate, _at_once)
 
 _ESCAPES = (
-    ("url", _URL_ESCAPE, lambda escape: chr(int(escape[0][1:], 16))),
+    ("url", _URL_ESCAPE, _url_byte),
     ("unicode", _CODE_ESCAPE, _escaped_character),
     ("unicode", _ENTITY, _escaped_character),
     ("unicode", _DISGUISED, _undisguised),
@@ -222,8 +331,7 @@ _ESCAPES = (
 _COMPRESSIONS = (
     ("gzip", ("\x1f\x8b\x08",), _inflate_deflate),
     ("zlib", ("x\x01", "x^", "x\x9c", "x\xda"), _inflate_deflate),
-    ("bzip2", ("BZh",), partial(_inflate_members, bz2.BZ2Decompressor)),
-    ("xz", ("\xfd7zXZ\x00",), partial(_inflate_members, lzma.LZMADecompressor)),
-    ("zstd", ("(\xb5/\xfd",), _inflate_zstd),
+    ("bzip2", ("BZh",), partial(_inflate_member, bz2.BZ2Decompressor, _in_parts)),
+    ("xz", ("\xfd7zXZ\x00",), partial(_inflate_member, lzma.LZMADecompressor, _in_parts)),
+    ("zstd", ("(\xb5/\xfd",), partial(_inflate_member, _open_zstd, _at_once)),
 )
-_MAGICS = tuple(magic for _, magics, _ in _COMPRESSIONS for magic in magics)

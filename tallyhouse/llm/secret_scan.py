@@ -52,8 +52,9 @@ def find_secrets(
     """Add the array `output` of each text's secrets: `kind`, `start`, `end` and `encodings`.
 
     Every layer that can be decoded from a text is scanned again, until no new layer appears:
-    URL, string and HTML escapes, invisible and full-width characters, UTF-16, base64, and all
-    members of gzip, zlib, bzip2, xz and zstd streams.
+    URL, string and HTML escapes, invisible and full-width characters, UTF-16, base64 on lines of
+    any width and indentation, and all members of gzip, zlib, bzip2, xz and zstd streams, wherever
+    they start.
 
     A secret inside a layer gets the span of the characters that encode it (of the whole stream,
     if compressed) and the list of encodings around it; a plain one has an empty list. Of an
@@ -96,6 +97,15 @@ def secrets_in(text: str, max_decoded_chars: int = MAX_DECODED_CHARS) -> list[Se
         for kind, *span in [(UNSCANNED, 0, 0)] if layer.text is None else _matches(layer.text):
             secret = Secret(kind, *layer.locate(*span))
             found.setdefault((secret.start, KINDS.index(kind), secret.end), secret)
+    # One line of a value or stream, read apart, may show a piece of what is also found whole.
+    reach = {}
+    for place in sorted(found, key=lambda place: (place[0], -place[2])):
+        secret = found[place]
+        reading = (secret.kind, *secret.encodings[-1:])
+        if secret.end <= reach.get(reading, -1):
+            del found[place]
+        else:
+            reach[reading] = secret.end
     return [found[place] for place in sorted(found)]
 
 

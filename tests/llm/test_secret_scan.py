@@ -6,6 +6,7 @@ import json
 import lzma
 import re
 import zlib
+from urllib.parse import quote_from_bytes, quote_plus
 
 import pytest
 import zstandard
@@ -93,6 +94,64 @@ def test_every_member_of_a_concatenated_stream_is_scanned(codec):
         assert [one.kind for one in secrets_in(in_base64(stream + ending))] == ["access"]
 
 
+@pytest.mark.parametrize("codec", [gzip, zlib, bz2, lzma, zstandard])
+@pytest.mark.parametrize(
+    ("before", "encode"),
+    [("host.com/blobs/", in_base64), ("?d=", quote_from_bytes), ("?d=", quote_plus)],
+)
+def test_a_stream_is_inflated_wherever_it_starts(codec, before, encode):
+    stream = codec.compress(f"{prose(1, 200)} {KEY} {prose(2, 200)}".encode())
+    assert KEY.encode() not in stream
+    blob = encode(stream).rstrip("=")
+    text = f"é😀 {before}{blob}&next {before}{blob}&end"
+    found = [(one.kind, one.start, one.end) for one in secrets_in(text) if len(one.encodings) == 2]
+    assert found == [("access", *copy.span()) for copy in re.finditer(re.escape(blob), text)]
+
+
+@pytest.mark.parametrize("width", [1, 4, 16, 30, 40, 59, 64, 76])
+@pytest.mark.parametrize("line_break", ["\n", "\n    ", " \r\n\t"])
+def test_narrow_or_indented_base64_is_joined(width, line_break):
+    def wrapped(digits: str) -> str:
+        return line_break.join(digits[at : at + width] for at in range(0, len(digits), width))
+
+    digits = in_base64(f"{' ' * 42}{KEY}X{' ' * 60}")
+    text = f"data: |{line_break}{wrapped(digits)}"
+    [found] = secrets_in(text)
+    span = text[found.start : found.end]
+    assert span.replace(line_break, "") == digits[56:84] and span == span.strip()
+    packed = wrapped(WRAPPERS["gzip"](f"{prose(1, 100)} {KEY}"))
+    assert [one.encodings for one in secrets_in(packed)] == [["base64", "gzip"]]
+
+
+def test_separate_values_on_neighbouring_lines_are_each_scanned():
+    first, second = in_base64("token=not-a-real-1"), in_base64("token: not-a-real-2")
+    found = secrets_in(f"{first}\n{second}")
+    assert [one.start for one in found] == [8, len(first) + 10]
+
+
+def test_a_damaged_stream_inside_a_line_is_scanned_as_far_as_it_goes():
+    # The stream is made up, and its checksum is cut off on purpose.
+    text = f"?d={quote_from_bytes(gzip.compress(LOGIN.encode(), mtime=0)[:-8])}&next=some-page"
+    assert ("assign", ["url", "gzip"]) in [(one.kind, one.encodings) for one in secrets_in(text)]
+
+
+def test_a_bomb_inside_a_line_is_reported():
+    text = f"?d={quote_from_bytes(gzip.compress(bytes(5_000_000), mtime=0))}"
+    found = secrets_in(text, max_decoded_chars=100_000)
+    assert ("unscanned", 3, len(text), ["url", "gzip"]) in found
+
+
+def test_a_chance_magic_in_binary_data_gives_no_secret():
+    # Made up for the test: a few bytes that inflate to a run of digits and then fail.
+    noise = b"\xfe" * 30 + zlib.compress(b"0" * 100)[:-4] + b"\xfe" * 30
+    assert not secrets_in(in_base64(noise))
+
+
+def test_magics_in_ordinary_text_add_no_layer():
+    text = "so " + "x^2 + x^k = BZh, x^{n-1} " * 5000 + "x^c"
+    assert len(list(layers.unwrap(text, 10**6))) == 1
+
+
 @pytest.mark.parametrize("quote", [json.dumps, html.escape])
 def test_quoting_a_document_inside_another_hides_nothing(quote):
     text = '{"password": "not-a-real-one"}'
