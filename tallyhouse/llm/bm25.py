@@ -10,6 +10,7 @@ blocks whose sum reaches the threshold (Dimopoulos, Nepomnyachiy and Suel, 2013)
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -24,6 +25,15 @@ _BOUNDS_AT_ONCE = 1 << 17
 _COMMON_TERMS = 256
 
 
+class Collection(NamedTuple):
+    """The statistics of all entries: how many of them hold each of the sorted `words`."""
+
+    n_entries: int
+    mean_length: float
+    words: np.ndarray
+    n_holders: np.ndarray
+
+
 class _BlockMaxima:
     """Each term's greatest weight in each block, from postings in order of term and block.
 
@@ -55,9 +65,12 @@ class _BlockMaxima:
 
 
 class Bm25Index:
-    """Posting lists over entries, each of which is an array of word hashes."""
+    """Posting lists over entries, each of which is an array of word hashes.
+
+    Entries that are only a share of a `collection` are weighted by its statistics.
+    """
 
-    def __init__(self, entries: Sequence[np.ndarray]):
+    def __init__(self, entries: Sequence[np.ndarray], collection: Collection | None = None):
         lengths = np.array([len(entry) for entry in entries])
         words, terms = np.unique(np.concatenate(entries), return_inverse=True)
         self.terms, self._n_terms = HashIndex(words), len(words)
@@ -66,8 +79,10 @@ class Bm25Index:
         postings, counts = np.unique(occurrences, return_counts=True)
         terms, owners = np.divmod(postings, len(entries))
         n_holders = np.bincount(terms)
-        rarity = np.log1p((len(entries) - n_holders + 0.5) / (n_holders + 0.5))
-        damping = K1 * (1 - B + B * lengths / lengths.mean())
+        collection = collection or Collection(len(entries), lengths.mean(), words, n_holders)
+        overall = collection.n_holders[np.searchsorted(collection.words, words)]
+        rarity = np.log1p((collection.n_entries - overall + 0.5) / (overall + 0.5))
+        damping = K1 * (1 - B + B * lengths / collection.mean_length)
         weights = rarity[terms] * counts * (K1 + 1) / (counts + damping[owners])
         weights /= np.bincount(owners, weights)[owners]
 

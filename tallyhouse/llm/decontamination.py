@@ -11,13 +11,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import named
 from tallyhouse.llm.arrays import HashIndex, offsets_of, ranges, row_numbers, run_starts
-from tallyhouse.llm.bm25 import Bm25Index
-from tallyhouse.llm.tasks import per_text, whole_text
+from tallyhouse.llm.bm25 import Bm25Index, Collection
+from tallyhouse.llm.tasks import per_text, prepare_workers, whole_text
 from tallyhouse.llm.words import ngram_hashes, word_hashes
 from tallyhouse.sources.workspace import stage
 
@@ -48,7 +49,7 @@ class LeakSettings:
     and then below, so `min_score` bears on the speed only.
 
     An index holds about `index_bytes` of items. A larger benchmark is dealt into several indexes,
-    each with its own word statistics and its own pass over the corpus.
+    each with its own pass over the corpus. All use the word statistics of the whole benchmark.
     """
 
     stride: int = 64
@@ -182,7 +183,9 @@ class _PhraseIndex:
 class LeakSearcher:
     """Indexes of some items, and the steps of retrieval, verification and scoring."""
 
-    def __init__(self, items: Sequence[Item], settings: LeakSettings):
+    def __init__(
+        self, items: Sequence[Item], settings: LeakSettings, collection: Collection | None = None
+    ):
         self._items, self._settings = items, settings
         self._phrases = _PhraseIndex(items, settings)
         parts = [
@@ -190,7 +193,7 @@ class LeakSearcher:
         ]
         # Parts of like length have like weights, which makes the maxima of a block tight.
         item_of, entries = zip(*sorted(parts, key=lambda part: len(part[1])))
-        self._item_of, self._index = np.array(item_of), Bm25Index(entries)
+        self._item_of, self._index = np.array(item_of), Bm25Index(entries, collection)
 
     def leaks(self, texts: Sequence[str]) -> list[list[tuple]]:
         """The leaks of each text."""
@@ -243,19 +246,52 @@ def _searchers(items: DataFrame, settings: LeakSettings) -> Iterator[LeakSearche
     ).toDF("item_id", "question", "answer")
     size = rows.agg(F.sum(F.octet_length(F.concat("question", "answer")))).first()[0] or 0
     n_indexes = math.ceil(size / settings.index_bytes)
+    if not n_indexes:
+        return
+    share = F.pmod(F.xxhash64(*rows.columns), F.lit(n_indexes))
+    rows = stage(rows.distinct().withColumn("share", share))
+    entries = stage(_entry_words(rows, settings))
+    n_entries, n_words = entries.agg(F.count("*"), F.sum(F.size("words"))).first()
+    holders = stage(
+        entries.select("share", F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("n_holders"), F.collect_set("share").alias("shares"))
+    )
     for number in range(n_indexes):
-        share = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(n_indexes)) == number)
-        texts = share.where(F.concat("question", "answer") != "").distinct().collect()
-        texts.sort(key=lambda row: (row.question, row.answer))
-        words, counts = word_hashes([side for row in texts for side in (row.question, row.answer)])
-        bounds = offsets_of(counts)[::2]
-        usable = [
-            Item(row.item_id, words[start:end], n_question_words)
-            for row, start, end, n_question_words in zip(texts, bounds, bounds[1:], counts[::2])
-            if end - start >= max(settings.min_words, settings.ngram_words)
-        ]
-        if usable:
-            yield LeakSearcher(usable, settings)
+        texts = rows.where(F.col("share") == number).toArrow().to_pylist()
+        texts.sort(key=lambda row: (row["question"], row["answer"]))
+        if usable := [item for _, item in _usable_items(texts, settings)]:
+            own = holders.where(F.array_contains("shares", number)).drop("shares").toArrow()
+            words, n_holders = own["word"].to_numpy().view(np.uint64), own["n_holders"].to_numpy()
+            order = np.argsort(words)
+            collection = Collection(n_entries, n_words / n_entries, words[order], n_holders[order])
+            yield LeakSearcher(usable, settings, collection)
+
+
+def _usable_items(rows: list[dict], settings: LeakSettings) -> Iterator[tuple[int, Item]]:
+    """The share and the item of each row that can leak."""
+    words, counts = word_hashes([row[side] for row in rows for side in ("question", "answer")])
+    bounds = offsets_of(counts)[::2]
+    for row, start, end, n_question_words in zip(rows, bounds, bounds[1:], counts[::2]):
+        if end - start >= max(settings.min_words, settings.ngram_words):
+            yield row["share"], Item(row["item_id"], words[start:end], n_question_words)
+
+
+def _entry_words(rows: DataFrame, settings: LeakSettings) -> DataFrame:
+    """The `share` and the `words` of every entry of every index."""
+    prepare_workers(rows.sparkSession)
+    schema = pa.schema({"share": pa.int64(), "words": pa.list_(pa.int64())})
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                {"share": share, "words": entry.view(np.int64)}
+                for share, item in _usable_items(batch.to_pylist(), settings)
+                for entry in item.entries(settings)
+            ]
+            yield pa.RecordBatch.from_pylist(found, schema)
+
+    return rows.mapInArrow(entries, "share bigint, words array<bigint>")
 
 
 def _leaks_column(docs: DataFrame, text: str, searcher: LeakSearcher) -> Column:

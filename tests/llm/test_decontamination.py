@@ -142,6 +142,20 @@ def test_a_scattered_leak_has_the_score_of_its_best_passage(spark):
     assert tuple(leak) == (1, pytest.approx(6 / 20), 1.0, None)
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark):
+    questions = [f"{prose(n % 3, 5)} {prose(n + 10, 10 + n)}" for n in range(20)]
+    items = small_table(spark, [(n, one, prose(5, 9)) for n, one in enumerate(questions)], ITEMS)
+    docs = documents(spark, [" ".join(one.split()[:-4]) for one in questions])
+
+    def scores(index_bytes: int) -> list[float]:
+        found = find_leaks(docs, items, LeakSettings(index_bytes=index_bytes))
+        return [one.score for row in column_of(found, "leaks") for one in row]
+
+    in_one = scores(1 << 20)
+    assert len(in_one) == 20 and max(in_one) < 1
+    assert scores(2500) == pytest.approx(in_one, abs=1e-12)
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, ["text"]), small_table(spark, [(1, prose(1, 9), "")], ITEMS)
     assert column_of(find_leaks(docs, items.limit(0)), "leaks") == [[]]
