@@ -4,6 +4,7 @@ Every item that shares enough phrases with a document is verified on word order,
 its question and its answer. A BM25 search with every passage as a query then scores the leaks.
 """
 
+import functools
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -22,10 +23,11 @@ from tallyhouse.llm.tasks import per_text, prepare_workers, whole_text
 from tallyhouse.llm.words import ngram_hashes, word_hashes
 from tallyhouse.sources.workspace import stage
 
+_ANSWER_HEADINGS = ("answer", "solution", "a")
 # What ends the question of an item that is a single text, in order of preference: an answer's
 # heading, the last question mark, or the last break between sentences.
 _QUESTION_ENDS = (
-    r"(?is)^(.*\S)\s+(?:answer|solution|a)\s*:\s*(\S.*)$",
+    rf"(?is)^(.*\S)\s+(?:{'|'.join(_ANSWER_HEADINGS)})\s*:\s*(\S.*)$",
     r"(?s)^(.*\?)\s+(\S.*)$",
     r"(?s)^(.*[.!])\s+(\S.*)$",
 )
@@ -39,8 +41,9 @@ class LeakSettings:
 
     A word of an item overlaps if it lies in `ngram_words` consecutive words that the document
     has too. An item leaks if `min_overlap` of the words overlap in its question, in its
-    answer, or in the two together. Fewer than `min_words` words prove nothing, so a side that
-    short does not count alone, and an item that short is ignored.
+    answer, or in the two together. Fewer than `min_words` words prove little, so a side that
+    short does not count alone. An item that short leaks only where its question and answer stand
+    together word for word, with at most an answer's heading between them.
 
     Passages have twice `stride` words and start every `stride` words. Each item, and each side
     that counts alone, is indexed in parts of at most `stride` words, so a part that a document
@@ -67,6 +70,10 @@ class Item(NamedTuple):
     words: np.ndarray
     n_question_words: int
 
+    def is_short(self, settings: LeakSettings) -> bool:
+        """Whether only a whole copy counts as a leak."""
+        return len(self.words) < max(settings.min_words, settings.ngram_words)
+
     def telling(self, settings: LeakSettings) -> list[np.ndarray]:
         """The words of the whole item, and of each side that can prove a leak alone."""
         sides = np.split(self.words, [self.n_question_words])
@@ -83,10 +90,19 @@ class Item(NamedTuple):
 
     def phrases(self, settings: LeakSettings) -> dict[int, np.ndarray]:
         """The hashes of the n-grams that verification looks for, by their width."""
-        return {settings.ngram_words: ngram_hashes(self.words, settings.ngram_words)}
+        if not self.is_short(settings):
+            return {settings.ngram_words: ngram_hashes(self.words, settings.ngram_words)}
+        width = len(self.words)
+        copies = {width: ngram_hashes(self.words, width)}
+        if 0 < self.n_question_words < width:
+            headed = [np.insert(self.words, self.n_question_words, one) for one in _headings()]
+            copies[width + 1] = np.concatenate([ngram_hashes(one, width + 1) for one in headed])
+        return copies
 
     def fewest_phrases(self, settings: LeakSettings) -> int:
         """A text that has fewer of the phrases cannot overlap enough, however they lie."""
+        if self.is_short(settings):
+            return 1
         shortest = min(map(len, self.telling(settings)))
         return int(shortest * settings.min_overlap / settings.ngram_words)
 
@@ -230,15 +246,23 @@ class LeakSearcher:
     def _verify(self, item: Item, ngrams: np.ndarray) -> list[float | None] | None:
         """The overlaps of question and answer with a text's sorted n-grams, if they suffice."""
         width, enough = self._settings.ngram_words, self._settings.min_overlap
-        wanted = ngram_hashes(item.words, width)
+        wanted = np.concatenate(list(item.phrases(self._settings).values()))
         present = np.searchsorted(ngrams, wanted, "right") > np.searchsorted(ngrams, wanted)
-        covered = np.convolve(present, np.ones(width)) > 0
+        if item.is_short(self._settings):
+            covered = np.full(len(item.words), present.any())
+        else:
+            covered = np.convolve(present, np.ones(width)) > 0
         sides = np.split(covered, [item.n_question_words])
         overlaps = [side.mean() if len(side) else None for side in sides]
-        telling = (side for side in (covered, *sides) if len(side) >= self._settings.min_words)
+        telling = [covered, *(side for side in sides if len(side) >= self._settings.min_words)]
         return overlaps if any(side.mean() >= enough for side in telling) else None
 
 
+@functools.cache
+def _headings() -> np.ndarray:
+    return word_hashes(_ANSWER_HEADINGS)[0]
+
+
 def _searchers(items: DataFrame, settings: LeakSettings) -> Iterator[LeakSearcher]:
     """One searcher for each share of the items that fits an index."""
     rows = items.select(
@@ -260,7 +284,7 @@ def _searchers(items: DataFrame, settings: LeakSettings) -> Iterator[LeakSearche
     for number in range(n_indexes):
         texts = rows.where(F.col("share") == number).toArrow().to_pylist()
         texts.sort(key=lambda row: (row["question"], row["answer"]))
-        if usable := [item for _, item in _usable_items(texts, settings)]:
+        if usable := [item for _, item in _usable_items(texts)]:
             own = holders.where(F.array_contains("shares", number)).drop("shares").toArrow()
             words, n_holders = own["word"].to_numpy().view(np.uint64), own["n_holders"].to_numpy()
             order = np.argsort(words)
@@ -268,12 +292,12 @@ def _searchers(items: DataFrame, settings: LeakSettings) -> Iterator[LeakSearche
             yield LeakSearcher(usable, settings, collection)
 
 
-def _usable_items(rows: list[dict], settings: LeakSettings) -> Iterator[tuple[int, Item]]:
-    """The share and the item of each row that can leak."""
+def _usable_items(rows: list[dict]) -> Iterator[tuple[int, Item]]:
+    """The share and the item of each row that has words."""
     words, counts = word_hashes([row[side] for row in rows for side in ("question", "answer")])
     bounds = offsets_of(counts)[::2]
     for row, start, end, n_question_words in zip(rows, bounds, bounds[1:], counts[::2]):
-        if end - start >= max(settings.min_words, settings.ngram_words):
+        if end > start:
             yield row["share"], Item(row["item_id"], words[start:end], n_question_words)
 
 
@@ -286,7 +310,7 @@ def _entry_words(rows: DataFrame, settings: LeakSettings) -> DataFrame:
         for batch in batches:
             found = [
                 {"share": share, "words": entry.view(np.int64)}
-                for share, item in _usable_items(batch.to_pylist(), settings)
+                for share, item in _usable_items(batch.to_pylist())
                 for entry in item.entries(settings)
             ]
             yield pa.RecordBatch.from_pylist(found, schema)

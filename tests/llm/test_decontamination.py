@@ -69,6 +69,7 @@ def test_leaks_are_found_anywhere_and_verified_on_word_order(spark, index_bytes)
         f"{question[:60]} {prose(8, 50)} too short to tell",
         None,
         "",
+        f"{question[:60]} too short {prose(8, 50)} to tell",
     ]
     docs = with_clashing_columns(documents(spark, texts), "leaks", "item_id")
     items, settings = small_table(spark, items, ITEMS), LeakSettings(index_bytes=index_bytes)
@@ -77,10 +78,12 @@ def test_leaks_are_found_anywhere_and_verified_on_word_order(spark, index_bytes)
         [(1, 1.0, 1.0)],
         [(1, 1.0, 0.0)],
         [(2, 1.0, None)],
-        *[[]] * 4,
+        [],
+        [(4, 1.0, 1.0)],
+        *[[]] * 3,
     ]
     kept = drop_contaminated(docs.union(docs), items, settings)
-    assert kept.columns == docs.columns and column_of(kept, "doc_id") == [3, 3, 4, 4, 5, 5, 6, 6]
+    assert kept.columns == docs.columns and column_of(kept, "doc_id") == [3, 3, 5, 5, 6, 6, 7, 7]
 
 
 def test_an_item_is_found_at_every_offset_and_with_a_changed_word(spark):
@@ -156,6 +159,26 @@ def test_scores_do_not_depend_on_the_number_of_indexes(spark):
     assert scores(2500) == pytest.approx(in_one, abs=1e-12)
 
 
+def test_a_short_item_leaks_only_as_a_whole_copy(spark):
+    # These questions and answers are made up for the test.
+    benchmark = [(1, "Who wrote Hamlet? Answer: William Shakespeare"), (2, "7*6? 42"), (3, "?!")]
+    items = split_items(small_table(spark, benchmark, "item_id bigint, text string"))
+    texts = [
+        f"{prose(1, 125)} Who wrote Hamlet? Answer: William Shakespeare {prose(2, 90)}",
+        "who wrote HAMLET\nWilliam Shakespeare.",
+        "so 7*6? 42",
+        "William Shakespeare, who wrote Hamlet",
+        "Who wrote Hamlet? Not William Shakespeare",
+        "Who wrote Hamlet?",
+        "William Shakespeare",
+    ]
+    leaks = column_of(find_leaks(documents(spark, texts).coalesce(1), items), "leaks")
+    assert [[tuple(one) for one in row] for row in leaks] == [
+        *[[(item_id, pytest.approx(1.0), 1.0, 1.0)] for item_id in (1, 1, 2)],
+        *[[]] * 4,
+    ]
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, ["text"]), small_table(spark, [(1, prose(1, 9), "")], ITEMS)
     assert column_of(find_leaks(docs, items.limit(0)), "leaks") == [[]]
