@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import (
     decontamination,
+    importance,
+    infilling,
     languages,
     licenses,
     near_duplicates,
@@ -14,6 +16,7 @@ from tallyhouse.llm import (
     sharding,
     tokenization,
     toxicity,
+    url_filter,
 )
 from tallyhouse.llm.tasks import spread
 from tallyhouse.sources.tables import table_location
@@ -21,10 +24,18 @@ from tallyhouse.sources.workspace import scratch_folder
 
 SHARD_BYTES = 16 << 20
 TOXIC_FROM = 0.3
+# The standing decisions on parts of the web, as host and path.
+URL_RULES = {
+    "org/": url_filter.ALLOW,
+    "example.org/es/": url_filter.BLOCK,
+    "example.org/en/1": url_filter.BLOCK,
+    "com/fr/": url_filter.ALLOW,
+    "com/de/": url_filter.BLOCK,
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read `documents`, `embeddings`, `labels` or `benchmark`, with all columns that it has."""
+    """Read `documents`, `embeddings`, `pages`, `labels` or `benchmark`, with all its columns."""
     return spark.read.parquet(table_location(spark, data_dir, name))
 
 
@@ -162,5 +173,35 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how it was cut for infilling, and digests of the result and of its reversal."""
+    text, form = F.col("infill.text"), F.col("infill.form")
+    parts = infilling.parts_of(text, form)
+    return infilling.fill_in_middle(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("infill.n_units").alias("n"),
+        form,
+        F.length(parts.prefix).cast("bigint").alias("prefix_chars"),
+        F.length(parts.middle).cast("bigint").alias("middle_chars"),
+        F.sha2(text, 256).alias("output_sha256"),
+        F.sha2(infilling.restore(text, form), 256).alias("restored_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: whether to keep it, by `URL_RULES` or else by trees trained on weak labels."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    model = url_filter.fit_url_model(url_filter.weak_labels(pages, URL_RULES))
+    judged = url_filter.judge_urls(pages, model, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much it resembles the benchmark, and its rank if it is in the drawn tenth."""
+    target = read_corpus_table(spark, data_dir, "benchmark")
+    ranked = importance.rank_by_importance(_documents(spark, data_dir), target)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir))

@@ -16,3 +16,29 @@ SELECT query_id,
 FROM scores
 QUALIFY rank <= 5
 """
+
+INFILL_EXAMPLES = r"""
+WITH counted AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units,
+           len(units) AS n,
+           [('0x' || sha256('42:' || doc_id)[i : i + 7])::BIGINT FOR i IN [1, 9, 17, 25]] AS h
+    FROM documents
+), cut AS (
+    SELECT doc_id, body, n, list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS cuts,
+           coalesce(array_to_string(units[1 : cuts[1]], ''), '') AS head,
+           coalesce(array_to_string(units[cuts[1] + 1 : cuts[2]], ''), '') AS middle,
+           coalesce(array_to_string(units[cuts[2] + 1 : n], ''), '') AS tail,
+           CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+                WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM counted
+)
+SELECT doc_id, n, form,
+       CASE WHEN form <> 'plain' THEN length(head) END AS prefix_chars,
+       CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE body END) AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM cut
+"""
