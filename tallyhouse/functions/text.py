@@ -51,11 +51,19 @@ def after_csv_header(text: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """The fields of one comma-separated record, however many, with their quoting undone."""
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
-    unquoted = F.transform(raw_fields, _unquote)
+    unquoted = F.transform(_split_around_quotes(line), _unquote)
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
+def written_csv_fields(line: Column) -> Column:
+    """The fields of one comma-separated record as they are written, with their quotes."""
+    return F.when(line.contains('"'), _split_around_quotes(line)).otherwise(F.split(line, ","))
+
+
+def _split_around_quotes(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+
+
 def _unquote(field: Column) -> Column:
     content = F.replace(F.regexp_replace(field, _ENCLOSING_QUOTES, "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), content).otherwise(field)

@@ -11,8 +11,8 @@ from tallyhouse.marketplace.payments import amount_of, with_outcome
 from tallyhouse.marketplace.tables import TABLE_NAMES, Marketplace, layout_name
 from tallyhouse.marketplace.updates import RECENCY, as_oldest, merge_updates
 from tallyhouse.session import run_together
-from tallyhouse.sources.catalog import bucket_count, create_database, save_tables, write_clustered
-from tallyhouse.sources.csv_files import read_csv_tables
+from tallyhouse.sources.catalog import bucket_count, create_database, write_clustered
+from tallyhouse.sources.csv_import import load_tables, store_loads
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.versions import publish, publish_all
@@ -34,17 +34,21 @@ def import_marketplace(
     target_dir: str,
     database: str = DATABASE,
     file_names: Mapping[str, str] | None = None,
+    set_aside: bool = False,
 ) -> DataFrame:
     """Import `<csv_dir>/<table>.csv` as `<database>.<table>` and report what was stored.
 
     `file_names` maps tables to exports that are named otherwise. `payment_value` is stored as a
-    number. `Marketplace.from_folder` can read `target_dir` without the catalog.
+    number. `Marketplace.from_folder` can read `target_dir` without the catalog. Damaged records
+    and files are listed in `import_rejects` and `import_files`. They stop the import before any
+    table is replaced, unless it is told to `set_aside` and go on.
     """
     schemas = {name: SCHEMAS[name] for name in TABLE_NAMES}
-    tables = read_csv_tables(spark, csv_dir, schemas, file_names)
-    payments = tables["shop_payments"]
-    tables["shop_payments"] = payments.withColumn("payment_value", amount_of(payments))
-    return load_report(save_tables(spark, tables, database, target_dir))
+    loads = load_tables(spark, csv_dir, schemas, file_names)
+    payments = loads["shop_payments"]
+    converted = payments.loaded.withColumn("payment_value", amount_of(payments.loaded))
+    loads["shop_payments"] = payments._replace(loaded=converted)
+    return load_report(store_loads(spark, loads, database, target_dir, strict=not set_aside))
 
 
 def store_join_layouts(

@@ -2,29 +2,28 @@
 
 Spark's defaults trim spaces, escape with backslashes, split quoted line breaks, bind a declared
 schema by position and cut or pad records that do not fit. Here fields follow RFC 4180, records
-end with LF or CRLF in any mixture, each file's columns are bound by the names in its own header,
-and a record with another number of fields than its header is an error.
+end with LF or CRLF in any mixture, and each file's columns are bound by the names in its own
+header. A file is read whole or refused; `csv_import` sets damaged records aside instead.
 
-With `multiline`, a quoted field may span lines, so one task reads one whole file. Without it, a
-large file is read by many tasks. By default it is on for just the files that have such a field.
+A first scan finds the files in which every line is one plain record, and Spark's own reader takes
+those. The others, such as files with line breaks inside quotes, go through `csv_records`. Either
+way many tasks share a large file. `multiline` sends all files the second way without that scan.
 """
 
-import csv
-from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+import re
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import reduce
-from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.functions.text import matches_fully
+from tallyhouse.functions.text import csv_fields, matches_fully
 from tallyhouse.functions.values import named
 from tallyhouse.operators.cleaning import sentinels_to_null
 from tallyhouse.operators.columns import cast_columns, require_columns, respell_columns
-from tallyhouse.session import run_together
+from tallyhouse.sources.csv_records import REASONS, WELL_FORMED, field_value, scan_records
 
 # Besides the empty field, these texts commonly stand for a missing value.
 MISSING_MARKERS = ("NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null", "None")
@@ -38,28 +37,24 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A line on which every quoted field is closed.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+)?+'
-_WHOLE_RECORD = rf"{_FIELD}(?:,{_FIELD})*+\r?"
 _INTEGER = r" *+[+-]?[0-9]++ *+"
 _NUMBER = r" *+[+-]?(?:(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf(inity)?)) *+"
 
 
-class _Layout(NamedTuple):
-    """What files must have in common to be read together. No `line_ending` means either."""
-
-    header: str
-    line_ending: str | None
-    multiline: bool
+class MalformedCsvError(ValueError):
+    """A CSV file cannot be read without losing or inventing records."""
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of UTF-8 CSV files, one per partition, each with a header."""
+    if len(df.columns) == 1:
+        # A lone null would be a blank line, which is no record. An empty text is written in quotes.
+        df = df.select(F.coalesce(df[0].cast("string"), F.lit(""))).toDF(*df.columns)
     df.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
 def read_declared_csv(
-    spark: SparkSession, path: str, schema: Mapping[str, str], multiline: bool | None = None
+    spark: SparkSession, path: str, schema: Mapping[str, str], multiline: bool = False
 ) -> DataFrame:
     """Read the columns of `schema` from a CSV file or folder; empty fields become null.
 
@@ -69,26 +64,11 @@ def read_declared_csv(
     return cast_columns(texts.select(*map(named, schema)), schema)
 
 
-def read_csv_tables(
-    spark: SparkSession,
-    csv_dir: str,
-    schemas: Mapping[str, Mapping[str, str]],
-    file_names: Mapping[str, str] | None = None,
-) -> dict[str, DataFrame]:
-    """Read each table from `<csv_dir>/<name>.csv`, unless `file_names` has another name for it."""
-    files = {name: f"{name}.csv" for name in schemas} | dict(file_names or {})
-
-    def read(name: str) -> DataFrame:
-        return read_declared_csv(spark, f"{csv_dir}/{files[name]}", schemas[name])
-
-    return dict(zip(schemas, run_together(spark, read, schemas), strict=True))
-
-
 def read_csv(
     spark: SparkSession,
     path: str,
     markers: Collection[str] = MISSING_MARKERS,
-    multiline: bool | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Like `read_csv_texts`, with each column's type inferred from all of its values."""
     texts = read_csv_texts(spark, path, markers, multiline)
@@ -99,7 +79,7 @@ def read_csv_texts(
     spark: SparkSession,
     path: str,
     markers: Collection[str] = MISSING_MARKERS,
-    multiline: bool | None = None,
+    multiline: bool = False,
     required: Sequence[str] = (),
     respell: Collection[str] = (),
 ) -> DataFrame:
@@ -107,17 +87,20 @@ def read_csv_texts(
 
     A column that a file lacks is null there, unless it is `required`, which is an error. A header
     may spell the names in `respell` in any case and without underscores. A blank or repeated
-    name gets its position added, as in `column_1` or `price_3`.
+    name gets its position added, as in `column_1` or `price_3`. Broken quoting is an error at once,
+    and a record that does not fit its header is one when it is read. Blank files are passed over.
     """
-    files = _files_by_layout(spark, path)
-    if not files:
-        raise ValueError(f"No CSV header found in {path}")
     scans = []
-    for layout, paths in files.items():
-        chosen = layout if multiline is None else layout._replace(multiline=multiline)
-        scan = _scan(spark, paths if len(files) > 1 else [path], chosen)
-        scans.append(respell_columns(scan, respell))
-        require_columns(scans[-1].columns, required)
+    for header, paths in ({None: [path]} if multiline else _files_by_header(spark, path)).items():
+        if header is None:
+            scans.extend(_scan_quotes(spark, paths))
+        else:
+            scans.append(_scan_lines(spark, paths, header))
+    if not scans:
+        raise MalformedCsvError(f"{REASONS['no_header']} in {path}")
+    scans = [respell_columns(scan, respell) for scan in scans]
+    for scan in scans:
+        require_columns(scan.columns, required)
     fields = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
     return sentinels_to_null(fields, fields.columns, markers) if markers else fields
 
@@ -145,64 +128,88 @@ def infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return {name: types.get(kinds, "string") for name, kinds in zip(columns, found, strict=True)}
 
 
-def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
-    """Sort the files by what a scan of all their lines shows, which many tasks share."""
-    line, is_blank = F.col("value"), F.col("value").isin("", "\r")
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...] | None, list[str]]:
+    """The files of one plain record a line by their header, and all others under None."""
+    line = F.col("value")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    # The set makes this a hash aggregation; with only `min_by`, Spark would sort all lines.
     files = (
         spark.read.text(path, lineSep="\n")
-        .select("_metadata.file_path", line, place.alias("place"))
+        .select("_metadata.file_path", line, place.alias("place"), _is_plain(line).alias("plain"))
         .groupBy("file_path")
-        .agg(
-            F.min_by(line, F.when(~is_blank, F.col("place"))).alias("header"),
-            F.min_by(line == "\r", F.when(line != "", F.col("place"))).alias("opens_with_cr"),
-            F.collect_set(line.endswith('\r"') | line.endswith('\r"\r')).alias("quoted_cr"),
-            F.bool_or(line.contains('"') & ~matches_fully(line, _WHOLE_RECORD)).alias("multiline"),
-        )
-        .where(F.col("header").isNotNull())
+        .agg(F.min_by(line, "place").alias("first"), F.collect_set("plain").alias("kinds"))
     )
-    layouts = defaultdict(list)
-    for file, header, opens_with_cr, quoted_cr, multiline in sorted(files.collect()):
-        # Where a CR before LF can be more than part of a line ending, the header's ending holds.
-        ending = "\r\n" if header.endswith("\r") else "\n"
-        fixed = ending if opens_with_cr or any(quoted_cr) else None
-        layouts[_Layout(header.removesuffix("\r"), fixed, multiline)].append(unquote(file))
-    return layouts
-
-
-def _scan(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
-    names = _column_names(layout.header)
-    places = [f"field_{position}" for position in range(len(names))]
+    first = F.rtrim("first", F.lit("\r"))
+    header = F.when(F.array_min("kinds") & (first != ""), csv_fields(first))
+    groups = files.groupBy(header).agg(F.sort_array(F.collect_list("file_path"))).collect()
+    return {
+        names and tuple(names): [*map(_as_pattern, uris)] if len(groups) > 1 else [path]
+        for names, uris in sorted(groups, key=lambda group: group[1])
+    }
+
+
+def _is_plain(line: Column) -> Column:
+    """Whether a line is blank, or is a whole record that Spark's reader gives back exactly.
+
+    That reader skips a line of spaces or control characters, drops a byte order mark from the start
+    of any line, and hides whether a carriage return at the end of a record stood inside the quotes.
+    """
+    has_no_quoting = ~line.contains('"') & F.instr(line, "\r").isin(0, F.length(line))
+    is_record = has_no_quoting | matches_fully(line, rf'{WELL_FORMED}(?<!\r")\r?')
+    is_visible = (line >= "!") | line.rlike(r"[^\x00-\x20]")
+    is_text = F.is_valid_utf8(line) & ~line.startswith("\N{BYTE ORDER MARK}")
+    return line.isin("", "\r") | (is_record & is_visible & is_text)
+
+
+def _as_pattern(uri: str) -> str:
+    """The path of one file, with the characters escaped that a reader would take for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def _scan_lines(spark: SparkSession, paths: list[str], header: Sequence[str]) -> DataFrame:
+    places = [f"field_{position}" for position in range(len(header))]
     # With pruning, the reader would not count the fields of a record.
     reader = spark.read.options(**_DIALECT, columnPruning=False)
     records = reader.csv(
         paths,
         StructType([StructField(name, StringType()) for name in (*places, "malformed")]),
-        multiLine=layout.multiline,
-        lineSep=layout.line_ending or "\n",
+        lineSep="\n",
         columnNameOfCorruptRecord="malformed",
     )
     fields, malformed = [*map(F.col, places)], F.col("malformed")
-    problem = F.format_string(
-        f"Expected {len(names)} fields in %s, but found the record: %.200s",
-        "_metadata.file_path",
-        malformed,
-    )
-    is_empty_line = (fields[0] == "\r") & (F.btrim(malformed, F.lit("\r\n")) == "")
-    is_record = F.when(is_empty_line, False).when(malformed.isNull(), True)
-    if layout.line_ending is None:
-        fields[-1] = _without_cr(fields[-1])
-    return records.where(is_record.otherwise(F.raise_error(problem))).select(*fields).toDF(*names)
-
-
-def _column_names(header: str) -> list[str]:
+    is_blank = F.btrim(malformed, F.lit("\r\n")) == "" if len(fields) > 1 else malformed.isNull()
+    is_record = F.when((fields[0] == "\r") & is_blank, False).when(malformed.isNull(), True)
+    refusal = _refusal(len(header), F.col("_metadata.file_path"), malformed)
+    kept = records.where(is_record.otherwise(refusal))
+    return kept.select(*fields[:-1], _without_cr(fields[-1])).toDF(*_column_names(header))
+
+
+def _scan_quotes(spark: SparkSession, paths: list[str]) -> Iterator[DataFrame]:
+    """The records of files of any kind, as one table per header."""
+    scan = scan_records(spark, paths)
+    kinds = scan.files.groupBy("header", "refusal").agg(F.min(F.struct("file", "refusal_line")))
+    for header, refusal, (file, line) in sorted(kinds.collect(), key=lambda kind: kind[2].file):
+        if refusal == "no_header":
+            continue
+        if refusal:
+            raise MalformedCsvError(f"{REASONS[refusal]} in {file}, from line {line}")
+        records = scan.records(scan.files.where(F.col("header") == F.lit(header)))
+        where = F.format_string("%s, line %d (%s)", "file", "line", "reason")
+        is_record = F.when(F.col("reason").isNull(), True)
+        kept = records.where(is_record.otherwise(_refusal(len(header), where, F.col("text"))))
+        fields = [field_value(F.col("fields")[position]) for position in range(len(header))]
+        yield kept.select(fields).toDF(*_column_names(header))
+
+
+def _refusal(n_fields: int, where: Column, record: Column) -> Column:
+    problem = f"Expected {n_fields} fields in %s, but found the record: %.200s"
+    return F.raise_error(F.format_string(problem, where, record))
+
+
+def _column_names(header: Sequence[str]) -> list[str]:
     """Names that differ even when case is ignored, as Spark requires."""
-    try:
-        written = next(csv.reader([header], strict=True))
-    except csv.Error as error:
-        raise ValueError(f"No line ends after the CSV header {header[:200]!r}") from error
     names = {}
-    for position, name in enumerate(written, 1):
+    for position, name in enumerate(header, 1):
         name = name or f"column_{position}"
         while name.lower() in names:
             name = f"{name}_{position}"

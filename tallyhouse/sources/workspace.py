@@ -5,13 +5,22 @@ It is the shared folder named by `spark.checkpoint.dir`, or else the one given t
 """
 
 import atexit
+import io
 import shutil
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.filesystem import resolve
+from tallyhouse.sources.filesystem import resolve, write_bytes
+
+_PACKAGE = Path(__file__).resolve().parents[1]
+_supplied_contexts = weakref.WeakSet()
+_supply_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -53,6 +62,23 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors, once, so that their Python workers can import it."""
+    with _supply_lock:
+        # Imported from an archive, the library has come with --py-files and is there already.
+        if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in sorted(_PACKAGE.rglob("*.py")):
+                name = source.relative_to(_PACKAGE.parent).as_posix()
+                archive.writestr(name, source.read_bytes())
+        file = f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}-{uuid.uuid4().hex[:8]}.zip"
+        write_bytes(spark, file, content.getvalue())
+        spark.sparkContext.addPyFile(file)
+        _supplied_contexts.add(spark.sparkContext)
+
+
 def _root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import math
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -12,10 +13,11 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.operators.columns import MissingColumnsError
-from tallyhouse.sources.csv_files import read_csv, read_declared_csv, write_csv
+from tallyhouse.sources.csv_files import MalformedCsvError, read_csv, read_declared_csv, write_csv
 from tallyhouse.sources.schemas import as_ddl
 from tallyhouse.sources.tables import small_table
-from tests.support import assert_rows, rows, session_settings
+from tests.sources.csv_samples import TINY_RANGES, random_csv, strictly, write_files
+from tests.support import assert_rows, executed_plan, rows, session_settings
 
 TWO_TEXTS = {"a": "string", "b": "string"}
 # Made up for the test: text that trips naive CSV handling.
@@ -132,3 +134,64 @@ def test_markers_can_be_chosen_and_headers_may_be_long(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path)), [(None, "?"), (None, "2"), (1, None)])
     chosen = read_csv(spark, str(tmp_path), markers=["?", "None"])
     assert_rows(chosen, [("n/a", None), ("NULL", 2), ("1", None)])
+
+
+@pytest.mark.parametrize("header", ["a", "a,b,c"])
+@pytest.mark.parametrize("characters", ["x,\"\\é'#", 'x ,"\\\r\t\0\x1a\x85\ufeff', 'x ,"\r\n'])
+def test_files_are_read_as_a_strict_reader_reads_them(spark, tmp_path, header, characters):
+    rng = random.Random(header + characters)
+    contents = {f"[{n}] {{x}}.csv": random_csv(rng, header, characters) for n in range(30)}
+    records = [fields for content in contents.values() for _, fields in strictly(content)[0]]
+    schema = dict.fromkeys(header.split(","), "string")
+    with session_settings(spark, TINY_RANGES):
+        found = rows(read_declared_csv(spark, write_files(tmp_path, contents), schema))
+    assert_rows(found, [tuple(field or None for field in fields) for fields in records])
+
+
+@pytest.mark.parametrize(
+    ("content", "expected"),
+    [
+        ('x\r\n"a\r"\r\nb\nc\nd\r\n', [("a\r",), ("b",), ("c",), ("d",)]),
+        ("\r\nid,x\n1,2\r\n3,4\r\n", [(1, 2), (3, 4)]),
+        ("x\r\n \r\n\r\n\t\n", [(" ",), ("\t",)]),
+    ],
+)
+def test_the_first_line_does_not_decide_where_records_end(spark, tmp_path, content, expected):
+    assert_rows(read_csv(spark, write_files(tmp_path, {"in.csv": content})), expected)
+
+
+@pytest.mark.parametrize(
+    ("field", "problem"), [('"Good', "never closes"), ('"Go"od', "closing quote")]
+)
+def test_broken_quoting_refuses_the_file_and_names_the_line(spark, tmp_path, field, problem):
+    # Deliberately damaged: the second of a hundred records has a stray quote.
+    records = "".join(f"{n},{field if n == 2 else 'Bad'}\n" for n in range(1, 101))
+    with pytest.raises(MalformedCsvError, match=f"{problem} in .*in.csv, from line 3"):
+        read_csv(spark, write_files(tmp_path, {"in.csv": f"id,outcome\n{records}"}))
+
+
+def test_a_file_with_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    # The comments look like records themselves, and one spans many ranges.
+    records = [(n, "7,fake\n" * (30_000 if n == 2500 else n % 4) + '"') for n in range(5000)]
+    with open(tmp_path / "in.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("a", "b"), *records])
+    spark.sparkContext.setJobGroup(str(tmp_path), "the scan of one large file")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        df = read_declared_csv(spark, str(tmp_path), {"a": "int", "b": "string"}, multiline=True)
+    tracker = spark.sparkContext.statusTracker()
+    first_job = tracker.getJobInfo(min(tracker.getJobIdsForGroup(str(tmp_path))))
+    assert tracker.getStageInfo(first_job.stageIds[0]).numTasks >= 9
+    assert_rows(df, records)
+    assert "Exchange hashpartitioning" not in executed_plan(df)
+
+
+def test_a_plain_file_is_read_in_place(spark, tmp_path):
+    folder = write_files(tmp_path, {"in.csv": 'a,b\r\n"1,\r2", x\r\n\r\n5" disk,""\n'})
+    df = read_declared_csv(spark, folder, TWO_TEXTS)
+    assert df.inputFiles() == [(tmp_path / "in.csv").as_uri()]
+    assert_rows(df, [("1,\r2", " x"), ('5" disk', None)])
+
+
+def test_the_nulls_of_a_lone_column_survive_a_round_trip(spark, tmp_path):
+    write_csv(small_table(spark, [(1,), (None,)], "n int"), str(tmp_path / "out"))
+    assert_rows(read_csv(spark, str(tmp_path / "out")), [(1,), (None,)])
