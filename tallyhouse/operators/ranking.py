@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import named
+from tallyhouse.operators.skew import hot_key_tests
 from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.workspace import stage
 
@@ -84,7 +85,27 @@ def with_running_totals(
 def rank_within(
     df: DataFrame, by: Sequence[str], order: str, name: str = "rank", descending: bool = True
 ) -> DataFrame:
-    """Rank each group's rows. Ties share a rank and leave a gap; null is lowest."""
+    """Rank each group's rows. Ties share a rank and leave a gap; null is lowest.
+
+    After a scan of `by` for hot groups, the ordinary ones take one shuffle and a window. Only the
+    rows of hot groups are stored and sliced.
+    """
+    groups, direction = [named(key) for key in by], F.desc if descending else F.asc
+    if not groups:
+        return rank_global(df, order, name, descending)
+    rank = F.rank().over(Window.partitionBy(*groups).orderBy(direction(named(order))))
+    columns = "*", rank.cast("bigint").alias(name)
+    is_hot = hot_key_tests(df, {"group": F.struct(*groups)}).get("group")
+    if is_hot is None:
+        return df.select(*columns)
+    hot = rank_within_large(df.where(is_hot), by, order, name, descending)
+    return df.where(~is_hot).select(*columns).union(hot)
+
+
+def rank_within_large(
+    df: DataFrame, by: Sequence[str], order: str, name: str = "rank", descending: bool = True
+) -> DataFrame:
+    """`rank_within` for groups known to be few and large, such as months. It reads `df` once."""
     totals = with_running_totals(df.withColumn("_one", F.lit(1)), by, order, "_one", descending)
     return totals.select(*map(named, df.columns), (F.col("weight_before") + 1).alias(name))
 
@@ -93,7 +114,7 @@ def rank_global(
     df: DataFrame, order: str, name: str = "rank", descending: bool = True
 ) -> DataFrame:
     """Rank all rows as one group."""
-    return rank_within(df, [], order, name, descending)
+    return rank_within_large(df, [], order, name, descending)
 
 
 def top_k_within(

@@ -9,7 +9,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.evaluation import roc_auc
-from tallyhouse.operators.ranking import rank_global, rank_within, top_k_within, with_slices
+from tallyhouse.operators.ranking import (
+    rank_global,
+    rank_within,
+    rank_within_large,
+    top_k_within,
+    with_slices,
+)
 from tallyhouse.operators.sequences import lag_difference, with_previous
 from tallyhouse.operators.skew import HOT_ROWS
 from tallyhouse.sources.tables import small_table
@@ -40,7 +46,27 @@ def test_rank_counts_the_rows_strictly_ahead(spark, records, descending):
         for key, value in records
     ]
     df = small_table(spark, records, "key string, value bigint")
-    assert_rows(rank_within(df, ["key"], "value", descending=descending), expected)
+    for rank in (rank_within, rank_within_large):
+        assert_rows(rank(df, ["key"], "value", descending=descending), expected)
+
+
+def test_many_small_groups_take_one_shuffle_and_no_stored_copy(spark):
+    df = spark.range(4 * HOT_ROWS).selectExpr("id DIV 4 AS key", "id % 2 AS value")
+    ranked = rank_within(df, ["key"], "value")
+    assert executed_plan(ranked).count("Exchange") == 1 and not ranked.inputFiles()
+    assert ranked.dtypes[-1] == ("rank", "bigint")
+    assert_rows(ranked.select("value", "rank").distinct(), [(1, 1), (0, 3)])
+
+
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_only_a_hot_group_is_stored_and_sliced(spark, hot_key):
+    df = spark.range(6 * HOT_ROWS).selectExpr(
+        f"if(id % 3 = 0, {hot_key}, 10 + id DIV 9) AS key", "nullif(hash(id) % 500, 0) AS value"
+    )
+    ranked = rank_within(df, ["key"], "value")
+    in_one_task = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
+    assert_rows(ranked, rows(df.select("*", in_one_task)))
+    assert spark.read.parquet(*ranked.inputFiles()).count() == 2 * HOT_ROWS
 
 
 @pytest.mark.parametrize(
