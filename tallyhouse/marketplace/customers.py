@@ -105,4 +105,4 @@ def accounts_of_known_persons(shop: Marketplace) -> DataFrame:
 
 
 def _orders_per_account(shop: Marketplace) -> DataFrame:
-    return shop.orders.groupBy("customer_id").agg(F.count("*").alias("n_orders"))
+    return shop.clustered("shop_orders", "customer_id").per_key(F.count("*").alias("n_orders")).rows

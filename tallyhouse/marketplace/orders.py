@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.marketplace.tables import (
     CATEGORY,
+    MAX_FILTER_IDS,
     Marketplace,
     delay_days,
     money_sum,
@@ -12,13 +13,12 @@ from tallyhouse.marketplace.tables import (
     purchase_month,
 )
 from tallyhouse.operators.correlation import correlation_pairs
-from tallyhouse.operators.ranking import rank_within
+from tallyhouse.operators.ranking import rank_within_large
 from tallyhouse.operators.sequences import lag_difference
 from tallyhouse.operators.skew import join_lookups
 
 # The order that the detail report shows unless it is asked for another.
 DEFAULT_ORDER_ID = "5f0c2a9e7b3d4186a1c4e8d2b6f09a37"
-_MAX_FILTER_IDS = 1000
 
 
 def orders_by_status(shop: Marketplace) -> DataFrame:
@@ -55,14 +55,15 @@ def order_lines(shop: Marketplace) -> DataFrame:
 def order_detail(shop: Marketplace, order_id: str = DEFAULT_ORDER_ID) -> DataFrame:
     """The `order_lines` of one order.
 
-    The filter reaches the scans, so that a bucketed copy of the lines is read in one bucket only.
+    The filter reaches the scans. Of the clustered copies, the lines are read in one bucket only,
+    and the orders, which lie by customer, only in the row groups whose Bloom filter has the id.
     An order of ordinary size also filters the scans of products and sellers by its few ids.
     """
     wanted = F.col("order_id") == order_id
     lines = shop.lines.where(wanted)
     lookups = {"product_id": shop.products, "seller_id": shop.sellers}
-    mentioned = lines.select(*lookups).distinct().take(_MAX_FILTER_IDS + 1)
-    if len(mentioned) <= _MAX_FILTER_IDS:
+    mentioned = lines.select(*lookups).distinct().take(MAX_FILTER_IDS + 1)
+    if len(mentioned) <= MAX_FILTER_IDS:
         for key, table in lookups.items():
             ids = [row[key] for row in mentioned]
             lookups[key] = F.broadcast(table.where(F.col(key).isin(ids)))
@@ -73,8 +74,9 @@ def order_detail(shop: Marketplace, order_id: str = DEFAULT_ORDER_ID) -> DataFra
 
 def largest_order(shop: Marketplace) -> str | None:
     """The id of the listed order with the most lines, the smallest on a tie."""
-    sizes = shop.lines.groupBy("order_id").count().join(shop.orders, "order_id", "left_semi")
-    largest = sizes.orderBy(F.desc("count"), "order_id").first()
+    sizes = shop.clustered("shop_order_items", "order_id").per_key(F.count("*").alias("n")).rows
+    listed = sizes.join(shop.orders, "order_id", "left_semi")
+    largest = listed.orderBy(F.desc("n"), "order_id").first()
     return largest and largest.order_id
 
 
@@ -96,7 +98,7 @@ def monthly_order_rank(shop: Marketplace) -> DataFrame:
     """Every paid order, ranked by its total payment within its purchase month."""
     paid = shop.orders.join(paid_per_order(shop), "order_id")
     amounts = paid.select(purchase_month(), "order_id", "amount")
-    return rank_within(amounts, ["month_start"], "amount", "month_rank")
+    return rank_within_large(amounts, ["month_start"], "amount", "month_rank")
 
 
 def item_price_gaps(shop: Marketplace) -> DataFrame:

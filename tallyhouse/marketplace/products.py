@@ -4,7 +4,7 @@ Lines are reduced to totals per product before they meet the product table, so a
 weighs no more in a join than any other product.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import exceeds_mean, percent
@@ -18,6 +18,7 @@ from tallyhouse.marketplace.tables import (
 from tallyhouse.operators.outliers import grouped_outlier_counts
 from tallyhouse.operators.ranking import rank_within, top_k_within
 from tallyhouse.operators.skew import join_lookups
+from tallyhouse.sources.clustered import Clustered
 from tallyhouse.sources.workspace import stage
 
 
@@ -46,29 +47,27 @@ def premium_items(shop: Marketplace) -> DataFrame:
     The category totals are attached to the products, so that the lines go through one join only.
     """
     totals = (
-        shop.lines_by_product.groupBy("product_id")
-        .agg(money_sum("price").alias("total"), F.count("price").alias("n_prices"))
-        .join(shop.products, "product_id")
+        _per_product(shop, money_sum("price").alias("total"), F.count("price").alias("n_prices"))
         .groupBy(CATEGORY)
         .agg(money_sum("total").alias("total"), F.sum("n_prices").alias("n_prices"))
     )
     products = shop.products.join(stage(totals), CATEGORY)
-    return (
-        join_lookups(shop.lines_by_product.select("product_id", "price"), {"product_id": products})
-        .where(exceeds_mean(F.col("price"), F.col("total"), F.col("n_prices")))
-        .select(CATEGORY, "price")
+    priced = shop.lines_by_product.map(
+        lambda lines: join_lookups(lines.select("product_id", "price"), {"product_id": products})
     )
+    is_premium = exceeds_mean(F.col("price"), F.col("total"), F.col("n_prices"))
+    return priced.rows.where(is_premium).select(CATEGORY, "price")
 
 
 def category_price_outliers(shop: Marketplace) -> DataFrame:
     """Each category's exact price quartiles, and its lines beyond the interquartile fences."""
+    counts = shop.lines_by_product.map(
+        lambda lines: lines.groupBy("product_id", "price").count().join(shop.products, "product_id")
+    )
     prices = (
-        shop.lines_by_product.where(F.col("price").isNotNull())
-        .groupBy("product_id", "price")
-        .agg(F.count("*").alias("n_lines"))
-        .join(shop.products, "product_id")
+        counts.rows.where(F.col("price").isNotNull())
         .groupBy(CATEGORY, "price")
-        .agg(F.sum("n_lines").alias("n_lines"))
+        .agg(F.sum("count").alias("n_lines"))
     )
     return grouped_outlier_counts(stage(prices), "price", [CATEGORY], weight="n_lines")
 
@@ -93,8 +92,12 @@ def category_monthly_trend(shop: Marketplace) -> DataFrame:
 
 
 def _product_sales(shop: Marketplace) -> DataFrame:
-    counts = shop.lines_by_product.groupBy("product_id").agg(F.count("*").alias("n_sales"))
-    return counts.join(shop.products, "product_id")
+    return _per_product(shop, F.count("*").alias("n_sales"))
+
+
+def _per_product(shop: Marketplace, *measures: Column) -> DataFrame:
+    totals = shop.lines_by_product.per_key(*measures)
+    return totals.join(Clustered("product_id", shop.products)).rows
 
 
 def _category_months(shop: Marketplace) -> DataFrame:

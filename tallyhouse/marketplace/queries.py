@@ -1,5 +1,7 @@
 """The marketplace reports and jobs, each run on the tables in the folder `data_dir`."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tallyhouse.marketplace import (
     orders,
     products,
     reviews,
+    search,
     sellers,
     updates,
 )
@@ -24,6 +27,7 @@ from tallyhouse.plans.marketplace_load import (
 )
 from tallyhouse.plans.marketplace_quarantine import quarantine
 from tallyhouse.plans.marketplace_reports import Choices, run_reports
+from tallyhouse.session import run_together
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.versions import publish
 from tallyhouse.sources.workspace import fresh_folder
@@ -189,6 +193,19 @@ def marketplace_join_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_join_layouts(shop, fresh_folder(spark, "layouts"))
 
 
+def marketplace_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clustered tables; search them for one order, the top customer and top product."""
+    layout_dir = fresh_folder(spark, "layouts")
+    store_join_layouts(Marketplace.from_folder(spark, data_dir), layout_dir)
+    shop = Marketplace.from_folder(spark, data_dir, layout_dir)
+
+    def search_by(key: str) -> DataFrame:
+        value = orders.DEFAULT_ORDER_ID if key == "order_id" else search.busiest(shop, key)
+        return search.search_orders(shop, key, value)
+
+    return reduce(DataFrame.union, run_together(spark, search_by, search.SEARCH_KEYS))
+
+
 def marketplace_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 14 standard reports, and give each one's row count and total."""
     shop = Marketplace.from_folder(spark, data_dir)

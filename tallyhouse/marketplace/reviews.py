@@ -22,10 +22,12 @@ DELAY_BANDS = {UNKNOWN_DELAY: -1, "0-7": 7, "8-14": 14, "15-30": 30, "31+": math
 def category_review_scores(shop: Marketplace, truncate: bool = False) -> DataFrame:
     """The mean review score per category, best first; a whole number if `truncate`."""
     mean = truncated_mean if truncate else F.try_divide
-    lines = shop.lines.select("order_id", "product_id")
+    lines = shop.clustered("shop_order_items", "order_id")
+    scored_lines = lines.map(lambda rows: rows.select("order_id", "product_id")).combine(
+        scores_per_order(shop), lambda rows, scores: join_lookups(rows, {"order_id": scores})
+    )
     return (
-        join_lookups(lines, {"order_id": scores_per_order(shop)})
-        .groupBy("product_id")
+        scored_lines.rows.groupBy("product_id")
         .agg(F.sum("score_total").alias("score_total"), F.sum("n_scores").alias("n_scores"))
         .join(shop.products, "product_id")
         .groupBy(CATEGORY)
@@ -39,7 +41,7 @@ def review_score_by_delivery_band(shop: Marketplace) -> DataFrame:
     delay_band = F.coalesce(band(delay_days(), DELAY_BANDS), F.lit(UNKNOWN_DELAY))
     return (
         scores_per_order(shop)
-        .where(F.col("n_scores") > 0)
+        .rows.where(F.col("n_scores") > 0)
         .join(shop.orders, "order_id")
         .groupBy(delay_band.alias("band"))
         .agg(

@@ -381,3 +381,37 @@ MARKETPLACE_QUARANTINE = union_all(
         ("shop_reviews", "no_order"),
     )
 )
+
+
+def order_search(key_column: str, value: str) -> str:
+    """The orders whose `key_column`, or that of one of their lines, equals the SQL `value`."""
+    of_order = "WHERE order_id = o.order_id"
+    return f"""
+        SELECT '{key_column}' AS key_column, {value} AS key_value, order_id, order_status,
+               (SELECT count(*) FROM shop_order_items {of_order}) AS n_lines,
+               coalesce((SELECT sum(coalesce(price, 0) + coalesce(freight_value, 0)::DECIMAL(28,2))
+                         FROM shop_order_items {of_order}), 0)::DECIMAL(28,2) AS charged,
+               coalesce((SELECT sum({AMOUNT}) FROM shop_payments {of_order}), 0)::DECIMAL(28,2)
+                   AS paid,
+               (SELECT avg(review_score) FROM shop_reviews {of_order}) AS avg_score
+        FROM shop_orders o
+        WHERE order_id IN (
+            SELECT order_id FROM shop_orders LEFT JOIN shop_order_items USING (order_id)
+            WHERE {key_column} = {value})
+    """
+
+
+def _most_frequent(column: str, table: str) -> str:
+    return f"""(
+        SELECT {column} FROM {table} WHERE {column} IS NOT NULL
+        GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1
+    )"""
+
+
+MARKETPLACE_ORDER_SEARCH = union_all(
+    [
+        order_search("order_id", "'5f0c2a9e7b3d4186a1c4e8d2b6f09a37'"),
+        order_search("customer_id", _most_frequent("customer_id", "shop_orders")),
+        order_search("product_id", _most_frequent("product_id", "shop_order_items")),
+    ]
+)

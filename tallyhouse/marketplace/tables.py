@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import days_between, month_start
 from tallyhouse.marketplace.payments import with_amount
 from tallyhouse.sources import filesystem
-from tallyhouse.sources.catalog import read_clustered, table_path
+from tallyhouse.sources.catalog import table_path
+from tallyhouse.sources.clustered import Clustered, read_clustered
 from tallyhouse.sources.schemas import MONEY_TOTAL
 from tallyhouse.sources.tables import read_table, table_location
 from tallyhouse.sources.versions import latest_version
@@ -25,20 +26,22 @@ TABLE_NAMES = (
     "shop_reviews",
 )
 CATEGORY = "product_category_name"
+# So many ids are still written into a filter, which prunes buckets and row groups; more are joined.
+MAX_FILTER_IDS = 1000
 
 
 class Marketplace:
     """The tables of one marketplace, each opened when a report first needs it.
 
     `load` opens a table by name. `fingerprint` tells its stored versions apart, and `clustered`
-    opens an up-to-date copy of it that is bucketed by a key; both give None if there is none.
+    opens an up-to-date copy of it that is clustered by a key; both give None if there is none.
     """
 
     def __init__(
         self,
         load: Callable[[str], DataFrame],
         fingerprint: Callable[[str], str | None] = lambda name: None,
-        clustered: Callable[[str, str], DataFrame | None] = lambda name, key: None,
+        clustered: Callable[[str, str], Clustered | None] = lambda name, key: None,
     ):
         self.table = cache(load)
         self.fingerprint = cache(fingerprint)
@@ -72,7 +75,7 @@ class Marketplace:
             location = locate(name)
             return location and filesystem.fingerprint(spark, location)
 
-        def clustered(name: str, key: str) -> DataFrame | None:
+        def clustered(name: str, key: str) -> Clustered | None:
             path = locate_copy(layout_name(name, key))
             return read_clustered(spark, path, identify(name)) if path and identify(name) else None
 
@@ -81,32 +84,31 @@ class Marketplace:
     def noting_fingerprints(self, notes: dict[str, str | None]) -> Self:
         """The same tables, which enter their fingerprint in `notes` when they are opened."""
 
-        def noted(open_table: Callable, name: str, *key: str) -> DataFrame | None:
+        def noted(open_table: Callable, name: str, *key: str) -> DataFrame | Clustered | None:
             notes[name] = self.fingerprint(name)
             return open_table(name, *key)
 
         load, clustered = partial(noted, self.table), partial(noted, self._clustered)
         return type(self)(load, self.fingerprint, clustered)
 
-    def by(self, name: str, key: str) -> DataFrame:
-        """A table for work on `key`: its bucketed copy if there is one, else the table itself."""
-        copy = self._clustered(name, key)
-        return self.table(name) if copy is None else copy
+    def clustered(self, name: str, key: str) -> Clustered:
+        """A table for work on `key`: its clustered copy if there is one, else the table itself."""
+        return self._clustered(name, key) or Clustered(key, self.table(name))
 
     @property
     def orders(self) -> DataFrame:
         """One row per order."""
-        return self.by("shop_orders", "customer_id")
+        return self.clustered("shop_orders", "customer_id").rows
 
     @property
     def lines(self) -> DataFrame:
         """One row per unit sold."""
-        return self.by("shop_order_items", "order_id")
+        return self.clustered("shop_order_items", "order_id").rows
 
     @property
-    def lines_by_product(self) -> DataFrame:
+    def lines_by_product(self) -> Clustered:
         """The same rows as `lines`, for reports that group or join them by product."""
-        return self.by("shop_order_items", "product_id")
+        return self.clustered("shop_order_items", "product_id")
 
     @property
     def products(self) -> DataFrame:
@@ -126,12 +128,12 @@ class Marketplace:
     @property
     def payments(self) -> DataFrame:
         """One row per payment, with its numeric `amount`."""
-        return with_amount(self.by("shop_payments", "order_id"))
+        return with_amount(self.clustered("shop_payments", "order_id").rows)
 
     @property
     def reviews(self) -> DataFrame:
         """One row per review and order."""
-        return self.by("shop_reviews", "order_id")
+        return self.clustered("shop_reviews", "order_id").rows
 
 
 def layout_name(table: str, key: str) -> str:
@@ -162,14 +164,15 @@ def money_sum_or_zero(column: str) -> Column:
 
 def paid_per_order(shop: Marketplace) -> DataFrame:
     """The total `amount` of each order that has a payment."""
-    return shop.payments.groupBy("order_id").agg(money_sum("amount").alias("amount"))
+    payments = shop.clustered("shop_payments", "order_id").map(with_amount)
+    return payments.per_key(money_sum("amount").alias("amount")).rows
 
 
-def scores_per_order(shop: Marketplace) -> DataFrame:
+def scores_per_order(shop: Marketplace) -> Clustered:
     """The `score_total` and `n_scores` of each order that has a review.
 
     Joining these to an order's lines weighs scores as pairing every line with every review would.
     """
-    return shop.reviews.groupBy("order_id").agg(
+    return shop.clustered("shop_reviews", "order_id").per_key(
         F.sum("review_score").alias("score_total"), F.count("review_score").alias("n_scores")
     )

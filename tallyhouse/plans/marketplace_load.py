@@ -11,7 +11,8 @@ from tallyhouse.marketplace.payments import amount_of, with_outcome
 from tallyhouse.marketplace.tables import TABLE_NAMES, Marketplace, layout_name
 from tallyhouse.marketplace.updates import RECENCY, as_oldest, merge_updates
 from tallyhouse.session import run_together
-from tallyhouse.sources.catalog import bucket_count, create_database, write_clustered
+from tallyhouse.sources.catalog import create_database
+from tallyhouse.sources.clustered import Layout, bucket_count, write_clustered
 from tallyhouse.sources.csv_import import load_tables, store_loads
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.tables import read_table
@@ -26,6 +27,8 @@ JOIN_KEYS = (
     ("shop_payments", "order_id"),
     ("shop_reviews", "order_id"),
 )
+# The other columns that single rows of a table are looked up by.
+LOOKUP_COLUMNS = {"shop_orders": ("order_id",)}
 
 
 def import_marketplace(
@@ -57,11 +60,13 @@ def store_join_layouts(
     database: str = DATABASE,
     buckets: int | None = None,
     tables: Collection[str] = TABLE_NAMES,
+    **limits: int,
 ) -> DataFrame:
-    """Store a bucketed copy `<database>.<table>_by_<key>` per join key and report its spread.
+    """Store a clustered copy `<database>.<table>_by_<key>` per join key and report its spread.
 
     All copies have the same number of buckets, so those with the same key join without a shuffle.
-    `Marketplace` uses a copy for as long as its table does not change.
+    `Marketplace` uses a copy for as long as its table does not change. `limits` are the
+    `max_key_rows` and `group_rows` of `Layout`.
     """
     lines = shop.table("shop_order_items")
     spark, buckets = lines.sparkSession, buckets or bucket_count(lines.count())
@@ -70,10 +75,11 @@ def store_join_layouts(
     def store(join_key: tuple[str, str]) -> DataFrame:
         table, key = join_key
         name, source = layout_name(table, key), shop.fingerprint(table)
+        layout = Layout(key, buckets, LOOKUP_COLUMNS.get(table, ()), **limits)
         stored = write_clustered(
-            shop.table(table), f"{database}.{name}", f"{target_dir}/{name}", key, buckets, source
+            shop.table(table), f"{database}.{name}", f"{target_dir}/{name}", layout, source
         )
-        return key_spread(stored, key).select(
+        return key_spread(stored.rows, key).select(
             F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), "*"
         )
 

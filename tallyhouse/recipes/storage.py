@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.marketplace.sql import AMOUNT
 from tallyhouse.marketplace.tables import Marketplace, money_sum
 from tallyhouse.plans.marketplace_load import DATABASE
-from tallyhouse.sources.catalog import bucket_count, create_database, write_clustered
+from tallyhouse.sources.catalog import create_database
+from tallyhouse.sources.clustered import Clustered, Layout, bucket_count, write_clustered
 from tallyhouse.sources.csv_files import read_declared_csv, write_csv
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.tables import read_table
@@ -44,15 +45,15 @@ def unbalanced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     buckets = bucket_count(shop.orders.count())
     create_database(spark, DATABASE, folder)
 
-    def ledger(entries: DataFrame, name: str) -> DataFrame:
+    def ledger(entries: DataFrame, name: str) -> Clustered:
         totals = entries.groupBy("order_id").agg(money_sum("amount").alias(name))
         table = f"{DATABASE}.{name}_by_order_id"
-        return write_clustered(totals, table, f"{folder}/{name}", "order_id", buckets)
+        return write_clustered(totals, table, f"{folder}/{name}", Layout("order_id", buckets))
 
     charge = (F.zeroifnull("price") + F.zeroifnull("freight_value")).alias("amount")
     charged = ledger(shop.lines.select("order_id", charge), "charged")
     paid = ledger(shop.payments.select("order_id", "amount"), "paid")
-    balances = charged.join(paid, "order_id", "full").fillna(0, ["charged", "paid"])
+    balances = charged.join(paid, "full").rows.fillna(0, ["charged", "paid"])
     return balances.where(F.col("charged") != F.col("paid"))
 
 

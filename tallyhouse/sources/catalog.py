@@ -1,35 +1,17 @@
 """Named tables in the session's catalog, stored under a folder of the caller's choice."""
 
 import json
-import math
 import uuid
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.values import quoted
 from tallyhouse.session import run_together
-from tallyhouse.sources.filesystem import absolute, exists, read_text, write_text
+from tallyhouse.sources.filesystem import absolute
 from tallyhouse.sources.versions import new_version
 
-_MIN_BUCKETS = 16
-_ROWS_PER_BUCKET = 8_000_000
-_MAX_ROWS_PER_BUCKET = 4 * _ROWS_PER_BUCKET
-# The largest power of two within Spark's default limit of 100,000 buckets.
-_MAX_BUCKETS = 65_536
-_LAYOUT_FILE = "_LAYOUT.json"
-
-
-class _Layout(NamedTuple):
-    columns: str
-    key: str
-    buckets: int
-    largest_bucket: int
-    source: str | None
-
 
 def create_database(spark: SparkSession, database: str, folder: str) -> None:
     """Create a database located at `folder` unless one of that name exists."""
@@ -46,59 +28,13 @@ def save_tables(
     create_database(spark, database, target_dir)
 
     def save(name: str) -> DataFrame:
-        return _replace(spark, tables[name].write, f"{database}.{name}", f"{target_dir}/{name}")
+        with replacing_table(spark, f"{database}.{name}", f"{target_dir}/{name}") as (draft, path):
+            tables[name].write.saveAsTable(draft, format="parquet", path=path)
+        return spark.table(f"{database}.{name}")
 
     return dict(zip(tables, run_together(spark, save, tables), strict=True))
 
 
-def bucket_count(n_rows: int) -> int:
-    """A number of buckets that keeps each one to a task's worth of rows."""
-    needed = max(_MIN_BUCKETS, n_rows / _ROWS_PER_BUCKET)
-    return min(_MAX_BUCKETS, 2 ** math.ceil(math.log2(needed)))
-
-
-def write_clustered(
-    df: DataFrame, table: str, folder: str, key: str, buckets: int, source: str | None = None
-) -> DataFrame:
-    """Store `df` as a named table that is bucketed and sorted by `key`.
-
-    A lookup of one key then reads one bucket, and tables with the same key and number of buckets
-    join without a shuffle. Rebalancing by bucket keeps the number of files near the number of
-    buckets, while still letting several tasks write the bucket of a hot key. `source` is the
-    fingerprint of what was copied, for `read_clustered`.
-    """
-    spark, by_bucket = df.sparkSession, df.withColumn("_bucket", F.pmod(F.hash(key), buckets))
-    writer = by_bucket.hint("rebalance", "_bucket").drop("_bucket").write
-    largest = by_bucket.groupBy("_bucket").count().agg(F.max("count")).first()[0] or 0
-    layout = _Layout(df.schema.toNullable().toDDL(), key, buckets, largest, source)
-    notes = {_LAYOUT_FILE: json.dumps(layout._asdict(), indent=2)}
-    return _replace(spark, writer.bucketBy(buckets, key).sortBy(key), table, folder, notes)
-
-
-def read_clustered(spark: SparkSession, path: str, source: str) -> DataFrame | None:
-    """The version at `path` of a clustered table, in any session; None if it is not fit for use.
-
-    It is unfit if it was copied from anything but `source`, or if a hot key has made one bucket,
-    which a single task would read, several times too large.
-    """
-    if not exists(spark, f"{path}/{_LAYOUT_FILE}"):
-        return None
-    layout = _Layout(**json.loads(read_text(spark, f"{path}/{_LAYOUT_FILE}")))
-    if layout.source != source or layout.largest_bucket > _MAX_ROWS_PER_BUCKET:
-        return None
-    # Spark learns of buckets only from the catalog, but keeps them once the table is opened.
-    names = {"table": f"clustered_{uuid.uuid4().hex}", "path": absolute(spark, path)}
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:table) ({layout.columns}) USING parquet "
-        f"CLUSTERED BY ({quoted(layout.key)}) INTO {layout.buckets} BUCKETS LOCATION :path",
-        args=names,
-    )
-    try:
-        return spark.table(names["table"]).select("*")
-    finally:
-        spark.sql("DROP TABLE IDENTIFIER(:table)", args=names)
-
-
 def table_path(spark: SparkSession, table: str) -> str | None:
     """Where a named table's files lie; None if there is no such table, or it is a view."""
     if not spark.catalog.tableExists(table):
@@ -108,22 +44,27 @@ def table_path(spark: SparkSession, table: str) -> str | None:
     return location and unquote(location)
 
 
-def _replace(
-    spark: SparkSession,
-    writer: DataFrameWriter,
-    table: str,
-    folder: str,
-    notes: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Write a new version, and only then let the name point to it. No file is deleted."""
+@contextmanager
+def replacing_table(spark: SparkSession, table: str, folder: str) -> Iterator[tuple[str, str]]:
+    """Yield the name and path for a draft table, which becomes `table` if the block succeeds.
+
+    The path is a new version under `folder`. No file is deleted.
+    """
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise ValueError(f"{table} is not an external table; replacing it could destroy its data")
     names = {"table": table, "draft": f"{table}_{uuid.uuid4().hex[:8]}"}
     with new_version(spark, folder) as path:
         # The catalog would place a relative path under the database, not the working directory.
-        writer.saveAsTable(names["draft"], format="parquet", path=absolute(spark, path))
-        for file_name, text in (notes or {}).items():
-            write_text(spark, f"{path}/{file_name}", text)
+        yield names["draft"], absolute(spark, path)
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", args=names)
     spark.sql("ALTER TABLE IDENTIFIER(:draft) RENAME TO IDENTIFIER(:table)", args=names)
-    return spark.table(table)
+
+
+@contextmanager
+def passing_table(spark: SparkSession) -> Iterator[str]:
+    """Yield an unused name for an external table, which the catalog forgets after the block."""
+    name = f"passing_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", args={"table": name})

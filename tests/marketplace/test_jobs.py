@@ -108,12 +108,13 @@ def test_just_the_reports_whose_input_or_choices_changed_are_renewed(spark, tmp_
     assert run(loyal_orders=3) == ([4, 4, None], [2, 3, 1])
 
 
-def test_reports_read_the_bucketed_copies_while_these_are_fit(spark, shop, tmp_path, monkeypatch):
+def test_reports_read_the_bucketed_copies_while_these_are_current(spark, shop, tmp_path):
     stored = marketplace_load.store_marketplace(shop, str(tmp_path), "stored")
     with session_settings(spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
         assert "SelectedBucketsCount: 1 out of 16" in executed_plan(orders.order_detail(stored))
     assert_rows(orders.order_detail(stored), rows(orders.order_detail(shop)))
-    assert "Exchange" not in executed_plan(stored.lines_by_product.groupBy("product_id").count())
+    sales = stored.lines_by_product.rows.groupBy("product_id").count()
+    assert "Exchange" not in executed_plan(sales)
 
     update = {"update_id": 1, "order_id": "new", "exported_at": datetime(2023, 1, 1)}
     updates = table_of(spark, "shop_order_updates", [update])
@@ -122,8 +123,6 @@ def test_reports_read_the_bucketed_copies_while_these_are_fit(spark, shop, tmp_p
 
     publish(stored.reviews.limit(1), f"{tmp_path}/shop_reviews")
     assert Marketplace.from_folder(spark, str(tmp_path)).reviews.count() == 1
-    monkeypatch.setattr(catalog, "_MAX_ROWS_PER_BUCKET", 1)
-    assert "_by_" not in Marketplace.from_folder(spark, str(tmp_path)).lines.inputFiles()[0]
 
 
 def test_a_catalog_offers_its_bucketed_copies_too(spark, shop, tmp_path):

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import run_together
 from tallyhouse.sources import catalog, workspace
+from tallyhouse.sources.clustered import Layout, write_clustered
 from tallyhouse.sources.filesystem import fingerprint
 from tallyhouse.sources.versions import new_version, publish, read_published
-from tests.support import assert_rows, executed_plan, session_settings
+from tests.support import assert_rows
 
 
 def test_a_rerun_replaces_a_table_that_it_reads(spark, tmp_path):
@@ -81,24 +82,6 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
         workspace.fresh_folder(session_without_the_setting(master), "work")
 
 
-def test_clustered_tables_prune_lookups_and_join_without_a_shuffle(spark, tmp_path):
-    left, right = (
-        catalog.write_clustered(spark.range(500), name, f"{tmp_path}/{name}", "id", 16)
-        for name in ("clustered_left", "clustered_right")
-    )
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "Exchange" not in executed_plan(left.join(right, "id"))
-    with session_settings(spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
-        assert "SelectedBucketsCount: 1 out of 16" in executed_plan(left.where("id = 7"))
-
-
-def test_the_bucket_of_a_hot_key_is_written_by_several_tasks(spark, tmp_path):
-    df = spark.range(60_000, numPartitions=8).selectExpr("1 AS key", "md5(string(id)) AS payload")
-    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
-        stored = catalog.write_clustered(df, "clustered_hot", str(tmp_path), "key", 16)
-    assert stored.count() == 60_000 and len(stored.inputFiles()) > 1
-
-
 def test_a_relative_target_is_taken_from_the_working_directory(spark, tmp_path):
     catalog.save_tables(spark, {"numbers": spark.range(3)}, "relative", os.path.relpath(tmp_path))
     assert read_published(spark, f"{tmp_path}/numbers").count() == 3
@@ -108,15 +91,10 @@ def test_a_relative_target_is_taken_from_the_working_directory(spark, tmp_path):
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
     spark.range(3).write.saveAsTable("someone_elses")
     with pytest.raises(ValueError, match="not an external table"):
-        catalog.write_clustered(spark.range(1), "someone_elses", str(tmp_path), "id", 2)
+        write_clustered(spark.range(1), "someone_elses", str(tmp_path), Layout("id", 2))
     assert spark.table("someone_elses").count() == 3
 
 
-@pytest.mark.parametrize(("n_rows", "buckets"), [(0, 16), (10**9, 128), (10**13, 65_536)])
-def test_the_bucket_count_grows_with_the_table(n_rows, buckets):
-    assert catalog.bucket_count(n_rows) == buckets
-
-
 def test_jobs_run_together_keep_their_order_and_their_errors(spark):
     assert run_together(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
