@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import band, rounded_percent
 from tallyhouse.functions.values import named
 from tallyhouse.operators.cleaning import drop_missing
-from tallyhouse.operators.encoding import sorted_levels
+from tallyhouse.operators.encoding import level_columns, sorted_levels
 
 
 def two_way_counts(df: DataFrame, by: Sequence[str], hue: str) -> DataFrame:
@@ -59,19 +59,26 @@ def crosstab(
     """A contingency table: one count column per level of `column`, empty cells being 0.
 
     Without `levels`, all are found in the data, within the default limit of `sorted_levels`.
+    The columns are named by `level_columns`, so that levels like `S` and `s` can be stored.
     """
     if levels is None:
         levels = sorted_levels(df, column)
-    counts = [F.count_if(named(column) == level).alias(str(level)) for level in levels]
+    names = level_columns(levels, taken=rows)
+    counts = [F.count_if(named(column) == level).alias(name) for level, name in zip(levels, names)]
     known = drop_missing(df, rows).where(named(column).isin(list(levels)))
-    return known.groupBy(*map(named, rows)).agg(F.count("*").alias("_n"), *counts).drop("_n")
+    groups = [*map(named, rows)]
+    return known.groupBy(*groups).agg(*counts) if counts else known.select(*groups)
 
 
 def crosstab_percent(
     df: DataFrame, rows: Sequence[str], column: str, levels: Sequence | None = None
 ) -> DataFrame:
     """`crosstab` with each count as a percentage of its row, to one decimal."""
-    table = crosstab(df, rows, column, levels)
+    return row_percentages(crosstab(df, rows, column, levels), rows)
+
+
+def row_percentages(table: DataFrame, rows: Sequence[str]) -> DataFrame:
+    """Turn the counts of a finished `crosstab` into percentages of their row."""
     cells = table.columns[len(rows) :]
     row_total = sum(map(named, cells))
     return table.withColumns({name: rounded_percent(named(name), row_total) for name in cells})

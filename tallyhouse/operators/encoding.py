@@ -1,6 +1,8 @@
 """Turning categories into numbers, and compressing skewed ones."""
 
-from collections.abc import Mapping, Sequence
+import unicodedata
+from collections.abc import Collection, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,32 @@ def sorted_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> l
     return [row.level for row in rows]
 
 
+def level_columns(levels: Sequence, prefix: str = "", taken: Collection[str] = ()) -> list[str]:
+    """A column name for each level, unlike the others and unlike `taken` to any reader.
+
+    Spark and most file formats and catalogs ignore case, and outer spaces are invisible or lost. A
+    name is therefore `prefix` and the level without outer spaces, or `blank`. Of levels whose names
+    are then alike, the first keeps it and the others are numbered: `S`, `S ` and `s` become `S`,
+    `S_2` and `s_3`. A level that really is called `S_2` has the first claim to that name.
+    """
+    wishes = [prefix + (str(level).strip() or "blank") for level in levels]
+    used, names = set(map(_as_readers_see, taken)), {}
+
+    def claim(name: str) -> bool:
+        is_free = _as_readers_see(name) not in used
+        used.add(_as_readers_see(name))
+        return is_free
+
+    # Levels that are spelt exactly like their name choose first.
+    for at in sorted(range(len(levels)), key=lambda at: wishes[at] != f"{prefix}{levels[at]}"):
+        if claim(wishes[at]):
+            names[at] = wishes[at]
+    return [
+        names.get(at) or next(filter(claim, (f"{wish}_{number}" for number in count(2))))
+        for at, wish in enumerate(wishes)
+    ]
+
+
 def one_hot(
     df: DataFrame,
     column: str,
@@ -40,16 +68,24 @@ def one_hot(
 
     The first level is left out by default, since the others imply it. Passing `levels` saves a
     scan and keeps the columns the same whatever the data holds. Without them, a column with more
-    than `max_levels` is an error.
+    than `max_levels` is an error. Names that would clash, with each other or with a column of `df`,
+    are told apart by `level_columns`.
     """
     if levels is None:
         levels = sorted_levels(df, column, max_levels)
-    encoded = levels[1:] if drop_first else levels
-    return df.withColumns(
-        {f"{prefix}_{level}": named(column).eqNullSafe(level).cast("int") for level in encoded}
-    )
+    indicators = [
+        named(column).eqNullSafe(level).cast("int").alias(name)
+        for level, name in zip(levels, level_columns(levels, f"{prefix}_", df.columns))
+    ]
+    return df.select("*", *indicators[1:] if drop_first else indicators)
 
 
 def log1p_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace x by ln(1 + x). Missing values and those of -1 or less become null."""
     return df.withColumns({name: F.log1p(present(df, name)) for name in columns})
+
+
+def _as_readers_see(name: str) -> str:
+    """A name without its case and Unicode form. To the JVM, dotted and dotless I are both i."""
+    folded = unicodedata.normalize("NFD", name).upper().casefold()
+    return folded.replace("i\N{COMBINING DOT ABOVE}", "i")
