@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.probability import chi_square_tail
+from tallyhouse.functions.values import double
 from tallyhouse.learning.estimators import random_forest
-from tallyhouse.learning.model import Problem, TrainingSet
+from tallyhouse.learning.model import Model, NoExamplesError, Problem, TrainingSet
+from tallyhouse.learning.response import partial_dependence, value_grid
 from tallyhouse.learning.selection import holdout_aucs
 from tallyhouse.operators.cleaning import drop_missing
 from tallyhouse.operators.independence import SIGNIFICANCE_LEVEL
@@ -33,6 +35,7 @@ EFFECTS = {
     "port": ("emb_q", "emb_s"),
 }
 _ALWAYS_IN = ("sex", "pclass = 2", "pclass = 3")
+CURVE_FACTORS = ("age", "fare", "pclass", "sibsp", "parch")
 _FACTOR_OF_INDICATOR = {"emb_q": "embarked", "emb_s": "embarked"}
 
 
@@ -96,11 +99,11 @@ def effect_tests(cleaned: DataFrame) -> DataFrame:
 def factor_importance(cleaned: DataFrame) -> DataFrame:
     """The factors ranked by their share of a random forest's gain in purity, largest first.
 
-    A forest also sees thresholds and interactions that a regression misses. `holdout_auc`, on the
-    fifth of the passengers that it did not learn from, tells how far it can be trusted.
+    A forest also sees thresholds and interactions that a regression misses. It uses the passengers
+    of `logistic_regression`; `holdout_auc`, on the fifth of them that it did not learn from, tells
+    how far it can be trusted.
     """
-    train, test = train_and_test(split_train_test(with_known_outcome(cleaned), SURVIVAL.key))
-    model = TrainingSet.of(train, SURVIVAL).fit(random_forest())
+    model, test = _forest_and_test_rows(drop_missing(with_known_outcome(cleaned), PREDICTORS))
     auc = holdout_aucs({"forest": model}, test, OUTCOME)["forest"]
 
     importances = Counter()
@@ -111,6 +114,25 @@ def factor_importance(cleaned: DataFrame) -> DataFrame:
     return small_table(cleaned.sparkSession, rows, ddl)
 
 
+def response_curves(cleaned: DataFrame) -> DataFrame:
+    """How the mean chance of survival changes along each of `CURVE_FACTORS`, all else unchanged.
+
+    The forest is that of `factor_importance`, and the mean is over all its `n` passengers, whether
+    it learned from them or not. Without any to learn from, `mean_prob` is null.
+    """
+    complete = stage(drop_missing(with_known_outcome(cleaned), PREDICTORS))
+    try:
+        model, _ = _forest_and_test_rows(complete)
+    except NoExamplesError:
+        return value_grid(complete, CURVE_FACTORS).withColumn("mean_prob", double(None))
+    return partial_dependence(model, complete, CURVE_FACTORS)
+
+
 def with_known_outcome(cleaned: DataFrame) -> DataFrame:
     """The encoded passengers that a model can learn from."""
     return encode_passengers(cleaned).where(F.col(OUTCOME).isin(*OUTCOMES))
+
+
+def _forest_and_test_rows(complete: DataFrame) -> tuple[Model, DataFrame]:
+    train, test = train_and_test(split_train_test(complete, SURVIVAL.key))
+    return TrainingSet.of(train, SURVIVAL).fit(random_forest()), test

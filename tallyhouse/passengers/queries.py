@@ -1,13 +1,16 @@
 """The passenger reports and jobs, each run on the table in the folder `data_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import first_character
 from tallyhouse.operators import profiling
 from tallyhouse.operators.cleaning import fill_group_median
 from tallyhouse.operators.outliers import iqr_outliers
 from tallyhouse.operators.sampling import sample_rows
 from tallyhouse.passengers import models, survival, variables
 from tallyhouse.passengers.preparation import clean_passengers, encode_passengers
+from tallyhouse.plans.level_tables import read_level_tables, store_level_tables
 from tallyhouse.plans.passenger_exploration import explore_passengers, store_cleaned
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.workspace import fresh_folder
@@ -75,6 +78,14 @@ def passenger_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_passengers(_cleaned(spark, data_dir)).withColumnRenamed("sex", "sex_code")
 
 
+def passenger_level_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store indicators, and crosstabs by sex and class, for every spelling of a port or deck."""
+    passengers = _cleaned(spark, data_dir).withColumn("deck", first_character(F.col("cabin")))
+    tables = ["embarked", "deck"], ["sex", "pclass"], fresh_folder(spark, "levels")
+    store_level_tables(passengers, *tables)
+    return read_level_tables(spark, *tables)
+
+
 def passenger_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of five numeric columns."""
     return variables.box_stats(_cleaned(spark, data_dir))
@@ -170,6 +181,11 @@ def survival_factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.factor_importance(_cleaned(spark, data_dir))
 
 
+def survival_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's mean chance of survival along five factors, to reveal non-linear effects."""
+    return models.response_curves(_cleaned(spark, data_dir))
+
+
 def passenger_exploration_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all reports of the exploration and give its headline figures."""
     return explore_passengers(_raw(spark, data_dir), fresh_folder(spark, "exploration"))

@@ -151,3 +151,22 @@ PASSENGER_EXPLORATION_RUN = f"""
               WHERE sex = 'male'
     UNION ALL SELECT 'p_value', factor, p_value FROM ({SURVIVAL_CHI_SQUARE})
 """
+
+# The stored level tables, without the names of their indicator columns.
+LEVEL_COUNTS_BY_SEX_AND_CLASS = f"""
+    WITH stacked AS (
+        SELECT * FROM (
+            SELECT 'embarked' AS factor, sex, pclass, embarked AS level FROM {CLEANED}
+            UNION ALL SELECT 'deck', sex, pclass, nullif(left(cabin, 1), '') FROM {CLEANED}
+        ) WHERE level IS NOT NULL
+    ), cells AS (
+        SELECT *, count(*) AS found FROM stacked
+        WHERE sex IS NOT NULL AND pclass IS NOT NULL GROUP BY ALL
+    )
+    SELECT factor, sex, pclass, level, coalesce(found, 0) AS n,
+           {rounded_percent("coalesce(found, 0)", "total")} AS pct,
+           CASE WHEN level > min(level) OVER (PARTITION BY factor) THEN n END AS n_flagged
+    FROM (SELECT factor, sex, pclass, sum(found) AS total FROM cells GROUP BY ALL)
+    JOIN (SELECT DISTINCT factor, level FROM stacked) USING (factor)
+    LEFT JOIN cells USING (factor, sex, pclass, level)
+"""

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallyhouse.operators.sampling import split_train_test
 from tallyhouse.passengers import models, queries
 from tallyhouse.passengers.preparation import PREDICTORS, clean_passengers, load_passenger_csv
 from tallyhouse.plans import passenger_exploration
@@ -119,6 +120,26 @@ def test_the_forest_finds_an_effect_that_is_not_linear(spark):
     assert len(found) == 7 and sum(row.importance for row in found) == pytest.approx(1)
 
 
+def test_the_response_curves_favour_first_class_and_children(spark):
+    found = rows(queries.survival_response_curves(spark, data_dir("sf0.01")))
+    curves = {
+        name: sorted(row[1:] for row in found if row[0] == name) for name in models.CURVE_FACTORS
+    }
+    assert len({n for _, _, n, _ in found}) == 1 and all(0 <= row[3] <= 1 for row in found)
+    assert all(curves.values()) and curves["pclass"][0][2] > curves["pclass"][2][2] + 0.05
+    assert curves["age"][0][2] > curves["age"][len(curves["age"]) // 2][2] + 0.05
+
+
+def test_response_curves_without_passengers_to_learn_from(spark):
+    everyone = [ORDINARY | {"passenger_id": n, "survived": 1, "age": 30.0} for n in range(20)]
+    split = split_train_test(table_of(spark, "passengers", everyone), "passenger_id")
+    only_test = split.where("split = 'test'").drop("split")
+    values = {"age": 30.0, "fare": 8.0, "pclass": 3.0, "sibsp": 0.0, "parch": 0.0}
+    expected = [(*point, only_test.count(), None) for point in values.items()]
+    assert_rows(models.response_curves(only_test), expected)
+    assert models.response_curves(only_test.limit(0)).count() == 0
+
+
 def test_effect_tests_equal_likelihood_ratios_from_newtons_method(spark):
     raw = read_table(spark, data_dir("sf0.01"), "passengers").toPandas()
     p = raw.assign(age=raw.age.fillna(raw.age.median()), sex=raw.sex.map({"male": 0, "female": 1}))
