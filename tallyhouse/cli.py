@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.credit.applications import (
     APPLICANT_MARKERS,
@@ -20,6 +21,7 @@ from tallyhouse.learning.estimators import TUNED_DEPTH, TUNED_TREES, tuned_boost
 from tallyhouse.learning.model import Model, Problem, load_model
 from tallyhouse.learning.selection import FITS_AT_ONCE
 from tallyhouse.marketplace.orders import order_detail
+from tallyhouse.marketplace.search import SEARCH_KEYS, search_orders
 from tallyhouse.marketplace.tables import Marketplace
 from tallyhouse.marketplace.updates import status_history, update_order_store
 from tallyhouse.passengers.preparation import load_passenger_csv
@@ -29,13 +31,17 @@ from tallyhouse.plans.credit_scoring import (
     run_batch_scoring,
     score_applicant_csv,
 )
+from tallyhouse.plans.level_tables import store_level_tables
 from tallyhouse.plans.marketplace_quarantine import quarantine
 from tallyhouse.plans.marketplace_reports import REPORTS, Choices, run_reports
 from tallyhouse.plans.passenger_exploration import explore_passengers
 from tallyhouse.session import build_session
+from tallyhouse.sources.clustered import MAX_KEY_ROWS
+from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.csv_import import import_csv
 from tallyhouse.sources.filesystem import list_names
 from tallyhouse.sources.tables import read_arrivals, read_table, small_table
-from tallyhouse.sources.versions import publish
+from tallyhouse.sources.versions import publish, read_published
 from tallyhouse.streaming.monthly_sales import start_monthly_sales
 from tallyhouse.streaming.review_scores import read_review_scores, start_review_scores
 from tallyhouse.streaming.running import await_all
@@ -61,14 +67,23 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _import_marketplace(spark: SparkSession, args: Arguments) -> DataFrame:
     """Import the seven marketplace CSV exports as typed tables."""
     return marketplace_load.import_marketplace(
-        spark, args.csv_dir, args.target_dir, args.database, dict(args.file)
+        spark, args.csv_dir, args.target_dir, args.database, dict(args.file), args.set_aside
     )
 
 
+def _import_csv(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Import any CSV files as one typed table, setting damaged records and files aside."""
+    columns = StructType.fromDDL(args.columns)
+    schema = {column.name: column.dataType.simpleString() for column in columns}
+    return import_csv(spark, args.csv_dir, schema, args.output_dir).files.orderBy("file")
+
+
 def _store_layouts(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store copies of the marketplace tables bucketed by their join keys."""
     shop = Marketplace.from_folder(spark, args.data_dir)
-    return marketplace_load.store_join_layouts(shop, args.target_dir, args.database, args.buckets)
+    return marketplace_load.store_join_layouts(
+        shop, args.target_dir, args.database, args.buckets, max_key_rows=args.max_key_rows
+    )
 
 
 def _convert_payments(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -116,6 +131,21 @@ def _show_order(spark: SparkSession, args: Arguments) -> DataFrame:
     return publish(lines, args.output).groupBy("order_id").count() if args.output else lines
 
 
+def _search_orders(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the orders with an id, a customer or a product, or store them."""
+    shop = Marketplace.from_folder(spark, args.data_dir, args.layouts)
+    found = search_orders(shop, args.key_column, args.value)
+    return publish(found, args.output).groupBy("order_status").count() if args.output else found
+
+
+def _level_tables(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store indicator columns and wide crosstabs for some columns of a CSV or Parquet table."""
+    path = args.table
+    table = read_csv(spark, path) if _is_csv(spark, path) else spark.read.parquet(path)
+    store_level_tables(table, args.factors, args.by, args.output_dir)
+    return read_published(spark, f"{args.output_dir}/levels").orderBy("factor", "level")
+
+
 def _explore(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store all reports on a passenger list given as CSV or Parquet."""
     path = args.passengers
@@ -212,8 +242,12 @@ def _parser() -> argparse.ArgumentParser:
 
     imports = add("import-marketplace", _import_marketplace, "csv_dir", "target_dir")
     imports.add_argument("--file", nargs=2, action="append", default=[], metavar=("TABLE", "NAME"))
+    imports.add_argument("--set-aside", action="store_true", help="go on despite damaged records")
+    any_csv = add("import-csv", _import_csv, "csv_dir", "output_dir")
+    any_csv.add_argument("--columns", required=True, help='such as "id bigint, comment string"')
     layouts = add("store-layouts", _store_layouts, "data_dir", "target_dir")
     layouts.add_argument("--buckets", type=int, help="default: from the number of order lines")
+    layouts.add_argument("--max-key-rows", type=int, default=MAX_KEY_ROWS, help="more overflow")
     update = add("update-orders", _update_orders, "data_dir", "updates")
     for options in (imports, layouts, update):
         options.add_argument("--database", default=marketplace_load.DATABASE)
@@ -229,11 +263,18 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--high-value", type=int, help="a high-value customer has paid more")
     reports.set_defaults(**Choices()._asdict())
     order = add("show-order", _show_order, "data_dir", "order_id")
-    order.add_argument("--output", help="store the lines in this folder instead of printing them")
-    for options in (reports, order):
+    search = add("search-orders", _search_orders, "data_dir")
+    search.add_argument("key_column", choices=SEARCH_KEYS)
+    search.add_argument("value")
+    for options in (order, search):
+        options.add_argument("--output", help="store the rows in this folder instead of printing")
+    for options in (reports, order, search):
         options.add_argument("--layouts", help="folder of the bucketed copies; default: data_dir")
 
     add("explore", _explore, "passengers", "output_dir")
+    levels = add("level-tables", _level_tables, "table", "output_dir")
+    levels.add_argument("--factors", nargs="+", required=True, help="the columns to encode")
+    levels.add_argument("--by", nargs="+", required=True, help="the rows of the crosstabs")
 
     train = add("train", _train, "applications", "model_dir")
     train.add_argument("--trees", type=int, default=TUNED_TREES)

@@ -34,6 +34,15 @@ def test_import_then_report(spark, folder, tmp_path):
     assert_matches_sql(stored, f"SELECT product_id, n_sales FROM ({TOP_PRODUCTS})", folder)
 
 
+def test_an_import_prints_the_account_of_every_file(spark, tmp_path, capsys):
+    # Deliberately damaged: the second record has a field too many.
+    (tmp_path / "in.csv").write_text("price,id\n1.50,1\n2,50,2\n")
+    columns = "id int, price double"
+    main(["import-csv", f"{tmp_path}/in.csv", f"{tmp_path}/out", "--columns", columns])
+    assert "in.csv\t2\t1\t1" in capsys.readouterr().out
+    assert_rows(read_published(spark, f"{tmp_path}/out/loaded").drop("source_file"), [(1, 1.5)])
+
+
 def test_every_line_of_a_large_order_is_shown(spark, tmp_path, capsys):
     keys = {"order_id": "large", "product_id": "p", "seller_id": "s"}
     tables = {f"shop_{key.removesuffix('_id')}s": [{key: value}] for key, value in keys.items()}
@@ -68,6 +77,8 @@ def test_train_then_score(spark, applications, tmp_path):
         ("status-history {data} {data}/shop_order_updates.parquet {out}", "days_in_status"),
         ("quarantine {data} {out}", "no_customer"),
         ("run-reports {data} {out} --only order_detail --order-id none", "order_detail\t0"),
+        (f"search-orders {{data}} order_id {DEFAULT_ORDER_ID}", DEFAULT_ORDER_ID),
+        ("level-tables {data}/passengers.parquet {out} --factors pclass --by sex", "pclass_2"),
         ("explore {data}/passengers.parquet {out}", "survival_pct"),
     ],
 )
