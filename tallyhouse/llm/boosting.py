@@ -85,7 +85,8 @@ def fit_ensemble(
     """
     shares = [step / settings.n_bins for step in range(settings.n_bins + 1)]
     quantiles = [F.array_distinct(F.percentile(named(name), shares)) for name in features]
-    n, n_positive, *edges = examples.agg(F.count("*"), F.expr("count_if(label = 1)"), *quantiles).first()
+    counts = F.count("*"), F.count_if(F.col("label") == 1)
+    n, n_positive, *edges = examples.agg(*counts, *quantiles).first()
     ensemble = Ensemble(math.log((n_positive + 0.5) / (n - n_positive + 0.5)))
     if n_positive in (0, n):
         return ensemble
@@ -168,5 +169,8 @@ def _candidates(histogram: _Histogram, n_leaves: int) -> Iterator[tuple[Split, l
 
 
 def _leaf_sql(splits: Sequence[Split]) -> str:
-    digits = [f"if({quoted(s.feature)} > {s.cut!r}D, {2**level}, 0)" for level, s in enumerate(splits)]
+    digits = [
+        f"if({quoted(feature)} > {cut!r}D, {2**level}, 0)"
+        for level, (feature, cut) in enumerate(splits)
+    ]
     return " + ".join(["0", *digits])

@@ -110,7 +110,9 @@ def restore(text: Column, form: Column, settings: InfillSettings = InfillSetting
     return F.coalesce(F.concat(*parts_of(text, form, settings)), text)
 
 
-def _form(text: Column, infill_draw: Column, order_draw: Column, settings: InfillSettings) -> Column:
+def _form(
+    text: Column, infill_draw: Column, order_draw: Column, settings: InfillSettings
+) -> Column:
     stays = (text == "") | (infill_draw >= settings.infill_percent)
     for sentinel in settings.sentinels:
         stays |= text.contains(sentinel)

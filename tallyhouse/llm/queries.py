@@ -197,7 +197,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how much it resembles the benchmark, and its rank if it is in the drawn tenth."""
+    """Per document: how much it resembles the benchmark, and its rank if in the drawn tenth."""
     target = read_corpus_table(spark, data_dir, "benchmark")
     ranked = importance.rank_by_importance(_documents(spark, data_dir), target)
     return ranked.select("doc_id", "n_features", "weight", "score", "rank")

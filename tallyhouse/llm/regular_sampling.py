@@ -67,7 +67,7 @@ def _ranked(keyed: DataFrame, n_rows: int, limit: int, size: int, segment_rows:
     segments, sizes = zip(*sorted(runs.groupBy("segment").count().collect()))
     needed = [pair for pair in zip(segments, accumulate(sizes, initial=0)) if pair[1] < limit]
     # One row per segment, and there are fewer segments than the square root of the rows.
-    prefix_counts = F.broadcast(small_table(keyed.sparkSession, needed, "segment int, before bigint"))
+    prefix_counts = F.broadcast(small_table(keyed.sparkSession, needed, "segment int, before long"))
     beyond = runs.join(prefix_counts, "segment", "left_anti").select("row")
     merged = _merged(runs.join(prefix_counts, "segment"), limit)
     return merged.unionByName(beyond, allowMissingColumns=True)

@@ -1,11 +1,6 @@
 """Running Python over texts on the executors, a bounded amount at a time."""
 
-import io
-import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tallyhouse.functions.values import named
-from tallyhouse.sources.filesystem import write_bytes
-from tallyhouse.sources.workspace import scratch_folder
+from tallyhouse.sources.workspace import ship_library
 
 # Arrays with one entry per character of a portion stay within the processor's cache.
 PORTION_CHARS = 1 << 17
@@ -23,25 +17,12 @@ PORTION_CHARS = 1 << 17
 _MIN_TEXT_CHARS = 256
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_supplied_contexts = weakref.WeakSet()
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send this library to the executors, and limit Arrow batches unless the session does."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    # Imported from an archive, the library has come with --py-files and is there already.
-    if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    file = f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}-{uuid.uuid4().hex[:8]}.zip"
-    write_bytes(spark, file, content.getvalue())
-    spark.sparkContext.addPyFile(file)
-    _supplied_contexts.add(spark.sparkContext)
+    ship_library(spark)
 
 
 def spread(docs: DataFrame) -> DataFrame:

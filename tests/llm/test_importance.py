@@ -21,7 +21,7 @@ KEYS = {
 }
 
 
-def brute_force(ids: list, texts: list, targets: list, settings=ResamplingSettings()) -> list[tuple]:
+def brute_force(ids: list, texts: list, targets: list, settings=ResamplingSettings()) -> list:
     """Each row's id, words, features, weight, score and rank, by counting and one plain sort."""
 
     def words_of(text: str | None) -> list[str]:

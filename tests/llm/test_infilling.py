@@ -43,7 +43,9 @@ def assert_equals_slicing(spark, texts: list, ids: list, chosen: InfillSettings)
     return {row[2] for row in expected}
 
 
-@pytest.mark.parametrize("chosen", [InfillSettings(), *[replace(ALWAYS, unit=u) for u in SPLITTERS]])
+@pytest.mark.parametrize(
+    "chosen", [InfillSettings(), *[replace(ALWAYS, unit=unit) for unit in SPLITTERS]]
+)
 def test_cuts_equal_list_slicing_among_odd_rows(spark, chosen):
     odd = [None, "", " \n\t", "one", " padded ", "has <M> inside", "<P", "a\r\nb\n", "$1 \\2 $"]
     odd += ["\N{SHIP} \N{SHIP}\xa0é\x85 x\u2028y\0 z", prose(1, 50)]
@@ -69,10 +71,10 @@ def test_sentinels_are_taken_literally(spark):
     assert_equals_slicing(spark, [prose(n, 9) for n in range(20)], list(range(20)), chosen)
 
 
-@pytest.mark.parametrize("marks", [("<P>", "<P>", "<S>"), ("", "b", "c"), ("ab", "bc", "x"), "aa b c"])
+@pytest.mark.parametrize("marks", ["<P>,<P>,<S>", ",b,c", "ab,bc,x", "aa,b,c"])
 def test_sentinels_that_could_arise_at_a_seam_are_refused(marks):
     with pytest.raises(ValueError, match="overlap"):
-        InfillSettings(sentinels=Parts(*(marks.split() if isinstance(marks, str) else marks)))
+        InfillSettings(sentinels=Parts(*marks.split(",")))
 
 
 def test_other_columns_stay_and_an_empty_table_stays_empty(spark):

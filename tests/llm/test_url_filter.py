@@ -71,7 +71,7 @@ def pages(spark, urls: list):
 def model(spark):
     examples = labelled_urls(1, 3000) + [(None, 1), ("http://a.net/", None), ("http://b.net/", 7)]
     table = small_table(spark, examples, "url string, blocked int")
-    return fit_url_model(table, UrlSettings(max_examples=2000, boosting=BoostingSettings(n_trees=6)))
+    return fit_url_model(table, UrlSettings(2000, boosting=BoostingSettings(n_trees=6)))
 
 
 def test_features_equal_plain_counting(spark):
