@@ -60,12 +60,14 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """One row per integer id: `doc_id`, and as `class_id` the smallest id of its class.
 
-    Shingles are made of lower-cased words of letters and digits. One that occurs n times weighs
-    1 + ln n, so that a much repeated refrain cannot make unrelated texts look alike.
+    Shingles are made of lower-cased words of letters and digits, or of single characters in scripts
+    without spaces, and cover a text of any length. One that occurs n times weighs 1 + ln n, so that
+    a much repeated refrain cannot make unrelated texts look alike.
 
     A text with too few words is a single shingle. One without any word matches only equal texts,
     null being equal to empty. Rows that share an id are one document, which matches whatever any
-    of its texts does. Rows without an id and all other columns are ignored.
+    of its texts does. Rows without an id and all other columns are ignored, and an empty table
+    gives no rows.
     """
     rows = docs.select(named(key).cast("bigint").alias("id"), whole_text(text).alias("text"))
     rows = rows.where(F.col("id").isNotNull())

@@ -1,6 +1,7 @@
 """Cutting many texts into lower-cased words, and hashing these, without a loop over the words."""
 
 import functools
+import re
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,11 @@ LETTERS = r"\p{L}\p{M}"
 LETTERS_AND_DIGITS = LETTERS + r"\p{N}"
 
 _GAP = regex.compile(r"[\s\p{P}]")
+# The blocks of the scripts written without spaces: Thai and Lao, Myanmar, Khmer, kana, Han.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\uff66-\uff9f"
+    "\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+"
+)
 
 
 def every_character() -> str:
@@ -93,6 +99,14 @@ def word_hashes(
     return np.concatenate(hashes), counts
 
 
+def spaced_out(texts: Sequence[str]) -> list[str]:
+    """The texts with each character of a script without spaces set apart as a word."""
+    return [
+        text if text.isascii() else _UNSPACED.sub(lambda run: f" {' '.join(run[0])} ", text)
+        for text in texts
+    ]
+
+
 def ngram_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """A hash of every `width` consecutive word hashes."""
     count = max(len(words) - width + 1, 0)
@@ -108,7 +122,7 @@ def shingle_hashes(texts: Sequence[str], width: int) -> tuple[np.ndarray, np.nda
 
     A text with fewer words is one shingle; a text without words has none.
     """
-    words, counts = word_hashes(texts)
+    words, counts = word_hashes(spaced_out(texts))
     starts = offsets_of(np.maximum(counts, width))
     padded = np.zeros(starts[-1], np.uint64)
     padded[ranges(starts[:-1], counts)] = words

@@ -106,3 +106,10 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert rows(near_duplicate_classes(documents(spark, []))) == []
+
+
+def test_near_copies_are_found_in_a_script_without_spaces(spark):
+    # Made up for the test: consecutive Han characters that mean nothing.
+    han = "".join(map(chr, range(0x4E00, 0x4E00 + 619)))
+    docs = documents(spark, [han, han.replace(han[300], han[0]), han[::-1]])
+    assert sorted(map(tuple, near_duplicate_classes(docs).collect())) == [(0, 0), (1, 0), (2, 2)]
