@@ -1,6 +1,6 @@
 """A BM25 inverted index that finds all entries above a threshold, by block-max WAND.
 
-Scores are divided by the score that an entry gets for its own words, so that one threshold fits
+Scores are divided by the score that an entry gets for its own terms, so that one threshold fits
 entries of every length: it is the share of an entry's BM25 weight that the query must contain.
 
 The search is that of Ding and Suel (2011), on blocks that cover the same entries in every posting
@@ -17,28 +17,29 @@ import numpy as np
 from tallyhouse.llm.arrays import HashIndex, offsets_of, ranges, row_numbers, run_starts
 
 K1, B = 1.2, 0.75
-BLOCK_ENTRIES = 4
+BLOCK_ENTRIES = 8
 
 # Sums of the same weights in another order may differ by rounding.
 _ROUNDING = 1e-9
 _BOUNDS_AT_ONCE = 1 << 17
-_COMMON_TERMS = 256
 
 
 class Collection(NamedTuple):
-    """The statistics of all entries: how many of them hold each of the sorted `words`."""
+    """The statistics of all entries: how many of them hold each of the sorted term `hashes`."""
 
     n_entries: int
     mean_length: float
-    words: np.ndarray
+    hashes: np.ndarray
     n_holders: np.ndarray
 
+    def rarity(self, hashes: np.ndarray) -> np.ndarray:
+        """The inverse document frequency of some of the terms."""
+        holders = self.n_holders[np.searchsorted(self.hashes, hashes)]
+        return np.log1p((self.n_entries - holders + 0.5) / (holders + 0.5))
 
-class _BlockMaxima:
-    """Each term's greatest weight in each block, from postings in order of term and block.
 
-    The commonest terms are in most blocks, so theirs form a dense matrix; the others are lists.
-    """
+class _BlockMaxima:
+    """Each term's greatest weight in each block, from postings in order of term and block."""
 
     def __init__(self, terms: np.ndarray, blocks: np.ndarray, weights: np.ndarray):
         firsts = run_starts(terms, blocks)
@@ -47,43 +48,33 @@ class _BlockMaxima:
         self._lengths = np.bincount(terms)
         self._starts = offsets_of(self._lengths)
 
-        # All other terms share one last row of zeros.
-        self._rows = np.minimum(np.argsort(np.argsort(-self._lengths)), _COMMON_TERMS)
-        self._dense = np.zeros((_COMMON_TERMS + 1, self.count))
-        self._dense[self._rows[terms], self._blocks] = self._maxima
-        self._dense[-1], self._lengths[self._rows < _COMMON_TERMS] = 0, 0
-
     def bounds(self, terms: np.ndarray, terms_per_query: np.ndarray) -> np.ndarray:
         """For each query and block, a score that no entry of the block exceeds."""
-        queries, lengths = row_numbers(terms_per_query), self._lengths[terms]
-        holds = np.zeros((len(terms_per_query), len(self._dense)))
-        holds[queries, self._rows[terms]] = 1
-        sums = holds @ self._dense
+        lengths = self._lengths[terms]
         listed = ranges(self._starts[terms], lengths)
-        cells = np.repeat(queries * self.count, lengths) + self._blocks[listed]
-        return sums + np.bincount(cells, self._maxima[listed], sums.size).reshape(sums.shape)
+        cells = np.repeat(row_numbers(terms_per_query) * self.count, lengths) + self._blocks[listed]
+        sums = np.bincount(cells, self._maxima[listed], len(terms_per_query) * self.count)
+        return sums.reshape(-1, self.count)
 
 
 class Bm25Index:
-    """Posting lists over entries, each of which is an array of word hashes.
+    """Posting lists over entries, each of which is an array of term hashes.
 
     Entries that are only a share of a `collection` are weighted by its statistics.
     """
 
     def __init__(self, entries: Sequence[np.ndarray], collection: Collection | None = None):
         lengths = np.array([len(entry) for entry in entries])
-        words, terms = np.unique(np.concatenate(entries), return_inverse=True)
-        self.terms, self._n_terms = HashIndex(words), len(words)
+        hashes, terms = np.unique(np.concatenate(entries), return_inverse=True)
+        self.terms, self._n_terms = HashIndex(hashes), len(hashes)
 
         occurrences = terms * len(entries) + row_numbers(lengths)
         postings, counts = np.unique(occurrences, return_counts=True)
         terms, owners = np.divmod(postings, len(entries))
         n_holders = np.bincount(terms)
-        collection = collection or Collection(len(entries), lengths.mean(), words, n_holders)
-        overall = collection.n_holders[np.searchsorted(collection.words, words)]
-        rarity = np.log1p((collection.n_entries - overall + 0.5) / (overall + 0.5))
+        collection = collection or Collection(len(entries), lengths.mean(), hashes, n_holders)
         damping = K1 * (1 - B + B * lengths / collection.mean_length)
-        weights = rarity[terms] * counts * (K1 + 1) / (counts + damping[owners])
+        weights = collection.rarity(hashes)[terms] * counts * (K1 + 1) / (counts + damping[owners])
         weights /= np.bincount(owners, weights)[owners]
 
         self._owners, self._weights = owners.tolist(), weights.tolist()
@@ -92,20 +83,12 @@ class Bm25Index:
         self._blocks = _BlockMaxima(terms, owners // BLOCK_ENTRIES, weights)
 
     def search(
-        self,
-        queries: np.ndarray,
-        terms: np.ndarray,
-        threshold: float,
-        among: np.ndarray | None = None,
+        self, queries: np.ndarray, terms: np.ndarray, threshold: float
     ) -> Iterator[tuple[int, int, float]]:
         """Every query, entry and score that reaches `threshold`.
 
-        Query number `queries[i]` holds the term `terms[i]`; a repeated term counts once. Given
-        the entries `among`, only their blocks are searched.
+        Query number `queries[i]` holds the term `terms[i]`; a repeated term counts once.
         """
-        wanted = np.full(self._blocks.count, among is None)
-        if among is not None:
-            wanted[among // BLOCK_ENTRIES] = True
         pairs = np.sort(queries * self._n_terms + terms)
         queries, terms = np.divmod(pairs[run_starts(pairs)], self._n_terms)
         starts = np.append(run_starts(queries), len(queries))
@@ -113,7 +96,6 @@ class Bm25Index:
         for first in range(0, len(starts) - 1, step):
             bounds = starts[first : first + step + 1]
             live = self._blocks.bounds(terms[bounds[0] : bounds[-1]], np.diff(bounds)) >= threshold
-            live &= wanted
             for query in np.flatnonzero(live.any(axis=1)):
                 own_terms = terms[bounds[query] : bounds[query + 1]].tolist()
                 for found in self._wand(own_terms, np.flatnonzero(live[query]).tolist(), threshold):

@@ -1,33 +1,36 @@
 """Finding and removing the documents that leak benchmark items into a training corpus.
 
-Every item that shares enough phrases with a document is verified on word order, separately for
-its question and its answer. A BM25 search with every passage as a query then scores the leaks.
+The items are indexed for BM25, and every passage of every document is a query, answered by
+block-max WAND. Only what a passage retrieves is verified, on word order and within that passage.
 """
 
 import functools
 import math
-from collections import defaultdict
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import named
-from tallyhouse.llm.arrays import HashIndex, offsets_of, ranges, row_numbers, run_starts
+from tallyhouse.llm.arrays import offsets_of, ranges, row_numbers
 from tallyhouse.llm.bm25 import Bm25Index, Collection
 from tallyhouse.llm.tasks import per_text, prepare_workers, whole_text
-from tallyhouse.llm.words import ngram_hashes, word_hashes
+from tallyhouse.llm.words import ngram_hashes, spaced_out, word_hashes
+from tallyhouse.operators.skew import join_lookups
 from tallyhouse.sources.workspace import stage
 
-_ANSWER_HEADINGS = ("answer", "solution", "a")
+_ANSWER_HEADINGS, _LETTER_HEADING = ("answer", "solution"), re.compile(r"[Aa]:(?<!\w..)")
 # What ends the question of an item that is a single text, in order of preference: an answer's
 # heading, the last question mark, or the last break between sentences.
 _QUESTION_ENDS = (
-    rf"(?is)^(.*\S)\s+(?:{'|'.join(_ANSWER_HEADINGS)})\s*:\s*(\S.*)$",
+    rf"(?is)^(.*\S)\s+(?:{'|'.join(_ANSWER_HEADINGS)}|a)\s*:\s*(\S.*)$",
     r"(?s)^(.*\?)\s+(\S.*)$",
     r"(?s)^(.*[.!])\s+(\S.*)$",
 )
@@ -39,27 +42,29 @@ _LEAKS = """array<struct<
 class LeakSettings:
     """What counts as a leak, and how large an index may be.
 
-    A word of an item overlaps if it lies in `ngram_words` consecutive words that the document
-    has too. An item leaks if `min_overlap` of the words overlap in its question, in its
-    answer, or in the two together. Fewer than `min_words` words prove little, so a side that
-    short does not count alone. An item that short leaks only where its question and answer stand
-    together word for word, with at most an answer's heading between them.
+    Passages have twice `stride` words and start every `stride` words. An item is indexed whole,
+    and so is its question and its answer if that has `min_words` words. Each is cut into parts of
+    at most `stride` words, so a part that a document contains lies whole in some passage. A passage
+    retrieves a part if it holds `min_score` of the BM25 weight of the part's terms, in any order.
+    A term is `term_words` consecutive words; with single words, far fewer blocks are skipped.
 
-    Passages have twice `stride` words and start every `stride` words. Each item, and each side
-    that counts alone, is indexed in parts of at most `stride` words, so a part that a document
-    contains lies whole in some passage. A leak's score is the greatest share of a part's BM25
-    weight that a passage holds. It is sought from `min_score` up first, which skips most passages,
-    and then below, so `min_score` bears on the speed only.
+    A word of a retrieved part overlaps if it lies in `ngram_words` consecutive words that the
+    passage has too; headings like `Answer:` are left out on both sides. The part leaks if at
+    least `min_words` words overlap, or all if it has fewer, and their terms carry `min_overlap`
+    of its rarity in the benchmark. Stock phrases are thus neither long nor rare enough. An item of
+    fewer than `min_item_words` words occurs by chance, and never leaks.
 
     An index holds about `index_bytes` of items. A larger benchmark is dealt into several indexes,
     each with its own pass over the corpus. All use the word statistics of the whole benchmark.
     """
 
     stride: int = 64
-    min_score: float = 0.5
+    term_words: int = 2
+    min_score: float = 0.4
     ngram_words: int = 4
     min_overlap: float = 0.5
     min_words: int = 8
+    min_item_words: int = 3
     index_bytes: int = 8 << 20
 
 
@@ -70,41 +75,19 @@ class Item(NamedTuple):
     words: np.ndarray
     n_question_words: int
 
-    def is_short(self, settings: LeakSettings) -> bool:
-        """Whether only a whole copy counts as a leak."""
-        return len(self.words) < max(settings.min_words, settings.ngram_words)
-
-    def telling(self, settings: LeakSettings) -> list[np.ndarray]:
-        """The words of the whole item, and of each side that can prove a leak alone."""
-        sides = np.split(self.words, [self.n_question_words])
-        alone = [side for side in sides if settings.min_words <= len(side) < len(self.words)]
-        return [words for words in (self.words, *alone) if len(words)]
-
-    def entries(self, settings: LeakSettings) -> list[np.ndarray]:
-        """The parts that are scored against passages."""
+    def parts(self, settings: LeakSettings) -> list[slice]:
+        """The stretches of the words that are indexed."""
+        whole, cut = range(len(self.words)), self.n_question_words
+        sides = [side for side in (whole[:cut], whole[cut:]) if len(side) >= settings.min_words]
         return [
-            part
-            for words in self.telling(settings)
-            for part in np.array_split(words, math.ceil(len(words) / settings.stride))
+            slice(part[0], part[-1] + 1)
+            for stretch in dict.fromkeys([whole, *sides])
+            for part in np.array_split(stretch, math.ceil(len(stretch) / settings.stride))
         ]
 
-    def phrases(self, settings: LeakSettings) -> dict[int, np.ndarray]:
-        """The hashes of the n-grams that verification looks for, by their width."""
-        if not self.is_short(settings):
-            return {settings.ngram_words: ngram_hashes(self.words, settings.ngram_words)}
-        width = len(self.words)
-        copies = {width: ngram_hashes(self.words, width)}
-        if 0 < self.n_question_words < width:
-            headed = [np.insert(self.words, self.n_question_words, one) for one in _headings()]
-            copies[width + 1] = np.concatenate([ngram_hashes(one, width + 1) for one in headed])
-        return copies
-
-    def fewest_phrases(self, settings: LeakSettings) -> int:
-        """A text that has fewer of the phrases cannot overlap enough, however they lie."""
-        if self.is_short(settings):
-            return 1
-        shortest = min(map(len, self.telling(settings)))
-        return int(shortest * settings.min_overlap / settings.ngram_words)
+    def terms(self, part: slice, settings: LeakSettings) -> np.ndarray:
+        """The hashes of a part's terms, in order."""
+        return ngram_hashes(self.words[part], settings.term_words)
 
 
 def split_items(benchmark: DataFrame, key: str = "item_id", text: str = "text") -> DataFrame:
@@ -134,128 +117,92 @@ def find_leaks(
     """Add the array `output` of the items that each text leaks, ordered by their id.
 
     `items` has an integer `item_id`, a `question` and an `answer`; null is empty, and repeated
-    rows count once. A leak has the `item_id`, the best BM25 `score` of any passage (0 to 1), and
-    the `question_overlap` and `answer_overlap` (0 to 1; null for a side without words).
+    rows count once. A leak has the `item_id`, the best BM25 `score` (0 to 1) of the passages that
+    leak it, and the shares of its words that overlap with these, as `question_overlap` and
+    `answer_overlap` (null for a side without words). Items that tie are all listed.
 
-    Every row is judged alone and kept, without a shuffle. A null or empty text leaks nothing,
-    and a column already named `output` is replaced.
+    Every row is judged alone and kept, repeated ones too; with one index there is no shuffle. All
+    passages of a text of any length are queried. A null or empty text leaks nothing, nor does any
+    text if there are no items. An empty table stays empty, and a column named `output` is replaced.
     """
-    found = docs.withColumn(output, F.array().cast(_LEAKS))
-    for number, searcher in enumerate(_searchers(items, settings)):
-        # Storing the rows between passes keeps one index at a time in the executors' memory.
-        found = stage(found) if number else found
-        more = _leaks_column(found, text, searcher)
-        found = found.withColumn(output, F.sort_array(F.concat(named(output), more)))
-    return found
+    rows = _with_leaks(docs, docs.drop(output), items, settings, text)
+    return rows.select("row.*", F.col("leaks").alias(output))
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings(), text: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, in which `find_leaks` finds nothing. Null and empty texts stay."""
-    for number, searcher in enumerate(_searchers(items, settings)):
-        docs = stage(docs) if number else docs
-        docs = docs.where(F.size(_leaks_column(docs, text, searcher)) == 0)
-    return docs
-
-
-class _PhraseIndex:
-    """Which items have which phrases, to rule out just those that verification would refuse.
-
-    No BM25 threshold can do that: the words that overlap may be an item's commonest, or lie
-    scattered over many passages.
-    """
-
-    def __init__(self, items: Sequence[Item], settings: LeakSettings):
-        phrases = [item.phrases(settings) for item in items]
-        self._widths = set().union(*phrases)
-        self._fewest = np.array([item.fewest_phrases(settings) for item in items])
-        hashes = np.concatenate([some for own in phrases for some in own.values()])
-        holders = row_numbers([sum(map(len, own.values())) for own in phrases])
-        self._holders = holders[np.argsort(hashes)]
-        distinct, counts = np.unique(hashes, return_counts=True)
-        self._lookup, self._starts = HashIndex(distinct), offsets_of(counts)
-
-    def candidates(
-        self, words: np.ndarray, n_words: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray, list[int]]]:
-        """Each text that has phrases of items, their sorted hashes, and the items it may leak."""
-        text_of, matches = row_numbers(n_words), []
-        for width in self._widths:
-            hashes = ngram_hashes(words, width)
-            places, phrases = self._lookup.find(hashes)
-            inside = text_of[places] == text_of[places + width - 1]
-            matches.append((text_of[places[inside]], phrases[inside], hashes[places[inside]]))
-        owners, phrases, hashes = map(np.concatenate, zip(*matches))
-        order = np.lexsort((hashes, owners))
-        order = order[run_starts(owners[order], hashes[order])]
-        for own in np.split(order, run_starts(owners[order]))[1:]:
-            starts, ends = self._starts[phrases[own]], self._starts[phrases[own] + 1]
-            holders = self._holders[ranges(starts, ends - starts)]
-            numbers, counts = np.unique(holders, return_counts=True)
-            yield owners[own[0]], hashes[own], numbers[counts >= self._fewest[numbers]].tolist()
+    rows = _with_leaks(docs, docs, items, settings, text)
+    return rows.where(F.size("leaks") == 0).select("row.*")
 
 
 class LeakSearcher:
-    """Indexes of some items, and the steps of retrieval, verification and scoring."""
-
-    def __init__(
-        self, items: Sequence[Item], settings: LeakSettings, collection: Collection | None = None
-    ):
-        self._items, self._settings = items, settings
-        self._phrases = _PhraseIndex(items, settings)
-        parts = [
-            (number, part) for number, item in enumerate(items) for part in item.entries(settings)
-        ]
+    """The index of some items, and the steps of retrieval and verification."""
+
+    def __init__(self, items: Sequence[Item], settings: LeakSettings, collection: Collection):
+        self._items, self._settings, self._collection = items, settings, collection
+        parts = [(n, part) for n, item in enumerate(items) for part in item.parts(settings)]
         # Parts of like length have like weights, which makes the maxima of a block tight.
-        item_of, entries = zip(*sorted(parts, key=lambda part: len(part[1])))
-        self._item_of, self._index = np.array(item_of), Bm25Index(entries, collection)
+        self._parts = sorted(parts, key=lambda entry: entry[1].stop - entry[1].start)
+        entries = [items[n].terms(part, settings) for n, part in self._parts]
+        self._index = Bm25Index(entries, collection)
 
     def leaks(self, texts: Sequence[str]) -> list[list[tuple]]:
         """The leaks of each text."""
-        words, n_words = word_hashes(texts)
-        bounds, found = offsets_of(n_words), [[] for _ in texts]
-        for owner, ngrams, numbers in self._phrases.candidates(words, n_words):
-            verified = {
-                number: overlaps
-                for number in numbers
-                if (overlaps := self._verify(self._items[number], ngrams))
-            }
-            if verified:
-                scores = self._scores(words[bounds[owner] : bounds[owner + 1]], list(verified))
-                for number, overlaps in verified.items():
-                    found[owner].append((self._items[number].item_id, scores[number], *overlaps))
+        scores, overlapping = {}, {}
+        for owner, passage, entry, score in self._retrieve(texts):
+            number, part = self._parts[entry]
+            item, key = self._items[number], (owner, number)
+            covered = _in_shared_runs(item.words[part], passage, self._settings.ngram_words)
+            if self._is_leak(item.terms(part, self._settings), covered):
+                scores[key] = max(score, scores.get(key, 0.0))
+                overlapping.setdefault(key, np.zeros(len(item.words), bool))[part] |= covered
+
+        found = [[] for _ in texts]
+        for (owner, number), score in scores.items():
+            item = self._items[number]
+            sides = np.split(overlapping[owner, number], [item.n_question_words])
+            overlaps = [side.mean() if len(side) else None for side in sides]
+            found[owner].append((item.item_id, score, *overlaps))
         return found
 
-    def _scores(self, words: np.ndarray, numbers: list[int]) -> dict[int, float]:
-        """The best score that each of these items has in any passage of a text."""
-        stride = self._settings.stride
-        n_passages = max(math.ceil(len(words) / stride) - 1, 1)
-        places, terms = self._index.terms.find(words)
-        # A word is in the passage that starts in its own stride and in the one before.
-        passages = np.clip([places // stride - 1, places // stride], 0, n_passages - 1).ravel()
-        terms, best = np.tile(terms, 2), defaultdict(float)
-        for threshold in (self._settings.min_score, 0.0):
-            if unscored := [number for number in numbers if number not in best]:
-                among = np.flatnonzero(np.isin(self._item_of, unscored))
-                for _, entry, score in self._index.search(passages, terms, threshold, among):
-                    number = int(self._item_of[entry])
-                    best[number] = max(score, best[number])
-        return best
-
-    def _verify(self, item: Item, ngrams: np.ndarray) -> list[float | None] | None:
-        """The overlaps of question and answer with a text's sorted n-grams, if they suffice."""
-        width, enough = self._settings.ngram_words, self._settings.min_overlap
-        wanted = np.concatenate(list(item.phrases(self._settings).values()))
-        present = np.searchsorted(ngrams, wanted, "right") > np.searchsorted(ngrams, wanted)
-        if item.is_short(self._settings):
-            covered = np.full(len(item.words), present.any())
-        else:
-            covered = np.convolve(present, np.ones(width)) > 0
-        sides = np.split(covered, [item.n_question_words])
-        overlaps = [side.mean() if len(side) else None for side in sides]
-        telling = [covered, *(side for side in sides if len(side) >= self._settings.min_words)]
-        return overlaps if any(side.mean() >= enough for side in telling) else None
+    def _retrieve(self, texts: Sequence[str]) -> Iterator[tuple[int, np.ndarray, int, float]]:
+        """Query every passage. Gives each hit's text, the passage's words, the entry and score."""
+        stride, width = self._settings.stride, self._settings.term_words
+        words, n_words = _words_of(texts)
+        n_passages = np.maximum((n_words - 1) // stride, 1)
+        text_of, bounds = row_numbers(n_passages), offsets_of(n_words)
+        starts = bounds[text_of] + stride * ranges(0, n_passages)
+        ends = np.minimum(starts + 2 * stride, bounds[text_of + 1])
+
+        places, terms = self._index.terms.find(ngram_hashes(words, width))
+        firsts = np.searchsorted(places, starts)
+        n_terms = np.maximum(np.searchsorted(places, ends - width, "right") - firsts, 0)
+        queries = row_numbers(n_terms), terms[ranges(firsts, n_terms)]
+        for passage, entry, score in self._index.search(*queries, self._settings.min_score):
+            yield text_of[passage], words[starts[passage] : ends[passage]], entry, score
+
+    def _is_leak(self, terms: np.ndarray, covered: np.ndarray) -> bool:
+        if covered.sum() < min(self._settings.min_words, len(covered)):
+            return False
+        rarity = self._collection.rarity(terms)
+        shared = rarity[sliding_window_view(covered, self._settings.term_words).all(axis=1)]
+        return round(shared.sum() / rarity.sum(), 9) >= self._settings.min_overlap
+
+
+def _in_shared_runs(words: np.ndarray, passage: np.ndarray, width: int) -> np.ndarray:
+    width = min(width, len(words))
+    is_shared = (ngram_hashes(words, width)[:, None] == ngram_hashes(passage, width)).any(axis=1)
+    return np.convolve(is_shared, np.ones(width)) > 0
+
+
+def _words_of(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Like `word_hashes`, without the headings of answers, which a copy may add or leave out."""
+    bare = [_LETTER_HEADING.sub(" ", text) if ":" in text else text for text in texts]
+    words, counts = word_hashes(spaced_out(bare))
+    headings = np.flatnonzero(np.isin(words, _headings()))
+    return np.delete(words, headings), counts - np.diff(headings.searchsorted(offsets_of(counts)))
 
 
 @functools.cache
@@ -274,50 +221,80 @@ def _searchers(items: DataFrame, settings: LeakSettings) -> Iterator[LeakSearche
         return
     share = F.pmod(F.xxhash64(*rows.columns), F.lit(n_indexes))
     rows = stage(rows.distinct().withColumn("share", share))
-    entries = stage(_entry_words(rows, settings))
-    n_entries, n_words = entries.agg(F.count("*"), F.sum(F.size("words"))).first()
+    entries = stage(_entry_terms(rows, settings))
+    n_entries, n_terms = entries.agg(F.count("*"), F.sum(F.size("terms"))).first()
     holders = stage(
-        entries.select("share", F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
+        entries.select("share", F.explode(F.array_distinct("terms")).alias("term"))
+        .groupBy("term")
         .agg(F.count("*").alias("n_holders"), F.collect_set("share").alias("shares"))
     )
     for number in range(n_indexes):
         texts = rows.where(F.col("share") == number).toArrow().to_pylist()
         texts.sort(key=lambda row: (row["question"], row["answer"]))
-        if usable := [item for _, item in _usable_items(texts)]:
+        if usable := [item for _, item in _usable_items(texts, settings)]:
             own = holders.where(F.array_contains("shares", number)).drop("shares").toArrow()
-            words, n_holders = own["word"].to_numpy().view(np.uint64), own["n_holders"].to_numpy()
-            order = np.argsort(words)
-            collection = Collection(n_entries, n_words / n_entries, words[order], n_holders[order])
+            terms, n_holders = own["term"].to_numpy().view(np.uint64), own["n_holders"].to_numpy()
+            order = np.argsort(terms)
+            collection = Collection(n_entries, n_terms / n_entries, terms[order], n_holders[order])
             yield LeakSearcher(usable, settings, collection)
 
 
-def _usable_items(rows: list[dict]) -> Iterator[tuple[int, Item]]:
-    """The share and the item of each row that has words."""
-    words, counts = word_hashes([row[side] for row in rows for side in ("question", "answer")])
+def _usable_items(rows: list[dict], settings: LeakSettings) -> Iterator[tuple[int, Item]]:
+    """The share and the item of each row that has enough words."""
+    sides = [row[side] for row in rows for side in ("question", "answer")]
+    words, counts = _words_of(sides)
     bounds = offsets_of(counts)[::2]
     for row, start, end, n_question_words in zip(rows, bounds, bounds[1:], counts[::2]):
-        if end > start:
+        if end - start >= max(settings.min_item_words, settings.term_words):
             yield row["share"], Item(row["item_id"], words[start:end], n_question_words)
 
 
-def _entry_words(rows: DataFrame, settings: LeakSettings) -> DataFrame:
-    """The `share` and the `words` of every entry of every index."""
+def _entry_terms(rows: DataFrame, settings: LeakSettings) -> DataFrame:
+    """The `share` and the `terms` of every entry of every index."""
     prepare_workers(rows.sparkSession)
-    schema = pa.schema({"share": pa.int64(), "words": pa.list_(pa.int64())})
+    schema = pa.schema({"share": pa.int64(), "terms": pa.list_(pa.int64())})
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
-                {"share": share, "words": entry.view(np.int64)}
-                for share, item in _usable_items(batch.to_pylist())
-                for entry in item.entries(settings)
+                {"share": share, "terms": item.terms(part, settings).view(np.int64)}
+                for share, item in _usable_items(batch.to_pylist(), settings)
+                for part in item.parts(settings)
             ]
             yield pa.RecordBatch.from_pylist(found, schema)
 
-    return rows.mapInArrow(entries, "share bigint, words array<bigint>")
+    return rows.mapInArrow(entries, "share bigint, terms array<bigint>")
+
 
+def _with_leaks(
+    docs: DataFrame, kept: DataFrame, items: DataFrame, settings: LeakSettings, text: str
+) -> DataFrame:
+    """The columns `kept` of each document as `row`, with its `leaks`.
 
-def _leaks_column(docs: DataFrame, text: str, searcher: LeakSearcher) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(searcher)
-    return per_text(docs, text, _LEAKS, lambda texts: shared.value.leaks(texts))
+    The first index is applied as the rows are read. Each further one has a pass of its own before,
+    which stores just the digests of the leaking texts with their leaks, and frees the index again.
+    """
+    context = docs.sparkSession.sparkContext
+    rows = docs.select(F.struct(kept["*"]).alias("row"), named(text).alias("text"))
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+
+    def leaks_by(shared: Broadcast) -> Column:
+        return per_text(rows, "text", _LEAKS, lambda texts: shared.value.leaks(texts))
+
+    def stored_pass(searcher: LeakSearcher) -> DataFrame:
+        shared = context.broadcast(searcher)
+        leaking = rows.withColumn("more", leaks_by(shared)).where(F.size("more") > 0)
+        stored = stage(leaking.select(digest, "more").distinct())
+        shared.destroy()
+        return stored
+
+    searchers, nothing = _searchers(items, settings), F.array().cast(_LEAKS)
+    first = next(searchers, None)
+    leaks = nothing if first is None else leaks_by(context.broadcast(first))
+    if passes := list(map(stored_pass, searchers)):
+        by_text = functools.reduce(DataFrame.union, passes).groupBy("digest")
+        others = stage(by_text.agg(F.flatten(F.collect_list("more")).alias("more")))
+        judged = rows.select("row", digest, leaks.alias("leaks"))
+        rows = join_lookups(judged, {"digest": others}, "left")
+        leaks = F.concat("leaks", F.coalesce("more", nothing))
+    return rows.select("row", F.sort_array(leaks).alias("leaks"))

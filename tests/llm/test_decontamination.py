@@ -1,5 +1,6 @@
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -94,17 +95,44 @@ def test_an_item_is_found_at_every_offset_and_with_a_changed_word(spark):
     assert rows(drop_contaminated(documents(spark, texts), items)) == []
 
 
-def overlaps_in(text: str, question: str, answer: str) -> tuple | None:
-    words, item, cut = text.split(), f"{question} {answer}".split(), len(question.split())
-    ngrams = {tuple(words[start : start + 4]) for start in range(len(words) - 3)}
-    covered = [False] * len(item)
-    for start in range(len(item) - 3):
-        if tuple(item[start : start + 4]) in ngrams:
-            covered[start : start + 4] = [True] * 4
-    sides = covered[:cut], covered[cut:]
-    if any(len(side) >= 8 and 2 * sum(side) >= len(side) for side in (covered, *sides)):
-        return tuple(sum(side) / len(side) if side else None for side in sides)
-    return None
+def runs_of(words: list[str], width: int) -> list[tuple]:
+    return list(zip(*(words[step:] for step in range(width))))
+
+
+def leaks_by_trying_all(texts: list[str], items: list[tuple], width: int) -> list[list[tuple]]:
+    """Score and verify every part of every item against every passage, without any index."""
+    parts, found = [], []
+    for item_id, question, answer in items:
+        words, cut = f"{question} {answer}".split(), len(question.split())
+        sides = [side for side in (range(cut), range(cut, len(words))) if len(side) >= 8]
+        for stretch in {range(len(words)), *sides}:
+            for places in np.array_split(stretch, math.ceil(len(stretch) / 64)):
+                parts.append((item_id, places, [words[place] for place in places]))
+    entries = [runs_of(words, width) for _, _, words in parts]
+    holders = Counter(term for entry in entries for term in set(entry))
+    rarity = {term: math.log1p((len(entries) - n + 0.5) / (n + 0.5)) for term, n in holders.items()}
+
+    for text in map(str.split, texts):
+        scores, overlapping = defaultdict(float), defaultdict(set)
+        passages = [text[start : start + 128] for start in range(0, max(len(text) - 64, 1), 64)]
+        for passage, ((item_id, places, words), entry) in product(passages, zip(parts, entries)):
+            runs = set(runs_of(passage, 4))
+            shared = [at for at, run in enumerate(runs_of(words, 4)) if run in runs]
+            covered = {at + step for at in shared for step in range(4)}
+            inside = [term for at, term in enumerate(entry) if {at, at + width - 1} <= covered]
+            share = sum(map(rarity.get, inside)) / sum(map(rarity.get, entry))
+            if len(covered) >= min(8, len(words)) and round(share, 9) >= 0.5:
+                score = bm25(set(runs_of(passage, width)), entry, entries)
+                scores[item_id] = max(scores[item_id], score / bm25(set(entry), entry, entries))
+                overlapping[item_id] |= {places[at] for at in covered}
+        found.append([])
+        for item_id, *sides in items:
+            n_question, n_answer = (len(side.split()) for side in sides)
+            in_question = sum(place < n_question for place in overlapping[item_id])
+            in_answer = (len(overlapping[item_id]) - in_question) / n_answer if n_answer else None
+            leak = item_id, pytest.approx(scores[item_id]), in_question / n_question, in_answer
+            found[-1] += [leak] if overlapping[item_id] else []
+    return found
 
 
 def test_a_side_copied_alone_is_found_however_long_the_other_is(spark):
@@ -117,7 +145,8 @@ def test_a_side_copied_alone_is_found_however_long_the_other_is(spark):
     ]
 
 
-def test_the_leaks_are_those_of_verifying_every_item_against_every_text(spark):
+@pytest.mark.parametrize("term_words", [1, 2])
+def test_the_leaks_are_those_of_verifying_every_item_against_every_passage(spark, term_words):
     lengths = [(8, 50), (50, 8), (12, 150), (150, 12), (5, 5), (7, 30), (40, 0)]
     items = [(n, prose(n, q), prose(n + 50, a)) for n, (q, a) in enumerate(lengths)]
     items.append((len(items), items[0][1], items[1][2]))
@@ -127,22 +156,49 @@ def test_the_leaks_are_those_of_verifying_every_item_against_every_text(spark):
             half = len(words) // 2
             pieces = [" ".join(words[start : start + 4]) for start in range(0, len(words), 4)]
             texts += [f" {prose(99, 130)} ".join(some) for some in (pieces, pieces[::2])]
+            texts += [" x ".join(pieces), " x ".join(pieces[::2]), " ".join(pieces[::-1])]
             texts += map(" ".join, (words, words[:half], words[: half - 1], words[half - 1 :]))
-    found = find_leaks(documents(spark, texts), small_table(spark, items, ITEMS))
-    leaks = column_of(found, "leaks")
-    assert [[(one[0], *one[2:]) for one in row] for row in leaks] == [
-        [(n, *overlaps) for n, *sides in items if (overlaps := overlaps_in(text, *sides))]
-        for text in texts
+    settings = LeakSettings(term_words=term_words)
+    found = find_leaks(documents(spark, texts), small_table(spark, items, ITEMS), settings)
+    leaks = [[tuple(one) for one in row] for row in column_of(found, "leaks")]
+    assert leaks == leaks_by_trying_all(texts, items, term_words)
+    assert len(texts) / 3 < sum(map(bool, leaks)) < len(texts) * 2 / 3
+
+
+def test_only_what_a_passage_retrieves_is_verified(spark):
+    items = small_table(spark, [(1, prose(1, 21), "")], ITEMS)
+    docs = documents(spark, [f"{prose(1, 15)} {prose(2, 30)}"])
+    found = [find_leaks(docs, items, LeakSettings(min_score=least)) for least in (0.69, 0.71)]
+    assert [rows(one.selectExpr("inline(leaks)")) for one in found] == [
+        [(1, pytest.approx(14 / 20), 15 / 21, None)],
+        [],
+    ]
+
+
+def test_stock_phrases_and_scattered_pieces_are_no_leaks(spark):
+    # These questions and texts are made up for the test.
+    opening = "Which of the following statements is true about the"
+    items = [(n, f"{opening} {prose(n, 3)}?", "B") for n in range(20)]
+    items += [(20, "Which of the following is a prime number?", "7"), (21, "Paris", None)]
+    pieces = [prose(seed, 5) for seed in range(30, 34)]
+    items.append((22, " ".join(pieces), ""))
+    texts = [
+        "Tick which of the following boxes apply to your household.",
+        f"{opening} new tax rules? Ask in Paris.",
+        f" {prose(40, 200)} ".join(pieces),
+        f"Quiz: {opening} {prose(7, 3)}?",
+        "Quiz: which of the following is a prime number?",
     ]
-    assert all(0 < one.score <= 1 for row in leaks for one in row)
+    found = find_leaks(documents(spark, texts), small_table(spark, items, ITEMS))
+    assert column_of(found.select("doc_id", "leaks.item_id"), "item_id") == [[], [], [], [7], [20]]
 
 
-def test_a_scattered_leak_has_the_score_of_its_best_passage(spark):
-    pieces = [prose(1, 4), prose(2, 6), prose(3, 5), prose(4, 5)]
-    items = small_table(spark, [(1, " ".join(pieces), "")], ITEMS)
-    docs = documents(spark, [f" {prose(5, 200)} ".join(pieces)])
-    [[leak]] = column_of(find_leaks(docs, items), "leaks")
-    assert tuple(leak) == (1, pytest.approx(6 / 20), 1.0, None)
+def test_an_item_is_found_in_a_script_without_spaces(spark):
+    # Made up for the test: consecutive Han characters that mean nothing.
+    han = "".join(map(chr, range(0x4E00, 0x4F00)))
+    docs = documents(spark, [han, han[::-1]])
+    kept = drop_contaminated(docs, small_table(spark, [(1, han[100:122], "")], ITEMS))
+    assert column_of(kept, "doc_id") == [1]
 
 
 def test_scores_do_not_depend_on_the_number_of_indexes(spark):
