@@ -3,6 +3,7 @@
 import binascii
 import bz2
 import hashlib
+import heapq
 import io
 import lzma
 import re
@@ -15,7 +16,10 @@ from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from html.entities import html5
+from operator import attrgetter
+from typing import NamedTuple
 
+import regex
 import zstandard
 
 type Span = tuple[int, int]
@@ -55,6 +59,12 @@ _DISGUISED_BYTES = re.compile("\xc2\xad|\xe2[\x80\x81][\x80-\xbf]|\xef[\xbb-\xbd
 # The zero byte between two ASCII characters in UTF-16 of either byte order.
 _WIDENING = re.compile(r"\0(?<=[ -~]\0)(?=[ -~])")
 
+# No secret, base64 value or stream reaches through a line's end or through eight plain words. The
+# two characters and the range left out of those words are the ones that can be part of an escape.
+_PLAIN_WORDS = r" (?:[[\p{L}\p{N}]--[\xe2\xef\uff01-\uff5e]]++[.,]? ){8}"
+_CUT_BEFORE = regex.compile(f"^|{_PLAIN_WORDS}", regex.V1 | regex.MULTILINE | regex.REVERSE)
+_CUT_AFTER = regex.compile(f"$|{_PLAIN_WORDS}", regex.V1 | regex.MULTILINE)
+
 _ZEROS = re.compile(r"\0*")
 _MIN_VARIETY = 8
 
@@ -63,13 +73,21 @@ _STEP = 256
 _MAX_PART = 1 << 16
 
 
+class _Escape(NamedTuple):
+    """A way of writing single characters that is undone in place."""
+
+    encoding: str
+    pattern: re.Pattern
+    decode: Callable[[re.Match], str]
+
+
 @dataclass(frozen=True, eq=False)
 class Layer:
     """A decoded text and the way back to the text it came from.
 
     Binary content is held as one character per byte. `text` is None where the allowance for
     decoding ran out, so that the content is unknown. `inflated` collects the starts of the intact
-    compressed members found in it.
+    compressed members found in it. If `escapes` are given, no others are looked for in it.
     """
 
     text: str | None
@@ -77,6 +95,8 @@ class Layer:
     parent: "Layer | None" = None
     in_parent: Callable[[int, int], Span] | None = None
     inflated: set[int] = field(default_factory=set)
+    is_unescaped: bool = False
+    escapes: Sequence[_Escape] = ()
 
     def locate(self, start: int, end: int) -> tuple[int, int, list[str]]:
         """The span of the original text that encodes this span, and the encodings, outer first."""
@@ -99,9 +119,9 @@ def unwrap(text: str, allowance: int) -> Iterator[Layer]:
     while worklist:
         layer = worklist.popleft()
         yield layer
-        for inner in _decodings(layer, allowance):
+        for inner in filter(attrgetter("text"), _decodings(layer, allowance)):
             digest = hashlib.blake2b(inner.text.encode("utf-8", "surrogatepass")).digest()
-            identity = (digest, *inner.locate(0, len(inner.text))[:2])
+            identity = (digest, *inner.locate(0, len(inner.text))[:2], *inner.escapes)
             if identity in seen:
                 continue
             seen.add(identity)
@@ -114,11 +134,7 @@ def unwrap(text: str, allowance: int) -> Iterator[Layer]:
 
 
 def _decodings(layer: Layer, allowance: int) -> Iterator[Layer]:
-    for encoding, pattern, decode in _ESCAPES:
-        yield from _unescaped_lines(layer, encoding, pattern, decode)
-    # A web form writes the byte 0x20 as a plus sign, which would break a stream.
-    if "+" in layer.text and _URL_ESCAPE.search(layer.text):
-        yield from filter(_has_stream, _unescaped_lines(layer, "url", _FORM_ESCAPE, _url_byte))
+    yield from _unescapings(layer)
     # Neighbouring lines may be one value or several, so they are read both joined and apart.
     for pattern in (_BASE64, _WRAPPED_BASE64):
         for run in pattern.finditer(layer.text):
@@ -167,8 +183,8 @@ def _stream_starts(text: str) -> Iterator[tuple[int, str, Callable]]:
 
 
 def _inflated_before(layer: Layer, start: int) -> bool:
-    """Whether the member was intact before its line was unescaped, which can only mangle it."""
-    while any(layer.encoding == encoding for encoding, _, _ in _ESCAPES):
+    """Whether the member was intact before it was unescaped, which can only mangle it."""
+    while layer.is_unescaped:
         start, layer = layer.in_parent(start, start)[0], layer.parent
         if start in layer.inflated:
             return True
@@ -196,24 +212,59 @@ def _read_member(
     return unknown
 
 
-def _unescaped_lines(
-    layer: Layer, encoding: str, pattern: re.Pattern, decode: Callable[[re.Match], str]
-) -> Iterator[Layer]:
-    """Each line that has escapes, decoded in place so that they join the text around them."""
-    text, end = layer.text, 0
-    while first := pattern.search(text, end):
-        position = text.rfind("\n", 0, first.start()) + 1
-        end = text.find("\n", first.end())
-        end = len(text) if end < 0 else end
-        # A line may hold millions of escapes, so none of them gets an object of its own.
-        parts, inner_marks, outer_marks = io.StringIO(), array("q", [0]), array("q", [position])
-        for escape in pattern.finditer(text, position, end):
-            parts.write(text[position : escape.start()] + decode(escape))
+def _unescapings(layer: Layer) -> Iterator[Layer]:
+    """Each stretch that has escapes, decoded in place so that they join the text around them.
+
+    All kinds are undone together, so the layers grow with the depth of the nesting and not with the
+    orders in which it could be undone. What looks like one kind may be content under another, as in
+    a compressed stream, so each kind is also followed by itself.
+    """
+    text = layer.text
+    present = [kind for kind in layer.escapes or _ESCAPES if kind.pattern.search(text)]
+    for span in _stretches(text, present) if present else ():
+        kinds = [kind for kind in present if kind.pattern.search(text, *span)]
+        for kind in kinds if len(kinds) > 1 else ():
+            yield _unescaped(layer, span, [kind], then=[kind])
+        yield _unescaped(layer, span, kinds, then=layer.escapes)
+        # A web form writes the byte 0x20 as a plus sign, which would break a stream.
+        if _URL in kinds and text.find("+", *span) >= 0:
+            yield from filter(_has_stream, [_unescaped(layer, span, [_FORM], then=[_URL])])
+
+
+def _stretches(text: str, kinds: Sequence[_Escape]) -> Iterator[Span]:
+    """Spans that together hold all escapes, each with as much text around as a secret can reach."""
+    end = 0
+    for escape in _escapes_in(text, (0, len(text)), kinds):
+        if escape.start() >= end:
+            end = _CUT_AFTER.search(text, escape.end()).end()
+            yield _CUT_BEFORE.search(text, 0, escape.start()).start(), end
+
+
+def _escapes_in(text: str, span: Span, kinds: Sequence[_Escape]) -> Iterator[re.Match]:
+    return heapq.merge(*[kind.pattern.finditer(text, *span) for kind in kinds], key=re.Match.start)
+
+
+def _unescaped(
+    layer: Layer, span: Span, kinds: Sequence[_Escape], then: Sequence[_Escape]
+) -> Layer:
+    text, (position, end) = layer.text, span
+    decoders = {kind.pattern.pattern: kind.decode for kind in kinds}
+    # A stretch may hold millions of escapes, so none of them gets an object of its own.
+    parts, inner_marks, outer_marks = io.StringIO(), array("q", [0]), array("q", [position])
+    for escape in _escapes_in(text, span, kinds):
+        if escape.start() >= position:
+            parts.write(text[position : escape.start()] + decoders[escape.re.pattern](escape))
             position = escape.end()
             inner_marks.append(parts.tell())
             outer_marks.append(position)
-        if decoded := parts.getvalue() + text[position:end]:
-            yield Layer(decoded, encoding, layer, partial(_shifted_span, inner_marks, outer_marks))
+    return Layer(
+        parts.getvalue() + text[position:end],
+        "+".join(dict.fromkeys(kind.encoding for kind in kinds)),
+        layer,
+        partial(_shifted_span, inner_marks, outer_marks),
+        is_unescaped=True,
+        escapes=then,
+    )
 
 
 def _base64_readings(layer: Layer, run: re.Match) -> Iterator[Layer]:
@@ -319,13 +370,14 @@ def _open_zstd():
 _open_deflate = partial(zlib.decompressobj, zlib.MAX_WBITS + 32)
 _inflate_deflate = partial(_inflate_member, _open_deflate, _at_once)
 
+_URL, _FORM = _Escape("url", _URL_ESCAPE, _url_byte), _Escape("url", _FORM_ESCAPE, _url_byte)
 _ESCAPES = (
-    ("url", _URL_ESCAPE, _url_byte),
-    ("unicode", _CODE_ESCAPE, _escaped_character),
-    ("unicode", _ENTITY, _escaped_character),
-    ("unicode", _DISGUISED, _undisguised),
-    ("utf-8", _DISGUISED_BYTES, lambda sequence: sequence[0].encode("latin-1").decode()),
-    ("utf-16", _WIDENING, lambda _zero: ""),
+    _URL,
+    _Escape("unicode", _CODE_ESCAPE, _escaped_character),
+    _Escape("unicode", _ENTITY, _escaped_character),
+    _Escape("unicode", _DISGUISED, _undisguised),
+    _Escape("utf-8", _DISGUISED_BYTES, lambda sequence: sequence[0].encode("latin-1").decode()),
+    _Escape("utf-16", _WIDENING, lambda _zero: ""),
 )
 # Each format with the bytes that its streams begin with.
 _COMPRESSIONS = (

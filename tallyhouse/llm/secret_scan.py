@@ -57,14 +57,16 @@ def find_secrets(
     they start.
 
     A secret inside a layer gets the span of the characters that encode it (of the whole stream,
-    if compressed) and the list of encodings around it; a plain one has an empty list. Of an
-    assignment, the span is the value. Findings are ordered by start, then as in `KINDS`.
+    if compressed) and the list of encodings around it, with `+` between those undone together; a
+    plain one has an empty list. Of an assignment, the span is the value. Findings are ordered by
+    start, and on a tie as in `KINDS`.
 
     Against decompression bombs, a text may decode to 32 times its length plus `max_decoded_chars`.
     Whatever lies beyond is reported as a finding of the kind `unscanned`, never passed as clean.
 
-    Every row is judged alone and kept, without a shuffle. A null or empty text has no secrets,
-    and a column already named `output` is replaced.
+    Every row is judged alone and kept, repeated ones too, without a shuffle. A text of any length
+    is scanned whole, and a null or empty one has no secrets. An empty table stays empty, and a
+    column already named `output` is replaced.
     """
 
     def scan(texts: list[str]) -> list[list[Secret]]:

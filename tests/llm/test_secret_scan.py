@@ -196,6 +196,26 @@ def test_harmless_encodings_and_broken_escapes_are_left_alone():
     assert not secrets_in(r"R&D; &nosuch; a &lt; b, C:\new\token \"secret\": \"short\" \\")
 
 
+@pytest.mark.parametrize("repeats", [1, 100])
+def test_independent_escapes_add_up_instead_of_multiplying(repeats):
+    nested = f"a%25252520b c&amp;amp;amp;quot;d e{'\\' * 15}\"f soft\xadhyphen "
+    text = f"{prose(1, 80_000)} {nested * repeats}"
+    inner = list(layers.unwrap(text, 10**9))[1:]
+    assert len(inner) < 40 and max(len(layer.text) for layer in inner) < 100 + 70 * repeats
+    assert secrets_in(text, max_decoded_chars=0) == []
+
+
+def test_a_secret_under_several_kinds_of_escape_is_found_amid_a_long_line():
+    hidden = r"pass%2577or\u0064  &amp;equals;   not-a%2Dreal-one"
+    text = f"{prose(1, 500)} {hidden} {prose(2, 500)}"
+    [found] = [one for one in secrets_in(text) if text[one.start : one.end] == "not-a%2Dreal-one"]
+    assert found.encodings == ["url+unicode"] * 2
+
+
+def test_what_only_looks_like_another_kind_of_escape_hides_nothing():
+    assert secrets_in(r"C:\token%253Dnot-a-real-one") == [("assign", 13, 27, ["url", "url"])]
+
+
 def test_odd_rows_are_scanned_whole(spark):
     long = f"{prose(2, 60_000)} {KEY}"
     docs = with_clashing_columns(documents(spark, [None, "", long, LOGIN, LOGIN]), "secrets")
