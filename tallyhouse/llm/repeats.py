@@ -27,6 +27,7 @@ from tallyhouse.llm import suffix_sort
 from tallyhouse.llm.anchors import fit_anchoring
 from tallyhouse.llm.arrays import mix, run_starts
 from tallyhouse.llm.tasks import prepare_workers, records
+from tallyhouse.sources.workspace import stage
 
 _MAX_WINDOW = 8192
 _PART = "bucket bigint, team bigint, tails binary, shared binary, places binary, repeats binary"
@@ -68,15 +69,19 @@ def remove_repeats(
     cross documents. `removed` lists the maximal spans as `start` and exclusive `end`. `kept` is
     binary, since a cut may fall inside a character.
 
-    A null text is empty. Rows without an id take no part and are kept whole. Rows that share an
-    id must be copies; they count as one document and get the same result. Other columns are
+    A null text is empty, a text of any length is searched whole, and an empty table gives no rows.
+    Copies of a row count as one document and get the same result. Rows without an id, and different
+    texts under one id, have no place in the order and are kept whole. Other columns are
     ignored. `run_keys`, the suffixes that a task holds at once, and `fan_out` only shape the work.
     """
     rows = docs.select(
         named(key).cast("bigint").alias("id"),
         F.coalesce(named(text), F.lit("")).cast("binary").alias("text"),
     )
-    spans = repeated_spans(rows.where(F.col("id").isNotNull()), window, run_keys, fan_out)
+    known, digest = rows.where(F.col("id").isNotNull()), F.xxhash64("text")
+    versions = known.groupBy("id").agg((F.min(digest) != F.max(digest)).alias("differ"))
+    ordered = known.join(stage(versions.where("differ")), "id", "left_anti")
+    spans = repeated_spans(ordered, window, run_keys, fan_out)
     per_doc = spans.groupBy("id").agg(
         F.sort_array(F.collect_list("start")).alias("starts"),
         F.sort_array(F.collect_list("end")).alias("ends"),

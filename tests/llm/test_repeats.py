@@ -120,3 +120,10 @@ def test_the_keys_of_a_text_do_not_depend_on_the_order_of_the_rows():
         return set(zip(keys, places.tolist()))
 
     assert keys_of(records) == keys_of(records[::-1])
+
+
+def test_different_texts_under_one_id_are_kept_whole(spark):
+    texts = [prose(1, 60), prose(1, 60), prose(2, 60), prose(1, 60)]
+    found = remove_repeats(documents(spark, texts, [0, 1, 1, 2])).select("doc_id", "kept")
+    whole = [(doc_id, text.encode()) for doc_id, text in zip([0, 1, 1], texts)]
+    assert_rows(found, [*whole, (2, b"")])
