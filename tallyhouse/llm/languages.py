@@ -31,7 +31,8 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _SMOOTHING = 0.01
 # No single word, which may be a name or a loan, speaks against a language by more than this.
 _MAX_EVIDENCE = 9.0
-_MAX_STEPS, _TOLERANCE = 50, 1e-3
+# Proportions are refined until none moves by more than this in a step.
+_TOLERANCE = 1e-3
 
 _LETTER = regex.compile(r"\p{L}")
 _RESULT = "struct<lang: string, score: double, known_share: double, shares: map<string, double>>"
@@ -91,8 +92,9 @@ def identify_languages(
     against the languages that were not selected.
 
     A text that is null or has no letter, like any text under a model without languages, gets
-    `und`, zeros and no shares. Every row is judged alone and kept, without a shuffle, and a
-    column already named `output` is replaced.
+    `und`, zeros and no shares. A very long text is judged whole, which takes some twenty bytes for
+    each of its words and each language. Every row is judged alone and kept, repeated ones too,
+    without a shuffle. An empty table stays empty, and a column already named `output` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     found = per_text(docs, text, _RESULT, lambda texts: mixtures(texts, shared.value, penalty))
@@ -149,15 +151,13 @@ def fit_proportions(
     """
     shares = allowed / allowed.sum(axis=0)
     moving, words, counts = np.arange(len(n_words)), likelihoods, n_words
-    for _ in range(_MAX_STEPS):
+    while len(moving):
         blame = np.repeat(shares[:, moving].astype(np.float32), counts, axis=1) * words
         blame /= blame.sum(axis=0)
         updated = np.add.reduceat(blame, offsets_of(counts)[:-1], axis=1).astype(np.float64)
         updated /= updated.sum(axis=0)
         goes_on = np.abs(updated - shares[:, moving]).max(axis=0) > _TOLERANCE
         shares[:, moving] = updated
-        if not goes_on.any():
-            break
         if not goes_on.all():
             words = words.compress(np.repeat(goes_on, counts), axis=1)
             moving, counts = moving[goes_on], counts[goes_on]

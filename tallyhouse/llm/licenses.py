@@ -95,8 +95,9 @@ def find_licenses(
     word and notice. Of overlapping inexact matches of one notice, the closest and then the first
     is given; exact ones are all given.
 
-    Every row is judged alone and kept, without a shuffle. A null or empty text has no words and
-    no matches, and a column already named `output` is replaced.
+    Every row is judged alone and kept, repeated ones too, without a shuffle. A text of any length
+    is searched whole; a null or empty one has no words and no matches. An empty table stays empty,
+    and a column already named `output` is replaced.
     """
     finder = NoticeFinder(notices)
     found = per_text(docs, text, _RESULT, lambda texts: [finder.search(one) for one in texts])

@@ -46,8 +46,8 @@ def assign_shards(
     bit can part rows with equal keys (null being a key like any other), so if those alone exceed
     the limit they form a shard that is marked `oversized`. Add a column to `keys` to part them.
 
-    Every row is kept, and columns already named like the new ones are replaced. The texts are
-    not shuffled as long as each page of the directory is within `max_broadcast_entries`.
+    Every row is kept, an empty table stays empty, and columns named like the new ones are replaced.
+    The texts are not shuffled while each page of the directory is within `max_broadcast_entries`.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")

@@ -77,7 +77,12 @@ def round_trip(
     ids: str = "token_ids",
     decoded: str = "decoded",
 ) -> DataFrame:
-    """`encode` into `ids` and then `decode` into `decoded`, in one Python worker instead of two."""
+    """`encode` into `ids` and then `decode` into `decoded`, in one Python worker instead of two.
+
+    A null or empty text has no ids and decodes to the empty text, and a text of any length is
+    streamed whole. Every row is kept, repeated ones too, without a shuffle. An empty table stays
+    empty, and columns already named `ids` or `decoded` are replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def there_and_back(texts: list[str]) -> list[tuple[bytes, str]]:

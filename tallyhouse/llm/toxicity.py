@@ -5,6 +5,7 @@ look better in training than they are, so the examples are dealt into folds, and
 features from the lexicon of the other folds. One fold is also kept from the trees, for calibration.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,14 +32,16 @@ _MIN_TOXIC_FOLDS, _STANDARD_ERRORS, _MIN_WEIGHT = 3, 1.0, 2.0
 _MARGIN_DIGITS = 3
 _TERM_COUNTS = "term bigint, fold int, label int, n bigint"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """How the model is trained.
 
     It learns from at most `max_examples` labelled ids, those with the smallest hashes, and keeps
-    at most `max_terms` in its lexicon. The trees see the examples in `n_partitions` partitions,
-    whatever the size of the cluster, so that the same data gives the same model.
+    the strongest `max_terms` in its lexicon, with a warning if that is reached. The trees see the
+    examples in `n_partitions` partitions on any cluster, so the same data gives the same model.
     """
 
     max_examples: int = 200_000
@@ -96,8 +99,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add `output`, the calibrated probability that each whole text is toxic.
 
-    A null text scores like an empty one. Every row is judged on its text alone and kept, without
-    a shuffle, and a column already named `output` is replaced.
+    A null text scores like an empty one, and the features cover a text of any length. Every row is
+    judged on its text alone and kept, without a shuffle, so repeated texts tie. An empty table
+    stays empty, and a column already named `output` is replaced.
     """
     if model.trees is None:
         return docs.withColumn(output, F.lit(model.base_rate))
@@ -155,6 +159,8 @@ def _fit_lexicons(examples: DataFrame, sizes: np.ndarray, max_terms: int) -> lis
         .toArrow()
         .columns,
     )
+    if len(terms) == max_terms:
+        _log.warning("The lexicon is full at max_terms=%d; weaker terms are left out", max_terms)
     return [Lexicon(HashIndex(terms[one > 0].view(np.uint64)), one[one > 0]) for one in weights]
 
 

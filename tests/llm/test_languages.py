@@ -1,9 +1,13 @@
+import math
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from tallyhouse.llm.languages import (
+    LanguageModel,
     fit_language_model,
     fit_proportions,
     identify_languages,
@@ -52,6 +56,48 @@ def test_the_penalty_keeps_a_stray_word_from_adding_a_language(model):
     assert len(mixtures([text], model, penalty=0)[0][3]) == 2
 
 
+def ngrams_of(word: str) -> list[tuple]:
+    ends = range(1, len(word) + 2)
+    return [(n, f"{word} "[max(end - n, 0) : end]) for n in (1, 2, 3, 4) for end in ends]
+
+
+def best_of_all_sets(text: str, counts: dict[str, Counter]) -> dict[str, float]:
+    """The proportions from plain n-gram counts, after fitting every set of components."""
+    fits = np.zeros((len(counts) + 1, len(text.split())))
+    for row, seen in zip(fits, counts.values()):
+        scale = 0.99 * 2**18 / seen.total()
+        for place, word in enumerate(text.split()):
+            row[place] = sum(math.log(seen[gram] * scale + 0.01) for gram in ngrams_of(word)) / 4
+    likelihoods, tried = np.exp(np.maximum(fits - fits.max(axis=0), -9)), []
+    for chosen in (list(some) for n in range(1, 5) for some in combinations(range(4), n)):
+        own, shares = likelihoods[chosen], np.full(len(chosen), 1 / len(chosen))
+        for _ in range(300):
+            shares *= (own / (shares @ own)).mean(axis=1)
+        cost = (len(chosen) - 1) * (10 + math.log(fits.shape[1]) / 2)
+        tried.append((np.log(shares @ own).sum() - cost, chosen, shares))
+    _, chosen, shares = max(tried)
+    return {[*counts][one]: share for one, share in zip(chosen, shares) if one < len(counts)}
+
+
+def test_mixtures_equal_plain_counts_and_a_search_over_all_sets(model):
+    counts, rng, sizes = {language: Counter() for language in SYLLABLES}, random.Random(1), set()
+    for seed, language in enumerate([*SYLLABLES] * 4, 100):
+        for word in speech(language, 300, seed).split():
+            counts[language].update(ngrams_of(word))
+    for seed in range(30):
+        parts = [speech(language, rng.choice([1, 1, 6, 40]), seed) for language in SYLLABLES]
+        text = " ".join([speech("aa", 10), *parts, *["кот"] * rng.choice([0, 9])])
+        expected = best_of_all_sets(text, counts)
+        assert dict(mixtures([text], model)[0][3]) == pytest.approx(expected, abs=0.01)
+        sizes.add(len(expected))
+    assert sizes == {1, 2, 3}
+
+
+def test_of_languages_that_tie_the_first_in_the_alphabet_is_named(model):
+    twins = LanguageModel(("aa", "ab", "bb"), model.log_ratios[:, [0, 0, 1]])
+    assert mixtures([speech("aa", 30)], twins)[0][:2] == ("aa", pytest.approx(0.5))
+
+
 def test_a_result_does_not_depend_on_the_neighbouring_texts(model):
     texts = [f"{speech('aa', 5 * n, n)} {speech('cc', 30, n)}" for n in range(12)]
     assert mixtures(texts, model) == [mixtures([text], model)[0] for text in texts]

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tmp_path):
     assert all(row.round_trips and row.n_tokens > 0 for row in tokens.collect())
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("near_dedup", [0, 1, 2, 4, 5, 6, 7]),
+        ("decontamination", [0, 1, 2, 3, 5, 6, 7, 7, 8]),
+        ("secret_scan", [0, 1, 2, 3, 4, 5, 6, 7, 7, 8]),
+        ("bpe_encoding", [0, 1, 2, 3, 4, 5, 6, 7, 7, 8]),
+    ],
+)
+def test_the_later_stages_cope_with_odd_rows_themselves(spark, corpus, tmp_path, name, kept):
+    all_null = corpus.unionByName(spark.range(1).drop("id"), allowMissingColumns=True)
+    result = dict(corpus_pipeline.STAGES)[name](spark, all_null, str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in result) == Counter([*kept, None])
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, corpus, tmp_path):
     corpus.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -1,11 +1,21 @@
+import math
 import random
+import re
 
 import numpy as np
 import pytest
 
+from tallyhouse.llm import toxicity
 from tallyhouse.llm.arrays import HashIndex
 from tallyhouse.llm.toxicity import ToxicitySettings, fit_toxicity_model, score_toxicity
-from tallyhouse.llm.toxicity_features import FEATURES, Lexicon, feature_matrix
+from tallyhouse.llm.toxicity_features import (
+    FEATURES,
+    LOOKALIKES,
+    SECOND_PERSON,
+    WORD_LISTS,
+    Lexicon,
+    feature_matrix,
+)
 from tallyhouse.llm.words import word_hashes
 from tallyhouse.sources.tables import small_table
 from tests.llm.corpus import column_of, documents, prose, with_clashing_columns
@@ -35,6 +45,64 @@ def test_features_of_hand_counted_texts():
     assert apart["insult_density"] == 1 / 2 and apart["second_person_proximity"] == 0
 
 
+def plainly_counted(text: str) -> dict[str, float]:
+    """The features of an ASCII text, word by word and with regular expressions."""
+    words = re.findall("[a-z0-9]+", text.lower())
+    restored = re.findall("[a-z0-9]+", text.lower().translate(str.maketrans(LOOKALIKES)))
+    n_words, n_letters = len(words) or 1, sum(map(str.isalpha, text)) or 1
+    listed = " ".join(WORD_LISTS.values()).split()
+    learned = [3 + SLANG.index(word) for word in words if word in SLANG]
+    abusive = [at for at, word in enumerate(words) if word in listed + SLANG]
+    addressed = [at for at, word in enumerate(words) if word in SECOND_PERSON.split()]
+    closeness = [1 / (abs(one - other) or 1) for one in abusive for other in addressed]
+    n_disguised = sum(map(restored.count, listed)) - sum(map(words.count, listed))
+
+    def places(pattern: str) -> int:
+        return len(re.findall(f"(?={pattern})", text))
+
+    densities = {name: sum(map(words.count, some.split())) for name, some in WORD_LISTS.items()}
+    densities |= {"learned": sum(learned), "abusive": len(abusive), "second_person": len(addressed)}
+    return {f"{name}_density": count / n_words for name, count in densities.items()} | {
+        "learned_total": sum(learned),
+        "learned_peak": max(learned, default=0),
+        "second_person_proximity": max(closeness, default=0),
+        "capital_rate": places("[A-Z]") / n_letters,
+        "shouting_rate": places("[A-Z]{2}") / n_letters,
+        "punctuation_rate": places(r"[^\w\s]") / (len(text) + 1),
+        "exclamation_rate": places("!") / (len(text) + 1),
+        "masked_letter_rate": places(r"[A-Za-z][^A-Za-z\s'-][A-Za-z]") / n_letters,
+        "stretched_letter_rate": places(r"([A-Za-z])\1\1") / n_letters,
+        "disguised_word_density": max(n_disguised, 0) / n_words,
+        "log_words": math.log1p(len(words)),
+    }
+
+
+def test_features_equal_plain_counting():
+    rng = random.Random(1)
+    pieces = [*SLANG, *"you YOUR idiot 1d10t $cum st*pid damn kill sooo it's nice 42 !! ,".split()]
+    pieces += [" "] * 20
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 40))) for _ in range(200)]
+    for text, found in zip(texts, features_of(*texts), strict=True):
+        assert found == pytest.approx(plainly_counted(text))
+
+
+def test_the_calibration_equals_the_min_max_formula_of_isotonic_regression(spark, monkeypatch):
+    rng = random.Random(2)
+    points = [(float(x), int(rng.random() < x / 12)) for x in rng.choices(range(12), k=90)]
+    examples = small_table(spark, points, "margin double, label int")
+    monkeypatch.setattr(toxicity, "_with_margin", lambda table, trees: table)
+
+    def mean(low: int, high: int) -> float:
+        return np.mean([label for margin, label in points if low <= margin <= high])
+
+    found = toxicity._fit_calibration(examples, None).transform(examples)
+    expected = [
+        max(min(mean(low, high) for high in range(int(x), 12)) for low in range(int(x) + 1))
+        for x, _ in points
+    ]
+    assert [row.calibrated for row in found.collect()] == pytest.approx(expected)
+
+
 def test_slang_is_learned_and_noisy_labels_give_calibrated_scores(spark):
     rng = random.Random(1)
     has_slang = [number % 4 == 0 for number in range(3000)]
@@ -50,6 +118,7 @@ def test_slang_is_learned_and_noisy_labels_give_calibrated_scores(spark):
     toxic, clean, null, empty, long = column_of(scored, "score")
     assert toxic == pytest.approx(0.85, abs=0.1) and long > 0.5
     assert clean < 0.05 and null == empty < 0.05
+    assert column_of(score_toxicity(docs.union(docs), model), "score")[:2] == [toxic, toxic]
     assert sorted(scored.columns) == sorted(docs.columns)
     assert rows(score_toxicity(docs.limit(0), model)) == []
 
