@@ -22,6 +22,7 @@ from tallyhouse.sources.workspace import ship_library, stage
 REASONS = {
     "unclosed_quote": "A quote never closes",
     "stray_quote": "Neither a comma nor the end of the record follows a closing quote",
+    "runaway_quote": "A quote stays open for too long to be a field",
     "no_header": "No CSV header found",
     "missing_columns": "The header lacks required columns",
     "not_utf8": "The text is not UTF-8",
@@ -37,6 +38,8 @@ WELL_FORMED = f"{_FIELD}(?:,{_FIELD})*+"
 
 # At 128 MB a range, this covers 128 TB. Beyond it, the pieces are shuffled to meet their range.
 _MAX_BROADCAST_RANGES = 1 << 20
+# One task sews a record together, so it may run at most this far beyond the range it starts in.
+_MAX_OVERHANG_BYTES = 256 << 20
 _RANGE = ["file_id", "start"]
 
 
@@ -100,7 +103,7 @@ def field_value(written: Column) -> Column:
 
 
 def _range_summaries(pieces: DataFrame) -> DataFrame:
-    """Per range and assumption: its last record and state, and the records that start in it."""
+    """Per range and assumption: its last record and state, new records and inherited bytes."""
     line, is_filled = F.col("line"), ~F.col("is_blank")
     first_filled = F.min(F.when(is_filled, line)).alias("first_filled")
     measures = [F.sum("n_lines").alias("n_lines"), first_filled]
@@ -110,6 +113,7 @@ def _range_summaries(pieces: DataFrame) -> DataFrame:
             F.max(record).alias(f"record_{case}"),
             F.max_by(f"exit_{case}", line).alias(f"exit_{case}"),
             F.count_if((record == line) & is_filled).alias(f"n_records_{case}"),
+            F.sum(F.when(record == EARLIER, F.col("n_bytes"))).alias(f"inherited_{case}"),
         ]
     return pieces.groupBy(_RANGE).agg(*measures)
 
@@ -129,16 +133,22 @@ def _prefix_pass(summaries: DataFrame) -> DataFrame:
     first_line, record = F.col("first_line"), _actual("record")
     last_record = F.when(record != EARLIER, first_line + record)
     ends_file = F.col("start") == F.max("start").over(in_file)
-    fault = F.when(_actual("exit") == BROKEN, "stray_quote")
-    fault = fault.when((_actual("exit") == INSIDE) & ends_file, "unclosed_quote")
+    overhang = F.sum(_actual("inherited")).over(Window.partitionBy("file_id", "open_record"))
+    ends_open_record = (record != EARLIER) | (_actual("exit") == OUTSIDE)
+    fault = (
+        F.when(ends_open_record & (overhang > _MAX_OVERHANG_BYTES), "runaway_quote")
+        .when(_actual("exit") == BROKEN, "stray_quote")
+        .when((_actual("exit") == INSIDE) & ends_file, "unclosed_quote")
+    )
     first_fault = F.when(F.col("fault").isNotNull(), F.col("start"))
     # No record starts once the quoting has broken, so the last one is the culprit.
-    culprit = F.coalesce(last_record, "open_record")
+    culprit = F.coalesce(F.when(F.col("fault") != "runaway_quote", last_record), "open_record")
     return (
         summaries.withColumn("flips", flips)
         .withColumn("first_line", F.zeroifnull(F.sum("n_lines").over(earlier)) + 1)
         .withColumn("starts_inside", starts_inside)
-        .withColumns({"open_record": F.max(last_record).over(earlier), "fault": fault})
+        .withColumn("open_record", F.max(last_record).over(earlier))
+        .withColumn("fault", fault)
         .select(
             *_RANGE,
             "starts_inside",

@@ -19,8 +19,9 @@ EARLIER = -1
 
 # Lines count from 0 within their range, and a record has the number of its first line.
 PIECES = """
-    file_id bigint, start bigint, line bigint, n_lines bigint, is_blank boolean, text binary,
-    record_if_outside bigint, record_if_inside bigint, exit_if_outside byte, exit_if_inside byte
+    file_id bigint, start bigint, line bigint, n_lines bigint, n_bytes bigint, is_blank boolean,
+    text binary, record_if_outside bigint, record_if_inside bigint,
+    exit_if_outside byte, exit_if_inside byte
 """
 
 # A quote opens a field only as its first character; elsewhere in a plain field it is just text.
@@ -68,6 +69,7 @@ class _Range:
                 "start": np.full(len(firsts), self.key[1]),
                 "line": numbers[firsts],
                 "n_lines": np.diff(edges),
+                "n_bytes": pc.binary_length(texts).cast(pa.int64()),
                 "is_blank": _matches(texts, r"\r*"),
                 "text": texts,
                 "record_if_outside": records[OUTSIDE, firsts],
