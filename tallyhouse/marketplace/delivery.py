@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import truncated_mean
 from tallyhouse.marketplace.tables import CATEGORY, Marketplace, delay_days
-from tallyhouse.operators.skew import join_lookups
+from tallyhouse.sources.clustered import Clustered
 
 
 def delivery_days_by_state(shop: Marketplace, truncate: bool = True) -> DataFrame:
@@ -24,9 +24,9 @@ def _mean_delay(
     delivered = shop.orders.where(F.col("order_delivered_customer_date").isNotNull())
     delays = delivered.select("order_id", delay_days())
     mean = truncated_mean if truncate else F.try_divide
+    lines = shop.lines_by("order_id", key).join_lookup(Clustered("order_id", delays))
     return (
-        join_lookups(shop.lines.select("order_id", key), {"order_id": delays})
-        .groupBy(key)
+        lines.rows.groupBy(key)
         .agg(F.sum("delay_days").alias("days"), F.count("delay_days").alias("n_lines"))
         .join(dimension, key)
         .groupBy(group)

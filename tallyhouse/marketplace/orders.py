@@ -1,5 +1,7 @@
 """Reports on orders and their lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,15 +61,14 @@ def order_detail(shop: Marketplace, order_id: str = DEFAULT_ORDER_ID) -> DataFra
     and the orders, which lie by customer, only in the row groups whose Bloom filter has the id.
     An order of ordinary size also filters the scans of products and sellers by its few ids.
     """
-    wanted = F.col("order_id") == order_id
-    lines = shop.lines.where(wanted)
+    lines = shop.clustered("shop_order_items", "order_id").lookup([order_id]).rows
     lookups = {"product_id": shop.products, "seller_id": shop.sellers}
     mentioned = lines.select(*lookups).distinct().take(MAX_FILTER_IDS + 1)
     if len(mentioned) <= MAX_FILTER_IDS:
         for key, table in lookups.items():
             ids = [row[key] for row in mentioned]
             lookups[key] = F.broadcast(table.where(F.col(key).isin(ids)))
-    listed = lines.where(shop.orders.where(wanted).exists())
+    listed = lines.where(shop.orders.where(F.col("order_id") == order_id).exists())
     detail = join_lookups(listed, lookups)
     return detail.select("order_id", CATEGORY, "price", "freight_value", "seller_city")
 
@@ -103,14 +104,14 @@ def monthly_order_rank(shop: Marketplace) -> DataFrame:
 
 def item_price_gaps(shop: Marketplace) -> DataFrame:
     """Each line's price gap to the next cheaper line of its order."""
-    lines = shop.lines.select("order_id", "product_id", "price")
-    return lag_difference(lines, "price", by=["order_id"], order=["price", "product_id"])
+    gaps = partial(lag_difference, column="price", by=["order_id"], order=["price", "product_id"])
+    return shop.lines_by("order_id", "product_id", "price").map(gaps).rows
 
 
 def item_price_gaps_by_line(shop: Marketplace) -> DataFrame:
     """Each line's price difference to the line bought just before it."""
-    lines = shop.lines.select("order_id", "order_item_id", "product_id", "price")
-    return lag_difference(lines, "price", by=["order_id"], order=["order_item_id"])
+    gaps = partial(lag_difference, column="price", by=["order_id"], order=["order_item_id"])
+    return shop.lines_by("order_id", "order_item_id", "product_id", "price").map(gaps).rows
 
 
 def order_measure_correlations(shop: Marketplace) -> DataFrame:

@@ -17,7 +17,6 @@ from tallyhouse.marketplace.tables import (
 )
 from tallyhouse.operators.outliers import grouped_outlier_counts
 from tallyhouse.operators.ranking import rank_within, top_k_within
-from tallyhouse.operators.skew import join_lookups
 from tallyhouse.sources.clustered import Clustered
 from tallyhouse.sources.workspace import stage
 
@@ -52,16 +51,14 @@ def premium_items(shop: Marketplace) -> DataFrame:
         .agg(money_sum("total").alias("total"), F.sum("n_prices").alias("n_prices"))
     )
     products = shop.products.join(stage(totals), CATEGORY)
-    priced = shop.lines_by_product.map(
-        lambda lines: join_lookups(lines.select("product_id", "price"), {"product_id": products})
-    )
+    priced = shop.lines_by("product_id", "price").join_lookup(Clustered("product_id", products))
     is_premium = exceeds_mean(F.col("price"), F.col("total"), F.col("n_prices"))
     return priced.rows.where(is_premium).select(CATEGORY, "price")
 
 
 def category_price_outliers(shop: Marketplace) -> DataFrame:
     """Each category's exact price quartiles, and its lines beyond the interquartile fences."""
-    counts = shop.lines_by_product.map(
+    counts = shop.lines_by("product_id", "price").map(
         lambda lines: lines.groupBy("product_id", "price").count().join(shop.products, "product_id")
     )
     prices = (
@@ -96,16 +93,16 @@ def _product_sales(shop: Marketplace) -> DataFrame:
 
 
 def _per_product(shop: Marketplace, *measures: Column) -> DataFrame:
-    totals = shop.lines_by_product.per_key(*measures)
+    totals = shop.lines_by("product_id", "price").per_key(*measures)
     return totals.join(Clustered("product_id", shop.products)).rows
 
 
 def _category_months(shop: Marketplace) -> DataFrame:
     dated = shop.orders.where(F.col("order_purchase_timestamp").isNotNull())
-    months = dated.select("order_id", purchase_month())
+    months = Clustered("order_id", dated.select("order_id", purchase_month()))
+    lines = shop.lines_by("order_id", "product_id", "price").join_lookup(months)
     return (
-        join_lookups(shop.lines.select("order_id", "product_id", "price"), {"order_id": months})
-        .groupBy("month_start", "product_id")
+        lines.rows.groupBy("month_start", "product_id")
         .agg(F.count("*").alias("n_sales"), money_sum("price").alias("revenue"))
         .join(shop.products, "product_id")
         .groupBy("month_start", CATEGORY)

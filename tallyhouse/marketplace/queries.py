@@ -21,6 +21,7 @@ from tallyhouse.marketplace import (
 from tallyhouse.marketplace.tables import Marketplace
 from tallyhouse.plans.marketplace_load import (
     convert_payments,
+    overflowing_keys,
     store_join_layouts,
     store_marketplace,
     update_stored_orders,
@@ -193,6 +194,16 @@ def marketplace_join_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_join_layouts(shop, fresh_folder(spark, "layouts"))
 
 
+def marketplace_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store very even layouts, and list the keys that this puts in the overflow areas.
+
+    A key overflows here if it has more rows than a five-hundredth of the order lines.
+    """
+    shop, layout_dir = Marketplace.from_folder(spark, data_dir), fresh_folder(spark, "layouts")
+    store_join_layouts(shop, layout_dir, max_key_rows=shop.lines.count() // 500 + 1)
+    return overflowing_keys(Marketplace.from_folder(spark, data_dir, layout_dir))
+
+
 def marketplace_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clustered tables; search them for one order, the top customer and top product."""
     layout_dir = fresh_folder(spark, "layouts")

@@ -22,10 +22,7 @@ DELAY_BANDS = {UNKNOWN_DELAY: -1, "0-7": 7, "8-14": 14, "15-30": 30, "31+": math
 def category_review_scores(shop: Marketplace, truncate: bool = False) -> DataFrame:
     """The mean review score per category, best first; a whole number if `truncate`."""
     mean = truncated_mean if truncate else F.try_divide
-    lines = shop.clustered("shop_order_items", "order_id")
-    scored_lines = lines.map(lambda rows: rows.select("order_id", "product_id")).combine(
-        scores_per_order(shop), lambda rows, scores: join_lookups(rows, {"order_id": scores})
-    )
+    scored_lines = shop.lines_by("order_id", "product_id").join_lookup(scores_per_order(shop))
     return (
         scored_lines.rows.groupBy("product_id")
         .agg(F.sum("score_total").alias("score_total"), F.sum("n_scores").alias("n_scores"))

@@ -63,10 +63,12 @@ def busiest(shop: Marketplace, key_column: str) -> str | None:
 
 
 def _matching_orders(shop: Marketplace, key_column: str, value: str | None) -> DataFrame:
-    if SEARCH_KEYS[key_column] == "shop_orders":
-        return shop.orders.where(F.col(key_column) == value)
-    lines = shop.clustered(SEARCH_KEYS[key_column], key_column).lookup([value]).rows
-    narrowed = _narrowing_to(stage(lines.select("order_id").distinct()))
+    if key_column == "order_id":
+        return shop.orders.where(F.col("order_id") == value)
+    matches = shop.clustered(SEARCH_KEYS[key_column], key_column).lookup([value]).rows
+    if key_column == "customer_id":
+        return matches
+    narrowed = _narrowing_to(stage(matches.select("order_id").distinct()))
     return narrowed(Clustered("order_id", shop.orders)).rows
 
 

@@ -7,7 +7,7 @@ from tallyhouse.functions.numbers import truncated_mean
 from tallyhouse.marketplace.tables import Marketplace, delay_days, money_sum_or_zero
 from tallyhouse.operators.joins import above_mean_of_totals
 from tallyhouse.operators.ranking import rank_global
-from tallyhouse.operators.skew import join_lookups
+from tallyhouse.sources.clustered import Clustered
 
 
 def above_average_sellers(shop: Marketplace) -> DataFrame:
@@ -17,10 +17,10 @@ def above_average_sellers(shop: Marketplace) -> DataFrame:
 
 def seller_scorecard(shop: Marketplace) -> DataFrame:
     """Each known seller's sales, revenue, rank, mean delivery days and mean review score."""
-    lines = shop.lines.select("order_id", "seller_id", "price")
+    lines = shop.lines_by("order_id", "seller_id", "price")
+    served = lines.join_lookup(Clustered("order_id", _service(shop)), "left")
     cards = (
-        join_lookups(lines, {"order_id": _service(shop)}, "left")
-        .groupBy("seller_id")
+        served.rows.groupBy("seller_id")
         .agg(
             F.count("*").alias("n_sales"),
             F.count_distinct("order_id").alias("n_orders"),

@@ -249,6 +249,13 @@ MARKETPLACE_KEY_AUDIT = union_all(
     )
 )
 
+_JOIN_KEYS = (
+    ("shop_orders", "customer_id"),
+    ("shop_order_items", "order_id"),
+    ("shop_order_items", "product_id"),
+    ("shop_payments", "order_id"),
+    ("shop_reviews", "order_id"),
+)
 MARKETPLACE_JOIN_LAYOUT = union_all(
     f"""
     SELECT '{table}' AS table_name, '{key}' AS key_column, count(*) AS n_rows,
@@ -256,13 +263,15 @@ MARKETPLACE_JOIN_LAYOUT = union_all(
            coalesce(max(size), 0) AS max_key_rows
     FROM (SELECT {key}, count({key}) OVER (PARTITION BY {key}) AS size FROM {table})
     """
-    for table, key in (
-        ("shop_orders", "customer_id"),
-        ("shop_order_items", "order_id"),
-        ("shop_order_items", "product_id"),
-        ("shop_payments", "order_id"),
-        ("shop_reviews", "order_id"),
-    )
+    for table, key in _JOIN_KEYS
+)
+
+MARKETPLACE_HOT_KEYS = union_all(
+    f"""
+    SELECT '{table}' AS table_name, '{key}' AS key_column, {key} AS key_value, count(*) AS n_rows
+    FROM {table} GROUP BY ALL HAVING n_rows > (SELECT count(*) // 500 + 1 FROM shop_order_items)
+    """
+    for table, key in _JOIN_KEYS
 )
 
 

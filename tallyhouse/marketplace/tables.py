@@ -105,10 +105,9 @@ class Marketplace:
         """One row per unit sold."""
         return self.clustered("shop_order_items", "order_id").rows
 
-    @property
-    def lines_by_product(self) -> Clustered:
-        """The same rows as `lines`, for reports that group or join them by product."""
-        return self.clustered("shop_order_items", "product_id")
+    def lines_by(self, key: str, *others: str) -> Clustered:
+        """Some columns of `lines`, for reports that group or join them by order or by product."""
+        return self.clustered("shop_order_items", key).map(lambda rows: rows.select(key, *others))
 
     @property
     def products(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,18 @@ def store_join_layouts(
     return reduce(DataFrame.unionByName, run_together(spark, store, wanted))
 
 
+def overflowing_keys(shop: Marketplace) -> DataFrame:
+    """The keys in the overflow area of each clustered copy, with their `n_rows` there."""
+
+    def of_copy(table: str, key: str) -> DataFrame:
+        sizes = shop.clustered(table, key).per_key(F.count("*"))
+        hot = sizes.overflow if sizes.hot_keys else sizes.buckets.limit(0)
+        return hot.select(F.lit(table), F.lit(key), "*")
+
+    listed = reduce(DataFrame.union, starmap(of_copy, JOIN_KEYS))
+    return listed.toDF("table_name", "key_column", "key_value", "n_rows")
+
+
 def store_marketplace(shop: Marketplace, store_dir: str, database: str = DATABASE) -> Marketplace:
     """Publish the seven tables and their bucketed copies in one folder, and open that."""
     spark = shop.products.sparkSession

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.values import named, quoted
+from tallyhouse.operators.skew import join_lookups
 from tallyhouse.sources.catalog import passing_table, replacing_table
 from tallyhouse.sources.filesystem import absolute, exists, read_text, write_text
 
@@ -49,13 +50,14 @@ class Clustered:
     """A table in two areas that share no key: `overflow` has the `hot_keys`, given as text.
 
     Working on each area by itself keeps the buckets' partitioning, which their union would lose.
-    Any other table can take part as `Clustered(key, table)`.
+    A table that is not bucketed can take part as `Clustered(key, table)`.
     """
 
     key: str
     buckets: DataFrame
     overflow: DataFrame | None = None
     hot_keys: frozenset[str | None] = frozenset()
+    is_bucketed: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -83,16 +85,27 @@ class Clustered:
 
     def join(self, other: Self, how: str = "inner") -> Self:
         """Join on the key. Only the keys that are hot on either side leave their buckets."""
-        return self.combine(other, lambda left, right: left.join(right, self.key, how))
-
-    def combine(self, other: Self, step: Callable[[DataFrame, DataFrame], DataFrame]) -> Self:
-        """Like `map`, for a step that takes two tables."""
+        left, right = self._aligned(other)
+        buckets = left.buckets.join(right.buckets, self.key, how)
+        overflow = left.overflow.join(right.overflow, self.key, how) if left.hot_keys else None
+        return replace(left, buckets=buckets, overflow=overflow)
+
+    def join_lookup(self, lookup: Self, how: str = "inner") -> Self:
+        """`join` a table of one row per key, salting hot keys wherever rows have to be shuffled."""
+        left, right = self._aligned(lookup)
+        salted = {}
+        if left.hot_keys:
+            salted["overflow"] = join_lookups(left.overflow, {self.key: right.overflow}, how)
+        if not left.is_bucketed:
+            salted["buckets"] = join_lookups(left.buckets, {self.key: right.buckets}, how)
+        return replace(left.join(right, how), **salted)
+
+    def _aligned(self, other: Self) -> tuple[Self, Self]:
+        """Both tables with the same keys in their overflow."""
         if other.key != self.key:
             raise ValueError(f"The tables are clustered by {self.key} and by {other.key}")
         hot_keys = self.hot_keys | other.hot_keys
-        left, right = self._setting_aside(hot_keys), other._setting_aside(hot_keys)
-        overflow = step(left.overflow, right.overflow) if hot_keys else None
-        return replace(left, buckets=step(left.buckets, right.buckets), overflow=overflow)
+        return self._setting_aside(hot_keys), other._setting_aside(hot_keys)
 
     def _setting_aside(self, hot_keys: frozenset[str | None]) -> Self:
         """The same rows, with more keys in the overflow."""
@@ -152,10 +165,9 @@ def read_clustered(spark: SparkSession, path: str, source: str | None) -> Cluste
     with passing_table(spark) as name:
         _declare(spark, name, absolute(spark, f"{path}/{_BUCKETS}"), stored)
         buckets = spark.table(name).select("*")
-    if not stored.hot_keys:
-        return Clustered(stored.key, buckets)
-    overflow = spark.read.schema(stored.columns).parquet(f"{path}/{_OVERFLOW}")
-    return Clustered(stored.key, buckets, overflow, frozenset(stored.hot_keys))
+    reader = spark.read.schema(stored.columns)
+    overflow = reader.parquet(f"{path}/{_OVERFLOW}") if stored.hot_keys else None
+    return Clustered(stored.key, buckets, overflow, frozenset(stored.hot_keys), is_bucketed=True)
 
 
 def _bucket_of(layout: Layout) -> Column:

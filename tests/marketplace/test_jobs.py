@@ -113,7 +113,7 @@ def test_reports_read_the_bucketed_copies_while_these_are_current(spark, shop, t
     with session_settings(spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
         assert "SelectedBucketsCount: 1 out of 16" in executed_plan(orders.order_detail(stored))
     assert_rows(orders.order_detail(stored), rows(orders.order_detail(shop)))
-    sales = stored.lines_by_product.rows.groupBy("product_id").count()
+    sales = stored.lines_by("product_id").rows.groupBy("product_id").count()
     assert "Exchange" not in executed_plan(sales)
 
     update = {"update_id": 1, "order_id": "new", "exported_at": datetime(2023, 1, 1)}

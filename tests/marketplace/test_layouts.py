@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tallyhouse.marketplace import customers, orders, products, reviews, search, sql
+from tallyhouse.marketplace import customers, delivery, orders, products, reviews, search, sql
 from tallyhouse.marketplace.orders import DEFAULT_ORDER_ID
 from tallyhouse.marketplace.tables import Marketplace
 from tallyhouse.plans.marketplace_load import JOIN_KEYS, store_join_layouts
@@ -14,6 +14,8 @@ from tests.support import assert_matches_sql, data_dir, scanned_rows
 
 REPORTS = [
     customers.repeat_customers,
+    delivery.delivery_days_by_state,
+    orders.item_price_gaps_by_line,
     orders.order_detail,
     orders.monthly_sales,
     products.premium_items,
