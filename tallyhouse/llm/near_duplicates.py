@@ -26,6 +26,7 @@ from tallyhouse.functions.values import named
 from tallyhouse.llm.arrays import mix, offsets_of, ranges, row_numbers, run_starts
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.darts import signatures
+from tallyhouse.llm.membership import with_likely
 from tallyhouse.llm.tasks import per_text, records, whole_text
 from tallyhouse.llm.words import shingle_hashes
 from tallyhouse.operators.skew import join_lookups
@@ -97,13 +98,17 @@ def drop_near_duplicates(
     """Keep, with all its columns, the one row of each class that has the smallest id.
 
     Of rows that share this id, that with the smallest text stays. Rows without an id all stay.
+    Only the rows that may have to go are shuffled.
     """
     classes = near_duplicate_classes(docs, settings, key, text)
-    firsts = classes.where(F.col("doc_id") == F.col("class_id")).select("class_id")
-    rows = docs.select(named(key).alias("id"), F.struct(*map(named, docs.columns)).alias("row"))
+    later = stage(classes.where(F.col("doc_id") != F.col("class_id")).selectExpr("doc_id AS id"))
+    rows = docs.select(named(key).cast("bigint").alias("id"), F.struct("*").alias("row"))
+    repeated = rows.groupBy("id").count().where(F.col("count") > 1).select("id")
+    marked = with_likely(rows, stage(later.union(repeated)))
+    in_doubt = F.col("is_likely") & F.col("id").isNotNull()
     repeat = F.row_number().over(Window.partitionBy("id").orderBy(F.col("row")[text]))
-    kept = rows.join(firsts, F.col("id") == F.col("class_id"), "semi").withColumn("repeat", repeat)
-    return kept.where(F.col("repeat") == 1).select("row.*").union(docs.where(named(key).isNull()))
+    firsts = marked.where(in_doubt).join(later, "id", "anti").withColumn("repeat", repeat)
+    return marked.where(~in_doubt).select("row.*").union(firsts.where("repeat = 1").select("row.*"))
 
 
 def band_keys(settings: NearCopySettings, texts: Sequence[str]) -> list[np.ndarray]:
@@ -152,8 +157,9 @@ def _link_classes(
     buckets = entries.groupBy("band").agg(F.min("id").alias("cell"), F.max("id").alias("last"))
     shared = stage(buckets.where(F.col("cell") != F.col("last")).drop("last"))
     members = stage(join_lookups(entries, {"band": shared}))
-    suspects = originals.join(members.select("id").distinct(), "id", "semi")
-    with_digest = rows.join(suspects.select("id", "digest", "bands"), "id")
+    suspects = stage(originals.join(members.select("id").distinct(), "id", "semi").drop("size"))
+    likely = with_likely(rows, suspects).where("is_likely").drop("is_likely")
+    with_digest = likely.join(suspects, "id")
     texts = stage(with_digest.where(_digest() == F.col("digest")).drop("digest").distinct())
 
     # Buckets with the same first member form one cell, so that its texts travel only once.

@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.llm.arrays import mix
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.darts import signatures
+from tallyhouse.llm.membership import with_likely
 from tallyhouse.llm.near_duplicates import (
     NearCopySettings,
     drop_near_duplicates,
@@ -60,6 +61,13 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert_rows(connected_components(small_table(spark, links, "a long, b long")), expected)
 
 
+@pytest.mark.parametrize(("max_words", "most_others"), [(1000, 200), (1, 18_000)])
+def test_the_filter_of_ids_misses_none_even_when_it_is_full(spark, max_words, most_others):
+    marked = with_likely(spark.range(20_000), spark.range(0, 20_000, 10), max_words)
+    passed = Counter(doc_id % 10 == 0 for doc_id, _ in rows(marked.where("is_likely")))
+    assert passed[True] == 2000 and passed[False] <= most_others
+
+
 @pytest.mark.parametrize("block_texts", [1024, 4])
 def test_classes_equal_brute_force_whatever_the_block_size(spark, block_texts):
     rng, original = random.Random(5), random_words(0, 150)
