@@ -6,14 +6,16 @@ each query a list of partial scores, spread over the tasks.
 1. Every task reports the heads of its lists. The k-th best total among those rows is a cutoff
    that the true top k must reach.
 2. The cutoffs are broadcast. A row can reach one only if it has at least an m-th of it in some
-   list, so the tasks report just those entries.
-3. The reported rows' totals are resolved exactly, and the best k stay.
+   list, so the tasks collect just those entries.
+3. The collected rows' totals are resolved exactly, and the best k stay. A task has all lists of
+   its rows, so it resolves them itself and passes on only k per query.
 """
 
 import functools
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -23,16 +25,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import named
-from tallyhouse.llm.arrays import offsets_of
+from tallyhouse.llm.arrays import ranges
 from tallyhouse.llm.tasks import prepare_workers
-from tallyhouse.session import shuffle_tasks
+from tallyhouse.session import run_together, shuffle_tasks
 from tallyhouse.sources.workspace import scratch_folder, stage
 
-# Below this squared length of both vectors, an inner product fits a 64-bit integer.
-_MAX_SQUARED_LENGTH = 2.0**62
 _SCORES_AT_ONCE = 1 << 21
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
-_ENTRIES = "vec_id bigint, vector array<bigint>, query_nos array<int>"
+_BLOCKS_AT_ONCE = 4
+_MATCHES = "query_no bigint, query_id bigint, vec_id bigint, score bigint"
 _RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
 
 
@@ -42,27 +43,38 @@ class QueryBlock:
 
     ids: np.ndarray
     matrix: np.ndarray
+    k: int
     n_lists: int
     cutoffs: np.ndarray
     cutoff_ids: np.ndarray
 
-    def partial_scores(self, vectors: pa.Array) -> Iterator[np.ndarray]:
+    def partial_scores(self, vectors: pa.Array) -> list[np.ndarray]:
         """For each slice of the dimensions, the scores of all queries (rows) on the vectors."""
         width = self.matrix.shape[1]
-        queries, rows = self.matrix, _matrix(vectors, width)
-        # Floating-point products are much faster, and exact while every sum is below 2**53.
-        if int(np.abs(queries).max(initial=0)) * int(np.abs(rows).max(initial=0)) * width < 2**53:
-            queries, rows = queries.astype(float), rows.astype(float)
-        for start, end in pairwise(width * n // self.n_lists for n in range(self.n_lists + 1)):
-            yield (queries[:, start:end] @ rows[:, start:end].T).astype(np.int64)
+        rows = _matrix(vectors, width)
+        # Floats are exact up to 2**53, and only Python's own integers beyond 2**63.
+        bound = _magnitude(self.matrix) * _magnitude(rows) * width
+        exact = np.int64 if bound < 2**63 else object
+        fastest = float if bound < 2**53 else exact
+        queries, rows = self.matrix.astype(fastest), rows.astype(fastest)
+        slices = pairwise(width * n // self.n_lists for n in range(self.n_lists + 1))
+        return [(queries[:, a:b] @ rows[:, a:b].T).astype(exact) for a, b in slices]
+
+
+type Phase = Callable[[QueryBlock, list[np.ndarray], np.ndarray], np.ndarray]
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
-    """Each component x as the integer floor(scale * x); null if x is null or not finite."""
+    """Each component x as the integer floor(scale * x); null if x is null or not finite.
+
+    It is an error if that integer does not fit 64 bits.
+    """
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < math.inf, F.floor(scaled))
+        too_large = F.raise_error(F.format_string("The component %s is too large", component))
+        fitting = F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return fitting.when(F.abs(component) < math.inf, too_large)
 
     return F.transform(vector, whole)
 
@@ -80,12 +92,13 @@ def top_k_inner_products(
 
     Both tables have an integer `key` and a `vector` of integers; other columns are ignored. A
     query never matches its own id, ties go to the smaller id, and fewer than `k` candidates are
-    all returned. Rows take no part if their id, their vector or a component is null, or if the
-    vector is so long (2**31) that scores could overflow. Shorter vectors count as padded with
-    zeros. Of rows with one id, only that with the smallest vector counts.
+    all returned, so an empty table gives no rows. Rows take no part if their id, their vector or a
+    component is null. Shorter vectors count as padded with zeros. Of rows with one id, only that
+    with the smallest vector counts. Scores are exact however large the vectors are; it is an error
+    only if one that is returned does not fit 64 bits.
 
-    Queries are broadcast in blocks of about `queries_per_block`, each of which scans the vectors
-    twice without shuffling them. More `n_lists` make the threshold looser, not the result.
+    Queries are broadcast in blocks of about `queries_per_block`, a few at a time, each of which
+    scans the vectors twice without shuffling them. More `n_lists` loosen only the threshold.
     """
     if min(k, n_lists, queries_per_block) < 1:
         raise ValueError("k, n_lists and queries_per_block must be positive")
@@ -102,84 +115,84 @@ def top_k_inner_products(
     asked = stage(_usable(queries, key, vector))
     n_blocks = math.ceil(asked.count() / queries_per_block)
     folder = scratch_folder(spark, "matches")
-    for number in range(n_blocks):
+
+    def search(number: int) -> None:
         block = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)) == number).toArrow()
         if block.num_rows:
-            _search_block(rows, block, k, n_lists).write.parquet(f"{folder}/{number}")
+            _search_block(rows, block, k, n_lists, f"{folder}/{number}")
+
+    run_together(spark, search, range(n_blocks), _BLOCKS_AT_ONCE)
     return spark.read.schema(_RESULT).option("recursiveFileLookup", True).parquet(folder)
 
 
-def list_heads(
-    block: QueryBlock, batches: Iterator[pa.RecordBatch], depth: int
-) -> Iterator[pa.RecordBatch]:
-    """Phase one in a task: the rows among the first `depth` of any list, with those queries."""
-    held, scores = None, np.empty((block.n_lists * len(block.ids), 0), np.int64)
-    places = scores.copy()
-    for rows in _slices(block, batches):
-        n_held = 0 if held is None else len(held)
-        held = rows if held is None else pa.concat_batches([held, rows])
-        fresh = np.vstack(list(block.partial_scores(rows["vector"])))
-        heads = _best_columns(fresh, depth)
-        scores = np.hstack([scores, np.take_along_axis(fresh, heads, 1)])
-        places = np.hstack([places, heads + n_held])
-        heads = _best_columns(scores, depth)
-        scores = np.take_along_axis(scores, heads, 1)
-        needed, places = np.unique(np.take_along_axis(places, heads, 1), return_inverse=True)
-        held, places = held.take(needed), places.reshape(scores.shape)
-    if held is not None:
-        query_nos = np.arange(len(places))[:, None] % len(block.ids)
-        pairs = np.unique(places * len(block.ids) + query_nos)
-        yield _entries(held, *np.divmod(pairs, len(block.ids)))
-
-
-def entries_over_threshold(
-    block: QueryBlock, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Phase two in a task: the rows that reach their part of a cutoff in any list."""
+def list_heads(block: QueryBlock, lists: list[np.ndarray], ids: np.ndarray) -> np.ndarray:
+    """Phase one: for each query, the rows among the first of any list."""
+    # One more than k, as the query's own row may head a list.
+    chosen, depth = np.zeros(lists[0].shape, bool), min(block.k + 1, len(ids))
+    for scores in lists:
+        np.put_along_axis(chosen, np.argpartition(scores, -depth)[:, -depth:], True, axis=1)
+    return chosen
+
+
+def over_threshold(block: QueryBlock, lists: list[np.ndarray], ids: np.ndarray) -> np.ndarray:
+    """Phase two: for each query, the rows that reach their part of its cutoff in any list."""
     # A row with a greater id than the match at the cutoff loses the tie, and must score higher.
     to_beat = (block.cutoffs // block.n_lists + 1)[:, None]
     to_tie = to_beat - (block.cutoffs % block.n_lists == 0)[:, None]
-    for rows in _slices(block, batches):
-        best_part = functools.reduce(np.maximum, block.partial_scores(rows["vector"]))
-        wins_tie = rows["vec_id"].to_numpy() <= block.cutoff_ids[:, None]
-        yield _entries(rows, *np.nonzero((best_part >= np.where(wins_tie, to_tie, to_beat)).T))
-
+    wins_tie = ids <= block.cutoff_ids[:, None]
+    reaches = functools.reduce(np.maximum, lists) >= np.where(wins_tie, to_tie, to_beat)
+    return reaches | (block.cutoffs == _LOWEST)[:, None]
 
-def _search_block(rows: DataFrame, asked: pa.Table, k: int, n_lists: int) -> DataFrame:
-    spark, count = rows.sparkSession, asked.num_rows
-    numbered = asked.append_column("query_no", pa.array(range(count), pa.int32()))
-    queries = spark.createDataFrame(numbered).toDF("query_id", "query", "query_no")
 
-    def best_of(phase: Callable, block: QueryBlock) -> DataFrame:
-        shared = spark.sparkContext.broadcast(block)
-        entries = rows.mapInArrow(lambda batches: phase(shared.value, batches), _ENTRIES)
-        return _resolve(entries, queries, k)
+def resolve(
+    block: QueryBlock, phase: Phase, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Phase three in a task: each query's best k by total among the rows that a phase picks.
 
+    A total beyond 64 bits is held as the nearest limit.
+    """
+    best, floors = np.empty((3, 0), np.int64), block.cutoffs.copy()
+    for rows in _slices(block, batches):
+        ids, lists = rows["vec_id"].to_numpy(), block.partial_scores(rows["vector"])
+        query_nos, places = picked = np.nonzero(phase(block, lists, ids))
+        totals = sum(scores[picked] for scores in lists).clip(_LOWEST, _HIGHEST).astype(np.int64)
+        contends = (totals >= floors[query_nos]) & (ids[places] != block.ids[query_nos])
+        best = np.hstack([best, np.stack([query_nos, ids[places], totals])[:, contends]])
+        best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
+        ranks = ranges(1, np.bincount(best[0]))
+        floors[best[0, ranks == block.k]] = best[2, ranks == block.k]
+        best = best[:, ranks <= block.k]
+    columns = [best[0], block.ids[best[0]], best[1], best[2]]
+    yield pa.record_batch(columns, ["query_no", "query_id", "vec_id", "score"])
+
+
+def _search_block(rows: DataFrame, asked: pa.Table, k: int, n_lists: int, path: str) -> None:
     vectors = asked["vector"].combine_chunks()
     matrix = _matrix(vectors, pc.max(pc.list_value_length(vectors)).as_py())
-    cutoffs, cutoff_ids = np.full(count, _LOWEST), np.full(count, _HIGHEST)
-    block = QueryBlock(asked["vec_id"].to_numpy(), matrix, n_lists, cutoffs, cutoff_ids)
-    # One more than k, as the query's own row may head a list.
-    heads = best_of(functools.partial(list_heads, depth=k + 1), block)
-    for last in heads.where(F.col("rank") == k).collect():
+    cutoffs, cutoff_ids = np.full(len(matrix), _LOWEST), np.full(len(matrix), _HIGHEST)
+    block = QueryBlock(asked["vec_id"].to_numpy(), matrix, k, n_lists, cutoffs, cutoff_ids)
+    with _best_matches(rows, block, list_heads) as heads:
+        kth = heads.where(F.col("rank") == k).collect()
+    for last in kth:
         cutoffs[last.query_no], cutoff_ids[last.query_no] = last.score, last.vec_id
-    bounded = replace(block, cutoffs=cutoffs, cutoff_ids=cutoff_ids)
-    return best_of(entries_over_threshold, bounded).drop("query_no")
+
+    problem = F.format_string("The score of %d for query %d exceeds 64 bits", "vec_id", "query_id")
+    overflows = F.col("score").isin(_LOWEST, _HIGHEST)
+    score = F.when(overflows, F.raise_error(problem)).otherwise(F.col("score")).alias("score")
+    with _best_matches(rows, block, over_threshold) as matches:
+        matches.select("query_id", "rank", "vec_id", score).write.parquet(path)
 
 
-def _resolve(entries: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Phase three: exact totals of the reported entries. Each task passes on only its best k."""
-    products = F.zip_with("vector", "query", lambda a, b: F.coalesce(a * b, F.lit(0)))
-    total = F.aggregate(products, F.lit(0).cast("bigint"), lambda so_far, term: so_far + term)
+@contextmanager
+def _best_matches(rows: DataFrame, block: QueryBlock, phase: Phase) -> Iterator[DataFrame]:
+    """Each query's best k of what a phase picks. The block is broadcast for just that long."""
+    shared = rows.sparkSession.sparkContext.broadcast(block)
     order = Window.partitionBy("query_no").orderBy(F.desc("score"), "vec_id")
-    return (
-        entries.select("vec_id", "vector", F.explode("query_nos").alias("query_no"))
-        .join(F.broadcast(queries), "query_no")
-        .where(F.col("vec_id") != F.col("query_id"))
-        .select("query_no", "query_id", "vec_id", total.alias("score"))
-        .select("query_no", "query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    try:
+        matches = rows.mapInArrow(lambda batches: resolve(shared.value, phase, batches), _MATCHES)
+        yield matches.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= block.k)
+    finally:
+        shared.destroy()
 
 
 def _usable(table: DataFrame, key: str, vector: str) -> DataFrame:
@@ -187,8 +200,7 @@ def _usable(table: DataFrame, key: str, vector: str) -> DataFrame:
         named(key).cast("bigint").alias("vec_id"),
         named(vector).cast("array<bigint>").alias("vector"),
     )
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + F.pow(x, 2))
-    rows = rows.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
+    rows = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
     return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
@@ -208,13 +220,5 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
-def _best_columns(scores: np.ndarray, count: int) -> np.ndarray:
-    count = min(count, scores.shape[1])
-    return np.argpartition(scores, -count, axis=1)[:, -count:]
-
-
-def _entries(rows: pa.RecordBatch, places: np.ndarray, query_nos: np.ndarray) -> pa.RecordBatch:
-    """The rows at the ordered `places`, each once, with the list of its queries."""
-    chosen, counts = np.unique(places, return_counts=True)
-    lists = pa.ListArray.from_arrays(offsets_of(counts), pa.array(query_nos, pa.int32()))
-    return rows.take(chosen).append_column("query_nos", lists)
+def _magnitude(matrix: np.ndarray) -> int:
+    return max(int(matrix.max(initial=0)), -int(matrix.min(initial=0)))

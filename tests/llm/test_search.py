@@ -34,13 +34,22 @@ def test_matches_equal_brute_force_with_ties_and_a_hot_vector(spark, n_lists, qu
 
 
 def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):
-    usable = {1: [2**30 + 1, 1], 2: [2**30 + 3, -1], 3: [], 4: [-5], 5: [1, 2, 3]}
-    others = [(6, None), (7, [1, None]), (None, [1]), (8, [2**40]), (5, [1, 2, 3]), (4, [9])]
+    usable = {1: [2**30 + 1, 1], 2: [2**30 + 3, -1], 3: [], 4: [-5], 5: [1, 2, 3], 8: [2**32]}
+    others = [(6, None), (7, [1, None]), (None, [1]), (5, [1, 2, 3]), (4, [9])]
     table = small_table(spark, [*usable.items(), *others], SCHEMA)
     table = with_clashing_columns(table, "vector", "score", "rank")
     assert_rows(top_k_inner_products(table, table), brute_force(usable, list(usable), 5))
 
 
+def test_very_large_vectors_take_part_and_only_a_returned_overflow_is_an_error(spark):
+    vectors = {0: [256, 256], 1: [256 * 10**7], 2: [128], 3: [2**62, 1 - 2**62], 4: [-(2**62)]}
+    table = small_table(spark, list(vectors.items()), SCHEMA)
+    query = table.where("vec_id = 0")
+    assert_rows(top_k_inner_products(table, query, k=3), brute_force(vectors, [0], 3))
+    with pytest.raises(Exception, match="score of 4 for query 0 exceeds 64 bits"):
+        top_k_inner_products(table, query, k=4)
+
+
 def test_empty_tables_have_no_matches(spark):
     table = small_table(spark, [(1, [1])], SCHEMA)
     assert rows(top_k_inner_products(table.limit(0), table)) == []
