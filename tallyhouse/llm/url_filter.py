@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.values import named
 from tallyhouse.llm.boosting import BoostingSettings, Ensemble, fit_ensemble
 from tallyhouse.llm.url_features import lexical_features, suffixes, url_parts
+from tallyhouse.operators.sampling import sample_share
 from tallyhouse.sources.workspace import stage
 
 ALLOW, BLOCK = "allow", "block"
@@ -36,7 +37,7 @@ type Rules = Mapping[str, str]
 class UrlSettings:
     """How the model is trained.
 
-    It learns from at most `max_examples` distinct labelled URLs, those with the smallest hashes. A
+    It learns from at most `max_examples` distinct labelled URLs, chosen by their hashes. A
     suffix gets statistics of its own from `min_suffix_examples` of them; with fewer, its block rate
     would give away their labels.
     """
@@ -80,8 +81,11 @@ def fit_url_model(
     rows says so. With one class only, the score is a constant; with no rows at all, one half.
     """
     marks = labelled.select(named(url).alias("url"), named(label).try_cast("int").alias("label"))
+    usable = marks.where(F.col("url").isNotNull() & F.col("label").isin(0, 1))
+    n_urls = usable.agg(F.approx_count_distinct("url")).first()[0]
+    # Thinned to about twice the sample, the URLs that are shuffled do not grow with the crawl.
     sample = stage(
-        marks.where(F.col("url").isNotNull() & F.col("label").isin(0, 1))
+        sample_share(usable, "url", 2 * settings.max_examples / max(n_urls, 1))
         .groupBy("url")
         .agg(F.max("label").alias("label"))
         .orderBy(F.xxhash64("url"), "url")
