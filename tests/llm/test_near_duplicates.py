@@ -20,12 +20,12 @@ from tests.llm.corpus import column_of, documents, prose, random_words, with_cla
 from tests.support import assert_rows, rows
 
 
-def brute_force_classes(texts: list[str]) -> list[int]:
+def brute_force_classes(texts: list[str], threshold: float) -> list[int]:
     bags = [Counter(zip(*(text.split()[step:] for step in range(5)))) for text in texts]
     bags = [Counter({shingle: 1 + math.log(n) for shingle, n in bag.items()}) for bag in bags]
     classes = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if (bags[a] & bags[b]).total() / (bags[a] | bags[b]).total() >= 0.8:
+        if (bags[a] & bags[b]).total() / (bags[a] | bags[b]).total() >= threshold:
             low, high = sorted((classes[a], classes[b]))
             classes = [low if one == high else one for one in classes]
     return classes
@@ -68,8 +68,10 @@ def test_the_filter_of_ids_misses_none_even_when_it_is_full(spark, max_words, mo
     assert passed[True] == 2000 and passed[False] <= most_others
 
 
-@pytest.mark.parametrize("block_texts", [1024, 4])
-def test_classes_equal_brute_force_whatever_the_block_size(spark, block_texts):
+@pytest.mark.parametrize(
+    "choices", [{}, {"block_texts": 4}, {"threshold": 0.5, "n_bands": 40, "band_size": 3}]
+)
+def test_classes_equal_brute_force_whatever_the_block_size_or_threshold(spark, choices):
     rng, original = random.Random(5), random_words(0, 150)
     family = [edited(original, rng.randint(1, 5), rng) for _ in range(40)]
     offspring = [edited(words, 2, rng) for words in family]
@@ -83,9 +85,9 @@ def test_classes_equal_brute_force_whatever_the_block_size(spark, block_texts):
     texts = [" ".join(words) for words in family + offspring + chain + refrains + others]
     texts += texts[::9]
     rng.shuffle(texts)
-    settings = NearCopySettings(block_texts=block_texts)
+    settings = NearCopySettings(**choices)
     classes = near_duplicate_classes(documents(spark, texts), settings)
-    assert column_of(classes, "class_id") == brute_force_classes(texts)
+    assert column_of(classes, "class_id") == brute_force_classes(texts, settings.threshold)
 
 
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
