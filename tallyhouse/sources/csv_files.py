@@ -11,6 +11,7 @@ way many tasks share a large file. `multiline` sends all files the second way wi
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
@@ -37,6 +38,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_IN_FIRST_RANGE = "_metadata.file_block_start = 0"
 _INTEGER = r" *+[+-]?[0-9]++ *+"
 _NUMBER = r" *+[+-]?(?:(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf(inity)?)) *+"
 
@@ -130,22 +132,29 @@ def infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...] | None, list[str]]:
     """The files of one plain record a line by their header, and all others under None."""
-    line = F.col("value")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    # The set makes this a hash aggregation; with only `min_by`, Spark would sort all lines.
-    files = (
+    line, place = F.col("value"), F.when(F.expr(_IN_FIRST_RANGE), F.monotonically_increasing_id())
+    # Holding only a hash of the first line keeps this scan within generated code.
+    kind = F.when(F.bool_and(_is_plain(line)), F.min_by(F.xxhash64(line), "place"))
+    kinds = (
         spark.read.text(path, lineSep="\n")
-        .select("_metadata.file_path", line, place.alias("place"), _is_plain(line).alias("plain"))
+        .select("_metadata.file_path", line, place.alias("place"))
         .groupBy("file_path")
-        .agg(F.min_by(line, "place").alias("first"), F.collect_set("plain").alias("kinds"))
+        .agg(kind.alias("kind"))
+        .groupBy("kind")
+        .agg(F.sort_array(F.collect_list("file_path")).alias("uris"))
     )
-    first = F.rtrim("first", F.lit("\r"))
-    header = F.when(F.array_min("kinds") & (first != ""), csv_fields(first))
-    groups = files.groupBy(header).agg(F.sort_array(F.collect_list("file_path"))).collect()
-    return {
-        names and tuple(names): [*map(_as_pattern, uris)] if len(groups) > 1 else [path]
-        for names, uris in sorted(groups, key=lambda group: group[1])
-    }
+    files = defaultdict(list)
+    for row in sorted(kinds.collect(), key=lambda row: row.uris):
+        paths = [*map(_as_pattern, row.uris)]
+        files[None if row.kind is None else _first_line_fields(spark, paths[0])] += paths
+    return files if len(files) > 1 else {header: [path] for header in files}
+
+
+def _first_line_fields(spark: SparkSession, file: str) -> tuple[str, ...] | None:
+    line = F.nullif(F.rtrim("value", F.lit("\r")), F.lit(""))
+    lines = spark.read.text(file, lineSep="\n").where(_IN_FIRST_RANGE)
+    fields = lines.select(csv_fields(line)).first()[0]
+    return fields and tuple(fields)
 
 
 def _is_plain(line: Column) -> Column:
@@ -154,7 +163,8 @@ def _is_plain(line: Column) -> Column:
     That reader skips a line of spaces or control characters, drops a byte order mark from the start
     of any line, and hides whether a carriage return at the end of a record stood inside the quotes.
     """
-    has_no_quoting = ~line.contains('"') & F.instr(line, "\r").isin(0, F.length(line))
+    has_inner_return = line.contains("\r") & (F.instr(line, "\r") < F.length(line))
+    has_no_quoting = ~line.contains('"') & ~has_inner_return
     is_record = has_no_quoting | matches_fully(line, rf'{WELL_FORMED}(?<!\r")\r?')
     is_visible = (line >= "!") | line.rlike(r"[^\x00-\x20]")
     is_text = F.is_valid_utf8(line) & ~line.startswith("\N{BYTE ORDER MARK}")

@@ -8,7 +8,7 @@ from pathlib import Path
 # Makes Spark cut even tiny files into many byte ranges, and those into several batches.
 TINY_RANGES = {
     "spark.sql.files.maxPartitionBytes": "24",
-    "spark.sql.files.openCostInBytes": "0",
+    "spark.sql.files.openCostInBytes": "8",
     "spark.sql.files.maxPartitionNum": "6",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
 }
