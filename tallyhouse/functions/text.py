@@ -1,11 +1,13 @@
 """Reading numbers and CSV records out of text, and formatting labels."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma, then a field: an optional quoted stretch, in which commas and doubled quotes are plain
-# characters, and whatever follows it up to the next comma.
-_FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+"?)?[^,]*+)'
+# A separator, then a field: an optional quoted stretch, in which separators and doubled quotes are
+# plain characters, and whatever follows it up to the next separator.
+_FIELD = r'{mark}((?:"[^"]*+(?:""[^"]*+)*+"?)?[^{mark}]*+)'
 _ENCLOSING_QUOTES = r'(?s)\A"(.*)"\z'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _UP_TO_HEADER = rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+([^\n]*?)(?=\r?\n|\z)"
@@ -49,19 +51,21 @@ def after_csv_header(text: Column) -> Column:
     return F.substr(text, F.length(F.regexp_extract(text, _UP_TO_HEADER, 0)) + 1)
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of one comma-separated record, however many, with their quoting undone."""
-    unquoted = F.transform(_split_around_quotes(line), _unquote)
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+def csv_fields(line: Column, separator: str = ",") -> Column:
+    """The fields of one record, however many, with their quoting undone."""
+    unquoted = F.transform(_split_around_quotes(line, separator), _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, re.escape(separator)))
 
 
-def written_csv_fields(line: Column) -> Column:
-    """The fields of one comma-separated record as they are written, with their quotes."""
-    return F.when(line.contains('"'), _split_around_quotes(line)).otherwise(F.split(line, ","))
+def written_csv_fields(line: Column, separator: str = ",") -> Column:
+    """The fields of one record as they are written, with their quotes."""
+    written = _split_around_quotes(line, separator)
+    return F.when(line.contains('"'), written).otherwise(F.split(line, re.escape(separator)))
 
 
-def _split_around_quotes(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+def _split_around_quotes(line: Column, separator: str) -> Column:
+    field = _FIELD.format(mark=re.escape(separator))
+    return F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field))
 
 
 def _unquote(field: Column) -> Column:

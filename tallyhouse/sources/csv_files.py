@@ -8,6 +8,7 @@ header. A file is read whole or refused; `csv_import` sets damaged records aside
 A first scan finds the files in which every line is one plain record, and Spark's own reader takes
 those. The others, such as files with line breaks inside quotes, go through `csv_records`. Either
 way many tasks share a large file. `multiline` sends all files the second way without that scan.
+A `separator` is a comma, semicolon, tab or pipe.
 """
 
 import re
@@ -24,7 +25,13 @@ from tallyhouse.functions.text import csv_fields, matches_fully
 from tallyhouse.functions.values import named
 from tallyhouse.operators.cleaning import sentinels_to_null
 from tallyhouse.operators.columns import cast_columns, require_columns, respell_columns
-from tallyhouse.sources.csv_records import REASONS, WELL_FORMED, field_value, scan_records
+from tallyhouse.sources.csv_records import (
+    REASONS,
+    field_value,
+    require_separator,
+    scan_records,
+    well_formed,
+)
 
 # Besides the empty field, these texts commonly stand for a missing value.
 MISSING_MARKERS = ("NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null", "None")
@@ -71,9 +78,10 @@ def read_csv(
     path: str,
     markers: Collection[str] = MISSING_MARKERS,
     multiline: bool = False,
+    separator: str = ",",
 ) -> DataFrame:
     """Like `read_csv_texts`, with each column's type inferred from all of its values."""
-    texts = read_csv_texts(spark, path, markers, multiline)
+    texts = read_csv_texts(spark, path, markers, multiline, separator=separator)
     return cast_columns(texts, infer_types(texts, texts.columns))
 
 
@@ -84,6 +92,7 @@ def read_csv_texts(
     multiline: bool = False,
     required: Sequence[str] = (),
     respell: Collection[str] = (),
+    separator: str = ",",
 ) -> DataFrame:
     """Read all columns of all files as text, with null for empty fields and `markers`.
 
@@ -92,12 +101,13 @@ def read_csv_texts(
     name gets its position added, as in `column_1` or `price_3`. Broken quoting is an error at once,
     and a record that does not fit its header is one when it is read. Blank files are passed over.
     """
-    scans = []
-    for header, paths in ({None: [path]} if multiline else _files_by_header(spark, path)).items():
+    require_separator(separator)
+    scans, files = [], {None: [path]} if multiline else _files_by_header(spark, path, separator)
+    for header, paths in files.items():
         if header is None:
-            scans.extend(_scan_quotes(spark, paths))
+            scans.extend(_scan_quotes(spark, paths, separator))
         else:
-            scans.append(_scan_lines(spark, paths, header))
+            scans.append(_scan_lines(spark, paths, header, separator))
     if not scans:
         raise MalformedCsvError(f"{REASONS['no_header']} in {path}")
     scans = [respell_columns(scan, respell) for scan in scans]
@@ -130,11 +140,13 @@ def infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return {name: types.get(kinds, "string") for name, kinds in zip(columns, found, strict=True)}
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...] | None, list[str]]:
+def _files_by_header(
+    spark: SparkSession, path: str, separator: str
+) -> dict[tuple[str, ...] | None, list[str]]:
     """The files of one plain record a line by their header, and all others under None."""
     line, place = F.col("value"), F.when(F.expr(_IN_FIRST_RANGE), F.monotonically_increasing_id())
     # Holding only a hash of the first line keeps this scan within generated code.
-    kind = F.when(F.bool_and(_is_plain(line)), F.min_by(F.xxhash64(line), "place"))
+    kind = F.when(F.bool_and(_is_plain(line, separator)), F.min_by(F.xxhash64(line), "place"))
     kinds = (
         spark.read.text(path, lineSep="\n")
         .select("_metadata.file_path", line, place.alias("place"))
@@ -146,18 +158,18 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...] | N
     files = defaultdict(list)
     for row in sorted(kinds.collect(), key=lambda row: row.uris):
         paths = [*map(_as_pattern, row.uris)]
-        files[None if row.kind is None else _first_line_fields(spark, paths[0])] += paths
+        files[None if row.kind is None else _first_line_fields(spark, paths[0], separator)] += paths
     return files if len(files) > 1 else {header: [path] for header in files}
 
 
-def _first_line_fields(spark: SparkSession, file: str) -> tuple[str, ...] | None:
+def _first_line_fields(spark: SparkSession, file: str, separator: str) -> tuple[str, ...] | None:
     line = F.nullif(F.rtrim("value", F.lit("\r")), F.lit(""))
     lines = spark.read.text(file, lineSep="\n").where(_IN_FIRST_RANGE)
-    fields = lines.select(csv_fields(line)).first()[0]
+    fields = lines.select(csv_fields(line, separator)).first()[0]
     return fields and tuple(fields)
 
 
-def _is_plain(line: Column) -> Column:
+def _is_plain(line: Column, separator: str) -> Column:
     """Whether a line is blank, or is a whole record that Spark's reader gives back exactly.
 
     That reader skips a line of spaces or control characters, drops a byte order mark from the start
@@ -165,7 +177,7 @@ def _is_plain(line: Column) -> Column:
     """
     has_inner_return = line.contains("\r") & (F.instr(line, "\r") < F.length(line))
     has_no_quoting = ~line.contains('"') & ~has_inner_return
-    is_record = has_no_quoting | matches_fully(line, rf'{WELL_FORMED}(?<!\r")\r?')
+    is_record = has_no_quoting | matches_fully(line, rf'{well_formed(separator)}(?<!\r")\r?')
     is_visible = (line >= "!") | line.rlike(r"[^\x00-\x20]")
     is_text = F.is_valid_utf8(line) & ~line.startswith("\N{BYTE ORDER MARK}")
     return line.isin("", "\r") | (is_record & is_visible & is_text)
@@ -176,10 +188,12 @@ def _as_pattern(uri: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
-def _scan_lines(spark: SparkSession, paths: list[str], header: Sequence[str]) -> DataFrame:
+def _scan_lines(
+    spark: SparkSession, paths: list[str], header: Sequence[str], separator: str
+) -> DataFrame:
     places = [f"field_{position}" for position in range(len(header))]
     # With pruning, the reader would not count the fields of a record.
-    reader = spark.read.options(**_DIALECT, columnPruning=False)
+    reader = spark.read.options(**_DIALECT, sep=separator, columnPruning=False)
     records = reader.csv(
         paths,
         StructType([StructField(name, StringType()) for name in (*places, "malformed")]),
@@ -194,9 +208,9 @@ def _scan_lines(spark: SparkSession, paths: list[str], header: Sequence[str]) ->
     return kept.select(*fields[:-1], _without_cr(fields[-1])).toDF(*_column_names(header))
 
 
-def _scan_quotes(spark: SparkSession, paths: list[str]) -> Iterator[DataFrame]:
+def _scan_quotes(spark: SparkSession, paths: list[str], separator: str) -> Iterator[DataFrame]:
     """The records of files of any kind, as one table per header."""
-    scan = scan_records(spark, paths)
+    scan = scan_records(spark, paths, separator)
     kinds = scan.files.groupBy("header", "refusal").agg(F.min(F.struct("file", "refusal_line")))
     for header, refusal, (file, line) in sorted(kinds.collect(), key=lambda kind: kind[2].file):
         if refusal == "no_header":

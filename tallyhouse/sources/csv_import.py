@@ -2,7 +2,8 @@
 
 A record is loaded, set aside with its place and reason, or refused together with its file. A file
 is refused when its quoting is broken, since nobody can then tell where its records end, or when its
-header is of no use. `csv_records.REASONS` explains the reasons.
+header is of no use. `csv_records.REASONS` explains the reasons. So that one cut-off record need
+not cost a whole large export, the records before a break can be salvaged.
 """
 
 import logging
@@ -42,7 +43,12 @@ class CsvLoad(NamedTuple):
 
 
 def load_csv(
-    spark: SparkSession, path: str, schema: Mapping[str, str], with_source: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: Mapping[str, str],
+    with_source: bool = False,
+    separator: str = ",",
+    salvage: bool = False,
 ) -> CsvLoad:
     """Sort the records of a CSV file or folder into the columns of `schema`, or aside.
 
@@ -50,10 +56,14 @@ def load_csv(
     quoted or not, become null; repeated records stay. `with_source` adds each row's file as
     `SOURCE_COLUMN`. The records are counted while the quotes are followed and again once they are
     parsed, and it is an error if a file's counts ever differ.
+
+    With `salvage`, broken quoting after the header does not refuse a file. The records before the
+    broken one are treated as usual. From there on, every line counts as a record and is set aside
+    as written, with the fault as its reason, so that the rest can be mended and imported later.
     """
     if with_source and SOURCE_COLUMN in map(str.lower, schema):
         raise ValueError(f"The column name {SOURCE_COLUMN} is needed for each row's file")
-    scan = scan_records(spark, [path])
+    scan = scan_records(spark, [path], separator, salvage)
     files = _bound_by_name(scan.files, list(schema))
     usable = files.where(F.col("refusal").isNull()).select("file_id", "file", "header", "positions")
     records = _converted(scan.records(usable), schema)
@@ -69,10 +79,15 @@ def load_csv(
 
 
 def import_csv(
-    spark: SparkSession, path: str, schema: Mapping[str, str], output_dir: str
+    spark: SparkSession,
+    path: str,
+    schema: Mapping[str, str],
+    output_dir: str,
+    separator: str = ",",
+    salvage: bool = False,
 ) -> CsvLoad:
     """Publish the three tables of `load_csv` under `output_dir`, replacing an earlier run's."""
-    load = load_csv(spark, path, schema, with_source=True)
+    load = load_csv(spark, path, schema, with_source=True, separator=separator, salvage=salvage)
     return CsvLoad(**publish_all(spark, load._asdict(), output_dir))
 
 

@@ -6,8 +6,10 @@
 3. Nearly every piece is then a whole record. Only the others are shuffled, to be sewn together.
 
 Fields follow RFC 4180. Records end with LF, after any number of CRs; blank lines are no records.
+Where the quoting breaks, the records before it are still certain, but no later one is.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,7 +23,7 @@ from tallyhouse.sources.workspace import ship_library, stage
 # Why a file is refused or a record set aside.
 REASONS = {
     "unclosed_quote": "A quote never closes",
-    "stray_quote": "Neither a comma nor the end of the record follows a closing quote",
+    "stray_quote": "Neither a separator nor the end of the record follows a closing quote",
     "runaway_quote": "A quote stays open for too long to be a field",
     "no_header": "No CSV header found",
     "missing_columns": "The header lacks required columns",
@@ -32,9 +34,7 @@ REASONS = {
     "bad_value": "A field does not fit the type of its column",
 }
 
-# A record whose quotes are all closed, and that has carriage returns only within them.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r][^,\r]*+)?+'
-WELL_FORMED = f"{_FIELD}(?:,{_FIELD})*+"
+SEPARATORS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
 
 # At 128 MB a range, this covers 128 TB. Beyond it, the pieces are shuffled to meet their range.
 _MAX_BROADCAST_RANGES = 1 << 20
@@ -56,29 +56,44 @@ class RecordScan:
     _ranges: DataFrame
     _sewn: DataFrame
     _n_ranges: int
+    _separator: str
+    _salvages: bool
 
     def records(self, files: DataFrame) -> DataFrame:
         """The data records of some unrefused `files`, each with the columns given for its file.
 
         Adds the `line` on which it starts, from 1, its `text`, its `fields` as written, and the
-        `reason` why it is malformed, if it is.
+        `reason` why it is malformed, if it is. In a salvaged file, each line from the broken record
+        on is a malformed record without fields, and keeps any carriage return at its end.
         """
         wanted = files.withColumn("n_columns", F.size("header")).drop("header")
         placed = _placed(self._pieces, self._ranges.join(wanted, "file_id"), self._n_ranges)
-        whole = placed.where(F.col("is_whole") & ~F.col("is_header") & ~F.col("is_blank"))
+        whole = placed.where("is_certain AND is_whole AND NOT is_header AND NOT is_blank")
         sewn = self._sewn.where(~F.col("is_header")).join(wanted, "file_id")
         columns = [*wanted.columns, "line", "text"]
-        records = whole.select(columns).union(sewn.select(columns)).withColumns(_decoded())
+        written = whole.select(columns).union(sewn.select(columns))
+        records = written.withColumns(_decoded(self._separator))
 
         # Behind a generator the split runs once, however many filters and columns draw on it.
-        split = records.withColumn("fields", F.explode(F.array(written_csv_fields(F.col("text")))))
+        fields = written_csv_fields(F.col("text"), self._separator)
+        split = records.withColumn("fields", F.explode(F.array(fields)))
         surplus = F.size("fields") - F.col("n_columns")
         miscounted = F.when(surplus > 0, "surplus_field").when(surplus < 0, "missing_field")
-        return split.withColumn("reason", F.coalesce("reason", miscounted))
+        judged = split.withColumn("reason", F.coalesce("reason", miscounted))
+        if not self._salvages:
+            return judged
+        rest = _uncertain_lines(placed).select(*columns, "reason")
+        return judged.unionByName(rest, allowMissingColumns=True)
 
 
-def scan_records(spark: SparkSession, paths: list[str]) -> RecordScan:
-    """Read CSV files or folders once, leaving a compressed copy in the working space."""
+def scan_records(
+    spark: SparkSession, paths: list[str], separator: str = ",", salvage: bool = False
+) -> RecordScan:
+    """Read CSV files or folders once, leaving a compressed copy in the working space.
+
+    Broken quoting refuses a file. With `salvage`, it does so only if it breaks in the header.
+    """
+    require_separator(separator)
     ship_library(spark)
     source = spark.read.text(paths, lineSep="\n")
     lines = source.select(
@@ -87,12 +102,26 @@ def scan_records(spark: SparkSession, paths: list[str]) -> RecordScan:
         F.col("value").cast("binary").alias("text"),
     )
     # A second scan could cut the files elsewhere, since that depends on the cores available.
-    pieces = stage(lines.mapInArrow(cut_into_pieces, PIECES))
-    ranges = stage(_prefix_pass(_range_summaries(pieces)))
+    pieces = stage(lines.mapInArrow(lambda batches: cut_into_pieces(batches, separator), PIECES))
+    ranges = stage(_with_file_totals(_prefix_pass(_range_summaries(pieces)), salvage))
     n_ranges = ranges.count()
     sewn = stage(_sewn(_placed(pieces, ranges, n_ranges)))
     listed = small_table(spark, [(file,) for file in source.inputFiles()], "file string")
-    return RecordScan(stage(_files(listed, ranges, sewn)), pieces, ranges, sewn, n_ranges)
+    files = stage(_files(listed, ranges, sewn, separator))
+    return RecordScan(files, pieces, ranges, sewn, n_ranges, separator, salvage)
+
+
+def require_separator(separator: str) -> None:
+    """Fail unless `separator` is one of `SEPARATORS`."""
+    if separator not in SEPARATORS.values():
+        raise ValueError(f"A separator is one of {list(SEPARATORS.values())}, not {separator!r}")
+
+
+def well_formed(separator: str) -> str:
+    """The pattern of a record whose quotes are closed, with carriage returns only within them."""
+    mark = re.escape(separator)
+    field = rf'(?:"[^"]*+(?:""[^"]*+)*+"|[^"{mark}\r][^{mark}\r]*+)?+'
+    return f"{field}(?:{mark}{field})*+"
 
 
 def field_value(written: Column) -> Column:
@@ -119,7 +148,7 @@ def _range_summaries(pieces: DataFrame) -> DataFrame:
 
 
 def _prefix_pass(summaries: DataFrame) -> DataFrame:
-    """Settle each range's entry state and line numbers, and what holds for its file as a whole."""
+    """Settle each range's entry state and line numbers, and its file's first fault."""
     in_file = Window.partitionBy("file_id")
     earlier = in_file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
 
@@ -149,35 +178,49 @@ def _prefix_pass(summaries: DataFrame) -> DataFrame:
         .withColumn("starts_inside", starts_inside)
         .withColumn("open_record", F.max(last_record).over(earlier))
         .withColumn("fault", fault)
-        .select(
-            *_RANGE,
-            "starts_inside",
-            "first_line",
-            "open_record",
-            F.min(first_line + F.col("first_filled")).over(in_file).alias("header_line"),
-            F.struct(
-                (F.sum(_actual("n_records")).over(in_file) - 1).alias("n_records"),
-                F.min_by("fault", first_fault).over(in_file).alias("fault"),
-                F.min_by(culprit, first_fault).over(in_file).alias("line"),
-            ).alias("of_file"),
+        .withColumns(
+            {
+                "header_line": F.min(first_line + F.col("first_filled")).over(in_file),
+                "file_fault": F.min_by("fault", first_fault).over(in_file),
+                "broken_line": F.min_by(culprit, first_fault).over(in_file),
+            }
         )
     )
 
 
+def _with_file_totals(ranges: DataFrame, salvage: bool) -> DataFrame:
+    """What places a range's pieces, and as `of_file` what holds for its file as a whole."""
+    in_file, broken_line = Window.partitionBy("file_id"), F.col("broken_line")
+    # A broken record is the last to start in its range, and each line after it counts as one more.
+    is_reached = broken_line.isNull() | (F.col("first_line") <= broken_line)
+    n_started = F.sum(F.when(is_reached, _actual("n_records"))).over(in_file)
+    n_later_lines = F.zeroifnull(F.sum("n_lines").over(in_file) - broken_line)
+    is_salvaged = F.lit(salvage) & (F.col("header_line") < broken_line)
+    of_file = F.struct(
+        (n_started - 1 + n_later_lines).alias("n_records"),
+        F.col("file_fault").alias("fault"),
+        broken_line.alias("line"),
+        F.when(~is_salvaged, F.col("file_fault")).alias("refusal"),
+    )
+    places = "starts_inside", "first_line", "open_record", "header_line"
+    return ranges.select(*_RANGE, *places, of_file.alias("of_file"))
+
+
 def _actual(name: str) -> Column:
     """Of a pair of columns, the one whose assumption holds."""
     return F.expr(f"if(starts_inside, {name}_if_inside, {name}_if_outside)")
 
 
 def _placed(pieces: DataFrame, ranges: DataFrame, n_ranges: int) -> DataFrame:
-    """The pieces of files with sound quoting, each with the `line` on which its record starts."""
-    sound = ranges.where(F.col("of_file.fault").isNull())
-    record = _actual("record")
+    """The pieces of files not refused for their quoting, each with its record's first `line`."""
+    sound = ranges.where(F.col("of_file.refusal").isNull())
+    record, piece_line = _actual("record"), F.col("first_line") + F.col("line")
     line = F.when(record == EARLIER, F.col("open_record")).otherwise(F.col("first_line") + record)
     places = {
         "is_whole": (record == F.col("line")) & (_actual("exit") == OUTSIDE),
         "is_header": line == F.col("header_line"),
-        "piece_line": F.col("first_line") + F.col("line"),
+        "is_certain": F.col("of_file.line").isNull() | (piece_line < F.col("of_file.line")),
+        "piece_line": piece_line,
         "line": line,
     }
     known = F.broadcast(sound) if n_ranges <= _MAX_BROADCAST_RANGES else sound.hint("shuffle_hash")
@@ -189,25 +232,35 @@ def _sewn(placed: DataFrame) -> DataFrame:
     piece = F.struct("piece_line", F.col("text").cast("string").alias("text"))
     in_order = F.sort_array(F.collect_list(piece))
     return (
-        placed.where(~F.col("is_whole") | F.col("is_header"))
+        placed.where("is_certain AND (is_header OR NOT is_whole)")
         .groupBy("file_id", "line", "is_header")
         .agg(F.array_join(in_order["text"], "\n").cast("binary").alias("text"))
     )
 
 
-def _decoded() -> dict[str, Column]:
+def _uncertain_lines(placed: DataFrame) -> DataFrame:
+    """The lines from a file's broken record on, blank ones too, with the fault as `reason`."""
+    texts = F.split(F.make_valid_utf8(F.col("text").cast("string")), "\n")
+    lines = placed.where("NOT is_certain").select("*", F.posexplode(texts).alias("step", "written"))
+    line = F.col("piece_line") + F.col("step")
+    return lines.withColumns(
+        {"line": line, "text": F.col("written"), "reason": F.col("of_file.fault")}
+    )
+
+
+def _decoded(separator: str) -> dict[str, Column]:
     """A record's bytes as `text` without a line ending, and the `reason` if they are unreadable."""
     written = F.col("text").cast("string")
     valid = F.make_valid_utf8(written)
     text = F.when(valid.endswith("\r"), F.rtrim(valid, F.lit("\r"))).otherwise(valid)
-    has_bare_return = text.contains("\r") & ~matches_fully(text, WELL_FORMED)
+    has_bare_return = text.contains("\r") & ~matches_fully(text, well_formed(separator))
     reason = F.when(~F.is_valid_utf8(written), "not_utf8")
     return {"text": text, "reason": reason.when(has_bare_return, "bare_carriage_return")}
 
 
-def _files(listed: DataFrame, ranges: DataFrame, sewn: DataFrame) -> DataFrame:
-    headers = sewn.where("is_header").withColumns(_decoded())
-    refusal = F.coalesce("of_file.fault", "reason", F.when(F.col("text").isNull(), "no_header"))
+def _files(listed: DataFrame, ranges: DataFrame, sewn: DataFrame, separator: str) -> DataFrame:
+    headers = sewn.where("is_header").withColumns(_decoded(separator))
+    refusal = F.coalesce("of_file.refusal", "reason", F.when(F.col("text").isNull(), "no_header"))
     return (
         listed.withColumn("file_id", F.xxhash64("file"))
         .join(ranges.where(F.col("first_line") == 1), "file_id", "left")
@@ -215,7 +268,7 @@ def _files(listed: DataFrame, ranges: DataFrame, sewn: DataFrame) -> DataFrame:
         .select(
             "file_id",
             "file",
-            F.when(refusal.isNull(), csv_fields(F.col("text"))).alias("header"),
+            F.when(refusal.isNull(), csv_fields(F.col("text"), separator)).alias("header"),
             F.when(refusal.isNull(), F.col("of_file.n_records")).alias("n_records"),
             refusal.alias("refusal"),
             F.when(refusal.isNotNull(), F.coalesce("of_file.line", "line")).alias("refusal_line"),

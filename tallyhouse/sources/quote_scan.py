@@ -5,6 +5,7 @@ under both assumptions. It joins consecutive lines into a piece as long as no re
 between them under either. Its memory is one batch of lines, even if a quote never closes.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import accumulate, pairwise
 
@@ -24,17 +25,10 @@ PIECES = """
     exit_if_outside byte, exit_if_inside byte
 """
 
-# A quote opens a field only as its first character; elsewhere in a plain field it is just text.
 _QUOTED = '[^"]*(?:""[^"]*)*'
-_FIELD = f'(?:"{_QUOTED}"|[^",][^,]*)?'
-# By the state before a line: the lines that end their record, and those that end within quotes.
-_LINES = {
-    OUTSIDE: (rf"{_FIELD}(?:,{_FIELD})*\r*", f'(?:{_FIELD},)*"{_QUOTED}'),
-    INSIDE: (rf'{_QUOTED}"(?:,{_FIELD})*\r*', f'{_QUOTED}(?:",(?:{_FIELD},)*"{_QUOTED})?'),
-}
 
 
-def cut_into_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def cut_into_pieces(batches: Iterator[pa.RecordBatch], separator: str) -> Iterator[pa.RecordBatch]:
     """Turn a scan's `file_id`, range `start` and binary line `text`, in order, into `PIECES`."""
     current = None
     for batch in batches:
@@ -43,7 +37,7 @@ def cut_into_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for first, end in pairwise(sorted({0, *changes.tolist(), len(batch)})):
             if current is None or current.key != tuple(keys[first]):
                 current = _Range(tuple(keys[first]))
-            yield current.advance(batch["text"][first:end])
+            yield current.advance(batch["text"][first:end], separator)
 
 
 class _Range:
@@ -53,9 +47,9 @@ class _Range:
         self.key, self.n_lines = key, 0
         self.states, self.records = np.array([OUTSIDE, INSIDE]), np.array([EARLIER, EARLIER])
 
-    def advance(self, lines: pa.Array) -> pa.RecordBatch:
+    def advance(self, lines: pa.Array, separator: str) -> pa.RecordBatch:
         numbers = self.n_lines + np.arange(len(lines))
-        states = _states_around(lines, self.states.tolist())
+        states = _states_around(lines, self.states.tolist(), separator)
         opens_record = states[:, :-1] == OUTSIDE
         records = np.maximum.accumulate(np.where(opens_record, numbers, self.records[:, None]), 1)
         self.n_lines, self.states, self.records = numbers[-1] + 1, states[:, -1], records[:, -1]
@@ -80,12 +74,12 @@ class _Range:
         )
 
 
-def _states_around(lines: pa.Array, entries: list[int]) -> np.ndarray:
+def _states_around(lines: pa.Array, entries: list[int], separator: str) -> np.ndarray:
     """For each entry state: the state before every line, and that after the last."""
     has_quote = pc.match_substring(lines, '"').to_numpy(zero_copy_only=False)
     quoted = lines.filter(has_quote)
     steps = np.full((len(quoted), 3), BROKEN)
-    for before, (closed, unfinished) in _LINES.items():
+    for before, (closed, unfinished) in _line_patterns(separator).items():
         steps[_matches(quoted, closed), before] = OUTSIDE
         steps[_matches(quoted, unfinished), before] = INSIDE
     steps = steps.tolist()
@@ -93,5 +87,17 @@ def _states_around(lines: pa.Array, entries: list[int]) -> np.ndarray:
     return np.array(walks, np.int8)[:, np.r_[0, np.cumsum(has_quote)]]
 
 
+def _line_patterns(separator: str) -> dict[int, tuple[str, str]]:
+    """By the state before a line: the lines that end their record, and those that end in quotes."""
+    mark = re.escape(separator)
+    # A quote opens a field only as its first character; elsewhere in a plain field it is just text.
+    field = f'(?:"{_QUOTED}"|[^"{mark}][^{mark}]*)?'
+    to_record_end, into_quotes = rf"(?:{mark}{field})*\r*", f'(?:{field}{mark})*"{_QUOTED}'
+    return {
+        OUTSIDE: (field + to_record_end, into_quotes),
+        INSIDE: (f'{_QUOTED}"{to_record_end}', f'{_QUOTED}(?:"{mark}{into_quotes})?'),
+    }
+
+
 def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
     return pc.match_substring_regex(texts, rf"\A(?:{pattern})\z").to_numpy(zero_copy_only=False)

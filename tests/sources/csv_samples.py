@@ -13,6 +13,8 @@ TINY_RANGES = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
 }
 
+type Reading = tuple[list[tuple[int, list[str]]], tuple[str, int] | None]
+
 
 def random_csv(rng: random.Random, header: str, characters: str, damage: float = 0.0) -> str:
     """Records with mixed quoting and line endings; `damage` is the chance of a stray character."""
@@ -30,16 +32,28 @@ def random_csv(rng: random.Random, header: str, characters: str, damage: float =
     return f"{header}\n{body.removesuffix('\n') if rng.random() < 0.3 else body}"
 
 
-def strictly(content: str) -> tuple[list[tuple[int, list[str]]], tuple[str, int] | None]:
-    """The data records, each with its first line, and the reason and line if reading fails."""
-    reader, records, line = csv.reader(re.findall(".*\n|.+", content), strict=True), [], 1
+def with_separator(content: str, separator: str) -> str:
+    """A text in which commas and `separator` have changed places."""
+    return content.translate({ord(","): separator, ord(separator): ","})
+
+
+def strictly(content: str, separator: str = ",") -> Reading:
+    """The data records, each with its first line, or none and the reason and line of a failure."""
+    records, fault = until_fault(content, separator)
+    return [] if fault else records, fault
+
+
+def until_fault(content: str, separator: str = ",") -> Reading:
+    """Like `strictly`, but with the records that were read before a failure."""
+    lines = re.findall(".*\n|.+", content)
+    reader, records, line = csv.reader(lines, delimiter=separator, strict=True), [], 1
     try:
         for fields in reader:
             records += [(line, fields)] if fields else []
             line = reader.line_num + 1
     except csv.Error as error:
         hints = {"end of data": "unclosed_quote", "after": "stray_quote", "new-line": "bare_return"}
-        return [], (next(hints[hint] for hint in hints if hint in str(error)), line)
+        return records[1:], (next(hints[hint] for hint in hints if hint in str(error)), line)
     return records[1:], None
 
 

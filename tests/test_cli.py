@@ -43,6 +43,15 @@ def test_an_import_prints_the_account_of_every_file(spark, tmp_path, capsys):
     assert_rows(read_published(spark, f"{tmp_path}/out/loaded").drop("source_file"), [(1, 1.5)])
 
 
+def test_a_cut_off_semicolon_export_is_salvaged(spark, tmp_path, capsys):
+    # Deliberately damaged: the last quote never closes.
+    (tmp_path / "in.csv").write_text('id;note\n1;a, b\n2;"cut\noff')
+    options = ["--columns", "id int, note string", "--separator", "semicolon", "--salvage"]
+    main(["import-csv", f"{tmp_path}/in.csv", f"{tmp_path}/out", *options])
+    assert "in.csv\t3\t1\t2" in capsys.readouterr().out
+    assert_rows(read_published(spark, f"{tmp_path}/out/loaded").drop("source_file"), [(1, "a, b")])
+
+
 def test_every_line_of_a_large_order_is_shown(spark, tmp_path, capsys):
     keys = {"order_id": "large", "product_id": "p", "seller_id": "s"}
     tables = {f"shop_{key.removesuffix('_id')}s": [{key: value}] for key, value in keys.items()}
