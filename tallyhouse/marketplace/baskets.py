@@ -22,10 +22,9 @@ def bought_together(shop: Marketplace, min_orders: int = 2) -> DataFrame:
     """
     if min_orders < 2:
         raise ValueError("A pair must share at least two orders")
-    lines = shop.lines.where(F.col("product_id").isNotNull())
-    held = stage(lines.select("order_id", "product_id").distinct())
-    sizes = stage(held.groupBy("order_id").agg(F.count("*").alias("size")))
-    sized = join_lookups(held, {"order_id": sizes})
+    held = shop.lines_by("order_id", "product_id").map(lambda ids: ids.dropna().distinct()).staged()
+    sizes = held.per_key(F.count("*").alias("size")).staged()
+    sized = held.join_lookup(sizes).rows
     products = stage(
         sized.groupBy("product_id").agg(
             F.count("*").alias("n"), F.max(F.struct("size", "order_id")).alias("largest")
@@ -43,12 +42,12 @@ def bought_together(shop: Marketplace, min_orders: int = 2) -> DataFrame:
         "order_id": F.least("largest_a", "largest_b")["order_id"],
         "product_id": other.otherwise(F.col("product_a")),
     }
-    n_both, n_orders = F.col("n_both"), sizes.agg(F.count("*")).scalar()
+    n_both, n_orders = F.col("n_both"), sizes.rows.agg(F.count("*")).scalar()
     lift = n_both / F.col("n_a") * n_orders / F.col("n_b")
     return (
         join_lookups(pairs, sides)
         .withColumns(unseen)
-        .join(held.withColumn("n_unseen", F.lit(1)), list(unseen), "left")
+        .join(held.rows.withColumn("n_unseen", F.lit(1)), list(unseen), "left")
         .withColumn("n_both", n_both + F.zeroifnull("n_unseen"))
         .where(n_both >= min_orders)
         .select("product_a", "product_b", "n_both", "n_a", "n_b", lift.alias("lift"))

@@ -39,7 +39,7 @@ def repeat_persons(shop: Marketplace, more_than: int = LOYAL_ORDERS) -> DataFram
 def high_value_customers(shop: Marketplace, more_than: int = HIGH_VALUE) -> DataFrame:
     """The persons who paid more than `more_than` in total, highest first."""
     return (
-        shop.orders.join(paid_per_order(shop), "order_id")
+        shop.orders_with(paid_per_order(shop))
         .groupBy("customer_id")
         .agg(money_sum("amount").alias("amount"))
         .join(shop.accounts, "customer_id")
@@ -55,7 +55,7 @@ def customer_rfm(shop: Marketplace) -> DataFrame:
     last_purchase = F.max("order_purchase_timestamp")
     today = shop.orders.agg(last_purchase).scalar()
     return (
-        shop.orders.join(paid_per_order(shop), "order_id", "left")
+        shop.orders_with(paid_per_order(shop), how="left")
         .groupBy("customer_id")
         .agg(
             last_purchase.alias("last_purchase"),

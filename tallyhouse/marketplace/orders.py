@@ -36,7 +36,7 @@ def order_lines(shop: Marketplace) -> DataFrame:
     keys are split by adaptive execution whenever the result is read.
     """
     return (
-        shop.lines.join(shop.orders, "order_id")
+        shop.orders_with(shop.clustered("shop_order_items", "order_id"))
         .join(shop.products, "product_id")
         .join(shop.sellers, "seller_id")
         .select(
@@ -88,7 +88,7 @@ def monthly_sales(shop: Marketplace) -> DataFrame:
     """
     purchased = F.col("order_purchase_timestamp")
     return (
-        shop.orders.join(paid_per_order(shop), "order_id")
+        shop.orders_with(paid_per_order(shop))
         .groupBy(F.year(purchased).alias("year"), F.month(purchased).alias("month"))
         .agg(F.count("*").alias("n_orders"), money_sum("amount").alias("revenue"))
         .orderBy("year", "month")
@@ -97,7 +97,7 @@ def monthly_sales(shop: Marketplace) -> DataFrame:
 
 def monthly_order_rank(shop: Marketplace) -> DataFrame:
     """Every paid order, ranked by its total payment within its purchase month."""
-    paid = shop.orders.join(paid_per_order(shop), "order_id")
+    paid = shop.orders_with(paid_per_order(shop))
     amounts = paid.select(purchase_month(), "order_id", "amount")
     return rank_within_large(amounts, ["month_start"], "amount", "month_rank")
 
@@ -116,18 +116,19 @@ def item_price_gaps_by_line(shop: Marketplace) -> DataFrame:
 
 def order_measure_correlations(shop: Marketplace) -> DataFrame:
     """How the orders' size, value, freight, payment, review score and delay go together."""
-    baskets = shop.lines.groupBy("order_id").agg(
+    baskets = shop.clustered("shop_order_items", "order_id").per_key(
         F.count("*").alias("lines"),
         F.sum("price").alias("goods"),
         F.sum("freight_value").alias("freight"),
     )
-    scores = shop.reviews.groupBy("order_id").agg(F.avg("review_score").alias("score"))
-    measures = (
-        shop.orders.select("order_id", delay_days().alias("delay"))
-        .join(baskets, "order_id", "left")
-        .join(paid_per_order(shop).withColumnRenamed("amount", "paid"), "order_id", "left")
-        .join(scores, "order_id", "left")
-        .fillna(0, ["lines"])
-        .drop("order_id")
+    reviews = shop.clustered("shop_reviews", "order_id")
+    scores = reviews.per_key(F.avg("review_score").alias("score"))
+    measures = shop.orders_with(baskets, paid_per_order(shop), scores, how="left").select(
+        delay_days().alias("delay"),
+        F.zeroifnull("lines").alias("lines"),
+        "goods",
+        "freight",
+        F.col("amount").alias("paid"),
+        "score",
     )
     return correlation_pairs(measures, measures.columns).toDF("measure_a", "measure_b", "n", "r")

@@ -13,6 +13,7 @@ from tallyhouse.functions.numbers import band, truncated_mean
 from tallyhouse.marketplace.tables import CATEGORY, Marketplace, delay_days, scores_per_order
 from tallyhouse.operators.independence import chi_square
 from tallyhouse.operators.skew import join_lookups
+from tallyhouse.sources.workspace import stage
 
 UNKNOWN_DELAY = "unknown"
 # The bands of delivery days, each with its inclusive upper edge.
@@ -37,9 +38,8 @@ def review_score_by_delivery_band(shop: Marketplace) -> DataFrame:
     """The mean review score per band of delivery delay; a negative delay is unknown."""
     delay_band = F.coalesce(band(delay_days(), DELAY_BANDS), F.lit(UNKNOWN_DELAY))
     return (
-        scores_per_order(shop)
-        .rows.where(F.col("n_scores") > 0)
-        .join(shop.orders, "order_id")
+        shop.orders_with(scores_per_order(shop))
+        .where(F.col("n_scores") > 0)
         .groupBy(delay_band.alias("band"))
         .agg(
             F.sum("n_scores").alias("n_reviews"),
@@ -52,18 +52,26 @@ def review_score_by_delivery_band(shop: Marketplace) -> DataFrame:
 def review_score_chi_square(shop: Marketplace) -> DataFrame:
     """Test whether review scores are independent of the category and of the seller's state."""
     factors = [CATEGORY, "seller_state"]
-    # An order's tally has one entry per step of the rating scale, however many reviews it has.
-    tallies = (
-        shop.reviews.groupBy("order_id", "review_score")
-        .agg(F.count("*").alias("n_reviews"))
-        .groupBy("order_id")
-        .agg(F.collect_list(F.struct("review_score", "n_reviews")).alias("tally"))
-    )
     lookups = {
         "product_id": shop.products,
         "seller_id": shop.sellers.select("seller_id", "seller_state"),
-        "order_id": tallies,
     }
-    lines = join_lookups(shop.lines.select(*lookups), lookups, "left")
-    scored_lines = lines.select(*factors, F.inline("tally"))
-    return chi_square(scored_lines, factors, "review_score", weight="n_reviews")
+    tallies = shop.clustered("shop_reviews", "order_id").map(_tallies)
+    reviewed = shop.lines_by("order_id", *lookups).join_lookup(tallies).rows
+    counts = stage(
+        reviewed.select(*lookups, F.inline("tally"))
+        .groupBy(*lookups, "review_score")
+        .agg(F.sum("n_reviews").alias("n_reviews"))
+    )
+    cells = join_lookups(counts, lookups, "left").select(*factors, "review_score", "n_reviews")
+    return chi_square(cells, factors, "review_score", weight="n_reviews")
+
+
+def _tallies(reviews: DataFrame) -> DataFrame:
+    """Each order's `tally`: one entry per step of the rating scale, however many its reviews."""
+    return (
+        reviews.groupBy("order_id", "review_score")
+        .agg(F.count("*").alias("n_reviews"))
+        .groupBy("order_id")
+        .agg(F.collect_list(F.struct("review_score", "n_reviews")).alias("tally"))
+    )

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import truncated_mean
-from tallyhouse.marketplace.tables import Marketplace, delay_days, money_sum_or_zero
+from tallyhouse.marketplace.tables import (
+    Marketplace,
+    delay_days,
+    money_sum_or_zero,
+    scores_per_order,
+)
 from tallyhouse.operators.joins import above_mean_of_totals
 from tallyhouse.operators.ranking import rank_global
 from tallyhouse.sources.clustered import Clustered
@@ -17,15 +22,14 @@ def above_average_sellers(shop: Marketplace) -> DataFrame:
 
 def seller_scorecard(shop: Marketplace) -> DataFrame:
     """Each known seller's sales, revenue, rank, mean delivery days and mean review score."""
-    lines = shop.lines_by("order_id", "seller_id", "price")
-    served = lines.join_lookup(Clustered("order_id", _service(shop)), "left")
+    sales = _served_lines(shop).map(_per_order_and_seller)
     cards = (
-        served.rows.groupBy("seller_id")
+        sales.rows.groupBy("seller_id")
         .agg(
-            F.count("*").alias("n_sales"),
-            F.count_distinct("order_id").alias("n_orders"),
+            F.sum("n_sales").alias("n_sales"),
+            F.count("*").alias("n_orders"),
             money_sum_or_zero("price").alias("revenue"),
-            truncated_mean(F.sum("delay_days"), F.count("delay_days")).alias("avg_days"),
+            truncated_mean(F.sum("delay_days"), F.sum("n_delivered")).alias("avg_days"),
             F.try_divide(F.sum("score_total"), F.sum("n_scores")).alias("avg_score"),
         )
         .join(shop.sellers, "seller_id", "left_semi")
@@ -35,6 +39,24 @@ def seller_scorecard(shop: Marketplace) -> DataFrame:
     )
 
 
+def _served_lines(shop: Marketplace) -> Clustered:
+    """Every line with the delay and the scores of its order."""
+    lines = shop.lines_by("order_id", "seller_id", "price")
+    if not lines.is_bucketed:
+        return lines.join_lookup(Clustered("order_id", _service(shop)), "left")
+    delays = Clustered("order_id", shop.orders.select("order_id", delay_days()))
+    return lines.join_lookup(delays, "left").join_lookup(scores_per_order(shop), "left")
+
+
+def _per_order_and_seller(lines: DataFrame) -> DataFrame:
+    """Totals that need no shuffle within buckets, and that make a distinct count unnecessary."""
+    return lines.groupBy("order_id", "seller_id").agg(
+        F.count("*").alias("n_sales"),
+        F.count("delay_days").alias("n_delivered"),
+        *[F.sum(name).alias(name) for name in ("price", "delay_days", "score_total", "n_scores")],
+    )
+
+
 def _service(shop: Marketplace) -> DataFrame:
     """The delay and scores of every order that is listed or reviewed, from a single shuffle."""
     delays = shop.orders.select("order_id", delay_days())

@@ -100,6 +100,13 @@ class Marketplace:
         """One row per order."""
         return self.clustered("shop_orders", "customer_id").rows
 
+    def orders_with(self, *parts: Clustered, how: str = "inner") -> DataFrame:
+        """`orders` joined to tables clustered by order, whose buckets stay where they lie."""
+        joined = Clustered("order_id", self.orders)
+        for part in parts:
+            joined = joined.join(part, how)
+        return joined.rows
+
     @property
     def lines(self) -> DataFrame:
         """One row per unit sold."""
@@ -161,10 +168,10 @@ def money_sum_or_zero(column: str) -> Column:
     return F.coalesce(money_sum(column), F.lit(0))
 
 
-def paid_per_order(shop: Marketplace) -> DataFrame:
+def paid_per_order(shop: Marketplace) -> Clustered:
     """The total `amount` of each order that has a payment."""
     payments = shop.clustered("shop_payments", "order_id").map(with_amount)
-    return payments.per_key(money_sum("amount").alias("amount")).rows
+    return payments.per_key(money_sum("amount").alias("amount"))
 
 
 def scores_per_order(shop: Marketplace) -> Clustered:

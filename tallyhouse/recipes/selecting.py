@@ -117,7 +117,7 @@ ORDER_WORK_LIST = """
 
 def largest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five orders with the highest total payment."""
-    paid = paid_per_order(Marketplace.from_folder(spark, data_dir))
+    paid = paid_per_order(Marketplace.from_folder(spark, data_dir)).rows
     return paid.orderBy(F.desc("amount"), "order_id").limit(5)
 
 

@@ -47,7 +47,7 @@ def spending_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Marketplace.from_folder(spark, data_dir)
     sequence = ["order_purchase_timestamp", "order_id"]
     known = shop.orders.select("customer_id", *sequence).dropna()
-    paid = stage(known.join(paid_per_order(shop), "order_id"))
+    paid = stage(known.join(paid_per_order(shop).rows, "order_id"))
     return lag_difference(paid, "amount", by=["customer_id"], order=sequence)
 
 

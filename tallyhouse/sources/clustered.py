@@ -20,6 +20,7 @@ from tallyhouse.functions.values import named, quoted
 from tallyhouse.operators.skew import join_lookups
 from tallyhouse.sources.catalog import passing_table, replacing_table
 from tallyhouse.sources.filesystem import absolute, exists, read_text, write_text
+from tallyhouse.sources.workspace import stage
 
 _MIN_BUCKETS = 16
 _ROWS_PER_BUCKET = 8_000_000
@@ -73,6 +74,12 @@ class Clustered:
         """Aggregate by key. Only the tasks' partial results for the hot keys are shuffled."""
         return self.map(lambda rows: rows.groupBy(named(self.key)).agg(*measures))
 
+    def staged(self) -> Self:
+        """Store the rows for repeated use, except buckets, which would lose their partitioning."""
+        buckets = self.buckets if self.is_bucketed else stage(self.buckets)
+        overflow = None if self.overflow is None else stage(self.overflow)
+        return replace(self, buckets=buckets, overflow=overflow)
+
     def lookup(self, values: Collection) -> Self:
         """The rows of a few keys. Only their buckets are read, and the overflow if one is hot."""
         found = self.map(lambda rows: rows.where(named(self.key).isin(list(values))))
@@ -91,14 +98,18 @@ class Clustered:
         return replace(left, buckets=buckets, overflow=overflow)
 
     def join_lookup(self, lookup: Self, how: str = "inner") -> Self:
-        """`join` a table of one row per key, salting hot keys wherever rows have to be shuffled."""
+        """`join` a table of one row per key. A table without buckets is salted for its hot keys.
+
+        The overflow is not shuffled. Its lookup is broadcast, being one row for each of the at most
+        65,536 hot keys of a table.
+        """
         left, right = self._aligned(lookup)
-        salted = {}
+        areas = {}
         if left.hot_keys:
-            salted["overflow"] = join_lookups(left.overflow, {self.key: right.overflow}, how)
+            areas["overflow"] = left.overflow.join(F.broadcast(right.overflow), self.key, how)
         if not left.is_bucketed:
-            salted["buckets"] = join_lookups(left.buckets, {self.key: right.buckets}, how)
-        return replace(left.join(right, how), **salted)
+            areas["buckets"] = join_lookups(left.buckets, {self.key: right.buckets}, how)
+        return replace(left.join(right, how), **areas)
 
     def _aligned(self, other: Self) -> tuple[Self, Self]:
         """Both tables with the same keys in their overflow."""

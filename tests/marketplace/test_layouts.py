@@ -5,12 +5,22 @@ from collections import Counter
 
 import pytest
 
-from tallyhouse.marketplace import customers, delivery, orders, products, reviews, search, sql
+from tallyhouse.marketplace import (
+    baskets,
+    customers,
+    delivery,
+    orders,
+    products,
+    reviews,
+    search,
+    sellers,
+    sql,
+)
 from tallyhouse.marketplace.orders import DEFAULT_ORDER_ID
 from tallyhouse.marketplace.tables import Marketplace
 from tallyhouse.plans.marketplace_load import JOIN_KEYS, store_join_layouts
 from tallyhouse.sources.workspace import stage
-from tests.support import assert_matches_sql, data_dir, scanned_rows
+from tests.support import assert_matches_sql, data_dir, scanned_rows, shuffled_folders
 
 REPORTS = [
     customers.repeat_customers,
@@ -23,6 +33,17 @@ REPORTS = [
     products.category_price_outliers,
     reviews.category_review_scores,
 ]
+REPORTS_BY_ORDER = {
+    customers.customer_rfm: sql.CUSTOMER_RFM,
+    customers.high_value_customers: sql.HIGH_VALUE_CUSTOMERS,
+    orders.monthly_order_rank: sql.MONTHLY_ORDER_RANK,
+    orders.monthly_sales: sql.MONTHLY_SALES,
+    orders.order_lines: sql.ORDER_LINE_VIEW,
+    orders.order_measure_correlations: sql.ORDER_MEASURE_CORRELATIONS,
+    reviews.review_score_by_delivery_band: sql.REVIEW_SCORE_BY_DELIVERY_BAND,
+    reviews.review_score_chi_square: sql.REVIEW_SCORE_CHI_SQUARE,
+    sellers.seller_scorecard: sql.SELLER_SCORECARD,
+}
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +70,21 @@ def test_reports_match_their_sql(shop, folder, report):
     assert_matches_sql(report(shop), getattr(sql, report.__name__.upper()), folder)
 
 
+def test_product_pairs_are_counted_across_both_areas(shop, folder):
+    assert_matches_sql(baskets.bought_together(shop), sql.PRODUCTS_BOUGHT_TOGETHER, folder)
+
+
+@pytest.mark.parametrize("report", REPORTS_BY_ORDER)
+def test_tables_bucketed_by_order_stay_in_place(shop, folder, as_if_large, monkeypatch, report):
+    frame, steps = type(shop.orders), []
+    writer_of = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda df: steps.append(df) or writer_of(df)))
+    result = report(shop)
+    moved = {path for step in (*steps, result) for path in shuffled_folders(step, "order_id")}
+    assert not [path for path in moved if re.search("_by_order_id/.*/area=buckets", path)]
+    assert_matches_sql(result, REPORTS_BY_ORDER[report], folder)
+
+
 @pytest.mark.parametrize(("key", "max_ids"), [*zip(search.SEARCH_KEYS, [9, 999, 9])])
 def test_searches_by_filter_or_by_join_match_their_sql(shop, folder, monkeypatch, key, max_ids):
     monkeypatch.setattr(search, "MAX_FILTER_IDS", max_ids)

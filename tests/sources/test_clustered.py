@@ -5,10 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import skew
 from tallyhouse.sources.clustered import Clustered, Layout, bucket_count, write_clustered
 from tallyhouse.sources.versions import read_published
-from tests.support import assert_rows, executed_plan, rows, scanned_rows, session_settings
+from tests.support import (
+    assert_rows,
+    executed_plan,
+    rows,
+    scanned_rows,
+    session_settings,
+    shuffled_folders,
+)
 
 
 @pytest.fixture(scope="module")
@@ -70,15 +76,13 @@ def test_beside_hot_keys_the_others_join_and_group_without_a_shuffle(lopsided, a
     assert "SortMergeJoin" in in_buckets and "Exchange" not in in_buckets
 
 
-def test_a_lookup_join_salts_the_overflow_and_leaves_the_buckets_in_place(
-    sources, lopsided, as_if_large, monkeypatch
-):
-    monkeypatch.setattr(skew, "HOT_ROWS", 1)
+def test_a_lookup_join_leaves_both_areas_in_place(sources, lopsided, as_if_large):
     joined = lopsided[0].join_lookup(lopsided[1].per_key(F.max("b").alias("b")), "left")
     expected = sources[0].join(sources[1].groupBy("key").max("b"), "key", "left")
     assert_rows(joined.rows, rows(expected))
     assert "Exchange" not in executed_plan(joined.buckets)
-    assert "_salt" in executed_plan(joined.overflow)
+    [moved] = shuffled_folders(joined.overflow, "key")
+    assert re.search("/right/.*/area=overflow", moved)
 
 
 def test_a_lookup_of_an_ordinary_key_reads_one_bucket_and_no_overflow(lopsided):

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -144,6 +145,27 @@ def scanned_rows(df: DataFrame) -> Counter[str]:
     return counts
 
 
+def shuffled_folders(df: DataFrame, key: str) -> set[str]:
+    """The folders whose rows the plan of `df` sends straight into a shuffle by `key`.
+
+    A scan that only picks some listed values of the key does not count.
+    """
+    folders, nodes = set(), [(df._jdf.queryExecution().executedPlan(), False)]
+    while nodes:
+        node, is_shuffled = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            is_shuffled = f"{key}#" in node.outputPartitioning().toString()
+        elif kind == "AdaptiveSparkPlanExec":
+            nodes.append((node.initialPlan(), is_shuffled))
+        elif kind == "FileSourceScanExec" and is_shuffled:
+            if not re.search(rf"(?<!Not\()In\({key},", node.metadata().apply("PushedFilters")):
+                folders.add(node.relation().location().rootPaths().head().toString())
+        children = node.children()
+        nodes += [(children.apply(position), is_shuffled) for position in range(children.size())]
+    return folders
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""
