@@ -130,7 +130,7 @@ def _records(uploads: DataFrame, features: Sequence[str], keep: Sequence[str] =
         .select(
             *carried,
             "first_row_no",
-            F.posexplode(F.transform("block", csv_fields)).alias("offset", "fields"),
+            F.posexplode(_fields_per_line(F.col("block"))).alias("offset", "fields"),
         )
         .select(
             "upload_id",
@@ -159,3 +159,7 @@ def _absent(required: Sequence[str]) -> Column:
 
 def _count_known(values: Column) -> Column:
     return F.size(F.array_compact(values))
+
+
+def _fields_per_line(lines: Column) -> Column:
+    return F.transform(lines, lambda line: csv_fields(line, ","))
