@@ -6,6 +6,7 @@ aggregation, of the logistic loss's derivatives by leaf, feature and bin; only t
 size does not depend on the rows, is fetched.
 """
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -61,6 +62,23 @@ class Ensemble(NamedTuple):
             terms.append(f"array({leaves})[{_leaf_sql(tree.splits)}]")
         return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
 
+    def to_json(self) -> str:
+        """The ensemble as readable text, with every digit of its numbers."""
+        return json.dumps({"bias": self.bias, "trees": [tree._asdict() for tree in self.trees]})
+
+    @classmethod
+    def from_json(cls, content: str) -> "Ensemble":
+        """Read what `to_json` wrote."""
+        stored = json.loads(content)
+        trees = [
+            Tree(
+                tuple(Split(feature, float(cut)) for feature, cut in tree["splits"]),
+                tuple(map(float, tree["leaves"])),
+            )
+            for tree in stored["trees"]
+        ]
+        return cls(float(stored["bias"]), tuple(trees))
+
 
 class _Sums(NamedTuple):
     """Of some rows: how far their labels exceed their probabilities, and the loss's curvature."""

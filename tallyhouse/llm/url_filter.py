@@ -8,17 +8,20 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import named
 from tallyhouse.llm.boosting import BoostingSettings, Ensemble, fit_ensemble
 from tallyhouse.llm.url_features import lexical_features, suffixes, url_parts
 from tallyhouse.operators.sampling import sample_share
+from tallyhouse.sources.filesystem import read_text, write_text
+from tallyhouse.sources.versions import new_version, require_version
 from tallyhouse.sources.workspace import stage
 
 ALLOW, BLOCK = "allow", "block"
 RESULT_COLUMNS = ("host", "path", "rule", "block_score", "verdict")
+_TREES_FILE = "trees.json"
 
 # Words that mark a host as adult content, gambling, drug sales, piracy, advertising or abuse.
 UNWANTED_HOST_WORDS = """
@@ -102,6 +105,21 @@ def fit_url_model(
     return UrlModel(trees, statistics)
 
 
+def save_url_model(spark: SparkSession, model: UrlModel, folder: str) -> None:
+    """Store a model as the newest version under `folder`, so that later crawls are judged alike."""
+    with new_version(spark, folder) as path:
+        for kind, statistics in model.suffix_statistics.items():
+            statistics.write.parquet(f"{path}/{kind}")
+        write_text(spark, f"{path}/{_TREES_FILE}", model.trees.to_json())
+
+
+def load_url_model(spark: SparkSession, folder: str) -> UrlModel:
+    """The newest model that `save_url_model` completed under `folder`, in any session."""
+    path = require_version(spark, folder)
+    trees = Ensemble.from_json(read_text(spark, f"{path}/{_TREES_FILE}"))
+    return UrlModel(trees, {kind: spark.read.parquet(f"{path}/{kind}") for kind in suffixes()})
+
+
 def judge_urls(
     pages: DataFrame, model: UrlModel, rules: Rules, block_above: float = 0.5, url: str = "url"
 ) -> DataFrame:
