@@ -39,7 +39,8 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.clustered import MAX_KEY_ROWS
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.csv_import import import_csv
-from tallyhouse.sources.csv_records import SEPARATORS
+from tallyhouse.sources.csv_ledger import import_new_files
+from tallyhouse.sources.csv_records import ENCODINGS, SEPARATORS
 from tallyhouse.sources.filesystem import list_names
 from tallyhouse.sources.tables import read_arrivals, read_table, small_table
 from tallyhouse.sources.versions import publish, read_published
@@ -76,9 +77,9 @@ def _import_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     """Import any CSV files as one typed table, setting damaged records and files aside."""
     columns = StructType.fromDDL(args.columns)
     schema = {column.name: column.dataType.simpleString() for column in columns}
-    separator = SEPARATORS[args.separator]
-    imported = import_csv(spark, args.csv_dir, schema, args.output_dir, separator, args.salvage)
-    return imported.files.orderBy("file")
+    reading = SEPARATORS[args.separator], args.salvage, args.encoding
+    run = import_new_files if args.only_new else import_csv
+    return run(spark, args.csv_dir, schema, args.output_dir, *reading).files.orderBy("file")
 
 
 def _store_layouts(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -250,6 +251,8 @@ def _parser() -> argparse.ArgumentParser:
     any_csv.add_argument("--columns", required=True, help='such as "id bigint, comment string"')
     any_csv.add_argument("--separator", choices=SEPARATORS, default="comma")
     any_csv.add_argument("--salvage", action="store_true", help="load up to a broken quote")
+    any_csv.add_argument("--encoding", choices=ENCODINGS, default=ENCODINGS[0])
+    any_csv.add_argument("--only-new", action="store_true", help="add new and changed files only")
     layouts = add("store-layouts", _store_layouts, "data_dir", "target_dir")
     layouts.add_argument("--buckets", type=int, help="default: from the number of order lines")
     layouts.add_argument("--max-key-rows", type=int, default=MAX_KEY_ROWS, help="more overflow")

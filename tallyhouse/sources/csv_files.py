@@ -8,7 +8,8 @@ header. A file is read whole or refused; `csv_import` sets damaged records aside
 A first scan finds the files in which every line is one plain record, and Spark's own reader takes
 those. The others, such as files with line breaks inside quotes, go through `csv_records`. Either
 way many tasks share a large file. `multiline` sends all files the second way without that scan.
-A `separator` is a comma, semicolon, tab or pipe.
+A `separator` is a comma, semicolon, tab or pipe. An `encoding` is one of `csv_records.ENCODINGS`;
+all but UTF-8 go the second way.
 """
 
 import re
@@ -32,6 +33,7 @@ from tallyhouse.sources.csv_records import (
     scan_records,
     well_formed,
 )
+from tallyhouse.sources.quote_scan import UTF8
 
 # Besides the empty field, these texts commonly stand for a missing value.
 MISSING_MARKERS = ("NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null", "None")
@@ -79,9 +81,10 @@ def read_csv(
     markers: Collection[str] = MISSING_MARKERS,
     multiline: bool = False,
     separator: str = ",",
+    encoding: str = UTF8,
 ) -> DataFrame:
     """Like `read_csv_texts`, with each column's type inferred from all of its values."""
-    texts = read_csv_texts(spark, path, markers, multiline, separator=separator)
+    texts = read_csv_texts(spark, path, markers, multiline, separator=separator, encoding=encoding)
     return cast_columns(texts, infer_types(texts, texts.columns))
 
 
@@ -93,6 +96,7 @@ def read_csv_texts(
     required: Sequence[str] = (),
     respell: Collection[str] = (),
     separator: str = ",",
+    encoding: str = UTF8,
 ) -> DataFrame:
     """Read all columns of all files as text, with null for empty fields and `markers`.
 
@@ -102,10 +106,11 @@ def read_csv_texts(
     and a record that does not fit its header is one when it is read. Blank files are passed over.
     """
     require_separator(separator)
-    scans, files = [], {None: [path]} if multiline else _files_by_header(spark, path, separator)
+    may_be_plain = encoding == UTF8 and not multiline
+    scans, files = [], _files_by_header(spark, path, separator) if may_be_plain else {None: [path]}
     for header, paths in files.items():
         if header is None:
-            scans.extend(_scan_quotes(spark, paths, separator))
+            scans.extend(_scan_quotes(spark, paths, separator, encoding))
         else:
             scans.append(_scan_lines(spark, paths, header, separator))
     if not scans:
@@ -157,7 +162,7 @@ def _files_by_header(
     )
     files = defaultdict(list)
     for row in sorted(kinds.collect(), key=lambda row: row.uris):
-        paths = [*map(_as_pattern, row.uris)]
+        paths = [*map(as_pattern, row.uris)]
         files[None if row.kind is None else _first_line_fields(spark, paths[0], separator)] += paths
     return files if len(files) > 1 else {header: [path] for header in files}
 
@@ -183,7 +188,7 @@ def _is_plain(line: Column, separator: str) -> Column:
     return line.isin("", "\r") | (is_record & is_visible & is_text)
 
 
-def _as_pattern(uri: str) -> str:
+def as_pattern(uri: str) -> str:
     """The path of one file, with the characters escaped that a reader would take for wildcards."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
@@ -208,9 +213,11 @@ def _scan_lines(
     return kept.select(*fields[:-1], _without_cr(fields[-1])).toDF(*_column_names(header))
 
 
-def _scan_quotes(spark: SparkSession, paths: list[str], separator: str) -> Iterator[DataFrame]:
+def _scan_quotes(
+    spark: SparkSession, paths: list[str], separator: str, encoding: str
+) -> Iterator[DataFrame]:
     """The records of files of any kind, as one table per header."""
-    scan = scan_records(spark, paths, separator)
+    scan = scan_records(spark, paths, separator, encoding=encoding)
     kinds = scan.files.groupBy("header", "refusal").agg(F.min(F.struct("file", "refusal_line")))
     for header, refusal, (file, line) in sorted(kinds.collect(), key=lambda kind: kind[2].file):
         if refusal == "no_header":

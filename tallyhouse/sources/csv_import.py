@@ -19,6 +19,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.catalog import save_tables
 from tallyhouse.sources.csv_files import MalformedCsvError
 from tallyhouse.sources.csv_records import field_value, scan_records
+from tallyhouse.sources.quote_scan import UTF8
 from tallyhouse.sources.versions import publish_all
 from tallyhouse.sources.workspace import stage
 
@@ -44,13 +45,14 @@ class CsvLoad(NamedTuple):
 
 def load_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: Mapping[str, str],
     with_source: bool = False,
     separator: str = ",",
     salvage: bool = False,
+    encoding: str = UTF8,
 ) -> CsvLoad:
-    """Sort the records of a CSV file or folder into the columns of `schema`, or aside.
+    """Sort the records of CSV files or folders into the columns of `schema`, or aside.
 
     Columns are bound by the names in each file's header, and others are ignored. Empty fields,
     quoted or not, become null; repeated records stay. `with_source` adds each row's file as
@@ -63,7 +65,8 @@ def load_csv(
     """
     if with_source and SOURCE_COLUMN in map(str.lower, schema):
         raise ValueError(f"The column name {SOURCE_COLUMN} is needed for each row's file")
-    scan = scan_records(spark, [path], separator, salvage)
+    paths = [path] if isinstance(path, str) else path
+    scan = scan_records(spark, paths, separator, salvage, encoding)
     files = _bound_by_name(scan.files, list(schema))
     usable = files.where(F.col("refusal").isNull()).select("file_id", "file", "header", "positions")
     records = _converted(scan.records(usable), schema)
@@ -85,9 +88,11 @@ def import_csv(
     output_dir: str,
     separator: str = ",",
     salvage: bool = False,
+    encoding: str = UTF8,
 ) -> CsvLoad:
     """Publish the three tables of `load_csv` under `output_dir`, replacing an earlier run's."""
-    load = load_csv(spark, path, schema, with_source=True, separator=separator, salvage=salvage)
+    reading = {"separator": separator, "salvage": salvage, "encoding": encoding}
+    load = load_csv(spark, path, schema, with_source=True, **reading)
     return CsvLoad(**publish_all(spark, load._asdict(), output_dir))
 
 

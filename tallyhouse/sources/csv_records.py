@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import csv_fields, matches_fully, written_csv_fields
-from tallyhouse.sources.quote_scan import BROKEN, EARLIER, INSIDE, OUTSIDE, PIECES, cut_into_pieces
+from tallyhouse.sources.quote_scan import (
+    BROKEN,
+    EARLIER,
+    INSIDE,
+    OUTSIDE,
+    PIECES,
+    UTF8,
+    cut_into_pieces,
+)
 from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.workspace import ship_library, stage
 
@@ -28,6 +36,7 @@ REASONS = {
     "no_header": "No CSV header found",
     "missing_columns": "The header lacks required columns",
     "not_utf8": "The text is not UTF-8",
+    "undefined_byte": "A byte stands for no character in the file's encoding",
     "bare_carriage_return": "No line ends after an unquoted carriage return",
     "surplus_field": "There are more fields than in the header",
     "missing_field": "There are fewer fields than in the header",
@@ -35,6 +44,8 @@ REASONS = {
 }
 
 SEPARATORS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
+# Besides UTF-8, the one-byte code pages that European and American spreadsheets export in.
+ENCODINGS = (UTF8, "windows-1250", "windows-1251", "windows-1252", "iso-8859-1", "iso-8859-15")
 
 # At 128 MB a range, this covers 128 TB. Beyond it, the pieces are shuffled to meet their range.
 _MAX_BROADCAST_RANGES = 1 << 20
@@ -57,6 +68,7 @@ class RecordScan:
     _sewn: DataFrame
     _n_ranges: int
     _separator: str
+    _encoding: str
     _salvages: bool
 
     def records(self, files: DataFrame) -> DataFrame:
@@ -72,7 +84,7 @@ class RecordScan:
         sewn = self._sewn.where(~F.col("is_header")).join(wanted, "file_id")
         columns = [*wanted.columns, "line", "text"]
         written = whole.select(columns).union(sewn.select(columns))
-        records = written.withColumns(_decoded(self._separator))
+        records = written.withColumns(_decoded(self._separator, self._encoding))
 
         # Behind a generator the split runs once, however many filters and columns draw on it.
         fields = written_csv_fields(F.col("text"), self._separator)
@@ -87,13 +99,19 @@ class RecordScan:
 
 
 def scan_records(
-    spark: SparkSession, paths: list[str], separator: str = ",", salvage: bool = False
+    spark: SparkSession,
+    paths: list[str],
+    separator: str = ",",
+    salvage: bool = False,
+    encoding: str = UTF8,
 ) -> RecordScan:
     """Read CSV files or folders once, leaving a compressed copy in the working space.
 
     Broken quoting refuses a file. With `salvage`, it does so only if it breaks in the header.
     """
     require_separator(separator)
+    if encoding not in ENCODINGS:
+        raise ValueError(f"An encoding is one of {list(ENCODINGS)}, not {encoding!r}")
     ship_library(spark)
     source = spark.read.text(paths, lineSep="\n")
     lines = source.select(
@@ -102,13 +120,15 @@ def scan_records(
         F.col("value").cast("binary").alias("text"),
     )
     # A second scan could cut the files elsewhere, since that depends on the cores available.
-    pieces = stage(lines.mapInArrow(lambda batches: cut_into_pieces(batches, separator), PIECES))
+    pieces = stage(
+        lines.mapInArrow(lambda batches: cut_into_pieces(batches, separator, encoding), PIECES)
+    )
     ranges = stage(_with_file_totals(_prefix_pass(_range_summaries(pieces)), salvage))
     n_ranges = ranges.count()
     sewn = stage(_sewn(_placed(pieces, ranges, n_ranges)))
     listed = small_table(spark, [(file,) for file in source.inputFiles()], "file string")
-    files = stage(_files(listed, ranges, sewn, separator))
-    return RecordScan(files, pieces, ranges, sewn, n_ranges, separator, salvage)
+    files = stage(_files(listed, ranges, sewn, separator, encoding))
+    return RecordScan(files, pieces, ranges, sewn, n_ranges, separator, encoding, salvage)
 
 
 def require_separator(separator: str) -> None:
@@ -248,18 +268,20 @@ def _uncertain_lines(placed: DataFrame) -> DataFrame:
     )
 
 
-def _decoded(separator: str) -> dict[str, Column]:
+def _decoded(separator: str, encoding: str) -> dict[str, Column]:
     """A record's bytes as `text` without a line ending, and the `reason` if they are unreadable."""
     written = F.col("text").cast("string")
     valid = F.make_valid_utf8(written)
     text = F.when(valid.endswith("\r"), F.rtrim(valid, F.lit("\r"))).otherwise(valid)
     has_bare_return = text.contains("\r") & ~matches_fully(text, well_formed(separator))
-    reason = F.when(~F.is_valid_utf8(written), "not_utf8")
+    reason = F.when(~F.is_valid_utf8(written), "not_utf8" if encoding == UTF8 else "undefined_byte")
     return {"text": text, "reason": reason.when(has_bare_return, "bare_carriage_return")}
 
 
-def _files(listed: DataFrame, ranges: DataFrame, sewn: DataFrame, separator: str) -> DataFrame:
-    headers = sewn.where("is_header").withColumns(_decoded(separator))
+def _files(
+    listed: DataFrame, ranges: DataFrame, sewn: DataFrame, separator: str, encoding: str
+) -> DataFrame:
+    headers = sewn.where("is_header").withColumns(_decoded(separator, encoding))
     refusal = F.coalesce("of_file.refusal", "reason", F.when(F.col("text").isNull(), "no_header"))
     return (
         listed.withColumn("file_id", F.xxhash64("file"))

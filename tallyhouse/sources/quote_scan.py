@@ -25,10 +25,13 @@ PIECES = """
     exit_if_outside byte, exit_if_inside byte
 """
 
+UTF8 = "utf-8"
 _QUOTED = '[^"]*(?:""[^"]*)*'
 
 
-def cut_into_pieces(batches: Iterator[pa.RecordBatch], separator: str) -> Iterator[pa.RecordBatch]:
+def cut_into_pieces(
+    batches: Iterator[pa.RecordBatch], separator: str, encoding: str = UTF8
+) -> Iterator[pa.RecordBatch]:
     """Turn a scan's `file_id`, range `start` and binary line `text`, in order, into `PIECES`."""
     current = None
     for batch in batches:
@@ -37,7 +40,16 @@ def cut_into_pieces(batches: Iterator[pa.RecordBatch], separator: str) -> Iterat
         for first, end in pairwise(sorted({0, *changes.tolist(), len(batch)})):
             if current is None or current.key != tuple(keys[first]):
                 current = _Range(tuple(keys[first]))
-            yield current.advance(batch["text"][first:end], separator)
+            yield current.advance(_as_utf8(batch["text"][first:end], encoding), separator)
+
+
+def _as_utf8(lines: pa.Array, encoding: str) -> pa.Array:
+    """A byte that the encoding leaves undefined becomes invalid UTF-8, which marks its record."""
+    if encoding == UTF8:
+        return lines
+    text = b"\n".join(lines.to_pylist()).decode(encoding, "replace")
+    recoded = text.encode().replace("\N{REPLACEMENT CHARACTER}".encode(), b"\xff")
+    return pa.array(recoded.split(b"\n"), lines.type)
 
 
 class _Range:

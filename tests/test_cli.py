@@ -8,6 +8,7 @@ from tallyhouse.marketplace.orders import DEFAULT_ORDER_ID
 from tallyhouse.marketplace.sql import TOP_PRODUCTS
 from tallyhouse.marketplace.tables import TABLE_NAMES
 from tallyhouse.sources.csv_files import write_csv
+from tallyhouse.sources.csv_ledger import read_imported
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.versions import read_published
 from tests.credit.samples import upload
@@ -52,6 +53,16 @@ def test_a_cut_off_semicolon_export_is_salvaged(spark, tmp_path, capsys):
     assert_rows(read_published(spark, f"{tmp_path}/out/loaded").drop("source_file"), [(1, "a, b")])
 
 
+def test_only_new_exports_are_added(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    options = ["--columns", "city string", "--encoding", "windows-1252", "--only-new"]
+    for month, city in enumerate(["São Paulo", "Niterói"]):
+        (tmp_path / "in" / f"{month}.csv").write_text(f"city\n{city}\n", "windows-1252")
+        main(["import-csv", f"{tmp_path}/in", f"{tmp_path}/out", *options])
+    loaded = read_imported(spark, f"{tmp_path}/out").loaded
+    assert_rows(loaded.drop("source_file"), [("São Paulo", 1), ("Niterói", 2)])
+
+
 def test_every_line_of_a_large_order_is_shown(spark, tmp_path, capsys):
     keys = {"order_id": "large", "product_id": "p", "seller_id": "s"}
     tables = {f"shop_{key.removesuffix('_id')}s": [{key: value}] for key, value in keys.items()}
