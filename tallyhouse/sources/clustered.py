@@ -8,6 +8,7 @@ share. Parquet Bloom filters let a lookup on another column skip nearly all row
 
 import json
 import math
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
@@ -27,6 +28,7 @@ _ROWS_PER_BUCKET = 8_000_000
 MAX_KEY_ROWS = 2 * _ROWS_PER_BUCKET
 # The largest power of two within Spark's default limit of 100,000 buckets.
 _MAX_BUCKETS = 65_536
+MAX_HOT_KEYS = _MAX_BUCKETS
 _DESCRIPTION_FILE = "_CLUSTERING.json"
 # Named like partitions, so that a plain Parquet reader of the table's folder gets both areas.
 _BUCKETS, _OVERFLOW = "area=buckets", "area=overflow"
@@ -116,9 +118,9 @@ class Clustered:
         if other.key != self.key:
             raise ValueError(f"The tables are clustered by {self.key} and by {other.key}")
         hot_keys = self.hot_keys | other.hot_keys
-        return self._setting_aside(hot_keys), other._setting_aside(hot_keys)
+        return self.setting_aside(hot_keys), other.setting_aside(hot_keys)
 
-    def _setting_aside(self, hot_keys: frozenset[str | None]) -> Self:
+    def setting_aside(self, hot_keys: frozenset[str | None]) -> Self:
         """The same rows, with more keys in the overflow."""
         if hot_keys == self.hot_keys:
             return self
@@ -150,18 +152,15 @@ def write_clustered(
     `source` is the fingerprint of what was copied, for `read_clustered`.
     """
     spark = df.sparkSession
-    sizes = dict(df.groupBy(_bucket_of(layout)).count().collect())
-    hot_keys = _hot_keys(df, layout, sizes)
-    areas = Clustered(layout.key, df)._setting_aside(frozenset(hot_keys))
-    options = _parquet_options(layout, max(sizes.values(), default=1))
+    sizes = bucket_sizes(df, layout)
+    hot_keys = find_hot_keys(df, layout, sizes)
+    areas = Clustered(layout.key, df).setting_aside(frozenset(hot_keys))
     columns = df.schema.toNullable().toDDL()
     description = _Description(columns, layout.key, layout.buckets, hot_keys, source)
     with replacing_table(spark, table, folder) as (draft, path):
-        _write_area(areas.buckets, f"{path}/{_BUCKETS}", layout, options)
-        if hot_keys:
-            _write_area(areas.overflow, f"{path}/{_OVERFLOW}", layout, options)
+        write_areas(areas, path, layout, sizes)
         write_text(spark, f"{path}/{_DESCRIPTION_FILE}", json.dumps(description._asdict()))
-        _declare(spark, draft, path, description)
+        _declare(spark, draft, path, columns, layout)
     return read_clustered(spark, path, source)
 
 
@@ -172,31 +171,53 @@ def read_clustered(spark: SparkSession, path: str, source: str | None) -> Cluste
     stored = _Description(**json.loads(read_text(spark, f"{path}/{_DESCRIPTION_FILE}")))
     if stored.source != source:
         return None
+    buckets = open_buckets(spark, path, stored.columns, Layout(stored.key, stored.buckets))
+    overflow = open_overflow(spark, [path], stored.columns) if stored.hot_keys else None
+    return Clustered(stored.key, buckets, overflow, frozenset(stored.hot_keys), is_bucketed=True)
+
+
+def write_areas(areas: Clustered, path: str, layout: Layout, sizes: Mapping[int, int]) -> None:
+    """Store the buckets and any overflow under `path`; the buckets' `sizes` size the filters."""
+    options = _parquet_options(layout, max(sizes.values(), default=1))
+    _write_area(areas.buckets, f"{path}/{_BUCKETS}", layout, options)
+    if areas.hot_keys:
+        _write_area(areas.overflow, f"{path}/{_OVERFLOW}", layout, options)
+
+
+def open_buckets(spark: SparkSession, pattern: str, columns: str, layout: Layout) -> DataFrame:
+    """The buckets that `write_areas` stored under the paths matching `pattern`, as one table."""
     # Spark learns of buckets only from the catalog, but keeps them once the table is opened.
     with passing_table(spark) as name:
-        _declare(spark, name, absolute(spark, f"{path}/{_BUCKETS}"), stored)
-        buckets = spark.table(name).select("*")
-    reader = spark.read.schema(stored.columns)
-    overflow = reader.parquet(f"{path}/{_OVERFLOW}") if stored.hot_keys else None
-    return Clustered(stored.key, buckets, overflow, frozenset(stored.hot_keys), is_bucketed=True)
+        _declare(spark, name, absolute(spark, f"{pattern}/{_BUCKETS}"), columns, layout)
+        return spark.table(name).select("*")
 
 
-def _bucket_of(layout: Layout) -> Column:
-    return F.pmod(F.hash(named(layout.key)), layout.buckets)
+def open_overflow(spark: SparkSession, paths: Sequence[str], columns: str) -> DataFrame:
+    """The overflow areas that `write_areas` stored under `paths`, as one table."""
+    return spark.read.schema(columns).parquet(*(f"{path}/{_OVERFLOW}" for path in paths))
+
+
+def bucket_sizes(df: DataFrame, layout: Layout) -> Counter[int]:
+    """How many rows of `df` fall into each bucket."""
+    return Counter(dict(df.groupBy(_bucket_of(layout)).count().collect()))
 
 
-def _hot_keys(df: DataFrame, layout: Layout, bucket_sizes: Mapping[int, int]) -> list[str | None]:
-    """Only buckets that could hold a hot key are counted by key.
+def find_hot_keys(df: DataFrame, layout: Layout, sizes: Mapping[int, int]) -> list[str | None]:
+    """The hot keys as text. Only buckets whose `sizes` could hold one are counted by key.
 
     Should there be more hot keys than there can be buckets, the smallest stay in their buckets.
     """
-    crowded = [bucket for bucket, size in bucket_sizes.items() if size > layout.max_key_rows]
+    crowded = [bucket for bucket, size in sizes.items() if size > layout.max_key_rows]
     if not crowded:
         return []
     suspects = df.where(_bucket_of(layout).isin(crowded))
     sizes = suspects.groupBy(named(layout.key).alias("key")).count()
     hot = sizes.where(F.col("count") > layout.max_key_rows).orderBy(F.desc("count"), "key")
-    return [row.key for row in hot.select(F.col("key").cast("string")).take(_MAX_BUCKETS)]
+    return [row.key for row in hot.select(F.col("key").cast("string")).take(MAX_HOT_KEYS)]
+
+
+def _bucket_of(layout: Layout) -> Column:
+    return F.pmod(F.hash(named(layout.key)), layout.buckets)
 
 
 def _is_among(df: DataFrame, key: str, texts: Collection[str | None]) -> Column:
@@ -223,10 +244,10 @@ def _write_area(rows: DataFrame, path: str, layout: Layout, options: Mapping[str
         bucketed.saveAsTable(name, format="parquet", path=path)
 
 
-def _declare(spark: SparkSession, table: str, path: str, stored: _Description) -> None:
+def _declare(spark: SparkSession, table: str, path: str, columns: str, layout: Layout) -> None:
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:table) ({stored.columns}) USING parquet "
+        f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet "
         "OPTIONS (recursiveFileLookup true) "
-        f"CLUSTERED BY ({quoted(stored.key)}) INTO {stored.buckets} BUCKETS LOCATION :path",
+        f"CLUSTERED BY ({quoted(layout.key)}) INTO {layout.buckets} BUCKETS LOCATION :path",
         args={"table": table, "path": path},
     )
