@@ -1,6 +1,7 @@
 """Counts and rates by category. A row whose category is missing belongs to no group."""
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,17 +72,65 @@ def crosstab(
 
 
 def crosstab_percent(
-    df: DataFrame, rows: Sequence[str], column: str, levels: Sequence | None = None
+    df: DataFrame,
+    rows: Sequence[str],
+    column: str,
+    levels: Sequence | None = None,
+    of: Literal["row", "column", "table"] = "row",
 ) -> DataFrame:
-    """`crosstab` with each count as a percentage of its row, to one decimal."""
-    return row_percentages(crosstab(df, rows, column, levels), rows)
+    """`crosstab` with each count as a percentage `of` its row, column or table, to one decimal."""
+    shares = {"row": row_percentages, "column": column_percentages, "table": table_percentages}
+    return shares[of](crosstab(df, rows, column, levels), rows)
 
 
 def row_percentages(table: DataFrame, rows: Sequence[str]) -> DataFrame:
     """Turn the counts of a finished `crosstab` into percentages of their row."""
     cells = table.columns[len(rows) :]
-    row_total = sum(map(named, cells))
-    return table.withColumns({name: rounded_percent(named(name), row_total) for name in cells})
+    return _as_percentages(table, cells, F.array_repeat(_row_total(cells), len(cells)))
+
+
+def column_percentages(table: DataFrame, rows: Sequence[str]) -> DataFrame:
+    """Turn the counts of a finished `crosstab` into percentages of their column; null if empty."""
+    cells = table.columns[len(rows) :]
+    totals = table.agg(F.array(*[F.sum(named(name)) for name in cells]))
+    return _as_percentages(table, cells, totals.scalar())
+
+
+def table_percentages(table: DataFrame, rows: Sequence[str]) -> DataFrame:
+    """Turn the counts of a finished `crosstab` into percentages of their sum."""
+    cells = table.columns[len(rows) :]
+    totals = table.agg(F.array_repeat(F.sum(_row_total(cells)), len(cells)))
+    return _as_percentages(table, cells, totals.scalar())
+
+
+def with_margins(table: DataFrame, rows: Sequence[str]) -> DataFrame:
+    """Add to a finished `crosstab` each row's `total`, and rows of subtotals and the grand total.
+
+    In those, the last `n_summed` of the columns `rows` are summed over and null. Should a level
+    have taken either name, `level_columns` numbers the new one. An empty table stays empty.
+    """
+    cells = table.columns[len(rows) :]
+    total, n_summed = level_columns(["total", "n_summed"], taken=table.columns)
+    return table.rollup(*map(named, rows)).agg(
+        *[F.sum(named(name)).alias(name) for name in cells],
+        F.sum(_row_total(cells)).alias(total),
+        F.bit_count(F.grouping_id()).alias(n_summed),
+    )
+
+
+def _row_total(cells: Sequence[str]) -> Column:
+    """Added up by halves, so that the expression stays shallow for a thousand levels."""
+    if len(cells) <= 1:
+        return named(cells[0]) if cells else F.lit(0)
+    middle = len(cells) // 2
+    return _row_total(cells[:middle]) + _row_total(cells[middle:])
+
+
+def _as_percentages(table: DataFrame, cells: Sequence[str], wholes: Column) -> DataFrame:
+    """`wholes` is an array with the divisor of each cell. As a column, it is planned only once."""
+    [name] = level_columns(["wholes"], taken=table.columns)
+    shares = {cell: rounded_percent(named(cell), named(name)[at]) for at, cell in enumerate(cells)}
+    return table.withColumn(name, wholes).withColumns(shares).drop(name) if cells else table
 
 
 def _cell_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -120,6 +120,38 @@ OUTCOME_SHARES_BY_PORT_AND_SEX = f"""
 """
 
 
+def class_totals_by_port_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passengers of each class by port and sex, with totals per row, per port and overall."""
+    passengers, groups = read_table(spark, data_dir, "passengers"), ["embarked", "sex"]
+    counts = crosstabs.crosstab(passengers, groups, "pclass", levels=[1, 2, 3])
+    return crosstabs.with_margins(counts, groups)
+
+
+CLASS_TOTALS_BY_PORT_AND_SEX = """
+    SELECT embarked, sex, count(*) FILTER (pclass = 1) AS "1", count(*) FILTER (pclass = 2) AS "2",
+           count(*) FILTER (pclass = 3) AS "3", count(*) AS total,
+           bit_count(grouping(embarked, sex))::INT AS n_summed
+    FROM passengers WHERE embarked IS NOT NULL AND sex IS NOT NULL AND pclass IN (1, 2, 3)
+    GROUP BY ROLLUP (embarked, sex) HAVING total > 0
+"""
+
+
+def ports_of_each_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of those who died (0) and those who survived (1), the percentage who boarded at each port."""
+    passengers = read_table(spark, data_dir, "passengers")
+    return crosstabs.crosstab_percent(passengers, ["embarked"], "survived", [0, 1], of="column")
+
+
+PORTS_OF_EACH_OUTCOME = f"""
+    SELECT embarked, {sql.rounded_percent("died", "sum(died) OVER ()")} AS "0",
+           {sql.rounded_percent("lived", "sum(lived) OVER ()")} AS "1"
+    FROM (
+        SELECT embarked, sum(1 - survived) AS died, sum(survived) AS lived
+        FROM passengers WHERE embarked IS NOT NULL AND survived IN (0, 1) GROUP BY embarked
+    )
+"""
+
+
 def delinquency_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether repayment is independent of the two delinquency codes."""
     return chi_square(_outcomes(spark, data_dir), _DELINQUENCIES, "label")

@@ -3,11 +3,13 @@
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.credit.applications import LABELS, SPECIAL_CODES, range_violations
 from tallyhouse.credit.form import Form
 from tallyhouse.credit.sql import FORM_DEFAULTS, UPLOAD_CONFORMED_ROWS, per_feature
 from tallyhouse.credit.uploads import conformed_rows
+from tallyhouse.functions.values import named
 from tallyhouse.marketplace.tables import CATEGORY
 from tallyhouse.operators.cleaning import (
     clean_table,
@@ -16,6 +18,7 @@ from tallyhouse.operators.cleaning import (
     fill_median,
     sentinels_to_null,
 )
+from tallyhouse.operators.codings import apply_codings, fit_codings
 from tallyhouse.operators.encoding import map_values, one_hot
 from tallyhouse.operators.sampling import sample_rows
 from tallyhouse.operators.sql import finite
@@ -117,6 +120,40 @@ PAYMENT_TYPE_INDICATORS = """
 """
 
 
+def pooled_indicator_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code the ten commonest tickets, cabins and ports, and count the passengers each flags.
+
+    The levels are learned from the passengers whose outcome is known. A null level is the pool.
+    """
+    passengers = read_table(spark, data_dir, "passengers")
+    known = passengers.where(F.col("survived").isNotNull())
+    codings = fit_codings(known, ["ticket", "cabin", "embarked"], max_levels=10, min_rows=2)
+    sums = [
+        F.struct(F.lit(factor), F.lit(level).cast("string"), F.zeroifnull(F.sum(named(name))))
+        for factor, indicators, pooled in codings
+        for level, name in (*indicators.items(), (None, pooled))
+    ]
+    per_indicator = F.inline(F.array(*sums)).alias("factor", "level", "n_flagged")
+    return apply_codings(passengers, codings).agg(per_indicator)
+
+
+POOLED_INDICATOR_COUNTS = """
+    WITH cells AS (
+        UNPIVOT (SELECT survived, ticket, cabin, embarked FROM passengers)
+        ON ticket, cabin, embarked INTO NAME factor VALUE level
+    ), coded AS (
+        SELECT factor, level FROM cells GROUP BY factor, level HAVING count(survived) >= 2
+        QUALIFY row_number() OVER (PARTITION BY factor ORDER BY count(survived) DESC, level) <= 10
+    )
+    SELECT factor, level, sum(flag)::BIGINT AS n_flagged
+    FROM (
+        SELECT factor, coded.level, 1 AS flag FROM cells LEFT JOIN coded USING (factor, level)
+        UNION ALL SELECT unnest(['ticket', 'cabin', 'embarked']), NULL, 0
+    )
+    GROUP BY factor, level
+"""
+
+
 def uploaded_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded values that the form would have refused; a file bypasses its limits."""
     form = Form.from_table(read_table(spark, data_dir, "credit_form_fields"))
