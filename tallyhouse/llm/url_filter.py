@@ -1,7 +1,7 @@
 """Allowing or blocking pages by their URL alone, in DataFrame operations only.
 
-Hand-written rules decide where they fit. Everywhere else, gradient-boosted trees judge the URL by
-its lexical features and by how the labelled URLs with the same suffixes fared.
+Rules, hand-written or from a list of any size, decide where they fit. Elsewhere, gradient-boosted
+trees judge the URL by its lexical features and by how labelled URLs with its suffixes fared.
 """
 
 import re
@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.values import named
 from tallyhouse.llm.boosting import BoostingSettings, Ensemble, fit_ensemble
 from tallyhouse.llm.url_features import lexical_features, suffixes, url_parts
+from tallyhouse.llm.url_rules import ALLOW, BLOCK, Rules, with_fitting_rule
 from tallyhouse.operators.sampling import sample_share
 from tallyhouse.sources.filesystem import read_text, write_text
 from tallyhouse.sources.versions import new_version, require_version
 from tallyhouse.sources.workspace import stage
 
-ALLOW, BLOCK = "allow", "block"
 RESULT_COLUMNS = ("host", "path", "rule", "block_score", "verdict")
 _TREES_FILE = "trees.json"
 
@@ -33,8 +33,6 @@ UNWANTED_HOST_WORDS = """
     spam phishing malware
 """.split()
 
-type Rules = Mapping[str, str]
-
 
 @dataclass(frozen=True)
 class UrlSettings:
@@ -66,9 +64,9 @@ def weak_labels(
     A URL is blocked if one of `words` stands in its host between other characters than letters,
     or if its rule blocks it. All others are presumed fine. Null URLs are left out.
     """
-    parts = _with_parts(pages.where(named(url).isNotNull()), url)
+    parts = with_fitting_rule(_with_parts(pages.where(named(url).isNotNull()), url), rules)
     is_listed = F.col("host").rlike(f"(?<![a-z])(?:{'|'.join(map(re.escape, words))})(?![a-z])")
-    blocked = (is_listed & F.lit(bool(words))) | _fitting_rule(rules)["verdict"].eqNullSafe(BLOCK)
+    blocked = (is_listed & F.lit(bool(words))) | F.col("fitting.verdict").eqNullSafe(BLOCK)
     return parts.select("url", blocked.cast("int").alias("blocked"))
 
 
@@ -125,18 +123,16 @@ def judge_urls(
 ) -> DataFrame:
     """Add each URL's `host`, `path`, fitting `rule`, the model's `block_score` and the `verdict`.
 
-    `rules` maps texts like `example.org/forum/` to `ALLOW` or `BLOCK`. A rule fits its host and all
-    subdomains if the path starts with its own. The longest wins, and of equally long ones that
-    with the longer host. Without a rule, a score above `block_above` blocks.
+    `rules` gives texts like `example.org/forum/` the verdict `ALLOW` or `BLOCK`, as a mapping or as
+    a table; `url_rules` says which one fits. Without a rule, a score above `block_above` blocks.
 
     A null or empty URL, and one without `://`, has an empty host and path, so the model judges it.
-    URLs of any length are read whole. Every row is kept, repeated ones too, and none is shuffled;
-    an empty table stays empty. Columns named like the results are replaced.
+    URLs of any length are read whole. Every row is kept, repeated ones too, and with a mapping none
+    is shuffled. An empty table stays empty. Columns named like the results are replaced.
     """
     rows = _with_parts(pages, url, F.struct(pages.drop(*RESULT_COLUMNS)["*"]).alias("own"))
-    scored = _with_features(rows, model.suffix_statistics).withColumns(
-        {"fitting": _fitting_rule(rules), "block_score": model.trees.probability()}
-    )
+    features = _with_features(with_fitting_rule(rows, rules), model.suffix_statistics)
+    scored = features.withColumn("block_score", model.trees.probability())
     by_model = F.when(F.col("block_score") > block_above, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("fitting.verdict", by_model).alias("verdict")
     return scored.select("own.*", "host", "path", "fitting.rule", "block_score", verdict)
@@ -147,19 +143,6 @@ def _with_parts(pages: DataFrame, url: str, *others: Column) -> DataFrame:
     return pages.select(*parts, *others)
 
 
-def _fitting_rule(rules: Rules) -> Column:
-    """The `rule` and `verdict` that decide on the columns `host` and `path`; null if none fits."""
-    cases = []
-    for rule in sorted(rules, key=lambda rule: (len(rule), rule.find("/")), reverse=True):
-        host, slash, path = rule.partition("/")
-        if not (host and slash) or host != host.lower() or rules[rule] not in (ALLOW, BLOCK):
-            raise ValueError(f"Expected a lower-case host/path to allow or block, not {rule!r}")
-        in_host = (F.col("host") == host) | F.col("host").endswith(f".{host}")
-        decision = F.struct(F.lit(rule).alias("rule"), F.lit(rules[rule]).alias("verdict"))
-        cases.append(F.when(in_host & F.col("path").startswith(slash + path), decision))
-    return F.coalesce(*cases, F.lit(None).cast("struct<rule: string, verdict: string>"))
-
-
 def _suffix_statistics(examples: DataFrame, kind: str, min_examples: int) -> DataFrame:
     """By hashed suffix: its share of the examples, and how far its block rate exceeds theirs."""
     overall = examples.agg(F.struct(F.count("*").alias("n"), F.avg("label").alias("rate"))).scalar()

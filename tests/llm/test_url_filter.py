@@ -47,7 +47,8 @@ def split_url(url: str | None) -> tuple[str, str]:
 def rule_of(url: str | None, rules: dict = URL_RULES) -> str | None:
     host, path = split_url(url)
     tails = [host.split(".", n)[-1] + path for n in range(host.count(".") + 1)]
-    return max((r for r in rules if any(t.startswith(r) for t in tails)), key=len, default=None)
+    fitting = [rule for rule in rules if any(tail.startswith(rule) for tail in tails)]
+    return max(fitting, key=lambda rule: (len(rule), rule.index("/")), default=None)
 
 
 def labelled_urls(seed: int, count: int) -> list[tuple[str, int]]:
@@ -181,3 +182,12 @@ def test_without_both_classes_the_verdict_is_constant(spark, labels, verdict):
     constant = fit_url_model(examples)
     assert judge_urls(pages(spark, ["http://b.net/x"]), constant, {}).first().verdict == verdict
     assert judge_urls(pages(spark, []), constant, URL_RULES).count() == 0
+
+
+def test_a_table_of_rules_labels_and_judges_like_the_same_mapping(spark, model):
+    listed = small_table(spark, [*URL_RULES.items()], "rule string, verdict string")
+    crawl = with_clashing_columns(pages(spark, ODD_URLS * 2), "address", "fitting", "site", "rule")
+    for apply in (weak_labels, lambda crawl, rules: judge_urls(crawl, model, rules)):
+        found, expected = apply(crawl, listed), apply(crawl, URL_RULES)
+        assert found.dtypes == expected.dtypes
+        assert_rows(found, rows(expected))
