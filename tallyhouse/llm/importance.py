@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import named
-from tallyhouse.llm.regular_sampling import rank_first
+from tallyhouse.llm.regular_sampling import last_rank_within, rank_first
 from tallyhouse.llm.tasks import PORTION_CHARS, per_text, prepare_workers, whole_text
 from tallyhouse.sources.workspace import stage
 
@@ -85,13 +85,20 @@ def draw_documents(
     settings: ResamplingSettings = ResamplingSettings(),
     key: str = "doc_id",
     text: str = "text",
+    max_words: int | None = None,
 ) -> DataFrame:
     """The rows that `rank_by_importance` draws, with all their columns and its results.
 
-    The texts are stored in the working space, and only those near the top are shuffled.
+    With `max_words`, the draw also ends before the first text that would take it beyond so many
+    words; no text is cut. The texts are stored in the working space, and only those near the top
+    are shuffled.
     """
     ranked = rank_by_importance(docs, target, settings, key, text, keep=docs.columns)
-    return ranked.where(F.col("rank").isNotNull())
+    drawn = ranked.where(F.col("rank").isNotNull())
+    if max_words is None:
+        return drawn
+    stored = stage(drawn)
+    return stored.where(F.col("rank") <= last_rank_within(stored, F.col("n_words"), max_words))
 
 
 def bucket_gains(

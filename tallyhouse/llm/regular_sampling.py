@@ -40,6 +40,26 @@ def rank_first(
     return ranked.select("row.*", F.col("rank").alias(name))
 
 
+def last_rank_within(
+    ranked: DataFrame, cost: Column, budget: int, segment_rows: int = SEGMENT_ROWS
+) -> int:
+    """The highest `rank` up to which the rows' `cost` adds up to at most `budget`; 0 if none.
+
+    Ranks are those of `rank_first`, and no cost is null or negative. Prefix sums over segments of
+    ranks find the segment in which the budget runs out, and only that one is added up row by row.
+    """
+    rank, segment = F.col("rank"), F.expr(f"(rank - 1) DIV {segment_rows}").alias("segment")
+    costs = ranked.where(rank.isNotNull()).select(segment, rank, cost.alias("cost"))
+    last_rank, totals = 0, costs.groupBy("segment").agg(F.sum("cost"), F.max(rank))
+    for number, total, highest in sorted(totals.collect()):
+        if total > budget:
+            spent = F.sum("cost").over(Window.partitionBy("segment").orderBy(rank)).alias("spent")
+            running = costs.where(F.col("segment") == number).select(spent)
+            return last_rank + running.where(F.col("spent") <= budget).count()
+        last_rank, budget = highest, budget - total
+    return last_rank
+
+
 def segmented_runs(
     keyed: DataFrame, n_rows: int, n_segments: int, segment_rows: int = SEGMENT_ROWS
 ) -> DataFrame:

@@ -42,3 +42,48 @@ SELECT doc_id, n, form,
        sha256(body) AS restored_sha256
 FROM cut
 """
+
+# DuckDB has no CRC-32, so it is worked out bit by bit; 3988292384 is its reversed polynomial.
+IMPORTANCE_RANKS = r"""
+WITH words AS (
+    SELECT is_target, doc_id,
+           unnest(regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM (SELECT false AS is_target, doc_id, text FROM documents
+          UNION ALL SELECT true, NULL, text FROM benchmark)
+), hashed AS (
+    SELECT word,
+           flatten([[('0x' || pair)::BIGINT, 0, 0, 0, 0, 0, 0, 0]
+                    FOR pair IN regexp_extract_all(hex(word), '..')]) AS steps,
+           list_reduce(steps,
+                       lambda crc, fed: xor(xor(crc, fed) >> 1, (xor(crc, fed) & 1) * 3988292384),
+                       4294967295) AS remainder
+    FROM (SELECT DISTINCT word FROM words)
+), features AS (
+    SELECT is_target, doc_id, xor(remainder, 4294967295) % 10000 AS bucket
+    FROM words JOIN hashed USING (word)
+), counts AS (
+    SELECT bucket, count_if(NOT is_target)::DOUBLE AS s, count_if(is_target)::DOUBLE AS t
+    FROM features GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000)
+                                   / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM counts
+), weights AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(floor(avg(gain)), 0)::BIGINT AS weight,
+           (('0x' || sha256('2024:' || doc_id)[1 : 8])::BIGINT + 0.5) / 4294967296 AS uniform
+    FROM documents LEFT JOIN features USING (doc_id) LEFT JOIN gains USING (bucket)
+    GROUP BY doc_id
+), scores AS (
+    SELECT *, weight + floor(-1000 * ln(-ln(uniform)))::BIGINT AS score,
+           n_features >= 20 AS takes_part
+    FROM weights
+), places AS (
+    SELECT *, row_number() OVER (ORDER BY takes_part DESC, score DESC, doc_id) AS place,
+           10 * count_if(takes_part) OVER () // 100 AS n_drawn
+    FROM scores
+)
+SELECT doc_id, n_features, weight, score, CASE WHEN place <= n_drawn THEN place END AS rank
+FROM places
+"""

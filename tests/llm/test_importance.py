@@ -4,12 +4,13 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.importance import ResamplingSettings, draw_documents, rank_by_importance
-from tallyhouse.llm.regular_sampling import rank_first, segmented_runs
+from tallyhouse.llm.regular_sampling import last_rank_within, rank_first, segmented_runs
 from tests.llm.corpus import documents, prose, random_words, with_clashing_columns
 from tests.support import assert_rows, rows
 
@@ -97,3 +98,25 @@ def test_no_segment_exceeds_twice_its_share(spark, keys):
     found = sorted(rows(segments.agg(F.count("*"), F.min("key"), F.max("key"))))
     assert len(found) == 16 and max(size for _, size, _, _ in found) <= 2 * 20_000 / 16
     assert all(earlier[3] < later[2] for earlier, later in zip(found, found[1:]))
+
+
+def test_a_budget_ends_where_a_running_total_does(spark):
+    ranked = spark.range(1, 61).selectExpr("if(id <= 50, id, NULL) AS rank", "id % 7 AS cost")
+    spent = list(accumulate(rank % 7 for rank in range(1, 51)))
+    for budget in (0, 1, spent[7], spent[7] + 1, spent[20], spent[-1] - 1, spent[-1], 10**6):
+        found = last_rank_within(ranked, F.col("cost"), budget, segment_rows=8)
+        assert found == sum(total <= budget for total in spent)
+    assert last_rank_within(ranked.limit(0), F.col("cost"), 5) == 0
+
+
+def test_a_draw_stops_before_it_exceeds_its_words(spark):
+    texts, targets = [prose(n, 20 + n % 31) for n in range(80)] + [None, ""], [prose(3, 30)]
+    settings = ResamplingSettings(percent=50)
+    everything = brute_force([*range(82)], texts, targets, settings)
+    best_first = sorted((row for row in everything if row[5]), key=lambda row: row[5])
+    spent = accumulate(row[1] for row in best_first)
+    expected = [(row[0], texts[row[0]]) for row, total in zip(best_first, spent) if total <= 700]
+    docs, target = documents(spark, texts), documents(spark, targets)
+    drawn = draw_documents(docs, target, settings, max_words=700)
+    assert 0 < len(expected) < len(best_first)
+    assert_rows(drawn.select("doc_id", "text"), expected)
