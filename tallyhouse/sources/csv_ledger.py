@@ -3,6 +3,7 @@
 New and changed files are imported in batches, each into a folder of its own. A ledger has one entry
 per imported file, with its size, change time, account and batch. A batch counts only once a ledger
 that names it is published, so a stopped run loses at most the batch in hand and doubles nothing.
+A table has one run at a time.
 """
 
 from collections.abc import Mapping, Sequence
