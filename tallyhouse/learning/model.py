@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.learning.boosting import boost, can_boost
 from tallyhouse.learning.estimators import Ensemble, Estimator
 from tallyhouse.learning.preparation import Preparation
 from tallyhouse.operators.columns import require_columns
@@ -37,6 +38,8 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 _MAX_SMALL_TASKS = 32
+# From so many examples on, boosting over blocks gains more than its Python tasks cost to start.
+_MIN_ROWS_FOR_BLOCKS = 200_000
 
 
 class NoExamplesError(ValueError):
@@ -118,7 +121,11 @@ class TrainingSet:
     def fit(self, estimator: Estimator) -> Model:
         """Train one model."""
         columns = {estimator.getParam(param): name for param, name in _WORKING_COLUMNS.items()}
-        return Model(self.preparation, estimator.fit(self.examples, columns), self.n_partitions)
+        if self.n_rows >= _MIN_ROWS_FOR_BLOCKS and can_boost(estimator):
+            ensemble = boost(self.examples, self.n_rows, estimator.copy(columns))
+        else:
+            ensemble = estimator.fit(self.examples, columns)
+        return Model(self.preparation, ensemble, self.n_partitions)
 
 
 def save_model(
