@@ -10,8 +10,8 @@ from tallyhouse.credit.uploads import accepted_uploads, conformed_rows
 from tallyhouse.functions.numbers import rounded_percent
 from tallyhouse.functions.text import percent_label
 from tallyhouse.functions.values import recode
+from tallyhouse.learning.effects import blanked_scores
 from tallyhouse.learning.model import Model
-from tallyhouse.learning.preparation import usable
 from tallyhouse.operators.columns import conform_columns, name_at
 from tallyhouse.operators.distributions import histogram
 
@@ -59,16 +59,8 @@ def score_reasons(applicants: DataFrame, model: Model, key: str) -> DataFrame:
     name. Each task merges an applicant's variants again before the one shuffle, on unique `key`.
     """
     names = sorted(model.preparation.features)
-    # A feature that is blanked takes its median, so one that is missing anyway needs no variant.
-    differing = [F.when(usable(name).isNotNull(), number) for number, name in enumerate(names)]
-    variants = (
-        conform_columns(applicants, names, [key])
-        .withColumn("blanked", F.explode(F.array_compact(F.array(F.lit(-1), *differing))))
-        .withColumn("value", F.get(F.array(*names).cast("array<double>"), "blanked"))
-        .withColumns({x: F.when(F.col("blanked") != n, F.col(x)) for n, x in enumerate(names)})
-    )
     scores = (
-        model.with_probability(variants, "prob")
+        blanked_scores(conform_columns(applicants, names, [key]), model, names)
         .groupBy(key)
         .agg(
             F.max(F.when(F.col("blanked") < 0, F.col("prob"))).alias("prob_good"),
