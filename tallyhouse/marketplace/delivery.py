@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import truncated_mean
 from tallyhouse.marketplace.tables import CATEGORY, Marketplace, delay_days
-from tallyhouse.sources.clustered import Clustered
 
 
 def delivery_days_by_state(shop: Marketplace, truncate: bool = True) -> DataFrame:
@@ -21,10 +20,12 @@ def delivery_days_by_category(shop: Marketplace, truncate: bool = True) -> DataF
 def _mean_delay(
     shop: Marketplace, dimension: DataFrame, key: str, group: str, truncate: bool
 ) -> DataFrame:
-    delivered = shop.orders.where(F.col("order_delivered_customer_date").isNotNull())
-    delays = delivered.select("order_id", delay_days())
+    is_delivered = F.col("order_delivered_customer_date").isNotNull()
+    delays = shop.orders_by_id.map(
+        lambda orders: orders.where(is_delivered).select("order_id", delay_days())
+    )
     mean = truncated_mean if truncate else F.try_divide
-    lines = shop.lines_by("order_id", key).join_lookup(Clustered("order_id", delays))
+    lines = shop.lines_by("order_id", key).join_lookup(delays)
     return (
         lines.rows.groupBy(key)
         .agg(F.sum("delay_days").alias("days"), F.count("delay_days").alias("n_lines"))

@@ -75,8 +75,8 @@ def order_detail(shop: Marketplace, order_id: str = DEFAULT_ORDER_ID) -> DataFra
 
 def largest_order(shop: Marketplace) -> str | None:
     """The id of the listed order with the most lines, the smallest on a tie."""
-    sizes = shop.clustered("shop_order_items", "order_id").per_key(F.count("*").alias("n")).rows
-    listed = sizes.join(shop.orders, "order_id", "left_semi")
+    sizes = shop.clustered("shop_order_items", "order_id").per_key(F.count("*").alias("n"))
+    listed = sizes.join(shop.orders_by_id, "left_semi").rows
     largest = listed.orderBy(F.desc("n"), "order_id").first()
     return largest and largest.order_id
 

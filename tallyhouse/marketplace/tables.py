@@ -100,9 +100,14 @@ class Marketplace:
         """One row per order."""
         return self.clustered("shop_orders", "customer_id").rows
 
+    @property
+    def orders_by_id(self) -> Clustered:
+        """`orders` for joins by order, from a copy clustered that way if there is one."""
+        return self._clustered("shop_orders", "order_id") or Clustered("order_id", self.orders)
+
     def orders_with(self, *parts: Clustered, how: str = "inner") -> DataFrame:
         """`orders` joined to tables clustered by order, whose buckets stay where they lie."""
-        joined = Clustered("order_id", self.orders)
+        joined = self.orders_by_id
         for part in parts:
             joined = joined.join(part, how)
         return joined.rows

@@ -104,21 +104,18 @@ def store_marketplace(shop: Marketplace, store_dir: str, database: str = DATABAS
     """Publish the seven tables and their bucketed copies in one folder, and open that."""
     spark = shop.products.sparkSession
     publish_all(spark, {name: shop.table(name) for name in TABLE_NAMES}, store_dir)
-    store_join_layouts(Marketplace.from_folder(spark, store_dir), store_dir, database)
-    return Marketplace.from_folder(spark, store_dir)
+    return _organised(spark, store_dir, database, TABLE_NAMES)
 
 
 def update_stored_orders(
     updates: DataFrame, store_dir: str, database: str = DATABASE
 ) -> Marketplace:
-    """Merge order updates into a folder of tables, and renew the orders' bucketed copy."""
+    """Merge order updates into a folder of tables, and renew the orders' bucketed copies."""
     spark = updates.sparkSession
     orders = read_table(spark, store_dir, "shop_orders")
     stored = orders if RECENCY.keys() <= set(orders.columns) else as_oldest(orders)
     publish(merge_updates(stored, updates), f"{store_dir}/shop_orders")
-    merged = Marketplace.from_folder(spark, store_dir)
-    store_join_layouts(merged, store_dir, database, tables=["shop_orders"])
-    return Marketplace.from_folder(spark, store_dir)
+    return _organised(spark, store_dir, database, ["shop_orders"])
 
 
 def convert_payments(payments: DataFrame, target_dir: str) -> DataFrame:
@@ -127,3 +124,19 @@ def convert_payments(payments: DataFrame, target_dir: str) -> DataFrame:
     invalid = stored.where(F.col("outcome") == "invalid").select(*payments.columns)
     publish(invalid, f"{target_dir}/invalid_payments")
     return stored
+
+
+def _organised(
+    spark: SparkSession, store_dir: str, database: str, tables: Collection[str]
+) -> Marketplace:
+    """Renew the bucketed copies of `tables` and a copy of the orders by id, and open the store.
+
+    That copy spares each report that joins orders to lines or payments its own shuffle of them.
+    """
+    shop = Marketplace.from_folder(spark, store_dir)
+    buckets = bucket_count(shop.table("shop_order_items").count())
+    store_join_layouts(shop, store_dir, database, buckets, tables)
+    orders, source = shop.table("shop_orders"), shop.fingerprint("shop_orders")
+    name, layout = layout_name("shop_orders", "order_id"), Layout("order_id", buckets)
+    write_clustered(orders, f"{database}.{name}", f"{store_dir}/{name}", layout, source)
+    return Marketplace.from_folder(spark, store_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.marketplace import customers, delivery, orders, products, reviews, sellers
 from tallyhouse.marketplace.tables import Marketplace
-from tallyhouse.session import run_together
+from tallyhouse.session import parquet_codec, run_together
 from tallyhouse.sources.filesystem import exists, read_text, write_text
 from tallyhouse.sources.versions import latest_version, new_version
 
@@ -101,7 +101,7 @@ def _renew(report: Report, shop: Marketplace, chosen: dict, folder: str) -> str:
     fingerprints = {}
     rows = report.build(shop.noting_fingerprints(fingerprints), *chosen.values())
     with new_version(rows.sparkSession, folder) as path:
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=parquet_codec(rows.sparkSession))
         origin = json.dumps({"choices": chosen, "tables": fingerprints}, indent=2)
         write_text(rows.sparkSession, f"{path}/{_ORIGIN}", origin)
     return path

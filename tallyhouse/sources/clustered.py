@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.values import named, quoted
 from tallyhouse.operators.skew import join_lookups
+from tallyhouse.session import parquet_codec
 from tallyhouse.sources.catalog import passing_table, replacing_table
 from tallyhouse.sources.filesystem import absolute, exists, read_text, write_text
 from tallyhouse.sources.workspace import stage
@@ -241,7 +242,8 @@ def _write_area(rows: DataFrame, path: str, layout: Layout, options: Mapping[str
     writer = dealt.hint("rebalance", "bucket").select("row.*").write.options(**options)
     with passing_table(rows.sparkSession) as name:
         bucketed = writer.bucketBy(layout.buckets, layout.key).sortBy(layout.key)
-        bucketed.saveAsTable(name, format="parquet", path=path)
+        codec = parquet_codec(rows.sparkSession)
+        bucketed.saveAsTable(name, format="parquet", path=path, compression=codec)
 
 
 def _declare(spark: SparkSession, table: str, path: str, columns: str, layout: Layout) -> None:

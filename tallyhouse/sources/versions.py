@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import run_together
+from tallyhouse.session import parquet_codec, run_together
 from tallyhouse.sources.filesystem import exists, list_names, write_text
 
 _VERSION = re.compile(r"v(\d{6})-[0-9a-f]{8}")
@@ -49,7 +49,7 @@ def publish(df: DataFrame, folder: str) -> DataFrame:
     """Write `df` as the newest Parquet version under `folder` and return the stored rows."""
     spark = df.sparkSession
     with new_version(spark, folder) as path:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=parquet_codec(spark))
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -16,6 +16,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import parquet_codec
 from tallyhouse.sources.filesystem import resolve, write_bytes
 
 _PACKAGE = Path(__file__).resolve().parents[1]
@@ -58,7 +59,7 @@ def stage(df: DataFrame) -> DataFrame:
     the join shuffles, in the plain form whose hot keys adaptive execution can split.
     """
     path = f"{scratch_folder(df.sparkSession, 'stage')}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=parquet_codec(df.sparkSession))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
