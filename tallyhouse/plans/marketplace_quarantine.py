@@ -61,12 +61,24 @@ def quarantine(shop: Marketplace, output_dir: str) -> DataFrame:
 
 
 def _judged(table: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """Each distinct row with its `outcome` and its `n_copies`."""
-    distinct = table.groupBy(*table.columns).agg(F.count("*").alias("n_copies"))
-    known = {key: rows.selectExpr(key, f"true AS has_{key}") for key, rows in parents.items()}
-    faults = [F.when(F.col(f"has_{key}").isNull(), _REFERENCES[key][1]) for key in parents]
+    """Each distinct row with its `outcome` and its `n_copies`.
+
+    References are checked on the keys alone. The rows meet only the dangling ones, which are
+    usually few enough to broadcast, so that whole rows are shuffled just once, to find copies.
+    """
+    dangling = {key: _dangling(table, key, parent) for key, parent in parents.items()}
+    faults = [
+        F.when(F.col(key).isNull() | F.col(f"lacks_{key}"), _REFERENCES[key][1]) for key in parents
+    ]
     outcome = F.coalesce(*faults, F.lit(KEPT)).alias("outcome")
-    return join_lookups(distinct, known, "left").select(*table.columns, outcome, "n_copies")
+    alike = join_lookups(table, dangling, "left").groupBy(*table.columns, outcome)
+    return alike.agg(F.count("*").alias("n_copies"))
+
+
+def _dangling(table: DataFrame, key: str, parent: DataFrame) -> DataFrame:
+    """The distinct values of `key` that `parent` lacks, stored so that their size is known."""
+    unknown = table.select(key).distinct().join(parent.select(key), key, "left_anti")
+    return stage(unknown).withColumn(f"lacks_{key}", F.lit(True))
 
 
 def _surplus_copies(judged: DataFrame) -> DataFrame:
