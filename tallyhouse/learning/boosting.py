@@ -33,6 +33,7 @@ from tallyhouse.learning.trees import (
     leaves_reached,
     predictions,
 )
+from tallyhouse.session import short_methods
 from tallyhouse.sources.workspace import ship_library
 
 # Few enough rows for a block's sums of whole units to be exact as doubles.
@@ -97,7 +98,8 @@ def boost(examples: DataFrame, n_rows: int, estimator: GBTClassifier) -> GBTClas
     # A residual is below 4 and its square below 16, so sums of this unit stay within 64 bits.
     unit = 2.0 ** -min(32, 59 - n_rows.bit_length())
     step, fitted = _Step(max(map(len, edges)) + 1, unit, n_trees), []
-    cached = [_blocks(examples, n_rows, estimator, edges).persist(_CACHING)]
+    with short_methods(spark):
+        cached = [_blocks(examples, n_rows, estimator, edges).persist(_CACHING)]
     try:
         for tree_no in range(n_trees):
             step = step._replace(tree_no=tree_no)

@@ -1,7 +1,9 @@
 """Session set-up, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,6 +20,12 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+# The JVM never compiles a method of more bytes than this, however often it runs.
+_MAX_COMPILED_BYTES = 8_000
+_limit_holders: list[SparkSession] = []
+_limit_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,6 +47,29 @@ def parquet_codec(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
 
 
+@contextmanager
+def short_methods(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs started in this block generate only methods that the JVM will compile.
+
+    By default, a stage with many expressions becomes one long method, which is interpreted for
+    every row. A limit that the session has chosen stays. Otherwise the session is left as it was
+    once the last such block has ended, in whichever thread.
+    """
+    with _limit_lock:
+        holds = spark in _limit_holders or spark.conf.get(_METHOD_LIMIT, None) is None
+        if holds:
+            spark.conf.set(_METHOD_LIMIT, _MAX_COMPILED_BYTES)
+            _limit_holders.append(spark)
+    try:
+        yield
+    finally:
+        with _limit_lock:
+            if holds:
+                _limit_holders.remove(spark)
+                if spark not in _limit_holders:
+                    spark.conf.unset(_METHOD_LIMIT)
+
+
 def run_together[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

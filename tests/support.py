@@ -24,6 +24,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -126,6 +127,18 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def method_limits_at(spark: SparkSession, monkeypatch, owner: object, name: str) -> list[int]:
+    """A list that gets the session's limit on generated methods at each call of a function."""
+    function, limits = getattr(owner, name), []
+
+    def noting(*args, **options):
+        limits.append(int(spark.conf.get(METHOD_LIMIT)))
+        return function(*args, **options)
+
+    monkeypatch.setattr(owner, name, noting)
+    return limits
+
+
 def scanned_rows(df: DataFrame) -> Counter[str]:
     """Run `df`, and count the rows that its scans decode, by the folder that they read."""
     df.collect()
