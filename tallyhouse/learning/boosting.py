@@ -12,6 +12,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import count
 from operator import add
 from typing import NamedTuple
 
@@ -163,9 +164,9 @@ def _blocks(
         vector_to_array(F.col(estimator.getFeaturesCol())).alias("values"),
         F.col(estimator.getLabelCol()).cast("byte"),
         *[byte.alias(f"draws_{number}") for number, byte in enumerate(reversed(draws))],
-    ).mapInArrow(partial(_pack, edges), "content binary")
+    ).mapInArrow(partial(_pack, edges), "content binary, block_no int")
 
-    def unpack(row: tuple[bytes]) -> _Block:
+    def unpack(row: tuple[bytes, int]) -> _Block:
         table = np.frombuffer(row[0], np.uint8).reshape(n_bytes, -1)
         signs = 2 * table[n_features].astype(np.int8) - 1
         return _Block(table[:n_features], signs, table[n_features + 1 :], np.zeros(len(signs)))
@@ -173,17 +174,20 @@ def _blocks(
     n_cores = examples.sparkSession.sparkContext.defaultParallelism
     n_waves = math.ceil(n_rows / _MAX_ROWS_PER_TASK / n_cores)
     n_tasks = min(n_cores * n_waves, max(2, n_rows // _MIN_ROWS_PER_TASK))
+    # Every level waits for the fullest task, so blocks are dealt out in turn, not by partition.
+    turn = F.col("block_no") * examples.rdd.getNumPartitions() + F.spark_partition_id()
     # Unlike merging partitions, a shuffle leaves the draws to the examples' own partitions.
-    return packed.repartitionById(n_tasks, F.spark_partition_id()).rdd.map(unpack)
+    return packed.repartitionById(n_tasks, turn).rdd.map(unpack)
 
 
 def _pack(
     edges: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def joined(tables: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch({"content": [np.hstack(tables).tobytes()]})
+        content = np.hstack(tables).tobytes()
+        return pa.record_batch({"content": [content], "block_no": np.int32([next(numbers)])})
 
-    tables, n_held = [], 0
+    tables, n_held, numbers = [], 0, count()
     for batch in batches:
         for start in range(0, len(batch), _BLOCK_ROWS):
             values, *others = batch.slice(start, _BLOCK_ROWS).columns
@@ -264,7 +268,9 @@ def _block_histograms(step: _Step, tree: Tree, leaves: list[int], block: _Block)
     reached, n_bins = leaves_reached(tree, block.bins), step.n_bins
     is_drawn = block.draws[step.draw_byte] & (1 << step.tree_no % TREES_PER_BYTE) > 0
     rows = np.flatnonzero(is_drawn & np.logical_or.reduce([reached == leaf for leaf in leaves]))
-    bins, residuals = block.bins.take(rows, axis=1), block.signs.take(rows).astype(float)
+    # No row is out of range, and the default mode's check of that takes longer than the copy.
+    bins = block.bins.take(rows, axis=1, mode="wrap")
+    residuals = block.signs.take(rows).astype(float)
     if step.tree_no:
         margins = _margins(step, bins, block.margins.take(rows))
         residuals = 4 * residuals / (1 + np.exp(2 * residuals * margins))

@@ -14,7 +14,7 @@ from tallyhouse.learning.estimators import Estimator
 from tallyhouse.learning.model import Model, Problem, TrainingSet
 from tallyhouse.operators.evaluation import roc_auc
 from tallyhouse.operators.sampling import stratified_folds
-from tallyhouse.session import run_together
+from tallyhouse.session import run_together, short_methods
 from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.workspace import stage
 
@@ -36,7 +36,9 @@ def holdout_aucs(
     columns = {name: f"_score_{position}" for position, name in enumerate(models)}
     for name, model in models.items():
         test = model.with_probability(test, columns[name])
-    aucs = {row.score: row.auc for row in roc_auc(test, list(columns.values()), label).collect()}
+    curves = roc_auc(test, list(columns.values()), label)
+    with short_methods(test.sparkSession):
+        aucs = {row.score: row.auc for row in curves.collect()}
     return {name: aucs.get(column) for name, column in columns.items()}
 
 
